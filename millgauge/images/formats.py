@@ -1,0 +1,27 @@
+"""Decoding a photo that is held in a table column.
+
+Spark's own image source decodes only loose files, and billions of small files are what tables avoid.
+"""
+
+import struct
+import zlib
+
+import numpy as np
+
+from millgauge.images import jpeg, png
+
+_DECODERS = {"png": (png.SIGNATURE, png.decode), "jpeg": (jpeg.SIGNATURE, jpeg.decode)}
+
+# What following the offsets, table numbers and sizes of a damaged file can raise.
+_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, ArithmeticError, struct.error, zlib.error)
+
+
+def decode(content: bytes) -> tuple[str, np.ndarray] | None:
+    """The format, told by content, and the RGB pixels; None unless the content decodes completely."""
+    for name, (signature, decoder) in _DECODERS.items():
+        if content.startswith(signature):
+            try:
+                return name, decoder(content)
+            except _DAMAGE:
+                return None
+    return None

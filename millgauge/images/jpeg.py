@@ -1,0 +1,141 @@
+"""Baseline JPEG bytes, grey or YCbCr, to RGB pixels (ITU-T T.81)."""
+
+import math
+import re
+import struct
+from dataclasses import dataclass
+
+import numpy as np
+
+from millgauge.images.pixels import enlarged
+
+SIGNATURE = b"\xff\xd8\xff"
+
+_FRAME, _EXTENDED_FRAME, _HUFFMAN, _END, _SCAN, _QUANTIZATION, _RESTARTS = 0xC0, 0xC1, 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_MARKER = re.compile(rb"\xff+")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+_SCAN_END = re.compile(rb"\xff[^\0\xd0-\xd7]")
+
+# Row k holds the 64 pixels that the k-th coefficient, in zigzag order, adds to a block.
+_COSINES = np.cos(np.outer(np.arange(8), 2 * np.arange(8) + 1) * np.pi / 16) / np.sqrt([8] + [4] * 7)[:, None]
+_ZIGZAG = sorted(np.ndindex(8, 8), key=lambda place: (sum(place), place[1 - sum(place) % 2]))
+_PATTERNS = np.array([np.outer(_COSINES[down], _COSINES[across]).ravel() for down, across in _ZIGZAG])
+_YCBCR_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+
+
+@dataclass
+class _Component:
+    across: int
+    down: int
+    quantizer: int
+    plane: np.ndarray | None = None
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Height by width by RGB bytes."""
+    quantizers, codes, components, size, interval = {}, {}, {}, (0, 0), 0
+    for marker, body, coded in _segments(content):
+        if marker in (_FRAME, _EXTENDED_FRAME) and body[0] == 8:
+            size, listed = struct.unpack_from(">HH", body, 1), struct.iter_unpack("3B", body[6:])
+            components = {key: _Component(*divmod(rates, 16), table) for key, rates, table in listed}
+        elif marker == _QUANTIZATION:
+            quantizers.update(_quantizers(body))
+        elif marker == _HUFFMAN:
+            codes.update(_codes(body))
+        elif marker == _RESTARTS:
+            interval = int.from_bytes(body)
+        elif marker == _SCAN:
+            listed = struct.iter_unpack("2B", body[1:-3])
+            members = [(components[key], codes[tables // 16], codes[16 + tables % 16]) for key, tables in listed]
+            _read_scan(coded, members, quantizers, _unit_grid(size, components, members), interval)
+    return _as_rgb(list(components.values()), *size)
+
+
+def _segments(content: bytes):
+    at = 2
+    while content[(at := _MARKER.match(content, at).end())] != _END:
+        marker, end = content[at], at + 1 + int.from_bytes(content[at + 1 : at + 3])
+        body, at = content[at + 3 : end], _SCAN_END.search(content, end).start() if marker == _SCAN else end
+        yield marker, body, content[end:at]
+
+
+def _quantizers(body: bytes):
+    while body:
+        steps = np.frombuffer(body, ">u2" if body[0] >= 16 else "u1", 64, 1)
+        yield body[0] % 16, steps
+        body = body[1 + steps.nbytes :]
+
+
+def _codes(body: bytes):
+    """Each Huffman table as a list of code length, zeros and value width, indexed by the bits that come next."""
+    while body:
+        lengths = [length for length in range(1, 17) for _ in range(body[length])]
+        lookup = []
+        for length, symbol in zip(lengths, body[17:]):
+            lookup += [(length, *divmod(symbol, 16))] * 2 ** (lengths[-1] - length)
+        yield body[0], (32 - lengths[-1], lookup)
+        body = body[17 + len(lengths) :]
+
+
+def _unit_grid(size: tuple[int, int], components: dict, members: list) -> tuple[int, int]:
+    """Rows and columns of coded units. In a scan of one component, a unit is a single block."""
+    down, across = (members[0][0].down, members[0][0].across) if len(members) == 1 else (1, 1)
+    return (
+        math.ceil(size[0] * down / (8 * max(part.down for part in components.values()))),
+        math.ceil(size[1] * across / (8 * max(part.across for part in components.values()))),
+    )
+
+
+def _read_scan(coded: bytes, members: list, quantizers: dict, grid: tuple[int, int], interval: int) -> None:
+    shapes = [(part.down, part.across) if len(members) > 1 else (1, 1) for part, _, _ in members]
+    unit = [(number, *members[number][1:]) for number, shape in enumerate(shapes) for _ in range(math.prod(shape))]
+    units, pieces = math.prod(grid), _RESTART.split(coded)
+    starts = range(0, units, interval or units)
+    blocks = np.concatenate([_read_units(pieces[n], unit, min(starts.step, units - at)) for n, at in enumerate(starts)])
+    for (part, _, _), (down, across) in zip(members, shapes):
+        own, blocks = blocks[:, : down * across].reshape(-1, 64), blocks[:, down * across :]
+        pixels = (own * quantizers[part.quantizer] @ _PATTERNS + 128.500001).clip(0, 255).astype(np.uint8)
+        in_place = pixels.reshape(*grid, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
+        part.plane = in_place.reshape(grid[0] * down * 8, -1)
+
+
+def _read_units(coded: bytes, unit: list, count: int) -> np.ndarray:
+    """The coefficients of ``count`` units; ``unit`` gives the component and both code tables of each block."""
+    data = coded.replace(b"\xff\0", b"\xff")
+    windows = (np.ndarray(len(data) + 1, ">u8", data + bytes(8), strides=1) >> 24).tolist()
+    places, values, levels, bit = [], [], [0] * len(unit), 0
+    for block in range(count * len(unit)):
+        component, (shift, lookup), later_codes = unit[block % len(unit)]
+        index = 0
+        while index < 64:
+            ahead = windows[bit >> 3] >> (8 - (bit & 7)) & 0xFFFFFFFF
+            length, zeros, width = lookup[ahead >> shift]
+            bit += length + width
+            if index and not width and zeros < 15:
+                break
+            value = ahead >> (32 - length - width) & (1 << width) - 1
+            if 2 * value < 1 << width:
+                value -= (1 << width) - 1
+            if index == 0:
+                value = levels[component] = levels[component] + value
+                shift, lookup = later_codes
+            index += zeros + 1
+            places.append(64 * block + index - 1)
+            values.append(value)
+    if bit > 8 * len(data):
+        raise ValueError("the scan is cut off")
+    coefficients = np.zeros(count * len(unit) * 64)
+    coefficients[places] = values
+    return coefficients.reshape(count, len(unit), 64)
+
+
+def _as_rgb(components: list[_Component], height: int, width: int) -> np.ndarray:
+    if len(components) == 1:
+        return np.stack([components[0].plane[:height, :width]] * 3, axis=2)
+    down, across = max(part.down for part in components), max(part.across for part in components)
+    planes = []
+    for part in components:
+        used = part.plane[: math.ceil(height * part.down / down), : math.ceil(width * part.across / across)]
+        full = enlarged(used.astype(float), len(used) * down // part.down, used.shape[1] * across // part.across)
+        planes.append(full[:height, :width])
+    return ((np.stack(planes, axis=2) - [0, 128, 128]) @ _YCBCR_TO_RGB + 0.5).clip(0, 255).astype(np.uint8)

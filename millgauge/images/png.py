@@ -1,0 +1,88 @@
+"""PNG bytes to RGB pixels and back (ISO/IEC 15948)."""
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_RGB, _PALETTE = 2, 3
+_SUB, _UP = 1, 2
+
+# First row, first column, row step and column step of each pass of an interlaced image.
+_PASSES = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Height by width by RGB bytes, with grey repeated, palettes resolved and alpha dropped."""
+    chunks = _chunks(content)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    channels, data = _CHANNELS[colour], memoryview(zlib.decompress(chunks[b"IDAT"]))
+    if not 0 < width * height * channels * depth <= 8 * len(data):
+        raise ValueError("the image data does not fill the image")
+    samples = np.empty((height, width, channels), np.uint8)
+    for row, column, row_step, column_step in _PASSES if interlaced else [(0, 0, 1, 1)]:
+        target = samples[row::row_step, column::column_step]
+        if target.size:
+            line_bytes = 1 + (target[0].size * depth + 7) // 8
+            lines = np.frombuffer(data, np.uint8, len(target) * line_bytes).reshape(len(target), -1)
+            values = _samples(_unfiltered(lines, max(1, channels * depth // 8)), depth)
+            target[:], data = values[:, : target[0].size].reshape(target.shape), data[lines.size :]
+    if colour == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
+    samples *= 255 // (2 ** min(depth, 8) - 1)
+    return samples[..., :3] if channels >= 3 else samples[..., :1].repeat(3, axis=2)
+
+
+def encode(rgb: np.ndarray) -> bytes:
+    """A PNG file of RGB bytes, compressed for speed."""
+    height, width, _ = rgb.shape
+    rows = rgb.reshape(height, -1)
+    lines = np.hstack([np.full((height, 1), _UP, np.uint8), rows])
+    lines[1:, 1:] -= rows[:-1]
+    header = struct.pack(">IIBBBBB", width, height, 8, _RGB, 0, 0, 0)
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(lines, 1), b"IEND"]
+    framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    return SIGNATURE + b"".join(framed)
+
+
+def _chunks(content: bytes) -> dict[bytes, bytearray]:
+    chunks, at = {}, len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", content, at)
+        end = at + 8 + length
+        if zlib.crc32(content[at + 4 : end]).to_bytes(4) != content[end : end + 4]:
+            raise ValueError("a chunk is damaged or cut off")
+        chunks.setdefault(kind, bytearray()).extend(content[at + 8 : end])
+        at = end + 4
+    return chunks
+
+
+def _samples(rows: np.ndarray, depth: int) -> np.ndarray:
+    if depth >= 8:
+        return rows[:, :: depth // 8]
+    return np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth) @ (1 << np.arange(depth)[::-1])
+
+
+def _unfiltered(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+    """Add back what each line's filter predicted from the pixels to the left and above."""
+    filters, pixels = lines[:, 0], lines[:, 1:].reshape(len(lines), -1, pixel_bytes).copy()
+    height, width, _ = pixels.shape
+    if filters.max() <= _UP:
+        pixels[filters == _SUB] = pixels[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+        for row in np.flatnonzero(filters[1:] == _UP):
+            pixels[row + 1] += pixels[row]
+        return pixels.reshape(height, -1)
+    # The pixels of an anti-diagonal do not depend on each other, so they are restored together.
+    done = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
+    for diagonal in range(height + width - 1):
+        rows = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        columns = diagonal - rows
+        left, up, corner = near = np.stack([done[rows + 1, columns], done[rows, columns + 1], done[rows, columns]])
+        paeth = np.choose(np.abs(left + up - corner - near).argmin(axis=0), near)
+        predicted = np.choose(filters[rows, None], [0, left, up, (left + up) // 2, paeth])
+        done[rows + 1, columns + 1] = (pixels[rows, columns] + predicted) & 255
+    return done[1:, 1:].astype(np.uint8).reshape(height, -1)
