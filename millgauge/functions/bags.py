@@ -16,9 +16,15 @@ def parse_bag(text: Column) -> Column:
     Of a key given twice, the last value counts. Give the result a column of its own before looking up
     several keys, so that the text is parsed once.
     """
-    # Spark stops reading after the first value. Inside an array, trailing text is an error.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,variant>>", _STRICT_JSON)
-    return F.transform(F.array(wrapped), lambda pair: F.when(F.size(pair) == 2, _last_value_wins(pair[0])))[0]
+    # Spark ignores whatever follows the first value, so the text must be followed by a mark that it cannot fake.
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+    parsed = F.from_json(marked, "array<map<string,variant>>", _STRICT_JSON)
+
+    def complete(bags: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(bags, 1), mark), _last_value_wins(bags[0]))
+
+    return F.transform(F.array(parsed), complete)[0]
 
 
 def _last_value_wins(bag: Column) -> Column:

@@ -3,7 +3,6 @@
 Formulas are data: every file may have its own, so they are joined to the rows and never collected.
 """
 
-import ast
 import re
 
 import numpy as np
@@ -15,11 +14,13 @@ from pyspark.sql import functions as F
 # How the operators are spelt in a feature's name.
 OPERATOR_NAMES = {"*": "_mul_", "/": "_div_", "+": "_plus_", "-": "_minus_"}
 
+_NEGATION = "~"
+_BINDING = {"(": 0, ")": 1, "+": 1, "-": 1, "*": 2, "/": 2, _NEGATION: 3}
 _ARITHMETIC = {
-    ast.Add: np.add,
-    ast.Sub: np.subtract,
-    ast.Mult: np.multiply,
-    ast.Div: lambda dividend, divisor: dividend / np.where(divisor == 0, np.nan, divisor),
+    "+": np.add,
+    "-": np.subtract,
+    "*": np.multiply,
+    "/": lambda dividend, divisor: dividend / np.where(divisor == 0, np.nan, divisor),
 }
 
 
@@ -45,18 +46,23 @@ def feature_name(formula: Column) -> Column:
 
 def compute(formula: str, matrix: np.ndarray) -> np.ndarray:
     """A valid formula's value for each row of ``matrix``; NaN for a missing input or a zero divisor."""
-    # Operands are quoted so that they keep their spelling. The tree is only walked, never executed.
-    tree = ast.parse(re.sub(r"[$0-9.]+", r"'\g<0>'", formula).strip(), mode="eval").body
-    values = {}
+    values, waiting, after_value = [], [], False
     with np.errstate(all="ignore"):
-        for node in reversed(list(ast.walk(tree))):
-            if isinstance(node, ast.Constant):
-                values[node] = matrix[:, int(node.value[1:])] if node.value[0] == "$" else float(node.value)
-            elif isinstance(node, ast.UnaryOp):
-                values[node] = -values.pop(node.operand)
-            elif isinstance(node, ast.BinOp):
-                values[node] = _ARITHMETIC[type(node.op)](values.pop(node.left), values.pop(node.right))
-    return np.broadcast_to(values[tree], len(matrix))
+        for token in re.findall(r"[$0-9.]+|\S", f"({formula})"):
+            if token not in _BINDING:
+                values.append(matrix[:, int(token[1:])] if token[0] == "$" else float(token))
+            elif not after_value:
+                waiting.append(_NEGATION if token == "-" else token)
+            else:
+                while _BINDING[waiting[-1]] >= _BINDING[token]:
+                    symbol, last = waiting.pop(), values.pop()
+                    values.append(-last if symbol == _NEGATION else _ARITHMETIC[symbol](values.pop(), last))
+                if token == ")":
+                    waiting.pop()
+                else:
+                    waiting.append(token)
+            after_value = token == ")" or token not in _BINDING
+    return np.broadcast_to(values.pop(), len(matrix))
 
 
 def evaluate(formulas: Column, inputs: Column) -> Column:

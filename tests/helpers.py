@@ -60,6 +60,12 @@ def write_tables(folder, like, **tables):
     return str(folder)
 
 
+def rgb_of(image):
+    """The RGB pixels of a row of Spark's image source, which holds grey, BGR or BGRA."""
+    pixels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1)
+    return pixels.repeat(3, axis=2) if image.nChannels == 1 else pixels[..., 2::-1]
+
+
 def auc(scores, positives):
     """The share of (positive, negative) pairs that are ordered rightly, counted one by one."""
     scores, positives = np.array(scores, float), np.array(positives, bool)
