@@ -38,7 +38,8 @@ def _last_value_wins(bag: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string holding just a plain decimal, as a double; anything else is null."""
-    return F.when(F.to_json(value).rlike(rf'\A(?:-?[0-9]|"{PLAIN_DECIMAL}"\z)'), value.try_cast("double"))
+    is_word = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~is_word | value.cast("string").rlike(rf"\A{PLAIN_DECIMAL}\z"), value.try_cast("double"))
 
 
 def number_at(bag: Column, key: str) -> Column:

@@ -16,10 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _finite_sql(name: str) -> str:
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
 def finite(name: str) -> Column:
     """The column as a double, or null where it is NaN or infinite."""
-    value = f"double({quoted(name)})"
-    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
+    return F.expr(_finite_sql(name))
 
 
 def present(name: str) -> Column:
@@ -34,7 +38,7 @@ def finite_columns(names: Iterable[str]) -> list[Column]:
 
 def finite_array(names: Iterable[str]) -> Column:
     """``finite`` of each column, as one array."""
-    return F.array(*map(finite, names)).cast("array<double>")
+    return F.expr(f"CAST(array({', '.join(map(_finite_sql, names))}) AS array<double>)")
 
 
 def all_finite(names: Iterable[str]) -> Column:
@@ -59,7 +63,13 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """``value`` to a number of decimals, in floating point. Spark's ``round`` goes through decimal text and is slow."""
+    return F.rint(value * 10.0**decimals) / 10.0**decimals + 0.0
+
+
 def names_where(tests: dict[str, Column]) -> Column:
     """The names whose test is true, as an array in the order given."""
-    chosen = F.array(*(F.when(test, name) for name, test in tests.items()))
-    return F.array_compact(chosen.cast("array<string>"))
+    # Unlike filtering with a lambda, this stays within generated code.
+    chosen = F.array(*(F.when(test, name).otherwise("") for name, test in tests.items()))
+    return F.array_remove(chosen.cast("array<string>"), "")

@@ -136,6 +136,6 @@ def _as_rgb(components: list[_Component], height: int, width: int) -> np.ndarray
     planes = []
     for part in components:
         used = part.plane[: math.ceil(height * part.down / down), : math.ceil(width * part.across / across)]
-        full = enlarged(used.astype(float), len(used) * down // part.down, used.shape[1] * across // part.across)
+        full = enlarged(used, len(used) * down // part.down, used.shape[1] * across // part.across)
         planes.append(full[:height, :width])
     return ((np.stack(planes, axis=2) - [0, 128, 128]) @ _YCBCR_TO_RGB + 0.5).clip(0, 255).astype(np.uint8)

@@ -23,11 +23,12 @@ def channel_means(image: np.ndarray) -> np.ndarray:
 def enlarged(plane: np.ndarray, height: int, width: int) -> np.ndarray:
     """Bilinear enlargement with pixel centres aligned and edges repeated."""
     for size in (width, height):
-        plane = plane.T
-        places = ((np.arange(size) + 0.5) * len(plane) / size - 0.5).clip(0, len(plane) - 1)
+        lines = np.ascontiguousarray(plane.T, float)
+        places = ((np.arange(size) + 0.5) * len(lines) / size - 0.5).clip(0, len(lines) - 1)
         before = places.astype(int)
-        slopes = np.diff(plane, axis=0, append=plane[-1:])
-        plane = plane[before] + (places - before)[:, None] * slopes[before]
+        plane = np.diff(lines, axis=0, append=lines[-1:]).take(before, axis=0)
+        plane *= (places - before)[:, None]
+        plane += lines.take(before, axis=0)
     return plane
 
 

@@ -44,7 +44,8 @@ def encode(rgb: np.ndarray) -> bytes:
     lines = np.hstack([np.full((height, 1), _UP, np.uint8), rows])
     lines[1:, 1:] -= rows[:-1]
     header = struct.pack(">IIBBBBB", width, height, 8, _RGB, 0, 0, 0)
-    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(lines, 1), b"IEND"]
+    packer = zlib.compressobj(level=1, strategy=zlib.Z_RLE)
+    chunks = [b"IHDR" + header, b"IDAT" + packer.compress(lines) + packer.flush(), b"IEND"]
     framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
     return SIGNATURE + b"".join(framed)
 

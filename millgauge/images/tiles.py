@@ -12,8 +12,8 @@ GRID = SIDE // TILE
 
 
 def cut_tiles(image: np.ndarray) -> np.ndarray:
-    """A prepared image as one row of 0 to 1 values per tile, tiles running row by row."""
-    return image.reshape(GRID, TILE, GRID, -1).swapaxes(1, 2).reshape(GRID * GRID, -1) / 255
+    """A prepared image as one row of byte values per tile, tiles running row by row."""
+    return image.reshape(GRID, TILE, GRID, -1).swapaxes(1, 2).reshape(GRID * GRID, -1).astype(float)
 
 
 class TileModel(NamedTuple):
@@ -34,7 +34,7 @@ class TileModel(NamedTuple):
 
     def tile_values(self, tiles: np.ndarray) -> np.ndarray:
         """What each tile says in favour of a good part."""
-        return np.maximum(tiles @ self.kernels + self.biases, 0) @ self.weights
+        return np.maximum(tiles @ self.kernels / 255 + self.biases, 0) @ self.weights
 
     def margin(self, tile_values: np.ndarray) -> float:
         """The log-odds of a good part."""

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.operators.blocks import apply_per_row, array_sum
-from millgauge.operators.groups import attach, ordered_list, split_by_size
+from millgauge.operators.groups import attach, measured, ordered_list, split_by_size
 from millgauge.operators.ordering import with_position
 from millgauge.session import block_rows, materialize, task_count
 
 _MAX_ROOT = 0.99
 _WARM_UP = 4096
+_FIT = "ar array<double>, ma array<double>, forecast array<double>"
 
 
 class Arima(NamedTuple):
@@ -45,54 +46,56 @@ def forecast_series(
     points: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, model: Arima, steps: int
 ) -> DataFrame:
     """Per series: the fitted arrays ``ar`` and ``ma``, and the ``forecast`` of the next ``steps`` values."""
-    pieces = _pieces(points.select(*keys, *order, F.col(value).cast("double").alias("value")), keys, order)
-    if len(model.grids) > 1:
-        pieces = materialize(pieces)
-    centred = pieces.withColumn("ma", F.lit([0.0] * model.order))
-    for grid in model.grids:
-        parts = apply_per_row(
-            centred,
-            partial(_piece_sums, grid=grid),
-            inputs=["values", "lead", "is_last", "ma"],
-            returns="sums array<double>",
-            keep=[*keys, "ma"],
-        )
-        fitted = apply_per_row(
-            parts.groupBy(*keys, "ma").agg(array_sum("sums").alias("sums")),
-            partial(_best_fit, grid=grid, ar_bound=model.ar_bound, steps=steps),
-            inputs=["sums", "ma"],
-            returns="ar array<double>, ma array<double>, forecast array<double>",
-            keep=keys,
-        )
-        centred = attach(pieces, fitted.select(*keys, "ma"), keys)
-    return fitted
+    short, long = split_by_size(points.select(*keys, *order, F.col(value).cast("double").alias("value")), keys)
+    whole = short.repartition(task_count(points.sparkSession), *keys).groupBy(*keys)
+    listed = whole.agg(ordered_list("value", F.struct(*order)).alias("values"))
+    fitted = apply_per_row(listed, partial(_fit_whole, model=model, steps=steps), ["values"], _FIT, keys)
+    if long is None:
+        return fitted
+    return fitted.unionByName(_fit_in_pieces(_pieces(long, keys, order), keys, model, steps))
 
 
 def _pieces(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows of ordered ``values``, of which the first ``lead`` only warm up; one per series ``is_last``."""
-    spark = points.sparkSession
-    short, long = split_by_size(points, keys)
-    whole = short.repartition(task_count(spark), *keys).groupBy(*keys)
-    pieces = whole.agg(
-        ordered_list("value", F.struct(*order)).alias("values"), F.lit(0).alias("lead"), F.lit(True).alias("is_last")
-    )
-    if long is None:
-        return pieces
-    length = max(block_rows(spark), _WARM_UP)
+    length = max(block_rows(points.sparkSession), _WARM_UP)
     own, last = F.expr(f"position div {length}"), F.expr(f"(group_rows - 1) div {length}")
     needing = F.sequence(own, F.least(F.expr(f"(position + {_WARM_UP}) div {length}"), last))
-    copies = with_position(long, keys, order).withColumn("piece", F.explode(needing))
-    cut = copies.repartition(task_count(spark), *keys, "piece").groupBy(*keys, "piece")
-    return pieces.unionByName(
-        cut.agg(
+    copies = with_position(points, keys, order).withColumn("piece", F.explode(needing))
+    pieces = copies.repartition(task_count(points.sparkSession), *keys, "piece").groupBy(*keys, "piece")
+    return materialize(
+        pieces.agg(
             ordered_list("value", "position").alias("values"),
             F.count_if(own < F.col("piece")).alias("lead"),
             F.bool_or(last == F.col("piece")).alias("is_last"),
-        ).drop("piece")
+        )
     )
 
 
-def _candidates(centre: np.ndarray, grid: tuple[float, int]) -> np.ndarray:
+def _fit_in_pieces(pieces: DataFrame, keys: Sequence[str], model: Arima, steps: int) -> DataFrame:
+    fitted = pieces.where("is_last").withColumn("ma", F.lit([0.0] * model.order))
+    for grid in model.grids:
+        parts = apply_per_row(
+            attach(pieces, measured(fitted.select(*keys, "ma")), keys),
+            partial(_piece_sums, grid=grid),
+            inputs=["values", "lead", "is_last", "ma"],
+            returns="sums array<double>",
+            keep=[*keys, "ma"],
+        )
+        totals = parts.groupBy(*keys, "ma").agg(array_sum("sums").alias("sums"))
+        choose = partial(_best_fit, grid=grid, ar_bound=model.ar_bound, steps=steps)
+        fitted = apply_per_row(totals, choose, ["sums", "ma"], _FIT, keys)
+    return fitted
+
+
+def _fit_whole(values: np.ndarray, model: Arima, steps: int):
+    """The same passes for a series that is a single piece."""
+    ma = [0.0] * model.order
+    for grid in model.grids:
+        ar, ma, forecast = _best_fit(*_piece_sums(values, 0, True, ma, grid), ma, grid, model.ar_bound, steps)
+    return ar, ma, forecast
+
+
+def _candidates(centre: Sequence[float], grid: tuple[float, int]) -> np.ndarray:
     """Moving-average terms around ``centre`` whose memory fades fast enough, the simplest first."""
     spacing, reach = grid
     offsets = np.indices([2 * reach + 1] * len(centre)).reshape(len(centre), -1).T - reach
@@ -102,7 +105,7 @@ def _candidates(centre: np.ndarray, grid: tuple[float, int]) -> np.ndarray:
     return terms[np.argsort(np.abs(terms).sum(axis=1), kind="stable")]
 
 
-def _piece_sums(values: np.ndarray, lead: int, is_last: bool, centre: np.ndarray, grid: tuple[float, int]):
+def _piece_sums(values: np.ndarray, lead: int, is_last: bool, centre: Sequence[float], grid: tuple[float, int]):
     """Per candidate, the lagged products of the differences after undoing its moving average.
 
     The last piece adds what a forecast starts from; the others add zeros there.
@@ -121,7 +124,7 @@ def _piece_sums(values: np.ndarray, lead: int, is_last: bool, centre: np.ndarray
     return [np.r_[products.ravel(), ending * is_last]]
 
 
-def _best_fit(sums: np.ndarray, centre: np.ndarray, grid: tuple[float, int], ar_bound: float, steps: int):
+def _best_fit(sums: np.ndarray, centre: Sequence[float], grid: tuple[float, int], ar_bound: float, steps: int):
     candidates, order = _candidates(centre, grid), len(centre)
     products, (level,), recent, tails = np.split(sums, np.cumsum([len(candidates) * (order + 1) ** 2, 1, order]))
     products = np.nan_to_num(products, posinf=0.0, neginf=0.0).reshape(len(candidates), order + 1, order + 1)

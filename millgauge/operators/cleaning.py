@@ -1,15 +1,17 @@
 """Audits of missing and infinite cells, and the simple ways to clean them."""
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import cells_equal_to, finite_array, names_where, present, quoted
 from millgauge.functions.times import add_minutes, parse_time, time_literal
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import Order, with_position
 from millgauge.sources.tables import numeric_columns, small_table
 
@@ -79,12 +81,14 @@ def sparse_column_names(columns: Sequence[str]) -> Column:
 
 
 def complete_rows(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Drop each group's sparse columns, then its rows with a gap. ``kept`` maps the remaining names to values."""
-    sparse = table.groupBy(*keys).agg(sparse_column_names(columns).alias("_sparse"))
-    values = F.map_from_arrays(F.lit(list(columns)), F.array(*map(present, columns)))
-    kept = F.map_filter(values, lambda name, _: ~F.array_contains("_sparse", name))
-    rows = attach(table, sparse, keys).withColumn("kept", kept).drop("_sparse")
-    return rows.where(F.forall(F.map_values("kept"), lambda value: value.isNotNull()))
+    """Drop each group's sparse columns, then its rows with a gap. Adds ``kept_names`` and ``kept_values``."""
+    dense = {name: is_dense(present(name)) for name in columns}
+    layouts = table.groupBy(*keys).agg(F.array(*dense.values()).alias("_dense"), names_where(dense).alias("kept_names"))
+    # No present value is NaN, so NaN can stand for the columns to leave out.
+    marked = (F.when(F.col("_dense")[place], present(name)).otherwise(math.nan) for place, name in enumerate(columns))
+    gaps = (F.col("_dense")[place] & present(name).isNull() for place, name in enumerate(columns))
+    complete = attach(table, measured(layouts), keys).where(~reduce(operator.or_, gaps))
+    return complete.withColumn("kept_values", F.array_remove(F.array(*marked), math.nan)).drop("_dense")
 
 
 def timed_rows(table: DataFrame, text: str = "time_text") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions import csv_text
 from millgauge.operators.cleaning import is_dense
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.session import materialize, task_count
 
 _LINES_PER_SLICE = 512
@@ -99,6 +99,6 @@ def complete_records(all_records: DataFrame) -> DataFrame:
     """Drop each file's sparse columns, and then its records that still have a missing cell."""
     cells = all_records.select("path", F.explode("cells").alias("heading", "cell"))
     columns = cells.groupBy("path", "heading").agg(is_dense(F.col("cell")).alias("dense"))
-    sparse = columns.where("NOT dense").groupBy("path").agg(F.collect_list("heading").alias("sparse"))
+    sparse = measured(columns.where("NOT dense").groupBy("path").agg(F.collect_list("heading").alias("sparse")))
     trimmed = attach(all_records, sparse, ["path"]).withColumn("cells", cells_except(F.col("sparse"))).drop("sparse")
     return trimmed.where(F.forall(F.map_values("cells"), lambda value: value.isNotNull()))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from millgauge.functions.draws import draw_index
 from millgauge.functions.numeric import quoted
@@ -11,21 +12,44 @@ from millgauge.session import block_rows, materialize
 
 WHOLE_TABLE = "_whole_table"
 
-_MAX_BROADCAST_GROUPS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-group facts to the rows of their group. Null is a key like any other.
 
-    Spark broadcasts ``lookup`` if it measures it as small. Otherwise adaptive execution splits the
-    partitions of hot keys. It does that only for a join that shares its shuffles with no aggregation
-    before or after it, and the null-safe comparison gives this join shuffles of its own.
+    Spark broadcasts a stored ``lookup`` whose files are small; pass a computed one through ``measured``. If it
+    is too large, adaptive execution splits the partitions of hot keys. It does that only for a join that shares
+    no shuffle with an aggregation before or after it, and the null-safe comparison sees to that.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """``lookup`` computed once, and marked for broadcast if its size in memory proves small.
+
+    Spark cannot foresee how small an aggregate will be, and would shuffle the other side of the join meanwhile.
+    """
+    return _with_size(lookup)[0]
+
+
+def _with_size(lookup: DataFrame) -> tuple[DataFrame, int]:
+    stored = materialize(lookup)
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in stored.schema)
+    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge"), size
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes_sql('item', kind.elementType)}), 8)"
+    return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8L"
+
+
 def as_one_group(table: DataFrame, row_id: str) -> DataFrame:
     """Add the key ``WHOLE_TABLE``, so that a per-group operator treats the table as a single group."""
     # A literal key would be folded away, and joins on it would become nested loops.
@@ -36,11 +60,8 @@ def large_groups(table: DataFrame, keys: Sequence[str], limit: int | None = None
     """The keys and ``group_rows`` of the groups too large for one task; None if there are none."""
     limit = limit or block_rows(table.sparkSession)
     sizes = table.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    large = materialize(sizes.where(F.col("group_rows") > limit))
-    count = large.count()
-    if count == 0:
-        return None
-    return F.broadcast(large) if count <= _MAX_BROADCAST_GROUPS else large
+    large, size = _with_size(sizes.where(F.col("group_rows") > limit))
+    return large if size else None
 
 
 def split_by_size(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import names_where, present
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.quantiles import exact_percentiles
 
 LIMIT_FRACTIONS = (0.05, 0.95)
@@ -56,7 +56,7 @@ def with_limits(
         return F.array(*(F.max(F.when(F.col("measure") == name, F.col(limit))) for name in columns))
 
     wide = limits.groupBy(*keys).agg(per_column("min_value").alias("lows"), per_column("max_value").alias("highs"))
-    return attach(table, wide, keys, how)
+    return attach(table, measured(wide), keys, how)
 
 
 def with_violations(table: DataFrame, limits: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

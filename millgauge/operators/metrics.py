@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.functions.numeric import rounded
 from millgauge.operators.groups import attach
 from millgauge.operators.ordering import with_running
 from millgauge.session import materialize
@@ -75,7 +76,7 @@ def ranking_metrics(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def binary_metrics(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Everything in ``confusion_metrics`` and ``ranking_metrics``. Scores are ranked at nine decimals."""
-    ranking = ranking_metrics(cases.withColumn("score", F.round("score", 9)), keys)
+    ranking = ranking_metrics(cases.withColumn("score", rounded(F.col("score"), 9)), keys)
     return attach(confusion_metrics(cases, keys), ranking, keys)
 
 

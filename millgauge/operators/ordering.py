@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgauge.operators.groups import attach, split_by_size
+from millgauge.operators.groups import attach, measured, split_by_size
 from millgauge.session import materialize, task_count
 
 Order = Sequence[Column | str]
@@ -51,7 +51,7 @@ def _running_in_ranges(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
     carried = _running_window(per_range, keys, ["_range"], sums, maxima)
-    carried = carried.select(*range_keys, F.struct("*").alias("_carried"))
+    carried = measured(carried.select(*range_keys, F.struct("*").alias("_carried")))
     rows = attach(_running_window(ranged, range_keys, order, sums, maxima), carried, range_keys)
     return rows.withColumns(
         {f"{name}_before": F.col(f"{name}_before") + F.col(f"_carried.{name}_before") for name in sums}

@@ -92,6 +92,23 @@ def score_photos(files: DataFrame, models: Sequence[TileModel], keep: Sequence[s
     return scored.select(*keep, F.inline("margins")).withColumn("p_ok", sigmoid(F.col("margin"))).drop("margin")
 
 
+def score_with_network(files: DataFrame, load_network: Callable[[], Callable], keep: Sequence[str]) -> DataFrame:
+    """Add the raw ``scores`` of a network that was trained elsewhere, such as an ONNX export.
+
+    ``load_network`` is called once per task. What it returns takes a batch of one prepared image, as
+    ``float32`` values from 0 to 1, and gives ``[p_ok]`` or ``[p_defect, p_ok]``.
+    """
+    network = None
+
+    def score(image: np.ndarray) -> Sequence:
+        nonlocal network
+        if network is None:
+            network = load_network()
+        return [np.ravel(network(image[None] / np.float32(255))).astype(float)]
+
+    return read_photos(files, keep, score, "scores array<double>")
+
+
 def inspect_photos(files: DataFrame, model: TileModel, keep: Sequence[str]) -> DataFrame:
     """Add ``model_id``, ``p_ok``, ``is_defect`` and the heatmap ``overlay`` as a PNG file."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.draws import draw, draw_fraction, draw_index
 from millgauge.functions.numeric import finite_array
-from millgauge.operators.groups import attach, ordered_list
+from millgauge.operators.groups import attach, measured, ordered_list
 from millgauge.operators.neighbours import nearest_neighbours
 from millgauge.operators.ordering import top_per_group, with_position
 from millgauge.session import block_rows, materialize, task_count
@@ -102,11 +102,9 @@ def synthetic_minority(
         (F.floor(F.greatest(ones, zeros) * ratio) - F.least(ones, zeros)).alias("needed"),
     )
     needs = materialize(needs.where("needed > 0 AND minority >= 2"))
-    minority = attach(table, needs, [*keys, label], "left_semi")
+    minority = attach(table, measured(needs), [*keys, label], "left_semi")
     minority = materialize(minority.select(*keys, F.col(row_id).alias("id"), finite_array(columns).alias("point")))
-    near = nearest_neighbours(
-        minority.withColumn("wanted", F.array(F.lit(0))), keys, len(columns), SMOTE_NEIGHBOURS, decimals=10
-    )
+    near = nearest_neighbours(minority.withColumn("wanted", F.lit([0])), keys, SMOTE_NEIGHBOURS, decimals=10)
     bases = with_position(minority, keys, ["id"]).join(
         near.groupBy("id").agg(ordered_list("donor", "donor").alias("neighbours")), "id"
     )

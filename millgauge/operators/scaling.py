@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import finite
+from millgauge.operators.groups import ordered_list
 
 
 def center_and_spread(value: Column) -> tuple[Column, Column]:
@@ -25,6 +26,23 @@ def fit_scalers(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     )
 
 
+def fit_point_scalers(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: ``row_count``, ``centers`` and ``spreads`` of an array ``point`` of finite or null values.
+
+    Unlike ``fit_scalers`` this stays fast for hundreds of values, and their number may differ between groups.
+    """
+    center, spread = center_and_spread(F.col("value"))
+    cells = table.select(*keys, F.posexplode("point").alias("place", "value"))
+    per_place = cells.groupBy(*keys, "place").agg(
+        F.count("*").alias("rows"), center.alias("center"), spread.alias("spread")
+    )
+    return per_place.groupBy(*keys).agg(
+        F.max("rows").alias("row_count"),
+        ordered_list("center", "place").alias("centers"),
+        ordered_list("spread", "place").alias("spreads"),
+    )
+
+
 def scaled(value: Column, place: Column | int) -> Column:
     """``value`` as a z-score, for a row that carries its scaler; ``place`` is the column's position in it."""
     return (value - F.col("centers")[place]) / F.col("spreads")[place]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import finite, present
 from millgauge.operators import cleaning
-from millgauge.operators.groups import WHOLE_TABLE, as_one_group, attach
+from millgauge.operators.groups import WHOLE_TABLE, as_one_group, attach, measured
 from millgauge.operators.imputation import gap_fills, with_fills
 from millgauge.operators.ordering import with_position
 from millgauge.plans.inputs import read_stations
@@ -48,12 +48,9 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are complete once their upload's sparse measures are left out."""
-    return cleaning.complete_rows(read_table(spark, data_dir, "sensor_readings"), ["upload_id"], MEASURES).select(
-        "reading_id",
-        "upload_id",
-        F.map_keys("kept").alias("measure_names"),
-        F.map_values("kept").alias("measure_values"),
-    )
+    complete = cleaning.complete_rows(read_table(spark, data_dir, "sensor_readings"), ["upload_id"], MEASURES)
+    named = complete.withColumnsRenamed({"kept_names": "measure_names", "kept_values": "measure_values"})
+    return named.select("reading_id", "upload_id", "measure_names", "measure_values")
 
 
 def knn_impute(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -90,9 +87,9 @@ def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evenly spaced times for the readings of the uploads that have no readable time at all."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    timed_uploads = cleaning.timed_rows(readings).select("upload_id").distinct()
+    timed_uploads = measured(cleaning.timed_rows(readings).select("upload_id").distinct())
     untimed = attach(readings.select("reading_id", "upload_id"), timed_uploads, ["upload_id"], "left_anti")
-    return cleaning.with_regular_times(materialize(untimed), ["upload_id"], ["reading_id"])
+    return cleaning.with_regular_times(untimed, ["upload_id"], ["reading_id"])
 
 
 def detect_task_type(spark: SparkSession, data_dir: str) -> DataFrame:

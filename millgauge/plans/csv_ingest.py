@@ -110,8 +110,8 @@ def ingest_csv_uploads(requests: DataFrame, files: DataFrame, warehouse: Warehou
     """Load the file of each sensor request, and return the loaded records. A file is opened once for all requests."""
     wanted = requests.where("file_type = 'sensor_csv'").withColumn("path", F.col("file_key"))
     opened = csv_files.open_files(files.join(wanted.select("path").distinct(), "path", "left_semi"))
-    problem = F.when(F.col("lines").isNull(), "file not found").otherwise(F.col("problem"))
-    matched = attach(wanted, opened, ["path"]).withColumn("problem", problem)
+    problem = F.when(F.col("modified_at").isNull(), "file not found").otherwise(F.col("problem"))
+    matched = attach(wanted, opened.hint("merge"), ["path"]).withColumn("problem", problem)
     records = csv_files.records(matched, ["upload_id", "binary_target_column", "multilabel_target_columns"])
     records = with_features_and_targets(records, F.col("binary_target_column"), F.col("multilabel_target_columns"), [])
     records = materialize(records.withColumn("ts", time_literal(run_time)))

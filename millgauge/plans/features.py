@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.numeric import finite, finite_columns, quoted
+from millgauge.functions.numeric import finite, finite_columns, quoted, rounded
 from millgauge.functions.times import time_literal
 from millgauge.operators import features
 from millgauge.operators.cleaning import dense_columns
@@ -53,11 +53,17 @@ def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("feature_name", "score", (F.col("score") >= features.MIN_SCORE).alias("kept"))
 
 
-def top_k_features(spark: SparkSession, data_dir: str, count: int = features.TOP_FEATURES) -> DataFrame:
-    """The pairwise features of the wide table's dense columns that best track the final offset."""
+def top_k_features(
+    spark: SparkSession, data_dir: str, count: int = features.TOP_FEATURES, ranks: Sequence[int] | None = None
+) -> DataFrame:
+    """The pairwise features of the wide table's dense columns that best track the final offset.
+
+    A user who has seen the list can keep some of them by their ``ranks``.
+    """
     units, stations = read_stations(spark, data_dir)
     best = features.top_candidates(units, dense_columns(units, stations, finite), OFFSET, count)
-    return best.select("feature_rank", "feature_name", "score")
+    chosen = best if ranks is None else best.where(F.col("feature_rank").isin(list(ranks)))
+    return chosen.select("feature_rank", "feature_name", "score")
 
 
 def prune_collinear(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -74,7 +80,7 @@ def standardize(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse = warehouse or Warehouse.scratch(spark)
     readings = read_table(spark, data_dir, "sensor_readings")
     scalers = warehouse.replace("upload_scalers", fit_scalers(readings, ["upload_id"], MEASURES))
-    scores = (F.round(scaled(finite(name), i), _SCALED_DECIMALS).alias(name) for i, name in enumerate(MEASURES))
+    scores = (rounded(scaled(finite(name), i), _SCALED_DECIMALS).alias(name) for i, name in enumerate(MEASURES))
     return attach(readings, scalers, ["upload_id"]).select("reading_id", "upload_id", *scores, FAILURE)
 
 
@@ -90,7 +96,7 @@ def apply_scaler(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     unknown = attach(messages.select("message_id", "sensor_id"), scalers, ["sensor_id"], "left_anti")
     warehouse.replace("unscaled_messages", unknown.withColumn("error", F.lit("no saved scaler")))
     values = messages.select("message_id", "sensor_id", *measure_columns(CORE_MEASURES))
-    scores = (F.round(scaled(F.col(name), i), _SCALED_DECIMALS).alias(name) for i, name in enumerate(CORE_MEASURES))
+    scores = (rounded(scaled(F.col(name), i), _SCALED_DECIMALS).alias(name) for i, name in enumerate(CORE_MEASURES))
     return attach(values, scalers, ["sensor_id"], "inner").select("message_id", "sensor_id", *scores)
 
 
@@ -127,11 +133,11 @@ def prepare_training_table(
     return stored.select("reading_id", "feature_names", "features", FAILURE)
 
 
-def save_feature_lists(lineage: DataFrame, requests: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
-    """Save each upload's feature names as the ``features`` setting of its file."""
+def save_feature_lists(lineage: DataFrame, uploads: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    """Save the feature names of each of ``uploads``, even if there are none, as the ``features`` of its file."""
     in_order = ordered_list("feature_name", F.struct("feature_type", "feature_rank"))
-    lists = lineage.groupBy("upload_id").agg(in_order.alias("names")).join(requests, "upload_id")
-    save_settings(warehouse, as_saves(lists, "features", F.col("names"), time_literal(run_time)))
+    lists = uploads.join(lineage.groupBy("upload_id").agg(in_order.alias("names")), "upload_id", "left")
+    save_settings(warehouse, as_saves(lists, "features", F.coalesce("names", F.array()), time_literal(run_time)))
 
 
 def engineer_features(
@@ -147,11 +153,12 @@ def engineer_features(
     selected = features.select_features(readings, ["upload_id"], "reading_id", MEASURES, FAILURE, manual)
     lineage = warehouse.replace("feature_lineage", selected)
     engineered = features.with_feature_values(readings, lineage, ["upload_id"], MEASURES)
+    uploads = requests.join(readings.select("upload_id").distinct(), "upload_id")
     concurrently(
         spark,
         [
             partial(warehouse.replace, "engineered_readings", engineered),
-            partial(save_feature_lists, lineage, requests, warehouse, run_time),
+            partial(save_feature_lists, lineage, uploads, warehouse, run_time),
         ],
     )
     return lineage.select("upload_id", "feature_name", "feature_type", "feature_rank", "score")

@@ -7,7 +7,6 @@ from millgauge.functions.numeric import all_finite
 from millgauge.functions.times import add_minutes, day_stamp
 from millgauge.models.arima import ARIMA_111, ARIMA_212, forecast_series
 from millgauge.operators.cleaning import timed_rows
-from millgauge.operators.groups import attach
 from millgauge.operators.quantiles import exact_percentiles
 from millgauge.session import materialize
 from millgauge.sources.tables import read_table
@@ -83,8 +82,8 @@ def retrain_interval(spark: SparkSession, data_dir: str, measure: str = "process
         "upload_id", F.col("value_count").alias("points"), F.col("percentiles")[0].alias("threshold")
     )
     thresholds = materialize(thresholds)
-    modelled = attach(points, thresholds.where(F.col("points") >= MIN_RETRAIN_POINTS), ["upload_id"], "left_semi")
-    fitted = forecast_series(modelled, ["upload_id"], _TIME_ORDER, measure, ARIMA_212, RETRAIN_HORIZON)
+    fitted = forecast_series(points, ["upload_id"], _TIME_ORDER, measure, ARIMA_212, RETRAIN_HORIZON)
+    fitted = fitted.join(thresholds.where(F.col("points") >= MIN_RETRAIN_POINTS), "upload_id", "left_semi")
     step = _first_step(F.transform("forecast", lambda level: level > F.col("threshold")))
     uploads = readings.select("upload_id").distinct().join(thresholds, "upload_id", "left")
     return uploads.join(fitted, "upload_id", "left").select(

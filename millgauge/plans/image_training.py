@@ -57,8 +57,7 @@ def folder_image_training_job(
         leader = PipelineModel(search.refit())
         scored = leader.transform(test).withColumns({"score": positive_probability(), "positive": F.col("is_ok")})
         figures = metrics.binary_metrics(scored, ["split"])
-        warehouse.replace_all(photo_model_leaderboard=search.leaderboard(), photo_model_metrics=figures)
-        warehouse.save_model("photo_model", leader)
+        warehouse.save_model("photo_model", leader, leaderboard=search.leaderboard(), metrics=figures)
     return scored.select(
         "image_id",
         "path",

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from millgauge.functions import paths
 from millgauge.functions.bags import pack_bag
 from millgauge.functions.draws import draw_index
-from millgauge.functions.numeric import all_finite, names_where
+from millgauge.functions.numeric import all_finite
 from millgauge.functions.times import parse_time, time_literal
 from millgauge.functions.verdicts import verdict
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.kpis import repair_minutes
 from millgauge.operators.ordering import first_per_group, top_per_group, with_position
 from millgauge.operators.photos import requested_photos
@@ -152,15 +152,17 @@ def pack_sensor_rows(
 
 def packed_targets(readings: DataFrame) -> DataFrame:
     """The failure flag and a JSON bag of the upload's failure modes, for the uploads that have any label."""
-    used = names_where({name: F.count(name) > 0 for name in LABELS})
-    labels = readings.groupBy("upload_id").agg(used.alias("labels")).where(F.size("labels") > 0)
-    modes = F.map_from_arrays(F.lit([mode.upper() for mode in MODES]), F.array(*MODES))
-    own_modes = F.map_filter(modes, lambda mode, _: F.array_contains("labels", F.lower(mode)))
-    return attach(readings, labels, ["upload_id"], "inner").select(
+    used = readings.groupBy("upload_id").agg(*((F.count(name) > 0).alias(f"has_{name}") for name in LABELS))
+    has_modes = F.greatest(*(f"has_{mode}" for mode in MODES))
+    fields = (
+        F.when(F.col(f"has_{mode}"), F.concat(F.lit(f'"{mode.upper()}":'), F.expr(f"coalesce(string({mode}), 'null')")))
+        for mode in MODES
+    )
+    return attach(readings, measured(used.where(has_modes | F.col(f"has_{FAILURE}"))), ["upload_id"], "inner").select(
         "upload_id",
         F.col("reading_id").alias("row_id"),
         (F.col(FAILURE) != 0).alias(FAILURE),
-        F.when(F.col("labels") != F.lit([FAILURE]), F.to_json(own_modes)).alias("failure_modes"),
+        F.when(has_modes, F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))).alias("failure_modes"),
     )
 
 
@@ -174,7 +176,7 @@ def pack_targets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def _by_reading(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The stored rows of the uploads in ``readings``, under their original ids."""
     restored = stored.withColumns({"reading_id": F.col("row_id"), "upload_id": F.col("upload_id").try_cast("long")})
-    return attach(restored, readings.select("upload_id").distinct(), ["upload_id"], "left_semi")
+    return attach(restored, measured(readings.select("upload_id").distinct()), ["upload_id"], "left_semi")
 
 
 def log_products(readings: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:

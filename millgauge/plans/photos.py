@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millgauge.images.pixels import channel_means
 from millgauge.images.png import encode
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import with_position
 from millgauge.operators.photos import image_files, is_readable, read_photos, requested_photos
 from millgauge.plans import stored_tables
@@ -50,7 +50,7 @@ def image_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder-per-class image set as a labelled table. Classes are numbered in the order of their names."""
     photos, keys = class_folder_photos(read_table(spark, data_dir, "image_files")), ["split", "class_name"]
-    classes = with_position(photos.select(*keys).distinct(), ["split"], ["class_name"])
+    classes = measured(with_position(photos.select(*keys).distinct(), ["split"], ["class_name"]))
     return attach(read_photos(photos, ["image_id", "path", *keys]), classes, keys).select(
         "image_id", "path", *keys, F.col("position").cast("int").alias("class_index"), "width", "height"
     )

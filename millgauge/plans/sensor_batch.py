@@ -6,7 +6,6 @@ and scalers are chosen on the training rows alone.
 
 import logging
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from millgauge.models import logistic
 from millgauge.models.registry import register_models
 from millgauge.operators import features, kpis, metrics
 from millgauge.operators.cleaning import sparse_column_names
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.imputation import gap_fills, with_fills
 from millgauge.operators.sampling import exact_split
 from millgauge.operators.scaling import fit_scalers
@@ -35,6 +34,7 @@ from millgauge.vocabulary import DEFAULT_RUN_TIME, FAILURE, MEASURES, MODES
 UPLOAD_MODELS = "upload_failure_models"
 
 _UPLOAD = ["upload_id"]
+_REPAIR = ["sensor_id", "failure_timestamp", "resolved_timestamp"]
 _log = logging.getLogger(__name__)
 
 
@@ -56,29 +56,31 @@ def run_sensor_batch(
     run_time: datetime,
 ) -> DataFrame:
     """Run the job on the given tables, and return the rows it added to ``upload_kpis``."""
-    profiles = materialize(_profiles(readings))
+    profiles, now = materialize(_profiles(readings)), time_literal(run_time)
     uploads = profiles.join(requests, "upload_id", "left")
-    outcomes, *_ = concurrently(
+    trainable = attach(readings, measured(profiles.where("trained")), _UPLOAD, "inner")
+    target = F.when(F.col("has_target"), F.array(F.lit(FAILURE))).otherwise(F.array())
+    (lineage, outcomes), *_ = concurrently(
         warehouse.spark,
         [
-            partial(_train_models, readings, profiles, requests, saves, warehouse, run_time),
-            partial(save_upload_limits, readings, requests, saves, warehouse),
-            partial(warehouse.replace, "upload_scalers", fit_scalers(readings, _UPLOAD, MEASURES)),
-            partial(_log_forecasts, readings, profiles, warehouse),
-            partial(stored_tables.save_readings, warehouse, ingest.packed_readings(readings), run_time),
-            partial(stored_tables.save_targets, warehouse, ingest.packed_targets(readings)),
-            partial(ingest.log_products, readings, warehouse, run_time),
-            partial(warehouse.merge, "repairs", ingest.stamped_repairs(repairs), ["sensor_id", "failure_timestamp"]),
+            lambda: _train_models(trainable, valid_formulas(uploads.where("trained"), saves, warehouse), warehouse),
+            lambda: _log_forecasts(trainable, warehouse),
+            lambda: save_upload_limits(readings, requests, saves, warehouse),
+            lambda: warehouse.replace("upload_scalers", fit_scalers(readings, _UPLOAD, MEASURES)),
+            lambda: stored_tables.save_readings(warehouse, ingest.packed_readings(readings), run_time),
+            lambda: stored_tables.save_targets(warehouse, ingest.packed_targets(readings)),
+            lambda: stored_tables.save_settings(warehouse, as_saves(uploads, "target", target, now)),
+            lambda: ingest.log_products(readings, warehouse, run_time),
+            lambda: warehouse.merge("repairs", ingest.stamped_repairs(repairs), _REPAIR),
         ],
     )
-    now = time_literal(run_time)
-    target = F.when(F.col("has_target"), F.array(F.lit(FAILURE))).otherwise(F.array())
     kpi_rows = _kpi_rows(profiles, outcomes, _repair_times(readings, repairs)).withColumn("metric_time", now)
-    history, _ = concurrently(
+    history, *_ = concurrently(
         warehouse.spark,
         [
-            partial(warehouse.merge, "upload_kpis", kpi_rows, ["upload_id", "metric_time"]),
-            partial(stored_tables.save_settings, warehouse, as_saves(uploads, "target", target, now)),
+            lambda: warehouse.merge("upload_kpis", kpi_rows, ["upload_id", "metric_time"]),
+            lambda: register_models(warehouse, outcomes, UPLOAD_MODELS, "sensor_csv", FAILURE, run_time),
+            lambda: save_feature_lists(lineage, uploads.where("trained"), warehouse, run_time),
         ],
     )
     stored_tables.save_uploads(warehouse, uploads)
@@ -100,61 +102,47 @@ def _profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned(readings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The readings of the uploads to train on, without their sparse measures and with other gaps filled.
+def _cleaned(readings: DataFrame) -> DataFrame:
+    """The readings without their upload's ``dropped_columns``, and with other gaps filled.
 
     A fifth of each class is marked as ``test``, so that rare failures are on both sides of the split.
     """
-    trained = attach(readings, profiles.where("trained"), _UPLOAD, "inner")
     dense = (F.when(~F.array_contains("dropped_columns", name), finite(name)).alias(name) for name in MEASURES)
-    gappy = trained.select("upload_id", "reading_id", FAILURE, *dense)
-    gappy = materialize(exact_split(gappy, [*_UPLOAD, FAILURE], "reading_id").drop("group_rows", "test_rows"))
-    return materialize(with_fills(gappy, gap_fills(gappy, _UPLOAD, "reading_id", MEASURES), "reading_id", MEASURES))
+    gappy = readings.select("upload_id", "reading_id", F.col(FAILURE).alias("label"), *dense)
+    split, fills = concurrently(
+        readings.sparkSession,
+        [
+            lambda: exact_split(gappy, [*_UPLOAD, "label"], "reading_id"),
+            lambda: gap_fills(gappy, _UPLOAD, "reading_id", MEASURES),
+        ],
+    )
+    return materialize(with_fills(split, fills, "reading_id", MEASURES).select(*gappy.columns, "split"))
 
 
-def _train_models(
-    readings: DataFrame,
-    profiles: DataFrame,
-    requests: DataFrame,
-    saves: DataFrame,
-    warehouse: Warehouse,
-    run_time: datetime,
-) -> DataFrame:
-    """Fit, store and register a model per upload; return its held-out ``auc_score`` and its ``alarm_count``."""
-    cleaned, formulas = concurrently(
-        warehouse.spark, [partial(_cleaned, readings, profiles), partial(valid_formulas, requests, saves, warehouse)]
-    )
-    labelled = F.col(FAILURE).isin(0, 1)
+def _train_models(readings: DataFrame, formulas: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Fit and store a model per upload. Returns their features, and their held-out metrics and alarms."""
+    cleaned, labelled = _cleaned(readings), F.col("label").isin(0, 1)
     is_training, is_test = labelled & (F.col("split") == "train"), labelled & (F.col("split") == "test")
 
-    manual = attach(formulas, profiles, _UPLOAD, "left_semi")
-    selected = features.select_features(cleaned.where(is_training), _UPLOAD, "reading_id", MEASURES, FAILURE, manual)
+    selected = features.select_features(cleaned.where(is_training), _UPLOAD, "reading_id", MEASURES, "label", formulas)
     lineage = warehouse.replace("feature_lineage", selected)
     derived = F.transform("feature_values", lambda value: F.when(F.abs(value) < float("inf"), value))
     examples = features.with_feature_values(cleaned, lineage, _UPLOAD, MEASURES).select(
-        "upload_id", "reading_id", "split", FAILURE, F.concat(finite_array(MEASURES), derived).alias("point")
+        "upload_id", "reading_id", "split", "label", F.concat(finite_array(MEASURES), derived).alias("point")
     )
-    examples = materialize(examples.withColumn("label", F.col(FAILURE)))
+    examples = materialize(examples)
 
     models = warehouse.replace(UPLOAD_MODELS, logistic.fit_logistic(examples.where(is_training), _UPLOAD, "reading_id"))
     scored = attach(examples, models, _UPLOAD).withColumn("score", logistic.probability())
-    figures = metrics.binary_metrics(scored.where(is_test).withColumn("positive", F.col(FAILURE) == 1), _UPLOAD)
-    figures = materialize(figures)
-    concurrently(
-        warehouse.spark,
-        [
-            partial(register_models, warehouse, figures, UPLOAD_MODELS, "sensor_csv", FAILURE, run_time),
-            partial(save_feature_lists, lineage, requests, warehouse, run_time),
-        ],
-    )
+    figures = metrics.binary_metrics(scored.where(is_test).withColumn("positive", F.col("label") == 1), _UPLOAD)
     alarms = scored.withColumn("predicted_failure", F.col("score") >= metrics.DECISION_THRESHOLD)
-    return kpis.alarm_counts(alarms, _UPLOAD).join(figures.select("upload_id", "auc_score"), "upload_id", "left")
+    return lineage, materialize(kpis.alarm_counts(alarms, _UPLOAD).join(figures, "upload_id", "left"))
 
 
-def _log_forecasts(readings: DataFrame, profiles: DataFrame, warehouse: Warehouse) -> None:
-    """Log each trained upload's next failure. The job goes on without the forecast if that fails."""
+def _log_forecasts(readings: DataFrame, warehouse: Warehouse) -> None:
+    """Log each upload's next failure. The job goes on without the forecast if that fails."""
     try:
-        forecasts = forecast_failures(attach(readings, profiles.where("trained"), _UPLOAD, "left_semi"), "upload_id")
+        forecasts = forecast_failures(readings, "upload_id")
         lines = forecasts.select("upload_id", "points", "interval_minutes", "detected_from")
         warehouse.merge("upload_forecast_log", lines, ["upload_id", "points"])
     except Exception:

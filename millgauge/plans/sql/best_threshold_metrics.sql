@@ -1,5 +1,6 @@
 WITH tried AS (
-    SELECT model_id, threshold, count(*) AS cases, count(*) FILTER ((score >= threshold) = failed) / count(*) AS accuracy,
+    SELECT model_id, threshold, count(*) AS cases,
+           count(*) FILTER ((score >= threshold) = failed) / count(*) AS accuracy,
            2 * count(*) FILTER (score >= threshold AND failed)
                / (count(*) FILTER (score >= threshold) + count(*) FILTER (failed)) AS f1
     FROM {{failure_cases}} JOIN (SELECT DISTINCT model_id, score AS threshold FROM {{failure_cases}}) USING (model_id)

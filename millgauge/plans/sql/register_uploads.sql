@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT *, coalesce(binary_target_column, '') <> '' AS flag, coalesce(len(multilabel_target_columns), 0) > 0 AS modes,
+    SELECT *, coalesce(binary_target_column, '') <> '' AS flag,
+           coalesce(len(multilabel_target_columns), 0) > 0 AS modes,
            CASE WHEN file_type NOT IN ('sensor_csv', 'image') THEN 'bad_file_type'
                 WHEN label_type NOT IN ('binary', 'bbox', 'mask') THEN 'bad_label_type'
                 ELSE 'registered' END AS status

@@ -1,5 +1,6 @@
 WITH margins AS (
-    SELECT reading_id, upload_id, model_id, target, intercept + coalesce(sum(weight * (x - center) / spread), 0) AS margin
+    SELECT reading_id, upload_id, model_id, target,
+           intercept + coalesce(sum(weight * (x - center) / spread), 0) AS margin
     FROM {{reading_cells}} JOIN {{serving_terms}} USING (measure)
     GROUP BY reading_id, upload_id, model_id, target, intercept
 )

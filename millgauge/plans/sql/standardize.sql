@@ -1,5 +1,6 @@
 WITH scaled AS (
-    SELECT *, round(if(min(x) OVER own = max(x) OVER own, x - x, (x - avg(x) OVER own) / stddev_pop(x) OVER own), 9) AS z
+    SELECT *, min(x) OVER own = max(x) OVER own AS stuck,
+           round(if(stuck, x - x, (x - avg(x) OVER own) / stddev_pop(x) OVER own), 9) AS z
     FROM {{reading_cells}}
     WINDOW own AS (PARTITION BY upload_id, measure)
 )

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any store that Spark can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(located) or [])
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's input files."""
+    store, located = _locate(spark, unquote(uri))
+    return store.getFileStatus(located).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, as Spark reports it for the files it reads."""
     store, located = _locate(spark, path)

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.functions.csv_text import MISSING_CELLS
 from millgauge.sources.filesystem import matching_paths, qualified
+from millgauge.sources.tables import HOWEVER_LATE
 
 REPAIR_FILE_SCHEMA = (
     "sensor_id string, failure_timestamp timestamp_ntz, resolved_timestamp timestamp_ntz, origin string"
@@ -21,7 +21,7 @@ def read_objects(spark: SparkSession, root: str, streaming: bool = False, **opti
     Content is read only if it is selected. ``options`` go to Spark's file source; a stream leaves its
     files in place unless they ask for ``cleanSource="archive"``.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**HOWEVER_LATE) if streaming else spark.read
     files = reader.format("binaryFile").schema(_OBJECT_SCHEMA).options(recursiveFileLookup="true", **options)
     prefix = qualified(spark, root).rstrip("/") + "/"
     return files.load(root).select(
@@ -46,9 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
 
     A path that does not exist is an error.
     """
-    settings = {"header": "true", "escape": '"', "nullValue": MISSING_CELLS[1], "positiveInf": "inf"}
-    reader = spark.read.options(**settings | {"negativeInf": "-inf"} | options)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(header="true", escape='"', nullValue="NA", positiveInf="inf", negativeInf="-inf")
+    return reader.options(**options).csv(path, schema=schema, inferSchema=schema is None)
 
 
 def read_repair_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

@@ -7,23 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
+from millgauge.sources.filesystem import file_size
+
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+HOWEVER_LATE = {"maxFileAge": "36500d"}
+
+_SPLIT_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The same table as a stream, which also picks up Parquet files added later."""
-    schema = read_table(spark, data_dir, name).schema
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_poll_bytes: int = 64 * 2**30) -> DataFrame:
+    """The same table as a stream, which also picks up Parquet files added later. A backlog comes in several polls."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A file stream takes a plain path only if it is a folder; a pattern may match a file or a folder.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.options(maxBytesPerTrigger=max_poll_bytes, **HOWEVER_LATE).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that precedes costly work per row. Large scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if len(scan.inputFiles()) >= cores else scan.repartition(cores)
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_large = len(files) >= cores or sum(file_size(spark, file) for file in files) > cores * _SPLIT_BYTES
+    return scan if is_large else scan.repartition(cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

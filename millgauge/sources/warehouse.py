@@ -1,7 +1,7 @@
 """Where the jobs keep their tables and models.
 
-Every write goes to a new folder, ``<table>/<version>/load=<name>.<attempt>``, and counts once Spark has put
-its ``_SUCCESS`` marker there. A stopped job therefore leaves nothing half visible, and nothing is ever
+Every write goes to a new folder, ``<table>/<version>/load_name=<name>/load_try=<id>``, and counts once Spark
+has put its ``_SUCCESS`` marker there. A stopped job therefore leaves nothing half visible, and nothing is ever
 overwritten or deleted. Only one job at a time may merge into or replace a given table.
 """
 
@@ -18,6 +18,9 @@ from millgauge.session import concurrently, shared_folder
 from millgauge.sources.filesystem import matching_paths, touch
 from millgauge.sources.tables import small_table
 
+# The load that starts a new version.
+_SNAPSHOT = "snapshot"
+
 
 class Warehouse:
     """Parquet tables and saved models under one root folder."""
@@ -40,70 +43,63 @@ class Warehouse:
 
         A table that was never written is empty if its schema is given, and an error otherwise.
         """
-        folders = self._current(table)
+        version = self._version(table)
+        folders = self._finished(table, version)
         if not folders:
             if schema is None:
                 raise FileNotFoundError(f"{self.root} has no table {table}")
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.option("basePath", folders[0].rsplit("/", 1)[0])
+        reader = self.spark.read.option("basePath", f"{self.root}/{table}/{version}")
         reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
-        return reader.parquet(*folders).drop("load")
+        return reader.parquet(*folders).drop("load_name", "load_try")
 
     def append(self, table: str, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` as the load named ``load``, unless a load of that name has already finished."""
-        if not self._finished(table, load):
-            self._write(rows, self._new_folder(table, self._version(table), load), partition_by)
+        if not self._finished(table, load=load):
+            self._write(rows, self._new_folder(table, load), partition_by)
 
     def merge(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Add the rows whose ``keys`` the table does not hold yet, and return the table."""
         fresh = rows
         if self.exists(table):
             fresh = attach(rows, self.read(table, rows.schema).select(*keys).distinct(), keys, "left_anti")
-        self._write(fresh, self._new_folder(table, self._version(table), "merge"), partition_by)
+        self._write(fresh, self._new_folder(table, "merge"), partition_by)
         return self.read(table, rows.schema)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Start a new version of the table with ``rows``, and return it. Until then readers see the old one."""
-        self._write(rows, self._new_folder(table, self._version(table) + 1, "snapshot"), partition_by)
+        self._write(rows, self._new_folder(table, _SNAPSHOT), partition_by)
         return self.read(table, rows.schema)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """``replace`` several tables side by side."""
         return concurrently(self.spark, [partial(self.replace, table, rows) for table, rows in tables.items()])
 
-    def save_model(self, name: str, model: PipelineModel) -> str:
-        """Save ``model`` as the newest version of ``name`` and return its path."""
-        folder = self._new_folder(name, self._version(name) + 1, "model")
-        model.save(folder)
+    def save_model(self, name: str, model: PipelineModel, **reports: DataFrame) -> None:
+        """Save ``model`` as the newest version of ``name``, and each of ``reports`` as a table ``<name>_<report>``."""
+        folder, tables = self._new_folder(name, _SNAPSHOT), {f"{name}_{key}": rows for key, rows in reports.items()}
+        concurrently(self.spark, [partial(model.save, folder), partial(self.replace_all, **tables)])
         touch(self.spark, f"{folder}/_SUCCESS")
-        return folder
 
     def load_model(self, name: str) -> PipelineModel:
         """The newest version of the model ``name``."""
-        folders = self._current(name)
+        folders = self._finished(name, self._version(name))
         if not folders:
             raise FileNotFoundError(f"{self.root} has no model {name}")
         return PipelineModel.load(folders[0])
 
-    def _finished(self, table: str, load: str = "*") -> list[str]:
-        markers = matching_paths(self.spark, f"{self.root}/{table}/*/load={load}.*/_SUCCESS")
+    def _finished(self, table: str, version: int | str = "*", load: str = "*") -> list[str]:
+        markers = matching_paths(self.spark, f"{self.root}/{table}/{version}/load_name={load}/*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
-    def _current(self, table: str) -> list[str]:
-        folders = self._finished(table)
-        return [folder for folder in folders if _version_of(folder) == _version_of(folders[-1])]
-
     def _version(self, table: str) -> int:
-        return max(map(_version_of, self._finished(table)), default=0)
+        return max((int(folder.split("/")[-3]) for folder in self._finished(table, load=_SNAPSHOT)), default=0)
 
-    def _new_folder(self, table: str, version: int, load: str) -> str:
-        return f"{self.root}/{table}/{version:08d}/load={load}.{uuid.uuid4().hex}"
+    def _new_folder(self, table: str, load: str) -> str:
+        version = self._version(table) + (load == _SNAPSHOT)
+        return f"{self.root}/{table}/{version}/load_name={load}/load_try={uuid.uuid4()}"
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by))
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.split("/")[-2])

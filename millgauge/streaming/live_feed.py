@@ -17,6 +17,7 @@ from millgauge.operators import limits
 from millgauge.operators.feed import bag_fields, distinct_messages, measure_columns
 from millgauge.operators.kpis import production_figures
 from millgauge.plans.inputs import read_machine_history
+from millgauge.session import materialize
 from millgauge.sources.tables import read_table, stream_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.streaming.polling import FILE_POLL, SCORING_CYCLE, Poll, latest_revisions, start_polling, start_upserting
@@ -63,12 +64,13 @@ def start_sensor_scoring(
 ) -> StreamingQuery:
     """Predict failures for new messages. Those without any usable input are also put in ``unscored_messages``."""
 
-    def store(scored: DataFrame, poll: Poll) -> None:
+    def store(batch: DataFrame, poll: Poll) -> None:
+        scored = materialize(batch)
         poll.append("unscored_messages", scored.where("inputs_found = 0").select("message_id", "sensor_id", "ts"))
         poll.append(PREDICTIONS, scored)
 
-    scored = score_messages(distinct_messages(feed, horizon), models)
-    return start_polling(scored, warehouse, "sensor_scoring", store, every)
+    predictions = score_messages(distinct_messages(feed, horizon), models)
+    return start_polling(predictions, warehouse, "sensor_scoring", store, every)
 
 
 def stream_sensor_scoring(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -88,8 +90,8 @@ def start_limit_alerts(
 ) -> StreamingQuery:
     """Raise one alert for each live value outside its machine's limits."""
 
-    def alert(values: DataFrame, poll: Poll) -> None:
-        checked = limits.checked_values(values, machine_limits, ["sensor_id"], MEASURES)
+    def alert(batch: DataFrame, poll: Poll) -> None:
+        checked = limits.checked_values(materialize(batch), machine_limits, ["sensor_id"], MEASURES)
         poll.append(ALERTS, checked.where("side IS NOT NULL").drop(*MEASURES))
 
     values = distinct_messages(feed, horizon).select("message_id", "sensor_id", "ts", *measure_columns(MEASURES))

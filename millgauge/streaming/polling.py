@@ -36,16 +36,6 @@ class Poll:
         """Add this poll's rows to ``table``, unless an earlier try already did."""
         self.warehouse.append(table, rows, self.name, partition_by)
 
-    def upsert(self, table: str, rows: DataFrame) -> None:
-        """Add new revisions of some rows. The cost follows the changed rows and not the size of the table."""
-        self.append(table, rows.withColumn("revision", F.lit(self.number).cast("long")))
-
-
-def latest_revisions(warehouse: Warehouse, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a table that is written with ``Poll.upsert``."""
-    revisions = warehouse.read(table, f"{schema}, revision long")
-    return first_per_group(revisions, keys, [F.desc("revision")]).drop("revision")
-
 
 def start_polling(
     rows: DataFrame,
@@ -55,11 +45,14 @@ def start_polling(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with the new rows ``every`` so often; with None, catch up with the source and stop."""
+    """Call ``handle`` with the new rows ``every`` so often; with None, catch up with the source and stop.
+
+    If the stream has state, ``handle`` must materialize the rows: a replayed poll may skip all its loads, and
+    state is saved only for rows that were computed.
+    """
 
     def run(batch: DataFrame, number: int) -> None:
-        # The batch must be computed even if all its loads are skipped, or its state would not be saved.
-        handle(materialize(batch), Poll(warehouse, stream, number))
+        handle(batch, Poll(warehouse, stream, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
@@ -67,5 +60,18 @@ def start_polling(
 
 
 def start_upserting(aggregates: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
-    """Keep ``table`` in step with a streaming aggregation."""
-    return start_polling(aggregates, warehouse, table, lambda rows, poll: poll.upsert(table, rows), every, "update")
+    """Keep ``table`` in step with a streaming aggregation.
+
+    Each poll adds a new revision of the rows that changed, so its cost does not grow with the table.
+    """
+
+    def upsert(changed: DataFrame, poll: Poll) -> None:
+        poll.append(table, materialize(changed).withColumn("revision", F.lit(poll.number).cast("long")))
+
+    return start_polling(aggregates, warehouse, table, upsert, every, "update")
+
+
+def latest_revisions(warehouse: Warehouse, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a table that ``start_upserting`` keeps."""
+    revisions = warehouse.read(table, f"{schema}, revision long")
+    return first_per_group(revisions, keys, [F.desc("revision")]).drop("revision")

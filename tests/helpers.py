@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from millgauge.catalog import jobs
 from millgauge.statements import expanded
 
 NAN, INF = float("nan"), float("inf")
@@ -27,6 +29,16 @@ def rows(frame):
     return frame.toArrow().to_pylist()
 
 
+def side_by_side(action, names):
+    """The finished future of ``action(name)`` for each name. Small jobs mostly wait, so this saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
+def outcomes_of(spark, data_dir, names):
+    return side_by_side(lambda name: rows(jobs()[name](spark, data_dir)), names)
+
+
 def by(key, records):
     """The records by their unique ``key``."""
     keyed = {record[key]: record for record in records}

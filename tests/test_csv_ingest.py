@@ -19,7 +19,7 @@ LABEL_HEADINGS = ["Machine failure", *MODE_HEADINGS]
 
 # Files made up for the test, many of them deliberately broken.
 AWKWARD_FILES = {
-    "quoted.csv": '﻿"a,1",Note,TWF\r\n1,"two\r\n\r\nlines, ""quoted""",+1\r\n\r\n"","NA",1.0\n2,5" pipe,007',
+    "quoted.csv": '\ufeff"a,1",Note,TWF\r\n1,"two\r\n\r\nlines, ""quoted""",+1\r\n\r\n"","NA",1.0\n2,5" pipe,007',
     "short.CSV": "\n\nTorque [Nm],b,Machine failure\n1e2\n.5,inf,0.00\n1e999,-inf,-0.1\n 4, ,1e0\n,,\n",
     "half.csv": "a,b,c\n1,,\n2,null,NaN\n3,3,\n4,4,4\n",
     "long.csv": "a,Note\n" + "".join(f"{number},x\n" for number in range(1024)) + '7,"' + 'say ""a"",\n' * 9000 + '"',
@@ -27,7 +27,7 @@ AWKWARD_FILES = {
     "header only.csv": "a,b",
     "all sparse.csv": 'a\n""\nNA\n',
     "empty.csv": "",
-    "blank.csv": "﻿\r\n\n",
+    "blank.csv": "\ufeff\r\n\n",
     "twice.csv": "a,a\n1,2\n",
     "wide.csv": "a,b\n1,2\n1,2,\n",
     "open.csv": 'a,b\n1,"2""\n3,4\n',
@@ -53,7 +53,7 @@ def parsed(folder):
     """Header, records and time of each well-formed file."""
     files = {}
     for file in connect(folder)("FROM csv_files"):
-        text = io.StringIO(file["content"].removeprefix("﻿"), newline="")
+        text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
         try:
             header, *lines = filter(None, csv.reader(text, strict=True))
         except (csv.Error, ValueError):
@@ -93,7 +93,8 @@ def test_csv_scan(spark, folder, parsed, warehouse):
     for path, header, records, _ in named_csv(parsed):
         for place, name in enumerate(header):
             cells = [record[name] for record in records if record[name]]
-            fits = {"empty": not cells, "integer": None not in map(integer, cells), "float": None not in map(number, cells)}
+            integers, floats = None not in map(integer, cells), None not in map(number, cells)
+            fits = {"empty": not cells, "integer": integers, "float": floats}
             kind = next((kind for kind in fits if fits[kind]), "text")
             lines.append((path, place, name, kind, len(records) - len(cells), len(records), len(header)))
     compare(csv_ingest.csv_scan(spark, folder, warehouse), lines)
@@ -122,7 +123,8 @@ def test_requested_uploads(spark, folder, parsed, warehouse):
             kept = {name: cell for name, cell in record.items() if name != binary and name not in modes}
             bag = {name: integer(cell) for name, cell in record.items() if name in modes}
             text = json.dumps(bag, separators=(",", ":")) if bag else None
-            lines.append((request["upload_id"], row_no, list(kept), list(kept.values()), flag(record.get(binary)), text))
+            failed = flag(record.get(binary))
+            lines.append((request["upload_id"], row_no, list(kept), list(kept.values()), failed, text))
     compare(csv_ingest.csv_upload_ingest_job(spark, folder, warehouse), lines)
     assert warehouse.read(UPLOADS).count() == len(loadable)
     assert warehouse.read(REJECTED_FILES).count() == len(requests) - len(loadable)

@@ -75,7 +75,8 @@ def test_a_long_series_fitted_in_pieces_gives_the_same_model(spark, request, mod
     for shock in shocks:
         changes.append(shock + sum(term * changes[-lag] for lag, term in enumerate(ar, 1)))
     levels = np.cumsum(changes).tolist()
-    records = [("long", *point) for point in enumerate(levels)] + [("flat", n, 1.0) for n in range(5)] + [("one", 0, 2.0)]
+    records = [("long", *point) for point in enumerate(levels)]
+    records += [("flat", step, 1.0) for step in range(5)] + [("one", 0, 2.0)]
     table = small_table(spark, records, "key string, step long, level double").repartition(3)
 
     whole = rows(forecast_series(table, ["key"], ["step"], "level", model, 4))

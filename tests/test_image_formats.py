@@ -66,7 +66,7 @@ def test_png_with_mixed_filters(java_pixels, colour, channels, filters):
 
 def test_interlaced_png(java_pixels):
     image = picture(11, 3)
-    passes = [image[0::8, 0::8], image[4::8, 0::4], image[0::4, 2::4], image[2::4, 0::2], image[0::2, 1::2], image[1::2]]
+    passes = [image[::8, ::8], image[4::8, ::4], image[::4, 2::4], image[2::4, ::2], image[::2, 1::2], image[1::2]]
     content = png_file(3, 11, 8, 2, b"".join(b"\0" + line.tobytes() for part in passes for line in part), interlaced=1)
     assert (decode(content)[1] == image).all() and (java_pixels(content) == image).all()
 

@@ -85,7 +85,8 @@ def test_correlations_survive_offsets_spikes_and_constants(spark, any_blocks):
         table_correlations(table, names, lambda values: (values, values)),
         block_correlations(blocks, ["key"], lambda values: (values, values)),
     ):
-        assert {(row["left"], row["right"]): row["correlation"] for row in rows(found)} == pytest.approx(expected, abs=1e-9)
+        by_pair = {(row["left"], row["right"]): row["correlation"] for row in rows(found)}
+        assert by_pair == pytest.approx(expected, abs=1e-9)
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure):

@@ -13,7 +13,10 @@ from tests.helpers import INF, assert_same_rows, by, connect, grouped, matrix, p
 
 
 def test_approximate_limits_are_off_by_at_most_a_thousandth_in_rank(spark, large_dir):
-    series = "SELECT sensor_id, measure, list(x) AS x FROM {{reading_cells}} WHERE x || sensor_id IS NOT NULL GROUP BY ALL"
+    series = (
+        "SELECT sensor_id, measure, list(x) AS x FROM {{reading_cells}} "
+        "WHERE x IS NOT NULL AND sensor_id IS NOT NULL GROUP BY ALL"
+    )
     series = {(row["sensor_id"], row["measure"]): np.array(row["x"]) for row in connect(large_dir)(series)}
     found = rows(monitoring.sensor_limits_approx(spark, large_dir))
     assert len(found) == len(series)
@@ -29,7 +32,8 @@ def test_planted_outliers_small_groups_and_constant_groups(spark):
     cloud = [("cloud", *point) for point in np.random.default_rng(9).normal(size=(298, 2)).tolist()]
     records = [("cloud", 9.0, 0.0), ("cloud", 0.0, -9.0), ("cloud", 7.0, 7.0), ("cloud", INF, 0.0), *cloud]
     records += [("nine", float(n**5), 0.0) for n in range(9)] + [(None, 1.0, 1.0)] * 40
-    table = small_table(spark, [(n, *record) for n, record in enumerate(records)], "id long, key string, a double, b double")
+    numbered = [(number, *record) for number, record in enumerate(records)]
+    table = small_table(spark, numbered, "id long, key string, a double, b double")
     found = rows(with_outlier_flags(table, ["key"], "id", ["a", "b"]))
     assert sorted(row["id"] for row in found if row["is_outlier"]) == [0, 1, 2]
     assert sorted(row["key"] for row in found if not row["screened"]) == ["cloud"] + ["nine"] * 9
@@ -53,10 +57,11 @@ def test_one_forest_scores_the_whole_fleet_in_any_row_order(spark, large_dir, tm
 
 
 def test_quality_monitor(spark, data_dir, sql, warehouse):
-    found, manual = rows(monitoring.quality_monitor_job(spark, data_dir, warehouse)), ["reading_id", "is_manual_outlier"]
+    found = rows(monitoring.quality_monitor_job(spark, data_dir, warehouse))
+    manual = ["reading_id", "is_manual_outlier"]
     violations = sql(statements()["flag_limit_violations"])
     assert_same_rows(pick(found, *manual), pick(violations, *manual))
-    infinite = sql("SELECT reading_id, count(*) FILTER (isinf(given)) AS infinite_cells FROM {{reading_cells}} GROUP BY 1")
+    infinite = sql("SELECT reading_id, count(*) FILTER (isinf(given)) infinite_cells FROM {{reading_cells}} GROUP BY 1")
     assert_same_rows(pick(found, "reading_id", "infinite_cells"), infinite)
     checks = by("upload_id", rows(warehouse.read("upload_checks")))
     for upload_id, upload in grouped("upload_id", found).items():

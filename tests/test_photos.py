@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from millgauge.images.formats import decode
+from millgauge.operators.photos import image_files, score_with_network
 from millgauge.plans import evaluation, image_training, inspection, photos, results
 from millgauge.plans.stored_tables import IMAGES, REJECTED_FILES, UPLOADS
+from millgauge.sources.tables import read_table
 from millgauge.streaming import cameras
 from tests.helpers import assert_same_rows, auc, by, grouped, pick, rgb_of, rows, write_tables
 
@@ -82,7 +84,8 @@ def test_image_upload_ingest(spark, data_dir, sql, store, warehouse):
     found = photos.image_upload_ingest_job(spark, data_dir, warehouse)
     assert_same_rows(rows(found), pick(expected, *found.columns))
     assert warehouse.read(IMAGES).count() + warehouse.read(REJECTED_FILES).count() == len(expected)
-    assert warehouse.read(UPLOADS).where("has_target").count() == len(sql("FROM upload_requests WHERE file_type = 'image'"))
+    requests = sql("FROM upload_requests WHERE file_type = 'image'")
+    assert warehouse.read(UPLOADS).where("has_target").count() == len(requests)
 
 
 def test_prepare_images(spark, data_dir, store, warehouse):
@@ -110,6 +113,14 @@ def test_scores_and_heatmaps(spark, data_dir, store, models):
     assert_same_rows(rows(inspection.gradcam_heatmaps(spark, data_dir)), expected)
 
 
+def test_a_callers_own_network(spark, data_dir, store):
+    files = image_files(read_table(spark, data_dir, "image_files"))
+    scored = score_with_network(files, lambda: lambda batch: batch[..., 0].mean(axis=(1, 2)), ["image_id"])
+    for row in rows(results.with_verdicts(scored)):
+        image = store[row["image_id"]]["image"]
+        assert row["p_ok"] == (None if image is None else pytest.approx(image[..., 0].mean() / 255, abs=1e-4))
+
+
 def test_overlays(spark, data_dir, store, models, warehouse):
     found = by("image_id", rows(inspection.overlay_heatmaps(spark, data_dir, warehouse)))
     stored = by("image_id", rows(warehouse.read("heatmap_overlays")))
@@ -154,7 +165,8 @@ def test_the_background_is_found_behind_many_unreadable_files(spark, data_dir, s
 
 def test_inspection_fills_all_its_tables(spark, data_dir, store, models, warehouse):
     found = by("image_id", rows(inspection.image_inspection_job(spark, data_dir, warehouse)))
-    filed = {"{verdict}/{kind}/{saved_filename}".format(**row): row for row in rows(warehouse.read(results.SORTED_PHOTOS))}
+    copies = rows(warehouse.read(results.SORTED_PHOTOS))
+    filed = {"{verdict}/{kind}/{saved_filename}".format(**row): row for row in copies}
     predictions = by("image_id", rows(warehouse.read(results.IMAGE_PREDICTIONS)))
     assert len(found) == len(under(store)) == len(filed) / 2 == warehouse.read(results.RESULT_LOG).count()
     assert warehouse.read(REJECTED_FILES).count() == len(store) - len(found)
@@ -174,7 +186,8 @@ def test_model_evaluation(spark, data_dir, store, models):
     for model in models:
         scores = np.array([p_ok(file, model) for file in held_out])
         passed = scores >= 0.5
-        figures = (passed == good).mean(), 2 * (passed & good).sum() / (passed.sum() + good.sum()), auc(scores.round(9), good)
+        f1 = 2 * (passed & good).sum() / (passed.sum() + good.sum())
+        figures = (passed == good).mean(), f1, auc(scores.round(9), good)
         expected.append((model["model_id"], len(held_out), *figures))
     found = evaluation.image_model_evaluation_job(spark, data_dir)
     assert_same_rows(rows(found), [dict(zip(found.columns, line)) for line in expected])
@@ -186,7 +199,8 @@ def test_streamed_photos(spark, data_dir, store, models, warehouse):
     assert_same_rows(pick(registered, *columns), pick(arrived, *columns))
     (upload,) = rows(warehouse.read(UPLOADS))
     assert (upload["file_key"], upload["label_type"]) == ("input/", "binary")
-    assert {(row["status"], row["poll_upload_id"]) for row in registered} == {("stored", upload["upload_id"]), ("rejected", None)}
+    outcomes = {(row["status"], row["poll_upload_id"]) for row in registered}
+    assert outcomes == {("stored", upload["upload_id"]), ("rejected", None)}
 
     expected = []
     for file in arrived:
@@ -208,7 +222,8 @@ def test_a_classifier_learnt_from_folders_ranks_held_out_photos(spark, large_dir
 
 
 def test_a_classifier_per_upload(spark, data_dir, sql, store, warehouse):
-    labelled = [row for row in sql("FROM {{requested_photos}} WHERE label_type = 'binary'") if store[row["image_id"]]["format"]]
+    requested = sql("FROM {{requested_photos}} WHERE label_type = 'binary'")
+    labelled = [row for row in requested if store[row["image_id"]]["format"]]
     supply, expected = grouped("is_defect", labelled), []
     for upload_id, own in grouped("upload_id", labelled).items():
         owned = [len(grouped("is_defect", own)[label]) for label in (False, True)]

@@ -53,12 +53,14 @@ def test_stratified_image_split(spark, large_dir, warehouse):
 
 def test_backfill_missing_class(spark, large_dir, any_blocks):
     labelled = connect(large_dir)(LABELLED)
-    photos, found = by("image_id", labelled), grouped("upload_id", rows(sampling.backfill_missing_class(spark, large_dir)))
+    photos = by("image_id", labelled)
+    found = grouped("upload_id", rows(sampling.backfill_missing_class(spark, large_dir)))
     lent = set()
     for upload_id, own in grouped("upload_id", labelled).items():
         members = sorted(by("image_id", found[upload_id]).values(), key=lambda row: row["member_no"])
         loans = 5 * (len(grouped("is_defect", own)) == 1)
-        assert [(row["member_no"], row["borrowed"]) for row in members] == list(enumerate([False] * len(own) + [True] * loans, 1))
+        assert [row["member_no"] for row in members] == list(range(1, len(own) + loans + 1))
+        assert [row["borrowed"] for row in members] == [False] * len(own) + [True] * loans
         assert [row["image_id"] for row in members[: len(own)]] == [row["image_id"] for row in own]
         for row in members[len(own) :]:
             source = photos[row["image_id"]]

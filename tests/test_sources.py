@@ -24,7 +24,7 @@ def test_repair_files_load_once_each_and_keep_their_repeats(tmp_path, warehouse)
 
 
 def test_a_large_csv_file_is_read_with_inferred_types(spark, tmp_path):
-    (tmp_path / "run.csv").write_text('﻿UDI,Torque [Nm],Note\n1,inf,"a ""b"""\n2,NA,\n3,,c\n4,1.5,d\n', "utf-8")
+    (tmp_path / "run.csv").write_text('\ufeffUDI,Torque [Nm],Note\n1,inf,"a ""b"""\n2,NA,\n3,,c\n4,1.5,d\n', "utf-8")
     table = folders.read_csv(spark, str(tmp_path / "run.csv"))
     assert table.dtypes == [("UDI", "int"), ("Torque [Nm]", "double"), ("Note", "string")]
     assert list(map(tuple, table.collect())) == [(1, INF, 'a "b"'), (2, None, None), (3, None, "c"), (4, 1.5, "d")]

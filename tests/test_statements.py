@@ -4,7 +4,7 @@ import pytest
 
 from millgauge.catalog import jobs
 from millgauge.statements import statements
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, outcomes_of, rows
 
 JOBS_THAT_SPLIT_GROUPS = [
     "best_threshold_metrics",
@@ -17,11 +17,16 @@ JOBS_THAT_SPLIT_GROUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir):
+    return outcomes_of(spark, data_dir, statements())
+
+
 @pytest.mark.parametrize("name", sorted(statements()))
-def test_job_matches_its_statement(spark, data_dir, sql, name):
+def test_job_matches_its_statement(outcomes, sql, name):
     expected = sql(statements()[name])
     assert expected
-    assert_same_rows(rows(jobs()[name](spark, data_dir)), expected)
+    assert_same_rows(outcomes[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_GROUPS)

@@ -31,7 +31,8 @@ def assert_optimal(points, labels, weights, objective):
 
 
 def test_each_companys_linear_model_is_the_optimum(spark, data_dir, sql, any_blocks):
-    owned = sql(f"FROM sensor_readings JOIN upload_requests USING (upload_id) WHERE {USABLE} AND company_id IS NOT NULL")
+    joined = "sensor_readings JOIN upload_requests USING (upload_id)"
+    owned = sql(f"FROM {joined} WHERE {USABLE} AND company_id IS NOT NULL")
     found = grouped("company_id", rows(sensor_training.linear_failure_model(spark, data_dir)))
     for company_id, readings in grouped("company_id", owned).items():
         labels = matrix(readings, ["machine_failure"])[:, 0]
@@ -47,7 +48,8 @@ def test_logistic_regression_with_rare_separable_classes_constants_and_gaps(spar
     labels = (points[:, 0] > 2.8).astype(int)
     points[::7, 2] = np.nan
     lists = [[None if np.isnan(value) else value for value in point] for point in points.tolist()]
-    table = small_table(spark, zip(range(2000), [None] * 2000, lists, labels), "id long, key int, point array<double>, label int")
+    records = zip(range(2000), [None] * 2000, lists, labels)
+    table = small_table(spark, records, "id long, key int, point array<double>, label int")
     (model,) = rows(fit_logistic(table, ["key"], "id"))
     assert_optimal(points, labels, np.r_[model["intercept"], model["coefficients"]], model["objective"])
 
@@ -59,7 +61,7 @@ def test_failure_leaderboard(spark, data_dir, sql, warehouse):
     assert {(row["row_count"], row["positives"]) for row in board} == {(len(labels), sum(labels))}
     assert board[0]["auc_score"] >= board[1]["auc_score"] >= board[2]["auc_score"] > 0.8
     assert all(row["log_loss"] < entropy(labels) for row in board)
-    assert warehouse.read("failure_leaderboard").count() == 4 and warehouse.load_model("failure_leader").stages
+    assert warehouse.read("fleet_model_leaderboard").count() == 4 and warehouse.load_model("fleet_model").stages
 
 
 def test_the_saved_failure_model_repeats_its_scores_and_is_registered(spark, data_dir, sql, warehouse):
@@ -148,7 +150,8 @@ def test_wide_table_regression(spark, data_dir, sql, warehouse):
 
 
 def test_wide_table_classification_of_a_rare_text_label(spark, data_dir, sql, tmp_path, warehouse):
-    units = sql("SELECT unit_id, COLUMNS('^s0'), if(final_offset > 0.09, 'scrap', 'good') AS grade FROM station_measurements")
+    grade = "if(final_offset > 0.09, 'scrap', 'good') AS grade"
+    units = sql(f"SELECT unit_id, COLUMNS('^s0'), {grade} FROM station_measurements")
     folder = write_tables(tmp_path, data_dir, station_measurements=units)
     found = rows(station_training.wide_table_training_job(spark, folder, warehouse, target="grade", max_models=2))
     assert {row["prediction"] for row in found} == {"good", "scrap"}

@@ -4,13 +4,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from millgauge import session
 from millgauge.catalog import jobs
 from millgauge.plans import csv_ingest, dashboard, stored_tables
 from millgauge.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, rows, side_by_side
 
 JOBS_THAT_ADD_ROWS = [
     "append_results",
@@ -38,11 +37,23 @@ def table_sizes(warehouse):
     return {table.name: warehouse.read(table.name).count() for table in Path(warehouse.root).iterdir()}
 
 
+@pytest.fixture(scope="module")
+def two_runs(spark, tiny_dir, tmp_path_factory):
+    """For each job, its rows and the sizes of its tables after a first and after a second run."""
+    root = tmp_path_factory.mktemp("reruns")
+
+    def run_twice(name):
+        warehouse = Warehouse(spark, str(root / name))
+        return [(rows(jobs()[name](spark, tiny_dir, warehouse)), table_sizes(warehouse)) for _ in range(2)]
+
+    return side_by_side(run_twice, reversed(JOBS_THAT_ADD_ROWS))
+
+
 @pytest.mark.parametrize("name", JOBS_THAT_ADD_ROWS)
-def test_a_rerun_adds_nothing_twice(spark, tiny_dir, warehouse, name):
-    first, sizes = rows(jobs()[name](spark, tiny_dir, warehouse)), table_sizes(warehouse)
-    assert_same_rows(rows(jobs()[name](spark, tiny_dir, warehouse)), first)
-    assert first and table_sizes(warehouse) == sizes
+def test_a_rerun_adds_nothing_twice(two_runs, name):
+    (first, first_sizes), (second, second_sizes) = two_runs[name].result()
+    assert_same_rows(second, first)
+    assert first and second_sizes == first_sizes
 
 
 def test_an_upload_is_invisible_until_its_job_has_finished(spark, tiny_dir, warehouse, monkeypatch):
@@ -56,7 +67,7 @@ def test_an_upload_is_invisible_until_its_job_has_finished(spark, tiny_dir, ware
 
 
 def test_writes_that_fail_leave_the_table_as_it_was(spark, warehouse):
-    failing = spark.range(10, 20, 1, 4).select(F.when(F.col("id") < 19, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(10, 20, 1, 4).selectExpr("if(id < 19, id, raise_error('stop')) AS id")
     warehouse.replace("numbers", spark.range(3))
     for write, *arguments in [(warehouse.replace,), (warehouse.merge, ["id"]), (warehouse.append, "second")]:
         with pytest.raises(Exception, match="stop"):
