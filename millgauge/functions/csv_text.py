@@ -24,12 +24,14 @@ def without_byte_order_mark(content: Column) -> Column:
 
 def quotes_closed(content: Column) -> Column:
     """Every cell that opens with a quote also closes it."""
-    return content.rlike(rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z")
+    return ~content.contains('"') | content.rlike(rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z")
 
 
 def split_lines(content: Column) -> Column:
     """The header and the records, each as text. Quoted line breaks stay inside; empty lines are left out."""
-    return F.array_remove(F.regexp_extract_all(content, F.lit(rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)")), "")
+    minding_quotes = F.regexp_extract_all(content, F.lit(rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"))
+    plain = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.array_remove(F.when(content.contains('"'), minding_quotes).otherwise(plain), "")
 
 
 def split_cells(line: Column) -> Column:

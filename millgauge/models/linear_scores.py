@@ -14,7 +14,7 @@ InputOf = Callable[[Row], Column]
 
 def contribution(term: Row, value: Column) -> Column:
     """What one term adds to the margin. A missing input counts as the term's center, and so adds 0."""
-    return F.coalesce(term.weight * (value - term.center) / term.spread, F.lit(0.0))
+    return F.coalesce((value - term.center) * (term.weight / term.spread), F.lit(0.0))
 
 
 def margin(model: Row, input_of: InputOf) -> Column:

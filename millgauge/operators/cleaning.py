@@ -15,7 +15,10 @@ from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import Order, with_position
 from millgauge.sources.tables import numeric_columns, small_table
 
+# A column that misses more than this share of its values is dropped.
 MAX_MISSING_SHARE = 0.5
+
+# A target with more different whole numbers than this is a quantity and not a set of classes.
 MAX_CLASSES = 20
 
 # Readings without times are taken to start here and to follow each other at this pace.

@@ -56,18 +56,20 @@ def cell(heading: Column | str) -> Column:
     return F.try_element_at("cells", F.lit(heading))
 
 
+def has_any(headings: Column) -> Column:
+    """The record's file has one of the listed columns. Never null."""
+    return F.coalesce(F.arrays_overlap(F.map_keys("cells"), headings), F.lit(False))
+
+
 def cells_under(headings: Column) -> Column:
     """The record's cells whose heading is listed."""
-    return F.map_filter("cells", lambda heading, _: _is_listed(heading, headings))
+    return F.map_filter("cells", lambda heading, _: F.array_position(headings, heading) > 0)
 
 
 def cells_except(headings: Column) -> Column:
-    """The record's cells whose heading is not listed."""
-    return F.map_filter("cells", lambda heading, _: ~_is_listed(heading, headings))
-
-
-def _is_listed(heading: Column, headings: Column) -> Column:
-    return F.coalesce(F.array_contains(headings, heading), F.lit(False))
+    """The record's cells whose heading is not listed; all of them if the list is null."""
+    others = F.map_filter("cells", lambda heading, _: F.array_position(headings, heading) == 0)
+    return F.when(headings.isNull(), F.col("cells")).otherwise(others)
 
 
 def column_profiles(opened: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from millgauge.functions.numeric import share
 from millgauge.functions.times import minutes_between
 from millgauge.operators.ordering import with_running
 
+# What one alarm is taken to cost, and the time between failures that snapshots show for every machine.
 COST_PER_ALARM = 5.5
 NOMINAL_MTBF_MINUTES = 180.0
 

@@ -9,6 +9,7 @@ from millgauge.functions.numeric import names_where, present
 from millgauge.operators.groups import attach, measured
 from millgauge.operators.quantiles import exact_percentiles
 
+# Automatic limits are the 5th and the 95th percentile.
 LIMIT_FRACTIONS = (0.05, 0.95)
 LIMIT_DECIMALS = 6
 

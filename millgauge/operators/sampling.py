@@ -15,6 +15,8 @@ from millgauge.vocabulary import SEED
 
 FOLDS = 5
 BORROWED_ROWS = 5
+
+# Balancing draws from this many neighbours, until the rarer class has this share of the size of the other.
 SMOTE_NEIGHBOURS = 5
 SMOTE_RATIO = 0.5
 

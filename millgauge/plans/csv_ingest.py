@@ -53,14 +53,15 @@ def with_features_and_targets(records: DataFrame, failure: Column, modes: Column
     ``failure`` and ``modes`` give the headings of the targets, and ``others`` further headings that are no features.
     """
     targets = F.array_append(F.coalesce(modes, F.array()), failure)
+    listed = records.withColumn("no_features", F.concat(targets, F.lit(others).cast("array<string>")))
     mode_values = F.transform_values(csv_files.cells_under(modes), lambda _, cell: csv_text.as_integer(cell))
     split = {
-        "feature_cells": csv_files.cells_except(F.concat(targets, F.lit(others).cast("array<string>"))),
-        "has_targets": F.size(csv_files.cells_under(targets)) > 0,
+        "feature_cells": csv_files.cells_except(F.col("no_features")),
+        "has_targets": csv_files.has_any(targets),
         FAILURE: csv_text.as_flag(csv_files.cell(failure)),
-        "failure_modes": F.when(F.arrays_overlap(F.map_keys("cells"), modes), F.to_json(mode_values)),
+        "failure_modes": F.when(csv_files.has_any(modes), F.to_json(mode_values)),
     }
-    return records.withColumns(split).drop("cells")
+    return listed.withColumns(split).drop("cells", "no_features")
 
 
 def with_usual_targets(records: DataFrame, others: list[str]) -> DataFrame:

@@ -13,10 +13,12 @@ from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import FAILURE
 
+# Steps forecast, the level that counts as a failure, and the shortest series that is forecast.
 FAILURE_HORIZON = 100
 FAILURE_LEVEL = 0.5
 MIN_FAILURE_POINTS = 3
 
+# Steps forecast, the percentile that counts as unusually high, and the shortest series that is forecast.
 RETRAIN_HORIZON = 10
 UNUSUAL_FRACTION = 0.9
 MIN_RETRAIN_POINTS = 20

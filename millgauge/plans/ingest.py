@@ -23,10 +23,14 @@ from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import DEFAULT_RUN_TIME, FAILURE, LABELS, MEASURES, MODES
 
+# The kinds of file and of label that a request may name.
 FILE_TYPES = ("sensor_csv", "image")
 LABEL_TYPES = ("binary", "bbox", "mask")
+
+# The machine of a reading that names none, and the source that loaded repairs are stamped with.
 DEFAULT_SENSOR = "S1"
 DEFAULT_REPAIR_SOURCE = "S3"
+
 PREVIEW_ROWS = 5
 
 _UPLOAD_BUCKETS = 16

@@ -10,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from millgauge.sources.filesystem import qualified
+
 BLOCK_ROWS_SETTING = "spark.millgauge.blockRows"
 DEFAULT_BLOCK_ROWS = 32768
 
@@ -46,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
             folder = _temporary_folder()
-        if context.getCheckpointDir() is None:
+        if not (context.getCheckpointDir() or "").startswith(qualified(spark, folder)):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

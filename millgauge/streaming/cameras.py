@@ -1,4 +1,4 @@
-"""Photos as the cameras deliver them."""
+"""Photos as the cameras deliver them. Scoring includes registering, so a warehouse needs only one of the streams."""
 
 from functools import partial
 

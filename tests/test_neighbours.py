@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from millgauge.operators.imputation import gap_fills
+from millgauge.operators.neighbours import nearest_neighbours
 from millgauge.plans import cleaning, sampling
 from millgauge.sources.tables import small_table
 from millgauge.vocabulary import CORE_MEASURES, LABELS
@@ -40,6 +41,16 @@ def test_exact_fills_in_a_hot_group_with_ties_copies_and_empty_rows(spark, any_b
         assert fill["filled_value"] == pytest.approx(np.nanmean(points[nearest if len(nearest) else ..., column]))
 
 
+def test_copies_are_each_others_neighbours_but_never_their_own(spark, small_blocks):
+    point = "array(if(id < 500, 0d, double(id))) AS point"
+    points = spark.range(900).selectExpr("id", "id % 1 AS key", point, "array(0) AS wanted")
+    found = grouped("id", rows(nearest_neighbours(points, ["key"], 5)))
+    assert len(found) == 900
+    for number in range(500):
+        twins = {row["donor"] for row in found[number] if row["distance"] == 0}
+        assert len(twins - {number}) == len(found[number]) == 5
+
+
 def test_few_donors_and_sparse_columns(spark):
     records = [(1, 1, 1.0, None, None), (2, 1, 2.0, 10.0, None), (3, 1, 3.0, 20.0, None), (4, 1, 4.0, None, 7.0)]
     table = small_table(spark, records, "row long, key int, a double, half double, sparse double")
