@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millgauge.functions.times import file_stamp, time_literal
@@ -34,6 +34,17 @@ def serving_image_model(registry: DataFrame) -> TileModel:
     return TileModel.from_row(serving_models(registry, [IMAGE_TARGET])[IMAGE_TARGET])
 
 
+def version_of(run_time: datetime) -> Column:
+    """The version of the models trained in a run, such as ``v20250701_000000``."""
+    return F.concat(F.lit("v"), file_stamp(time_literal(run_time)))
+
+
+def save_upload_models(warehouse: Warehouse, table: str, fitted: DataFrame, run_time: datetime) -> DataFrame:
+    """Add a run's models, one row per upload, to ``table`` beside earlier versions, and return the stored ones."""
+    stored = warehouse.merge(table, fitted.withColumn("version", version_of(run_time)), ["upload_id", "version"])
+    return stored.where(F.col("version") == version_of(run_time))
+
+
 def register_models(
     warehouse: Warehouse,
     trained: DataFrame,
@@ -42,24 +53,26 @@ def register_models(
     target: str,
     run_time: datetime,
     earlier: DataFrame | None = None,
+    model_path: str | None = None,
 ) -> None:
     """Add an active registry row for each row of ``trained``, along with any new rows of an ``earlier`` registry.
 
-    ``trained`` has the three metrics and the ``upload_id`` that the model belongs to, or null. ``name`` is also
-    where the warehouse keeps the model. Ids come from name, upload and run time, so a rerun adds nothing.
+    ``trained`` has the three metrics and the ``upload_id`` that the model belongs to, or null. A model lies at
+    its ``model_path`` or, without one, in the table ``name`` under its upload and version. Ids come from name,
+    upload and run time, so a rerun adds nothing.
     """
-    created_at = time_literal(run_time)
     run_id = F.md5(F.concat_ws("/", F.lit(name), "upload_id", F.lit(run_time.isoformat())))
     rows = trained.select(
         F.shiftrightunsigned(F.xxhash64(run_id), 1).alias("model_id"),
         F.lit(name).alias("model_name"),
-        F.concat(F.lit("v"), file_stamp(created_at)).alias("version"),
+        version_of(run_time).alias("version"),
         run_id.alias("run_id"),
         F.col("upload_id").cast("long").alias("trained_on_upload_id"),
         F.lit(process_type).alias("process_type"),
         F.lit(target).alias("target"),
         F.lit(True).alias("is_active"),
-        created_at.alias("created_at"),
+        time_literal(run_time).alias("created_at"),
+        F.lit(model_path).cast("string").alias("model_path"),
         "accuracy",
         "f1_score",
         "auc_score",

@@ -9,6 +9,7 @@ from millgauge.functions.bags import number_at, parse_bag
 from millgauge.functions.numeric import share
 from millgauge.functions.times import minutes_between
 from millgauge.operators.ordering import with_running
+from millgauge.sources.tables import spread
 
 # What one alarm is taken to cost, and the time between failures that snapshots show for every machine.
 COST_PER_ALARM = 5.5
@@ -17,8 +18,8 @@ NOMINAL_MTBF_MINUTES = 180.0
 
 def field_average(feed: DataFrame, keys: Sequence[str], field: str) -> DataFrame:
     """Distinct ``messages``, how many have a number under ``field``, and their mean ``avg_value``, else 0."""
-    numbers = feed.withColumn("bag", parse_bag(F.col("features"))).withColumn("number", number_at(F.col("bag"), field))
-    once = numbers.select("message_id", *keys, "number").distinct()
+    bags = spread(feed).withColumn("bag", parse_bag(F.col("features")))
+    once = bags.select("message_id", *keys, number_at(F.col("bag"), field).alias("number")).distinct()
     return once.groupBy(*keys).agg(
         F.count("*").alias("messages"),
         F.count("number").alias("value_count"),

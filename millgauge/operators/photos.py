@@ -132,10 +132,10 @@ def background_tiles(files: DataFrame, model: TileModel, count: int = BACKGROUND
 
     tried = 2 * count
     while True:
-        head = files.orderBy("path").limit(tried)
-        photos = read_photos(head, ["path"], tile_values, "tiles array<double>").where(is_readable())
-        chosen = [row.tiles for row in photos.orderBy("path").take(count)]
-        if len(chosen) == count or head.count() < tried:
+        listed, last_path = files.select("path").orderBy("path").limit(tried).agg(F.count("*"), F.max("path")).first()
+        head = read_photos(files.where(F.col("path") <= last_path), ["path"], tile_values, "tiles array<double>")
+        chosen = [row.tiles for row in head.where(is_readable()).orderBy("path").take(count)]
+        if len(chosen) == count or listed < tried:
             return np.mean(chosen, axis=0) if chosen else None
         tried *= 4
 

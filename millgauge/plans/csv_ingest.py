@@ -13,7 +13,7 @@ from millgauge.operators.cleaning import with_regular_times
 from millgauge.operators.groups import attach
 from millgauge.plans import stored_tables
 from millgauge.session import concurrently, materialize
-from millgauge.sources.tables import read_table
+from millgauge.sources.tables import read_table, spread
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import (
     DEFAULT_RUN_TIME,
@@ -27,7 +27,7 @@ from millgauge.vocabulary import (
 
 def open_csv_files(files: DataFrame) -> DataFrame:
     """The files that are named as CSV files, opened."""
-    return csv_files.open_files(files.where(paths.is_csv(F.col("path"))))
+    return csv_files.open_files(spread(files.where(paths.is_csv(F.col("path")))))
 
 
 def csv_scan(
@@ -110,7 +110,7 @@ def _feature_lists() -> list[Column]:
 def ingest_csv_uploads(requests: DataFrame, files: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Load the file of each sensor request, and return the loaded records. A file is opened once for all requests."""
     wanted = requests.where("file_type = 'sensor_csv'").withColumn("path", F.col("file_key"))
-    opened = csv_files.open_files(files.join(wanted.select("path").distinct(), "path", "left_semi"))
+    opened = csv_files.open_files(spread(files).join(wanted.select("path").distinct(), "path", "left_semi"))
     problem = F.when(F.col("modified_at").isNull(), "file not found").otherwise(F.col("problem"))
     matched = attach(wanted, opened.hint("merge"), ["path"]).withColumn("problem", problem)
     records = csv_files.records(matched, ["upload_id", "binary_target_column", "multilabel_target_columns"])

@@ -18,7 +18,7 @@ from millgauge.operators.settings import as_saves, saved_formulas
 from millgauge.plans.inputs import OFFSET, read_machine_history, read_stations
 from millgauge.plans.stored_tables import save_settings
 from millgauge.session import concurrently, materialize
-from millgauge.sources.tables import numeric_columns, read_table, small_table
+from millgauge.sources.tables import numeric_columns, read_table, small_table, spread
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import CORE_MEASURES, DEFAULT_RUN_TIME, FAILURE, LABELS, MEASURES
 
@@ -152,7 +152,7 @@ def engineer_features(
     manual = valid_formulas(requests, read_table(spark, data_dir, "dataset_settings"), warehouse)
     selected = features.select_features(readings, ["upload_id"], "reading_id", MEASURES, FAILURE, manual)
     lineage = warehouse.replace("feature_lineage", selected)
-    engineered = features.with_feature_values(readings, lineage, ["upload_id"], MEASURES)
+    engineered = features.with_feature_values(spread(readings), lineage, ["upload_id"], MEASURES)
     uploads = requests.join(readings.select("upload_id").distinct(), "upload_id")
     concurrently(
         spark,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.verdicts import OK_THRESHOLD
 from millgauge.models import logistic
 from millgauge.models.candidates import Task
-from millgauge.models.registry import register_models
+from millgauge.models.registry import register_models, save_upload_models
 from millgauge.models.search import BUDGET_SECONDS, ModelSearch, positive_probability
 from millgauge.operators import metrics, sampling
 from millgauge.operators.groups import attach
@@ -94,7 +94,7 @@ def upload_image_training_job(
     figures, *_ = concurrently(
         spark,
         [
-            partial(_train_per_upload, trainable, warehouse),
+            partial(_train_per_upload, trainable, warehouse, run_time),
             partial(stored_tables.save_rejects, warehouse, unreadable(described)),
             partial(warehouse.replace, "untrained_image_uploads", uploads.where("NOT trained")),
         ],
@@ -104,12 +104,13 @@ def upload_image_training_job(
     return uploads.join(figures, "upload_id", "left").fillna({"test_images": 0})
 
 
-def _train_per_upload(members: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _train_per_upload(members: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Fit and store each upload's model, and return its figures on a fifth of each class."""
     split = sampling.exact_split(members, ["upload_id", "is_defect"], "image_id")
     split = materialize(split.withColumn("label", F.col("is_defect").cast("int")))
     fitted = logistic.fit_logistic(split.where("split = 'train'"), ["upload_id"], "image_id", _UPLOAD_PENALTY)
-    held_out = attach(split.where("split = 'test'"), warehouse.replace(UPLOAD_MODELS, fitted), ["upload_id"])
+    models = save_upload_models(warehouse, UPLOAD_MODELS, fitted, run_time)
+    held_out = attach(split.where("split = 'test'"), models, ["upload_id"])
     cases = held_out.withColumns({"score": logistic.probability(), "positive": F.col("is_defect")})
     figures = metrics.binary_metrics(cases, ["upload_id"])
     return materialize(

@@ -19,7 +19,7 @@ from millgauge.operators.photos import requested_photos
 from millgauge.plans import stored_tables
 from millgauge.session import materialize
 from millgauge.sources.folders import read_repair_files
-from millgauge.sources.tables import read_table
+from millgauge.sources.tables import read_table, spread
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import DEFAULT_RUN_TIME, FAILURE, LABELS, MEASURES, MODES
 
@@ -145,8 +145,9 @@ def pack_sensor_rows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Store the readings as JSON bags, so that new sensors need no new columns, and read the measures back."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     readings = read_table(spark, data_dir, "sensor_readings")
-    stored = stored_tables.save_readings(warehouse or Warehouse.scratch(spark), packed_readings(readings), run_time)
+    stored = stored_tables.save_readings(warehouse, packed_readings(spread(readings)), run_time)
     bags = _by_reading(stored, readings).withColumn(
         "bag", F.from_json("features", ", ".join(f"{name} double" for name in MEASURES))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.numeric import finite, finite_array, share
 from millgauge.functions.times import time_literal
 from millgauge.models import logistic
-from millgauge.models.registry import register_models
+from millgauge.models.registry import register_models, save_upload_models
 from millgauge.operators import features, kpis, metrics
 from millgauge.operators.cleaning import sparse_column_names
 from millgauge.operators.groups import attach, measured
@@ -63,7 +63,7 @@ def run_sensor_batch(
     (lineage, outcomes), *_ = concurrently(
         warehouse.spark,
         [
-            lambda: _train_models(trainable, valid_formulas(uploads.where("trained"), saves, warehouse), warehouse),
+            lambda: _train_models(trainable, uploads.where("trained"), saves, warehouse, run_time),
             lambda: _log_forecasts(trainable, warehouse),
             lambda: save_upload_limits(readings, requests, saves, warehouse),
             lambda: warehouse.replace("upload_scalers", fit_scalers(readings, _UPLOAD, MEASURES)),
@@ -119,9 +119,14 @@ def _cleaned(readings: DataFrame) -> DataFrame:
     return materialize(with_fills(split, fills, "reading_id", MEASURES).select(*gappy.columns, "split"))
 
 
-def _train_models(readings: DataFrame, formulas: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def _train_models(
+    readings: DataFrame, uploads: DataFrame, saves: DataFrame, warehouse: Warehouse, run_time: datetime
+) -> tuple[DataFrame, DataFrame]:
     """Fit and store a model per upload. Returns their features, and their held-out metrics and alarms."""
-    cleaned, labelled = _cleaned(readings), F.col("label").isin(0, 1)
+    cleaned, formulas = concurrently(
+        warehouse.spark, [lambda: _cleaned(readings), lambda: valid_formulas(uploads, saves, warehouse)]
+    )
+    labelled = F.col("label").isin(0, 1)
     is_training, is_test = labelled & (F.col("split") == "train"), labelled & (F.col("split") == "test")
 
     selected = features.select_features(cleaned.where(is_training), _UPLOAD, "reading_id", MEASURES, "label", formulas)
@@ -132,7 +137,8 @@ def _train_models(readings: DataFrame, formulas: DataFrame, warehouse: Warehouse
     )
     examples = materialize(examples)
 
-    models = warehouse.replace(UPLOAD_MODELS, logistic.fit_logistic(examples.where(is_training), _UPLOAD, "reading_id"))
+    fitted = logistic.fit_logistic(examples.where(is_training), _UPLOAD, "reading_id")
+    models = save_upload_models(warehouse, UPLOAD_MODELS, fitted, run_time)
     scored = attach(examples, models, _UPLOAD).withColumn("score", logistic.probability())
     figures = metrics.binary_metrics(scored.where(is_test).withColumn("positive", F.col("label") == 1), _UPLOAD)
     alarms = scored.withColumn("predicted_failure", F.col("score") >= metrics.DECISION_THRESHOLD)

@@ -75,11 +75,15 @@ class Warehouse:
         """``replace`` several tables side by side."""
         return concurrently(self.spark, [partial(self.replace, table, rows) for table, rows in tables.items()])
 
-    def save_model(self, name: str, model: PipelineModel, **reports: DataFrame) -> None:
-        """Save ``model`` as the newest version of ``name``, and each of ``reports`` as a table ``<name>_<report>``."""
+    def save_model(self, name: str, model: PipelineModel, **reports: DataFrame) -> str:
+        """Save ``model`` as the newest version of ``name`` and return its path.
+
+        Each of ``reports`` is stored as a table ``<name>_<report>``.
+        """
         folder, tables = self._new_folder(name, _SNAPSHOT), {f"{name}_{key}": rows for key, rows in reports.items()}
         concurrently(self.spark, [partial(model.save, folder), partial(self.replace_all, **tables)])
         touch(self.spark, f"{folder}/_SUCCESS")
+        return folder
 
     def load_model(self, name: str) -> PipelineModel:
         """The newest version of the model ``name``."""

@@ -76,6 +76,7 @@ def test_the_saved_failure_model_repeats_its_scores_and_is_registered(spark, dat
     earlier, registry = sql("FROM model_registry"), grouped("model_name", rows(warehouse.read("model_registry")))
     (added,) = registry.pop("failure_model")
     assert added["is_active"] and added["auc_score"] == pytest.approx(held_out_auc)
+    assert PipelineModel.load(added["model_path"]).uid == warehouse.load_model("failure_model").uid
     assert_same_rows(pick(sum(registry.values(), []), *earlier[0]), earlier)
 
 
