@@ -21,15 +21,30 @@ _ROWS_PER_RESULT = 32
 def with_block(table: DataFrame, keys: Sequence[str], row_id: str, limit: int | None = None) -> DataFrame:
     """Deal each group's rows at random into ``blocks`` blocks of about ``limit`` rows, numbered in ``block``."""
     limit = limit or block_rows(table.sparkSession)
-    large = large_groups(table, keys, limit)
-    if large is None:
-        counted = table.withColumn("blocks", F.lit(1).cast("long"))
-    else:
-        blocks = F.coalesce(F.ceil(F.col("group_rows") / limit), F.lit(1))
-        counted = attach(table, large, keys).withColumn("blocks", blocks).drop("group_rows")
+    counted = _with_block_count(table, large_groups(table, keys, limit), keys, limit)
     return counted.withColumn("block", draw_index("block", F.col("blocks"), row_id))
 
 
+def attach_bulky(rows: DataFrame, bulky: DataFrame, keys: Sequence[str], row_id: str, limit: int) -> DataFrame:
+    """``attach`` for a lookup whose rows are large, such as whole files.
+
+    Adaptive execution sees only a join's input, but here it is the output of a hot key that is large. So the key
+    is salted: its rows are dealt into blocks of about ``limit``, and each block gets a copy of the lookup's row.
+    """
+    large = large_groups(rows, keys, limit)
+    dealt, copies = (_with_block_count(side, large, keys, limit) for side in (rows, bulky))
+    dealt = dealt.withColumn("block", draw_index("block", F.col("blocks"), row_id)).drop("blocks")
+    copies = copies.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    return attach(dealt, copies.hint("merge"), [*keys, "block"]).drop("block")
+
+
+def _with_block_count(table: DataFrame, large: DataFrame | None, keys: Sequence[str], limit: int) -> DataFrame:
+    if large is None:
+        return table.withColumn("blocks", F.lit(1).cast("long"))
+    blocks = F.coalesce(F.ceil(F.col("group_rows") / limit), F.lit(1))
+    return attach(table, large, keys).withColumn("blocks", blocks).drop("group_rows")
+
+
 def pack(table: DataFrame, block_keys: Sequence[str], point: str, *others: str) -> DataFrame:
     """One row per block: its ``rows``, its points end to end under ``point``, and a list of each of ``others``.
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from millgauge.functions import csv_text, paths
 from millgauge.functions.times import time_literal
 from millgauge.operators import csv_files
+from millgauge.operators.blocks import attach_bulky
 from millgauge.operators.cleaning import with_regular_times
-from millgauge.operators.groups import attach
 from millgauge.plans import stored_tables
 from millgauge.session import concurrently, materialize
 from millgauge.sources.tables import read_table, spread
@@ -24,6 +24,8 @@ from millgauge.vocabulary import (
     TIME_HEADING,
 )
 
+_REQUESTS_PER_COPY = 64
+
 
 def open_csv_files(files: DataFrame) -> DataFrame:
     """The files that are named as CSV files, opened."""
@@ -112,7 +114,7 @@ def ingest_csv_uploads(requests: DataFrame, files: DataFrame, warehouse: Warehou
     wanted = requests.where("file_type = 'sensor_csv'").withColumn("path", F.col("file_key"))
     opened = csv_files.open_files(spread(files).join(wanted.select("path").distinct(), "path", "left_semi"))
     problem = F.when(F.col("modified_at").isNull(), "file not found").otherwise(F.col("problem"))
-    matched = attach(wanted, opened.hint("merge"), ["path"]).withColumn("problem", problem)
+    matched = attach_bulky(wanted, opened, ["path"], "upload_id", _REQUESTS_PER_COPY).withColumn("problem", problem)
     records = csv_files.records(matched, ["upload_id", "binary_target_column", "multilabel_target_columns"])
     records = with_features_and_targets(records, F.col("binary_target_column"), F.col("multilabel_target_columns"), [])
     records = materialize(records.withColumn("ts", time_literal(run_time)))

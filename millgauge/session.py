@@ -71,8 +71,11 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for stages whose cost is computation, which Spark would merge by their size in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for stages whose cost is computation, which Spark would merge by their size in bytes.
+
+    One per core, or the number of shuffle partitions if the session sets a greater one.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int = 8) -> list:

@@ -36,7 +36,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A table of a few rows known to the program, such as column names or a report."""
+    """A table of a few rows known to the program, such as column names or a report. Short rows end in nulls."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

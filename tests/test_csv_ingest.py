@@ -42,7 +42,7 @@ def folder(tmp_path_factory, data_dir, sql):
     chosen = {"binary_target_column": "Machine failure", "multilabel_target_columns": ["TWF", None, "twf", "TWF"]}
     requests = [
         {"upload_id": -number, "file_key": path, "file_type": "sensor_csv", "created_at": now} | chosen
-        for number, path in enumerate([*AWKWARD_FILES, "quoted.csv", "gone.csv"])
+        for number, path in enumerate([*AWKWARD_FILES, *["quoted.csv"] * 150, "gone.csv"])
     ]
     tables = {"csv_files": sql("FROM csv_files") + files, "upload_requests": sql("FROM upload_requests") + requests}
     return write_tables(tmp_path_factory.mktemp("csv"), data_dir, **tables)

@@ -40,6 +40,13 @@ def test_planted_outliers_small_groups_and_constant_groups(spark):
     assert {row["anomaly_score"] for row in found if row["key"] is None} == {0.5}
 
 
+def test_values_whose_range_overflows_are_still_isolated(spark):
+    values = [1.7e308, -1.7e308, *map(float, range(198))]
+    table = small_table(spark, enumerate(values), "id long, a double, key int")
+    found = rows(with_outlier_flags(table, ["key"], "id", ["a"]))
+    assert sorted(row["id"] for row in found if row["is_outlier"]) == [0, 1]
+
+
 def test_one_forest_scores_the_whole_fleet_in_any_row_order(spark, large_dir, tmp_path):
     readings = connect(large_dir)("FROM sensor_readings ORDER BY hash(reading_id)")
     found = by("reading_id", rows(monitoring.isolation_outliers(spark, large_dir)))
