@@ -4,13 +4,14 @@ import atexit
 import shutil
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from millgauge.sources.filesystem import qualified
+from millgauge.sources.filesystem import make_temporary_folder, qualified
 
 BLOCK_ROWS_SETTING = "spark.millgauge.blockRows"
 DEFAULT_BLOCK_ROWS = 32768
@@ -65,6 +66,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, but as Parquet: compressed, and each reader pays only for the columns it uses."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one group a task may hold at once. Larger groups are split."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))

@@ -32,3 +32,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one exists."""
     store, located = _locate(spark, path)
     store.createNewFile(located)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. Nothing may exist at ``path`` yet."""
+    store, located = _locate(spark, path)
+    if store.exists(located):
+        raise FileExistsError(path)
+    store.mkdirs(located)
+    store.deleteOnExit(located)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    (store, located), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if store.exists(target) or not store.rename(located, target):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
