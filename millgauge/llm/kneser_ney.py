@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from millgauge.llm.batches import offsets_of
 from millgauge.llm.words import GOLDEN, mix
 
 _SPACE = ord(" ")
+_STRETCH = 64
 
 
 class CharacterGrams:
@@ -40,12 +42,17 @@ class CharacterGrams:
         examples[self.codes] = places
         self.distinct = windows[examples]
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its n-grams of ``values``, which has one number for each distinct n-gram."""
-        filled = np.flatnonzero(np.diff(self.offsets))
-        sums = np.zeros(len(self.offsets) - 1)
-        sums[filled] = np.add.reduceat(values[self.codes], self.offsets[filled])
-        return sums
+    def totals(self, costs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's sum by each of ``costs``, and its sum if every stretch of it may use the cheapest of them.
+
+        Each of ``costs`` has a number for every distinct n-gram.
+        """
+        counts = -(-np.diff(self.offsets) // _STRETCH)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = self.offsets[owners] + _STRETCH * (np.arange(len(owners)) - offsets_of(counts)[owners])
+        stretches = np.stack([np.add.reduceat(values[self.codes], starts) for values in costs])
+        sums = [np.bincount(owners, part, len(counts)) for part in [*stretches, stretches.min(axis=0)]]
+        return np.stack(sums[:-1]), sums[-1]
 
 
 def _folded(points: np.ndarray) -> np.ndarray:

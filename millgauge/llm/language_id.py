@@ -1,7 +1,8 @@
 """Language identification by one character language model per language.
 
 Spark counts the n-grams of all labelled documents. A text gets the language whose model needs the fewest bits per
-character for it, and is rejected if even that is more than the language's own texts plausibly need.
+character for it. It is rejected if it needs more than that language's own texts plausibly do, even when every stretch
+of it may take its own best language; so a text that quotes another known language stays.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgauge.llm.batches import per_text, slices
+from millgauge.llm.batches import broadcast_with_code, per_text, slices
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.kneser_ney import CharacterGrams, KneserNey
 from millgauge.session import stored
@@ -44,10 +45,13 @@ class LanguageModels:
             unknown = [None] * len(texts)
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), unknown, unknown, lengths, is_blank
         models = list(self.models.values())
-        costs = np.stack([grams.totals(-np.log2(model.probabilities(grams.distinct))) for model in models])
+        costs, mixed = grams.totals([-np.log2(model.probabilities(grams.distinct)) for model in models])
         best, ranked = costs.argmin(axis=0), np.sort(costs, axis=0)
-        # A single language has no rival but its own letters in random order.
-        rival = ranked[1] if len(models) > 1 else grams.totals(-np.log2(models[0].probabilities(grams.distinct[:, -1:])))
+        if len(models) > 1:
+            rival = ranked[1]
+        else:
+            # A single language has no rival but its own letters in random order.
+            _, rival = grams.totals([-np.log2(models[0].probabilities(grams.distinct[:, -1:]))])
         level, slack = np.array([self.limits.get(name, (math.inf, 0)) for name in self.models])[best].T
         return (
             np.where(is_blank, UNDETERMINED, np.array(list(self.models), object)[best]),
@@ -55,7 +59,7 @@ class LanguageModels:
             np.ma.array(ranked[0] / sizes, mask=is_blank),
             np.ma.array(rival / sizes, mask=is_blank),
             lengths,
-            is_blank | (ranked[0] / sizes > level + slack / np.sqrt(sizes)),
+            is_blank | (mixed / sizes > level + slack / np.sqrt(sizes)),
         )
 
 
@@ -105,7 +109,7 @@ def drop_unidentified(docs: DataFrame, models: LanguageModels, text_column: str
 
 
 def _verdict(docs: DataFrame, models: LanguageModels, text_column: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = broadcast_with_code(docs.sparkSession, models)
     return per_text(lambda texts: shared.value.judge(texts), _VERDICT, _SLICE_BYTES)(text_of(docs, text_column))
 
 

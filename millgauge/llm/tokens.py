@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from millgauge.llm.batches import lists, offsets_of
+from millgauge.llm.batches import broadcast_with_code, lists, offsets_of
 
 # Large slices repeat more of their words.
 ENCODING_SLICE_BYTES = 2**22
@@ -39,7 +39,7 @@ class Vocabulary:
 
     def encoder(self, spark: SparkSession) -> Broadcast:
         """An ``Encoder`` for tasks. As a broadcast value it lives as long as its worker, and so does its memo."""
-        return spark.sparkContext.broadcast(Encoder(Path(self.path).read_text("utf-8"), self.word_wise))
+        return broadcast_with_code(spark, Encoder(Path(self.path).read_text("utf-8"), self.word_wise))
 
 
 class Encoder:
