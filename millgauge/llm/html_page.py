@@ -18,7 +18,7 @@ _CLOSED_BY_NEXT = frozenset("a dd dt li option td th tr".split())
 _BOILERPLATE = frozenset(
     "aside audio button canvas dialog footer header iframe menu nav noscript object select svg template video".split()
 )
-_TAG_WEIGHTS = {"article": 2.0, "main": 1.5}
+_TAG_WEIGHTS = {"article": 2.0, "main": 1.5, "body": 0.7}
 
 # Words of classes, ids and roles that mark boilerplate, and that mark an article.
 _BOILERPLATE_WORDS = frozenset(
