@@ -90,6 +90,6 @@ def regression_metrics(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
-        (1 - F.try_divide(mse, F.var_pop("measured"))).alias("r2"),
+        F.when(F.min("measured") < F.max("measured"), 1 - F.try_divide(mse, F.var_pop("measured"))).alias("r2"),
         F.when(F.min(F.least("predicted", "measured")) > -1, F.sqrt(F.avg(log_error * log_error))).alias("rmsle"),
     )

@@ -11,8 +11,9 @@ from millgauge.operators.groups import ordered_list
 
 def center_and_spread(value: Column) -> tuple[Column, Column]:
     """Aggregates: mean and deviation. Equal values give that value and 1, so that they scale to exactly 0."""
+    # Merging the partial sums of several files leaves a constant with a tiny deviation, so that cannot tell.
     deviation = F.stddev_pop(value)
-    constant = deviation == 0
+    constant = (F.min(value) == F.max(value)) | (deviation == 0)
     return F.when(constant, F.min(value)).otherwise(F.avg(value)), F.when(constant, 1.0).otherwise(deviation)
 
 

@@ -1,10 +1,14 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from millgauge.catalog import jobs
 from millgauge.statements import statements
-from tests.helpers import assert_same_rows, outcomes_of, rows
+from tests.helpers import assert_same_rows, connect, outcomes_of, rows
 
 JOBS_THAT_SPLIT_GROUPS = [
     "best_threshold_metrics",
@@ -32,3 +36,36 @@ def test_job_matches_its_statement(outcomes, sql, name):
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_GROUPS)
 def test_splitting_large_groups_changes_nothing(spark, data_dir, sql, small_blocks, name):
     assert_same_rows(rows(jobs()[name](spark, data_dir)), sql(statements()[name]))
+
+
+def dealt_into_files(tables, folder):
+    """Write each table as four files of interleaved rows."""
+    for name, table in tables.items():
+        (folder / name).mkdir()
+        for part in range(4):
+            pq.write_table(table[part::4], folder / name / f"{part}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def outcomes_from_four_files(spark, data_dir, tmp_path_factory):
+    tables = {path.name: pq.read_table(path) for path in Path(data_dir).glob("*.parquet")}
+    return outcomes_of(spark, dealt_into_files(tables, tmp_path_factory.mktemp("dealt")), statements())
+
+
+@pytest.mark.parametrize("name", sorted(statements()))
+def test_the_number_of_files_changes_nothing(outcomes, outcomes_from_four_files, name):
+    assert_same_rows(outcomes_from_four_files[name].result(), outcomes[name].result())
+
+
+@pytest.mark.parametrize(
+    "name, torque",
+    [("standardize", 30.3), ("apply_scaler", 41.7), ("prepare_training_table", 30.3), ("regression_metrics", 30.3)],
+)
+def test_a_constant_column_is_recognised_across_files(spark, data_dir, tmp_path, name, torque):
+    tables = {path.name: pq.read_table(path) for path in Path(data_dir).glob("sensor_*.parquet")}
+    readings = tables["sensor_readings.parquet"]
+    place, constant = readings.schema.get_field_index("torque_nm"), pa.repeat(torque, len(readings))
+    tables["sensor_readings.parquet"] = readings.set_column(place, "torque_nm", constant)
+    folder = dealt_into_files(tables, tmp_path)
+    assert_same_rows(rows(jobs()[name](spark, folder)), connect(folder)(statements()[name]))
