@@ -1,4 +1,4 @@
-"""Resizing and colouring arrays of pixels."""
+"""Measuring and colouring batches of prepared images: RGB at ``SIDE`` by ``SIDE`` pixels."""
 
 import numpy as np
 
@@ -9,32 +9,26 @@ _JET = 255 * (1.5 - np.abs(4 * np.arange(256)[:, None] / 255 - np.array([3, 2, 1
 _PHOTO_WEIGHT = 0.6
 
 
-def prepared(rgb: np.ndarray) -> np.ndarray:
-    """The photo at ``SIDE`` by ``SIDE`` pixels whatever its shape, each taken from the nearest source pixel."""
-    rows, columns = ((2 * np.arange(SIDE) + 1) * size // (2 * SIDE) for size in rgb.shape[:2])
-    return rgb.take(columns, axis=1).take(rows, axis=0)
+def channel_means(images: np.ndarray) -> np.ndarray:
+    """The mean red, green and blue value of each image, from 0 to 255."""
+    return images.sum(axis=1, dtype=np.uint32).sum(axis=1) / (images.shape[1] * images.shape[2])
 
 
-def channel_means(image: np.ndarray) -> np.ndarray:
-    """The mean red, green and blue value, from 0 to 255."""
-    return image.sum(axis=0, dtype=np.uint32).sum(axis=0) / (image.shape[0] * image.shape[1])
-
-
-def enlarged(plane: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Bilinear enlargement with pixel centres aligned and edges repeated."""
+def enlarged(planes: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Bilinear enlargement of each plane, with pixel centres aligned and edges repeated."""
     for size in (width, height):
-        lines = np.ascontiguousarray(plane.T, float)
-        places = ((np.arange(size) + 0.5) * len(lines) / size - 0.5).clip(0, len(lines) - 1)
+        lines = np.ascontiguousarray(planes.swapaxes(1, 2), float)
+        places = ((np.arange(size) + 0.5) * lines.shape[1] / size - 0.5).clip(0, lines.shape[1] - 1)
         before = places.astype(int)
-        plane = np.diff(lines, axis=0, append=lines[-1:]).take(before, axis=0)
-        plane *= (places - before)[:, None]
-        plane += lines.take(before, axis=0)
-    return plane
-
-
-def overlay(image: np.ndarray, heatmap: np.ndarray) -> np.ndarray:
-    """``image`` blended with the colours of a heatmap of values from 0 to 1."""
-    levels = (255 * enlarged(heatmap, *image.shape[:2])).astype(np.uint8)
-    blend = ((1 - _PHOTO_WEIGHT) * _JET + 0.5).astype(np.float32).take(levels, axis=0)
-    blend += np.float32(_PHOTO_WEIGHT) * image
-    return blend.astype(np.uint8)
+        planes = np.diff(lines, axis=1, append=lines[:, -1:]).take(before, axis=1)
+        planes *= (places - before)[:, None]
+        planes += lines.take(before, axis=1)
+    return planes
+
+
+def overlays(images: np.ndarray, heatmaps: np.ndarray) -> np.ndarray:
+    """Each image blended with the colours of its heatmap of values from 0 to 1."""
+    levels = (255 * enlarged(heatmaps, *images.shape[1:3])).astype(np.uint8)
+    blends = ((1 - _PHOTO_WEIGHT) * _JET + 0.5).astype(np.float32).take(levels, axis=0)
+    blends += np.float32(_PHOTO_WEIGHT) * images
+    return blends.astype(np.uint8)

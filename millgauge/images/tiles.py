@@ -11,9 +11,9 @@ TILE = 10
 GRID = SIDE // TILE
 
 
-def cut_tiles(image: np.ndarray) -> np.ndarray:
-    """A prepared image as one row of byte values per tile, tiles running row by row."""
-    return image.reshape(GRID, TILE, GRID, -1).swapaxes(1, 2).reshape(GRID * GRID, -1).astype(float)
+def cut_tiles(images: np.ndarray) -> np.ndarray:
+    """Each prepared image as one row of byte values per tile, tiles running row by row."""
+    return images.reshape(-1, GRID, TILE, GRID, TILE * 3).swapaxes(2, 3).reshape(-1, GRID**2, TILE**2 * 3).astype(float)
 
 
 class TileModel(NamedTuple):
@@ -36,15 +36,16 @@ class TileModel(NamedTuple):
         """What each tile says in favour of a good part."""
         return np.maximum(tiles @ self.kernels / 255 + self.biases, 0) @ self.weights
 
-    def margin(self, tile_values: np.ndarray) -> float:
-        """The log-odds of a good part."""
-        return self.intercept + tile_values.mean()
+    def margins(self, tile_values: np.ndarray) -> np.ndarray:
+        """Each image's log-odds of a good part."""
+        return self.intercept + tile_values.mean(axis=-1)
 
 
-def heatmap(tile_values: np.ndarray) -> np.ndarray:
-    """The gradient-weighted activation map (Selvaraju et al., 2017), scaled so that its peak is 1.
+def heatmaps(tile_values: np.ndarray) -> np.ndarray:
+    """Each image's gradient-weighted activation map (Selvaraju et al., 2017), scaled so that its peak is 1.
 
     Behind mean pooling a filter's gradient is its weight, so the map is the positive part of the tile values.
     """
-    heat = np.maximum(tile_values, 0).reshape(GRID, GRID)
-    return heat / heat.max() if heat.any() else heat
+    heat = np.maximum(tile_values, 0)
+    peaks = heat.max(axis=1, keepdims=True)
+    return (heat / np.where(peaks > 0, peaks, 1)).reshape(-1, GRID, GRID)

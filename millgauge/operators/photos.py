@@ -1,31 +1,35 @@
 """Tables of photos: choosing, labelling, decoding, scoring and explaining them.
 
-Each step decodes a photo once, in the task that scanned it, and passes on only what it derived.
+The JVM's image readers decode and resize a photo once, in the task that scanned it. Models then take the prepared
+images a batch at a time, and only what they derive is passed on.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millgauge.functions import paths
 from millgauge.functions.numeric import sigmoid
 from millgauge.functions.verdicts import OK_THRESHOLD
 from millgauge.images.descriptors import describe
-from millgauge.images.formats import decode
-from millgauge.images.pixels import overlay, prepared
-from millgauge.images.png import encode
-from millgauge.images.tiles import GRID, TileModel, cut_tiles, heatmap
-from millgauge.operators.blocks import apply_per_row
+from millgauge.images.pixels import SIDE, overlays
+from millgauge.images.tiles import GRID, TileModel, cut_tiles, heatmaps
+from millgauge.java import call_java
 from millgauge.operators.groups import attach
 from millgauge.sources.tables import spread
 
 BACKGROUND_PHOTOS = 50
 
+_DECODED = "width int, height int, format string, pixels binary"
+_PHOTOS_PER_BATCH = 8
+
 
 def image_files(files: DataFrame, *folders: str) -> DataFrame:
     """The files with an image's ending, under any of ``folders`` if some are given."""
@@ -57,54 +61,85 @@ def is_readable() -> Column:
     return F.col("format").isNotNull()
 
 
+def decoded(files: DataFrame, keep: Sequence[str], side: int = SIDE) -> DataFrame:
+    """``keep``, ``width``, ``height``, ``format``, and ``pixels``: RGB bytes of a square of the nearest source pixels.
+
+    The format is told by the content. All but ``keep`` are null unless that is a complete PNG or JPEG file.
+    """
+    photo = call_java(files.sparkSession, "DecodePhoto", _DECODED, "content", F.lit(side))
+    # Behind a generator, no later filter can make Spark decode the photo a second time.
+    return spread(files).select(*keep, F.inline_outer(F.array(photo)))
+
+
+def as_png(photos: DataFrame, column: str, width: int = SIDE) -> DataFrame:
+    """``photos`` with the RGB bytes in ``column`` turned into PNG files."""
+    return photos.withColumn(column, call_java(photos.sparkSession, "EncodePng", "binary", column, F.lit(width)))
+
+
 def read_photos(
     files: DataFrame, keep: Sequence[str], derive: Callable[[np.ndarray], Sequence] | None = None, returns: str = ""
 ) -> DataFrame:
-    """``keep``, ``width``, ``height``, ``format`` and what ``derive`` returns for the prepared image.
+    """``keep``, ``width``, ``height``, ``format``, and the columns ``returns``; all but ``keep`` null if unreadable.
 
-    All but ``keep`` are null for an unreadable file.
+    ``derive`` takes a batch of prepared images and gives, for each of those columns, an array with one entry per image.
     """
-    columns = ", ".join(filter(None, ["width int, height int, format string", returns]))
-    unreadable = [None] * len(StructType.fromDDL(columns))
+    if derive is None:
+        return decoded(files, keep, side=0).drop("pixels")
+    photos, added = decoded(files, keep), StructType.fromDDL(returns)
+    fields = list(to_arrow_schema(added))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PHOTOS_PER_BATCH):
+                yield _with_derived(batch.slice(start, _PHOTOS_PER_BATCH), derive, fields)
+
+    return photos.mapInArrow(run, StructType(photos.drop("pixels").schema.fields + added.fields))
 
-    def read(content: bytes) -> Sequence:
-        if (decoded := decode(content)) is None:
-            return unreadable
-        kind, rgb = decoded
-        return rgb.shape[1], rgb.shape[0], kind, *(derive(prepared(rgb)) if derive else ())
 
-    return apply_per_row(spread(files), read, ["content"], columns, keep)
+def _with_derived(photos: pa.RecordBatch, derive: Callable, fields: Sequence[pa.Field]) -> pa.RecordBatch:
+    readable = photos["pixels"].is_valid().to_numpy(zero_copy_only=False)
+    images = [np.frombuffer(pixels.as_buffer(), np.uint8) for pixels in photos["pixels"] if pixels.is_valid]
+    derived = derive(np.stack(images).reshape(-1, SIDE, SIDE, 3)) if images else [[]] * len(fields)
+    photos, places = photos.drop_columns("pixels"), pa.array(readable.cumsum() - 1, mask=~readable)
+    for field, values in zip(fields, derived, strict=True):
+        if pa.types.is_binary(field.type):
+            values = [value.tobytes() for value in values]
+        elif pa.types.is_list(field.type):
+            values = [np.ravel(value) for value in values]
+        photos = photos.append_column(field, pa.array(values, field.type).take(places))
+    return photos
 
 
 def with_descriptors(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Add ``point``, the numbers that classifiers learn from."""
-    return read_photos(files, keep, lambda image: [describe(image)], "point array<double>")
+    return read_photos(files, keep, lambda images: [list(map(describe, images))], "point array<double>")
 
 
 def score_photos(files: DataFrame, models: Sequence[TileModel], keep: Sequence[str]) -> DataFrame:
     """One row per readable photo and ``model_id``, with ``p_ok``."""
 
-    def margins(image: np.ndarray) -> Sequence:
-        tiles = cut_tiles(image)
-        return [[(model.model_id, model.margin(model.tile_values(tiles))) for model in models]]
+    def margins(images: np.ndarray) -> Sequence:
+        tiles = cut_tiles(images)
+        return [np.reshape([model.margins(model.tile_values(tiles)) for model in models], (-1, len(images))).T]
 
-    scored = read_photos(files, keep, margins, "margins array<struct<model_id: long, margin: double>>")
-    return scored.select(*keep, F.inline("margins")).withColumn("p_ok", sigmoid(F.col("margin"))).drop("margin")
+    scored = read_photos(files, keep, margins, "margins array<double>").select(*keep, F.posexplode("margins"))
+    model_id = F.lit([model.model_id for model in models]).cast("array<long>")[F.col("pos")]
+    return scored.select(*keep, model_id.alias("model_id"), sigmoid(F.col("col")).alias("p_ok"))
 
 
 def score_with_network(files: DataFrame, load_network: Callable[[], Callable], keep: Sequence[str]) -> DataFrame:
     """Add the raw ``scores`` of a network that was trained elsewhere, such as an ONNX export.
 
-    ``load_network`` is called once per task. What it returns takes a batch of one prepared image, as
-    ``float32`` values from 0 to 1, and gives ``[p_ok]`` or ``[p_defect, p_ok]``.
+    ``load_network`` is called once per task. What it returns takes a batch of prepared images, as ``float32``
+    values from 0 to 1, and gives ``[p_ok]`` or ``[p_defect, p_ok]`` for each.
     """
     network = None
 
-    def score(image: np.ndarray) -> Sequence:
+    def score(images: np.ndarray) -> Sequence:
         nonlocal network
         if network is None:
             network = load_network()
-        return [np.ravel(network(image[None] / np.float32(255))).astype(float)]
+        return [np.asarray(network(images / np.float32(255)), float)]
 
     return read_photos(files, keep, score, "scores array<double>")
 
@@ -112,11 +147,11 @@ def score_with_network(files: DataFrame, load_network: Callable[[], Callable], k
 def inspect_photos(files: DataFrame, model: TileModel, keep: Sequence[str]) -> DataFrame:
     """Add ``model_id``, ``p_ok``, ``is_defect`` and the heatmap ``overlay`` as a PNG file."""
 
-    def inspect(image: np.ndarray) -> Sequence:
-        values = model.tile_values(cut_tiles(image))
-        return model.model_id, model.margin(values), encode(overlay(image, heatmap(values)))
+    def inspect(images: np.ndarray) -> Sequence:
+        values = model.tile_values(cut_tiles(images))
+        return [model.model_id] * len(images), model.margins(values), overlays(images, heatmaps(values))
 
-    inspected = read_photos(files, keep, inspect, "model_id long, margin double, overlay binary")
+    inspected = as_png(read_photos(files, keep, inspect, "model_id long, margin double, overlay binary"), "overlay")
     p_ok = sigmoid(F.col("margin"))
     return inspected.withColumns({"p_ok": p_ok, "is_defect": p_ok < OK_THRESHOLD}).drop("margin")
 
@@ -127,8 +162,8 @@ def background_tiles(files: DataFrame, model: TileModel, count: int = BACKGROUND
     Only the first files are decoded, and more are tried only if too few of those are readable.
     """
 
-    def tile_values(image: np.ndarray) -> Sequence:
-        return [model.tile_values(cut_tiles(image))]
+    def tile_values(images: np.ndarray) -> Sequence:
+        return [model.tile_values(cut_tiles(images))]
 
     tried = 2 * count
     while True:
@@ -145,11 +180,11 @@ def explain_photos(files: DataFrame, model: TileModel, background: np.ndarray, k
 
     The margin is a sum over tiles, so these are the tiles' exact Shapley values (Lundberg and Lee, 2017).
     """
-    base_value = model.margin(background)
+    base_value = model.margins(background)
 
-    def explain(image: np.ndarray) -> Sequence:
-        values = model.tile_values(cut_tiles(image))
-        return base_value, model.margin(values), (values - background) / GRID**2
+    def explain(images: np.ndarray) -> Sequence:
+        values = model.tile_values(cut_tiles(images))
+        return [base_value] * len(images), model.margins(values), (values - background) / GRID**2
 
     explained = read_photos(files, keep, explain, "base_value double, margin double, attributions array<double>")
     return explained.where(is_readable())

@@ -1,5 +1,8 @@
 """Judging deployed models against what really happened."""
 
+from functools import reduce
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from millgauge.session import materialize
 from millgauge.sources.tables import read_table
 from millgauge.vocabulary import FAILURE, IMAGE_TARGET
 
+_MODELS_PER_PASS = 256
+
 
 def _read_cases(spark: SparkSession, data_dir: str, predicted: str, actual: str) -> DataFrame:
     """Each finite prediction beside the finite value that its reading really had."""
@@ -60,12 +65,15 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, F1 and AUC of every registered image model on the held-out folder. Good parts are positive.
 
-    Each photo is decoded once for all models.
+    A photo is decoded once for a whole batch of models. Models that do not carry their parameters are left out.
     """
     registered = read_table(spark, data_dir, "model_registry").where(F.col("target") == IMAGE_TARGET)
-    models = [TileModel.from_row(row) for row in registered.collect()]
-    scored = score_photos(ok_and_defect_photos(read_table(spark, data_dir, "image_files"), "test"), models, ["is_ok"])
-    cases = materialize(scored.withColumnsRenamed({"p_ok": "score", "is_ok": "positive"}))
+    registered = registered.where("intercept IS NOT NULL")
+    held_out = ok_and_defect_photos(read_table(spark, data_dir, "image_files"), "test")
+    models, scored = map(TileModel.from_row, registered.toLocalIterator()), []
+    while (batch := list(islice(models, _MODELS_PER_PASS))) or not scored:
+        scored.append(materialize(score_photos(held_out, batch, ["is_ok"])))
+    cases = reduce(DataFrame.union, scored).withColumnsRenamed({"p_ok": "score", "is_ok": "positive"})
     judged = registered.select("model_id").join(metrics.binary_metrics(cases, ["model_id"]), "model_id", "left")
     shown = judged.selectExpr("model_id", "positives + negatives AS images", "accuracy", "f1_score", "auc_score")
     return shown.fillna({"images": 0, "f1_score": 0.0})

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from millgauge.functions import paths, verdicts
 from millgauge.functions.times import time_literal
-from millgauge.images.pixels import SIDE, channel_means, overlay
-from millgauge.images.png import encode
-from millgauge.images.tiles import GRID, TILE, TileModel, cut_tiles, heatmap
+from millgauge.images.pixels import SIDE, channel_means, overlays
+from millgauge.images.tiles import GRID, TILE, TileModel, cut_tiles, heatmaps
 from millgauge.models.registry import serving_image_model
 from millgauge.operators import photos
 from millgauge.plans import results, stored_tables
 from millgauge.plans.photos import DATASET_FOLDER, unreadable
-from millgauge.session import concurrently, materialize
+from millgauge.session import concurrently, stored
 from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import CAMERA_FOLDER, DEFAULT_RUN_TIME
@@ -40,7 +39,7 @@ def inspect(files: DataFrame, model: TileModel) -> DataFrame:
         "saved_filename": name_like(F.col("path")),
         "overlay_filename": F.concat(F.lit("cam_"), name_like(F.lit(".png"))),
     }
-    return materialize(inspected.withColumns(named))
+    return stored(inspected.withColumns(named))
 
 
 def filed_copies(inspected: DataFrame) -> DataFrame:
@@ -112,9 +111,9 @@ def gradcam_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each camera photo, the map of the regions that speak for a good part."""
     model = _read_model(spark, data_dir)
 
-    def activation(image: np.ndarray) -> Sequence:
-        heat = heatmap(model.tile_values(cut_tiles(image)))
-        return model.model_id, heat.ravel(), heat.mean()
+    def activation(images: np.ndarray) -> Sequence:
+        heat = heatmaps(model.tile_values(cut_tiles(images)))
+        return [model.model_id] * len(images), heat, heat.mean(axis=(1, 2))
 
     returns = "model_id long, heatmap array<double>, mean_heat double"
     mapped = photos.read_photos(_read_photos(spark, data_dir, CAMERA_FOLDER), ["image_id"], activation, returns)
@@ -129,14 +128,14 @@ def overlay_heatmaps(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.scratch(spark)
     model, diagonal = _read_model(spark, data_dir), np.arange(0, SIDE, TILE)
 
-    def paint(image: np.ndarray) -> Sequence:
-        painted = overlay(image, heatmap(model.tile_values(cut_tiles(image))))
-        return channel_means(painted), painted[diagonal, diagonal].ravel().astype(np.int64), encode(painted)
+    def paint(images: np.ndarray) -> Sequence:
+        blends = overlays(images, heatmaps(model.tile_values(cut_tiles(images))))
+        return channel_means(blends), blends[:, diagonal, diagonal].astype(np.int64), blends
 
     returns = "channel_means array<double>, diagonal_rgb array<long>, overlay binary"
-    overlays = photos.read_photos(_read_photos(spark, data_dir, CAMERA_FOLDER), ["image_id"], paint, returns)
-    overlays = overlays.where(photos.is_readable()).withColumns({"width": F.lit(SIDE), "height": F.lit(SIDE)})
-    return warehouse.replace("heatmap_overlays", overlays.drop("format")).drop("overlay")
+    painted = photos.read_photos(_read_photos(spark, data_dir, CAMERA_FOLDER), ["image_id"], paint, returns)
+    painted = painted.where(photos.is_readable()).withColumns({"width": F.lit(SIDE), "height": F.lit(SIDE)})
+    return warehouse.replace("heatmap_overlays", photos.as_png(painted, "overlay").drop("format")).drop("overlay")
 
 
 def explain_image_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Loading and preparing product photos."""
 
-import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.images.pixels import channel_means
-from millgauge.images.png import encode
 from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import with_position
-from millgauge.operators.photos import image_files, is_readable, read_photos, requested_photos
+from millgauge.operators.photos import as_png, image_files, is_readable, read_photos, requested_photos
 from millgauge.plans import stored_tables
 from millgauge.session import concurrently, materialize
 from millgauge.sources.tables import read_table
@@ -98,13 +96,13 @@ def prepare_images(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """
     warehouse = warehouse or Warehouse.scratch(spark)
 
-    def summarize(image: np.ndarray) -> Sequence:
-        return *(channel_means(image) / 255), hashlib.md5(image, usedforsecurity=False).hexdigest(), encode(image)
+    def summarize(images: np.ndarray) -> Sequence:
+        return *(channel_means(images) / 255).T, images
 
-    returns = "mean_red double, mean_green double, mean_blue double, pixel_md5 string, pixels binary"
+    returns = "mean_red double, mean_green double, mean_blue double, pixels binary"
     files = image_files(read_table(spark, data_dir, "image_files"))
     prepared = read_photos(files, ["image_id"], summarize, returns).where(is_readable())
-    stored = warehouse.replace("prepared_images", prepared)
+    stored = warehouse.replace("prepared_images", as_png(prepared.withColumn("pixel_md5", F.md5("pixels")), "pixels"))
     stored_tables.save_rejects(warehouse, unreadable(files.join(stored, "image_id", "left")))
     digest = F.when(F.col("format") == "png", F.col("pixel_md5")).alias("pixel_md5")
     return stored.select("image_id", "width", "height", "mean_red", "mean_green", "mean_blue", digest)

@@ -78,6 +78,16 @@ def rgb_of(image):
     return pixels.repeat(3, axis=2) if image.nChannels == 1 else pixels[..., 2::-1]
 
 
+def read_image(spark, folder, content):
+    """The RGB pixels of an image file, by Spark's image source."""
+    (folder / "image").write_bytes(content)
+    return rgb_of(spark.read.format("image").load(str(folder / "image")).first().image)
+
+
+def nearest_square(pixels, side=300):
+    return pixels[np.ix_(*([(2 * place + 1) * size // (2 * side) for place in range(side)] for size in pixels.shape[:2]))]
+
+
 def auc(scores, positives):
     """The share of (positive, negative) pairs that are ordered rightly, counted one by one."""
     scores, positives = np.array(scores, float), np.array(positives, bool)

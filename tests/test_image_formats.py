@@ -1,4 +1,4 @@
-"""The decoders against Java's image library, on pictures made up for the test."""
+"""Decoding photos in table cells against Spark's image source, on pictures made up for the test."""
 
 import struct
 import zlib
@@ -6,9 +6,12 @@ import zlib
 import numpy as np
 import pytest
 
-from millgauge.images import png
-from millgauge.images.formats import decode
-from tests.helpers import rgb_of
+from millgauge.operators import photos
+from millgauge.sources.tables import small_table
+from tests.helpers import nearest_square, read_image
+
+# Larger than every picture here, so that each of their pixels is looked at.
+SIDE = 48
 
 
 def picture(height, width):
@@ -22,76 +25,114 @@ def converted(spark):
     """Encode RGB pixels with Java, as a file of the given kind and Java image type."""
     java, images = spark._jvm.java, spark._jvm.javax.imageio.ImageIO
 
-    def convert(pixels, kind, image_type):
+    def convert(pixels, kind, image_type, progressive=False):
         height, width, _ = pixels.shape
-        source, output = images.read(java.io.ByteArrayInputStream(png.encode(pixels))), java.io.ByteArrayOutputStream()
+        plain = png_file(width, height, 8, 2, b"".join(b"\0" + line.tobytes() for line in pixels))
+        source, output = images.read(java.io.ByteArrayInputStream(plain)), java.io.ByteArrayOutputStream()
         target = java.awt.image.BufferedImage(width, height, getattr(java.awt.image.BufferedImage, image_type))
         target.setRGB(0, 0, width, height, source.getRGB(0, 0, width, height, None, 0, width), 0, width)
-        assert images.write(target, kind, output)
+        if progressive:
+            write_progressive(target, output)
+        else:
+            assert images.write(target, kind, output)
         return bytes(output.toByteArray())
 
+    def write_progressive(image, output):
+        # The writer's own class is hidden in its module, so its methods are called through their public declarations.
+        imageio, gateway = spark._jvm.javax.imageio, spark.sparkContext._gateway
+
+        def call(target, class_name, method_name, *arguments):
+            declared = java.lang.Class.forName(class_name).getMethods()
+            (method,) = (m for m in declared if (m.getName(), m.getParameterCount()) == (method_name, len(arguments)))
+            packed = gateway.new_array(java.lang.Object, len(arguments))
+            for place, argument in enumerate(arguments):
+                packed[place] = argument
+            return method.invoke(target, packed)
+
+        settings, stream = imageio.plugins.jpeg.JPEGImageWriteParam(None), images.createImageOutputStream(output)
+        settings.setProgressiveMode(imageio.ImageWriteParam.MODE_DEFAULT)
+        writer = call(images.getImageWritersByFormatName("jpeg"), "java.util.Iterator", "next")
+        call(writer, "javax.imageio.ImageWriter", "setOutput", stream)
+        call(writer, "javax.imageio.ImageWriter", "write", None, imageio.IIOImage(image, None, None), settings)
+        stream.close()
+
     return convert
 
 
 @pytest.fixture
 def java_pixels(spark, tmp_path):
-    def read(content):
-        (tmp_path / "image").write_bytes(content)
-        return rgb_of(spark.read.format("image").load(str(tmp_path / "image")).first().image)
+    return lambda content: nearest_square(read_image(spark, tmp_path, content), SIDE)
+
+
+@pytest.fixture
+def decode_all(spark):
+    """The format and pixels of each file, or None if it is unreadable."""
+
+    def run(contents):
+        files = small_table(spark, enumerate(contents), "id int, content binary")
+        found = sorted(photos.decoded(files, ["id"], SIDE).collect())
+        return [row.format and (row.format, np.frombuffer(row.pixels, np.uint8).reshape(SIDE, SIDE, 3)) for row in found]
 
-    return read
+    return run
+
+
+@pytest.fixture
+def decode(decode_all):
+    return lambda content: decode_all([content])[0]
 
 
 def png_file(width, height, depth, colour, lines, interlaced=0):
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced)]
     data = zlib.compress(lines)
     chunks += [b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
-    return png.SIGNATURE + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
 
 
-def test_png_survives_encoding_and_decoding():
+def test_png_survives_encoding_and_decoding(spark, decode):
     image = picture(21, 34)
-    kind, pixels = decode(png.encode(image))
-    assert kind == "png" and (pixels == image).all()
+    (content,) = photos.as_png(small_table(spark, [(image.tobytes(),)], "rgb binary"), "rgb", width=34).first()
+    kind, pixels = decode(content)
+    assert kind == "png" and (pixels == nearest_square(image, SIDE)).all()
 
 
 @pytest.mark.parametrize("colour, channels", [(0, 1), (2, 3), (4, 2), (6, 4)])
 @pytest.mark.parametrize("filters", [3, 5])
-def test_png_with_mixed_filters(java_pixels, colour, channels, filters):
+def test_png_with_mixed_filters(decode, java_pixels, colour, channels, filters):
     lines = np.random.default_rng(7).integers(256, size=(19, 1 + 13 * channels), dtype=np.uint8)
     lines[:, 0] = np.arange(2, 21) % filters
     content = png_file(13, 19, 8, colour, lines.tobytes())
     assert (decode(content)[1] == java_pixels(content)).all()
 
 
-def test_interlaced_png(java_pixels):
+def test_interlaced_png(decode, java_pixels):
     image = picture(11, 3)
     passes = [image[::8, ::8], image[4::8, ::4], image[::4, 2::4], image[2::4, ::2], image[::2, 1::2], image[1::2]]
     content = png_file(3, 11, 8, 2, b"".join(b"\0" + line.tobytes() for part in passes for line in part), interlaced=1)
+    image = nearest_square(image, SIDE)
     assert (decode(content)[1] == image).all() and (java_pixels(content) == image).all()
 
 
-def test_png_with_other_depths():
-    assert decode(png_file(3, 1, 2, 0, b"\0" + bytes([0b00_01_11_00])))[1][0, :, 0].tolist() == [0, 85, 255]
-    assert decode(png_file(2, 1, 16, 0, b"\0\x12\x34\xff\xff"))[1][0, :, 0].tolist() == [0x12, 255]
+def test_png_with_other_depths(decode):
+    assert decode(png_file(3, 1, 2, 0, b"\0" + bytes([0b00_01_11_00])))[1][0, ::16, 0].tolist() == [0, 85, 255]
+    assert decode(png_file(2, 1, 16, 0, b"\0\x12\x34\xff\xff"))[1][0, ::24, 0].tolist() == [0x12, 255]
 
 
 @pytest.mark.parametrize("image_type", ["TYPE_BYTE_INDEXED", "TYPE_4BYTE_ABGR", "TYPE_BYTE_GRAY"])
-def test_png_from_another_encoder(converted, java_pixels, image_type):
+def test_png_from_another_encoder(decode, converted, java_pixels, image_type):
     content = converted(picture(23, 37), "png", image_type)
     assert (decode(content)[1] == java_pixels(content)).all()
 
 
 @pytest.mark.parametrize("image_type", ["TYPE_3BYTE_BGR", "TYPE_BYTE_GRAY"])
 @pytest.mark.parametrize("size", [(32, 48), (45, 35), (1, 9)])
-def test_jpeg_from_another_encoder(converted, java_pixels, image_type, size):
+def test_jpeg_from_another_encoder(decode, converted, java_pixels, image_type, size):
     content = converted(picture(*size), "jpeg", image_type)
     kind, pixels = decode(content)
     errors = np.abs(pixels.astype(int) - java_pixels(content))
     assert kind == "jpeg" and errors.max() <= 3 and errors.mean() < 0.6
 
 
-def test_jpeg_with_restart_markers(converted, java_pixels):
+def test_jpeg_with_restart_markers(decode, converted, java_pixels):
     block = converted(picture(8, 8), "jpeg", "TYPE_BYTE_GRAY")
     frame, scan = block.index(b"\xff\xc0"), block.index(b"\xff\xda")
     head = block[: frame + 7] + (16).to_bytes(2) + block[frame + 9 : scan] + b"\xff\xdd\0\4\0\1"
@@ -99,13 +140,17 @@ def test_jpeg_with_restart_markers(converted, java_pixels):
     assert np.abs(decode(content)[1].astype(int) - java_pixels(content)).max() <= 1
 
 
+def test_progressive_jpeg(decode, converted, java_pixels):
+    content = converted(picture(40, 33), "jpeg", "TYPE_3BYTE_BGR", progressive=True)
+    assert b"\xff\xc2" in content and (decode(content)[1] == java_pixels(content)).all()
+
+
 @pytest.mark.parametrize("kind", ["png", "jpeg"])
-def test_cut_off_and_damaged_files_never_raise(converted, kind):
+def test_cut_off_and_damaged_files_never_raise(decode_all, converted, kind):
     content, random = converted(picture(12, 20), kind, "TYPE_3BYTE_BGR"), np.random.default_rng(8)
-    assert all(decode(content[:length]) is None for length in range(len(content)))
-    assert decode(content[:-60] + content[-2:]) is None
-    for _ in range(1500):
-        damaged = np.frombuffer(content, np.uint8).copy()
-        damaged[random.integers(len(content), size=2)] = random.integers(256, size=2)
-        decoded = decode(damaged.tobytes())
-        assert decoded is None or (decoded[1].size and decoded[1].shape[2] == 3)
+    incomplete = [None, content[:-60] + content[-2:], *(content[:length] for length in range(len(content)))]
+    assert not any(decode_all(incomplete))
+    damaged = np.tile(np.frombuffer(content, np.uint8), (1500, 1))
+    for copy in damaged:
+        copy[random.integers(len(content), size=2)] = random.integers(256, size=2)
+    assert len(decode_all([copy.tobytes() for copy in damaged])) == len(damaged)
