@@ -1,26 +1,31 @@
 """Arithmetic that users save over numbered columns, such as ``($1 - $0) / $2``.
 
-Formulas are data: every file may have its own, so they are joined to the rows and never collected.
+Every file may have formulas of its own, so their constants and column numbers stay data. Spark compiles only a
+formula's *shape*, here ``(#-#)/#``, which many formulas share.
 """
 
 import re
+from collections.abc import Mapping
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How the operators are spelt in a feature's name.
 OPERATOR_NAMES = {"*": "_mul_", "/": "_div_", "+": "_plus_", "-": "_minus_"}
 
-_NEGATION = "~"
-_BINDING = {"(": 0, ")": 1, "+": 1, "-": 1, "*": 2, "/": 2, _NEGATION: 3}
-_ARITHMETIC = {
-    "+": np.add,
-    "-": np.subtract,
-    "*": np.multiply,
-    "/": lambda dividend, divisor: dividend / np.where(divisor == 0, np.nan, divisor),
+_OPERAND = r"\$?[0-9.]+"
+
+# Spark nests one level for each operator and spells out a bracketed divisor twice. Beyond these sizes, sums and
+# products are therefore written as folds over arrays, which are slower but stay flat.
+_MAX_PLAIN_OPERANDS, _MAX_PLAIN_DIVISORS = 64, 4
+_PRODUCT = "aggregate(array((false, ", ")), 1d, (p, f) -> if(f.col1, try_divide(p, f.col2), p * f.col2))"
+_FOLDED = {
+    "(": f"aggregate(array({_PRODUCT[0]}",
+    ")": f"{_PRODUCT[1]}), -(0d), (s, t) -> s + t)",
+    "+": f"{_PRODUCT[1]}, {_PRODUCT[0]}",
+    "*": "), (false, ",
+    "/": "), (true, ",
 }
 
 
@@ -44,42 +49,43 @@ def feature_name(formula: Column) -> Column:
     return name
 
 
-def compute(formula: str, matrix: np.ndarray) -> np.ndarray:
-    """A valid formula's value for each row of ``matrix``; NaN for a missing input or a zero divisor."""
-    values, waiting, after_value = [], [], False
-    with np.errstate(all="ignore"):
-        for token in re.findall(r"[$0-9.]+|\S", f"({formula})"):
-            if token not in _BINDING:
-                values.append(matrix[:, int(token[1:])] if token[0] == "$" else float(token))
-            elif not after_value:
-                waiting.append(_NEGATION if token == "-" else token)
-            else:
-                while _BINDING[waiting[-1]] >= _BINDING[token]:
-                    symbol, last = waiting.pop(), values.pop()
-                    values.append(-last if symbol == _NEGATION else _ARITHMETIC[symbol](values.pop(), last))
-                if token == ")":
-                    waiting.pop()
-                else:
-                    waiting.append(token)
-            after_value = token == ")" or token not in _BINDING
-    return np.broadcast_to(values.pop(), len(matrix))
-
-
-def evaluate(formulas: Column, inputs: Column) -> Column:
-    """The values of a row's own array of valid formulas over its array of ``inputs``."""
-
-    @F.arrow_udf("array<double>")
-    def formula_values(lists: pa.Array, points: pa.Array) -> pa.Array:
-        matrix = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        rows = np.repeat(np.arange(len(lists)), lengths)
-        texts = lists.flatten().dictionary_encode()
-        codes = texts.indices.to_numpy()
-        slots_by_text = np.split(np.argsort(codes), np.cumsum(np.bincount(codes)))
-        results = np.empty(len(codes))
-        for text, slots in zip(texts.dictionary.to_pylist(), slots_by_text):
-            results[slots] = compute(text, matrix[rows[slots]])
-        offsets = pa.array(np.r_[0, np.cumsum(lengths)], pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(results, from_pandas=True))
-
-    return formula_values(formulas, inputs)
+def shape(formula: Column) -> Column:
+    """A valid formula with ``#`` for each operand, less spaces, double negations and brackets around one operand."""
+    bare = F.regexp_replace(F.replace(formula, F.lit(" ")), _OPERAND, "#")
+    bare = F.regexp_replace(bare, r"(?<![-#)])(?:--)++|(?<=[#)]-)(?:--)++", "")
+    for depth in (256, 64, 16, 4, 1):
+        for _ in range(3):
+            bare = F.replace(bare, F.lit("(" * depth + "#" + ")" * depth), F.lit("#"))
+    return bare
+
+
+def operands(formula: Column) -> Column:
+    """What fills the ``shape`` of a valid formula, in order: a ``column`` number or a ``constant`` each."""
+
+    def operand(text: Column) -> Column:
+        number = F.when(text.startswith("$"), F.substr(text, F.lit(2)).try_cast("int"))
+        return F.struct(number.alias("column"), text.try_cast("double").alias("constant"))
+
+    return F.transform(F.regexp_extract_all(formula, F.lit(_OPERAND), 0), operand)
+
+
+def evaluate(shapes: Mapping[int, str], formulas: str, inputs: str, others: str) -> Column:
+    """The values of a row's array of ``formulas``, each a ``shape_id`` with ``operands``, over its ``inputs``.
+
+    A value is null if an input that it uses is, or if a divisor is zero. A formula that has none of the numbered
+    ``shapes`` takes its value from the array ``others``.
+    """
+    cases = "".join(f" WHEN {number} THEN {_sql(text)}" for number, text in shapes.items())
+    filled = f"transform(formula.operands, operand -> coalesce(operand.constant, {inputs}[operand.column]))"
+    value = f"transform(array({filled}), v -> CASE formula.shape_id{cases} ELSE get({others}, place) END)[0]"
+    return F.expr(f"transform({formulas}, (formula, place) -> {value})")
+
+
+def _sql(text: str) -> str:
+    """A shape as SQL over the array ``v``."""
+    if text.count("#") <= _MAX_PLAIN_OPERANDS and len(re.findall(r"/-?\(", text)) <= _MAX_PLAIN_DIVISORS:
+        spelt = re.sub(r"/(-?)\(", r"/\1nullifzero(", text.replace("#", "(#)"))
+    else:
+        spelt = re.sub(r"(?<=[#)])-", "+-", f"({text})").translate(str.maketrans(_FOLDED))
+    places = count()
+    return re.sub("#", lambda _: f"v[{next(places)}]", spelt.replace("--", "- -"))
