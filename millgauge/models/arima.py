@@ -8,8 +8,10 @@ so a piece that starts ``_WARM_UP`` points early gets the same errors, to the pr
 pass from the very beginning. Every point of a series is used, and no task holds more than one piece at once.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -113,17 +115,34 @@ def _piece_sums(values: np.ndarray, lead: int, is_last: bool, centre: Sequence[f
     candidates, order = _candidates(centre, grid), len(centre)
     start = 2 * order
     differences = np.r_[np.zeros(start), np.diff(values)]
-    filtered = np.repeat(differences[:, None], len(candidates), axis=1)
-    steps, lagged_terms = list(filtered), list(enumerate(np.ascontiguousarray(candidates.T), 1))
-    for at in range(start, len(steps)):
-        for lag, terms in lagged_terms:
-            steps[at] -= terms * steps[at - lag]
+    filtered = _without_moving_average(differences, candidates)
     lags = [filtered[start + max(lead - 1, 0) - lag : len(filtered) - lag] for lag in range(order + 1)]
     products = np.stack([np.einsum("tc,tc->c", a, b) for a in lags for b in lags], axis=1)
     ending = np.r_[values[-1], differences[: -order - 1 : -1], filtered[: -start - 1 : -1].T.ravel()]
     return [np.r_[products.ravel(), ending * is_last]]
 
 
+def _without_moving_average(series: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """``y[t] = series[t] - terms[0] * y[t - 1] - terms[1] * y[t - 2] ...``, with a column for each candidate's terms.
+
+    The series is cut into about √n runs of √n points. All runs take their steps together as if nothing came before
+    them, beside a unit impulse. What each run inherits from the one before is then added as copies of that response.
+    """
+    terms = np.ascontiguousarray(candidates.T)
+    order, length = len(terms), math.isqrt(len(series)) + len(terms)
+    padded = np.r_[1.0, np.zeros(length - 1), series, np.zeros(-len(series) % length)]
+    runs = np.repeat(padded.reshape(-1, length, 1), len(candidates), axis=2)
+    for at in range(1, length):
+        for lag in range(1, min(at, order) + 1):
+            runs[:, at] -= terms[lag - 1] * runs[:, at - lag]
+    response, runs = runs[0], runs[1:]
+    for earlier, run in pairwise(runs):
+        for at in range(order):
+            inherited = (terms[at:] * earlier[: at - order - 1 : -1]).sum(axis=0)
+            run[at:] -= inherited * response[: length - at]
+    return runs.reshape(-1, len(candidates))[: len(series)]
+
+
 def _best_fit(sums: np.ndarray, centre: Sequence[float], grid: tuple[float, int], ar_bound: float, steps: int):
     candidates, order = _candidates(centre, grid), len(centre)
     products, (level,), recent, tails = np.split(sums, np.cumsum([len(candidates) * (order + 1) ** 2, 1, order]))

@@ -34,10 +34,11 @@ def series(sql, key, value):
     return by(key, sql(f"{listed} WHERE ts IS NOT NULL AND isfinite({value}) AND {key} IS NOT NULL GROUP BY ALL"))
 
 
-def test_next_failure_forecast(spark, data_dir, sql):
+def test_next_failure_forecast(spark, data_dir, sql, warehouse):
     machines = {key: row for key, row in series(sql, "sensor_id", "machine_failure").items() if len(row["values"]) >= 3}
-    found = by("sensor_id", rows(forecasting.next_failure_forecast(spark, data_dir)))
-    assert found.keys() == machines.keys()
+    found = by("sensor_id", rows(forecasting.next_failure_forecast(spark, data_dir, warehouse)))
+    logged = by("sensor_id", rows(warehouse.read("forecast_log")))
+    assert found.keys() == machines.keys() == logged.keys()
     all_ar, all_ma = np.meshgrid(*[np.linspace(-0.99, 0.99, 150)] * 2)
     for sensor_id, row in found.items():
         values, last_ts = machines[sensor_id]["values"], machines[sensor_id]["last_ts"]
@@ -48,6 +49,7 @@ def test_next_failure_forecast(spark, data_dir, sql):
         due = last_ts + timedelta(minutes=minutes)
         assert (row["points"], row["last_ts"], row["interval_minutes"]) == (len(values), last_ts, minutes)
         assert (row["crossed"], row["predicted_ts"], row["detected_from"]) == (minutes < 100, due, f"{due:%Y%m%d}")
+        assert list(logged[sensor_id].values()) == [sensor_id, len(values), minutes, f"{due:%Y%m%d}"]
 
 
 def test_retrain_interval(spark, data_dir, sql):
