@@ -1,13 +1,12 @@
 """Live sensor messages, whose values sit in a JSON bag. All steps also work on a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.functions.bags import as_number, number_at, parse_bag
+from millgauge.java import call_java
 from millgauge.vocabulary import HEADINGS
 
 
@@ -17,7 +16,8 @@ def distinct_messages(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     A stream with a ``horizon`` forgets an id that long after seeing it. Late messages are still never dropped.
     """
     if feed.isStreaming:
-        feed = feed.mapInArrow(_first_of_each_message, feed.schema)
+        # Spark thins out the copies in a table before the shuffle, but sends all those of a stream to one task.
+        feed = feed.where(~call_java(feed.sparkSession, "SeenLately", "boolean", "message_id"))
     if horizon is None:
         once = feed.dropDuplicates(["message_id"])
     else:
@@ -26,12 +26,6 @@ def distinct_messages(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     return once.withColumn("bag", parse_bag(F.col("features")))
 
 
-def _first_of_each_message(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle. Spark does so for tables, but sends all those of a stream to one task."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
-
-
 def measure_columns(measures: Sequence[str]) -> list[Column]:
     """The number under each measure's heading in ``bag``, named after the measure."""
     return [number_at(F.col("bag"), HEADINGS[name]).alias(name) for name in measures]

@@ -1,9 +1,10 @@
 """Registering uploads and storing readings, labels, products, repairs and settings."""
 
+import math
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.functions import paths
@@ -17,7 +18,7 @@ from millgauge.operators.kpis import repair_minutes
 from millgauge.operators.ordering import first_per_group, top_per_group, with_position
 from millgauge.operators.photos import requested_photos
 from millgauge.plans import stored_tables
-from millgauge.session import materialize
+from millgauge.session import task_count
 from millgauge.sources.folders import read_repair_files
 from millgauge.sources.tables import read_table, spread
 from millgauge.sources.warehouse import Warehouse
@@ -33,8 +34,9 @@ DEFAULT_REPAIR_SOURCE = "S3"
 
 PREVIEW_ROWS = 5
 
-_UPLOAD_BUCKETS = 16
-_MAX_LISTED_UPLOADS = 1000
+MAX_UPLOAD_BUCKETS = 65536
+
+_READING = ["upload_id", "reading_id"]
 
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,35 +99,44 @@ def preview_upload(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS)
     )
 
 
-def store_by_upload(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_by_upload(readings: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> DataFrame:
     """Store readings as ``readings_by_upload``, laid out for fetching single uploads.
 
-    An upload lies in one bucket folder. Within it rows are sorted by upload, so Parquet's statistics lead to the
-    right row groups, and a very large upload still spreads over many files.
+    An upload lies in one of ``buckets`` folders; by default their number grows with the root of the row count. Within
+    a folder rows are sorted by upload, so Parquet's statistics lead to the right row groups, and a very large upload
+    still spreads over many files. The table keeps the number in its column ``buckets``.
     """
-    layout = ["bucket", "upload_id", "reading_id"]
-    bucketed = readings.withColumn("bucket", F.pmod("upload_id", F.lit(_UPLOAD_BUCKETS)).cast("int"))
-    arranged = bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return warehouse.replace("readings_by_upload", arranged, partition_by=["bucket"])
+    buckets = min(buckets or math.isqrt(readings.count()) // 2 + 1, MAX_UPLOAD_BUCKETS)
+    layout = ["buckets", "bucket", "upload_id", "reading_id"]
+    bucketed = readings.withColumns({"buckets": F.lit(buckets), "bucket": _bucket_of_upload(buckets)})
+    arranged = bucketed.repartitionByRange(task_count(warehouse.spark), *layout).sortWithinPartitions(*layout)
+    return warehouse.replace("readings_by_upload", arranged, partition_by=["buckets", "bucket"])
 
 
 def fetch_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows of ``store_by_upload`` for the given uploads. A short list of them is pushed into the scan."""
-    listed = [row.upload_id for row in uploads.select("upload_id").take(_MAX_LISTED_UPLOADS + 1)]
-    if len(listed) <= _MAX_LISTED_UPLOADS:
-        buckets = sorted({upload_id % _UPLOAD_BUCKETS for upload_id in listed})
-        stored = stored.where(F.col("bucket").isin(buckets) & F.col("upload_id").isin(listed))
-    return attach(stored.drop("bucket"), uploads, ["upload_id"], "inner")
+    """The rows of ``store_by_upload`` for any number of uploads. Only their folders and their range of ids are read."""
+    (buckets,) = stored.select("buckets").first() or (1,)
+    wanted = measured(uploads.withColumn("bucket", _bucket_of_upload(buckets)))
+    folders, first, last = wanted.agg(F.collect_set("bucket"), F.min("upload_id"), F.max("upload_id")).first()
+    in_range = F.col("upload_id") == first if first == last else F.col("upload_id").between(first, last)
+    pruned = stored.where(F.col("bucket").isin(folders) & in_range)
+    return attach(pruned, wanted, ["bucket", "upload_id"], "inner").drop("buckets", "bucket")
+
 
+def _bucket_of_upload(buckets: int) -> Column:
+    return F.pmod("upload_id", F.lit(buckets)).cast("int")
 
-def upload_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+
+def upload_scan(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store all readings by upload, then fetch a few columns of each company's newest upload."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    stored = store_by_upload(readings, warehouse or Warehouse.scratch(spark))
+    stored = store_by_upload(readings, warehouse or Warehouse.scratch(spark), buckets)
     requests = read_table(spark, data_dir, "upload_requests").where("company_id IS NOT NULL")
     loaded = requests.join(readings.select("upload_id").distinct(), "upload_id")
     newest = first_per_group(loaded, ["company_id"], [F.desc("created_at"), F.desc("upload_id")])
-    fetched = fetch_uploads(stored, materialize(newest.select("upload_id", "company_id")))
+    fetched = fetch_uploads(stored, newest.select("upload_id", "company_id"))
     return fetched.select("reading_id", "company_id", "upload_id", "sensor_id", "torque_nm", FAILURE)
 
 
@@ -179,23 +190,30 @@ def pack_targets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def _by_reading(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored rows of the uploads in ``readings``, under their original ids."""
+    """The stored rows of ``readings``, under their original ids."""
     restored = stored.withColumns({"reading_id": F.col("row_id"), "upload_id": F.col("upload_id").try_cast("long")})
-    return attach(restored, measured(readings.select("upload_id").distinct()), ["upload_id"], "left_semi")
+    return restored.join(readings, _READING, "left_semi")
 
 
 def log_products(readings: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Add one product per reading to ``production_log``, and return the log's products that came from uploads."""
-    needed = readings.select("upload_id", "reading_id", "time_text", "sensor_id", FAILURE)
-    products = with_position(needed, ["upload_id"], ["reading_id"]).select(
-        F.concat_ws("_P", "upload_id", "position").alias("product_id"),
+    """Add a product to ``production_log`` for each reading that has none, and return the products of ``readings``.
+
+    An upload's new readings are numbered on from its logged ones, so no product id is ever given twice.
+    """
+    new = readings.select(*_READING, "time_text", "sensor_id", FAILURE, F.lit(0).alias("logged"))
+    if warehouse.exists("production_log"):
+        known = warehouse.read("production_log", "upload_id long, reading_id long").dropna()
+        counts = measured(known.groupBy("upload_id").agg(F.count("*").alias("logged")))
+        new = attach(new.drop("logged").join(known, _READING, "left_anti"), counts, ["upload_id"]).fillna({"logged": 0})
+    products = with_position(new, ["upload_id"], ["reading_id"]).select(
+        F.concat_ws("_P", "upload_id", F.col("logged") + F.col("position")).alias("product_id"),
         F.coalesce(parse_time(F.col("time_text")), time_literal(run_time)).alias("ts"),
         F.coalesce("sensor_id", F.lit(DEFAULT_SENSOR)).alias("sensor_id"),
         F.coalesce(F.col(FAILURE) != 0, F.lit(False)).alias("anomaly_detected"),
         F.lit(True).alias("is_automated"),
-        "upload_id",
+        *_READING,
     )
-    return warehouse.merge("production_log", products, ["upload_id"]).where("upload_id IS NOT NULL")
+    return warehouse.merge("production_log", products, _READING).join(readings, _READING, "left_semi")
 
 
 def production_log_append(
@@ -204,7 +222,7 @@ def production_log_append(
     """The products that the readings add to the warehouse's copy of the production log."""
     warehouse = warehouse or Warehouse.scratch(spark)
     warehouse.append("production_log", read_table(spark, data_dir, "production_log"), load="live")
-    return log_products(read_table(spark, data_dir, "sensor_readings"), warehouse, run_time).drop("upload_id")
+    return log_products(read_table(spark, data_dir, "sensor_readings"), warehouse, run_time).drop(*_READING)
 
 
 def stamped_repairs(lines: DataFrame, source: str = DEFAULT_REPAIR_SOURCE) -> DataFrame:

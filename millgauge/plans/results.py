@@ -141,7 +141,7 @@ def append_results(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
         "result_id", *log_columns(path), saved_filename(F.col("tested_at"), digits, path).alias("saved_filename")
     )
     warehouse.merge(RESULT_LOG, entries.where("writer != 'batch'").drop("saved_filename"), ["result_id"])
-    return warehouse.merge(RESULT_LOG, entries.where("writer = 'batch'"), ["result_id"])
+    return warehouse.merge(RESULT_LOG, entries.where("writer = 'batch'"), ["result_id"]).where("result_id IS NOT NULL")
 
 
 def latest_results(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -68,14 +68,14 @@ def save_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
 
 
 def save_readings(warehouse: Warehouse, readings: DataFrame, run_time: datetime) -> DataFrame:
-    """Store the readings of the uploads that have none stored yet."""
+    """Store the readings that are new, also those of an upload that has grown."""
     stamped = readings.withColumn("ingested_at", time_literal(run_time))
-    return warehouse.merge(READINGS, shaped(READINGS, stamped), ["upload_id"])
+    return warehouse.merge(READINGS, shaped(READINGS, stamped), ["upload_id", "row_id"])
 
 
 def save_targets(warehouse: Warehouse, targets: DataFrame) -> DataFrame:
-    """Store the labels of the uploads that have none stored yet."""
-    return warehouse.merge(TARGETS, shaped(TARGETS, targets), ["upload_id"])
+    """Store the labels of the readings that have none stored yet."""
+    return warehouse.merge(TARGETS, shaped(TARGETS, targets), ["upload_id", "row_id"])
 
 
 def save_rejects(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from millgauge.sources.filesystem import make_temporary_folder, qualified
@@ -23,9 +25,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _folder_lock = threading.Lock()
@@ -99,3 +98,27 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def concurrently_until(
+    spark: SparkSession, actions: Iterable[Callable], is_over: Callable[[], bool], threads: int = 8
+) -> None:
+    """Run Spark actions side by side. Once ``is_over()``, start no more of them and cancel those that are running."""
+    context, tag = spark.sparkContext, f"millgauge-{uuid.uuid4().hex}"
+
+    def run(action: Callable) -> None:
+        context.addJobTag(tag)
+        try:
+            if not is_over():
+                action()
+        except (Py4JJavaError, PySparkException):
+            if not is_over():
+                raise
+
+    with ThreadPoolExecutor(threads) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+        while wait(futures, timeout=0.1).not_done:
+            if is_over():
+                context.cancelJobsWithTag(tag)
+    for future in futures:
+        future.result()

@@ -51,7 +51,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
 
 
 def read_repair_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The lines of headed repair files, each with its ``file``. Paths that do not exist give no lines."""
+    """The lines of headed repair files, each with its ``file``. Paths that do not exist give no lines.
+
+    A cell with nothing in it is null, but a quoted empty text stays one.
+    """
     existing = [path for path in paths if matching_paths(spark, path)]
-    reader = spark.read.options(header="true", escape='"', multiLine="true")
+    reader = spark.read.options(header="true", escape='"', multiLine="true", nullValue="\0")
     return reader.csv(existing, schema=REPAIR_FILE_SCHEMA).withColumn("file", F.input_file_name())

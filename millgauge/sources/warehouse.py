@@ -3,12 +3,17 @@
 Every write goes to a new folder, ``<table>/<version>/load_name=<name>/load_try=<id>``, and counts once Spark
 has put its ``_SUCCESS`` marker there. A stopped job therefore leaves nothing half visible, and nothing is ever
 overwritten or deleted. Only one job at a time may merge into or replace a given table.
+
+A stream writes for ever, so its polls are filed by the digits of their numbers, under
+``<table>/polls/<version>/load_name=<stream>/tier3=.../tier0=...``. The polls of a full folder are rolled up into one
+load that readers take in their place. A reader thus lists and opens a few dozen folders, however long the stream ran.
 """
 
 import uuid
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,9 +23,12 @@ from millgauge.session import concurrently, shared_folder
 from millgauge.sources.filesystem import matching_paths, touch
 from millgauge.sources.tables import small_table
 
-# The load that starts a new version.
+# A load whose name begins like this starts a new version.
 _SNAPSHOT = "snapshot"
 
+_POLLS_PER_FOLDER = 32
+_TIERS = ["tier3", "tier2", "tier1", "tier0"]
+
 
 class Warehouse:
     """Parquet tables and saved models under one root folder."""
@@ -36,7 +44,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether any write to ``table`` has finished."""
-        return bool(self._finished(table))
+        return bool(self._finished(table)) or any(self._finished_polls(table, 0))
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """The table with the columns of all its loads or, given a ``schema``, with those columns.
@@ -44,20 +52,49 @@ class Warehouse:
         A table that was never written is empty if its schema is given, and an error otherwise.
         """
         version = self._version(table)
-        folders = self._finished(table, version)
-        if not folders:
-            if schema is None:
-                raise FileNotFoundError(f"{self.root} has no table {table}")
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.option("basePath", f"{self.root}/{table}/{version}")
-        reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
-        return reader.parquet(*folders).drop("load_name", "load_try")
+        loads = {version: self._finished(table, version), f"polls/{version}": [*self._finished_polls(table, version)]}
+        parts = (self._read(f"{self.root}/{table}/{base}", found, schema) for base, found in loads.items() if found)
+        if parts := [part for part in parts if part is not None]:
+            return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        if schema is None:
+            raise FileNotFoundError(f"{self.root} has no table {table}")
+        return small_table(self.spark, [], schema)
 
     def append(self, table: str, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` as the load named ``load``, unless a load of that name has already finished."""
         if not self._finished(table, load=load):
             self._write(rows, self._new_folder(table, load), partition_by)
 
+    def append_poll(
+        self,
+        table: str,
+        rows: DataFrame,
+        stream: str,
+        number: int,
+        partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add ``rows`` as the poll ``number`` of ``stream``, unless that has already finished.
+
+        A stream must append to its table in every poll, even no rows. ``condense`` may drop from a roll-up the rows
+        that later ones have made obsolete.
+        """
+        digits = [number]
+        for _ in _TIERS[1:]:
+            digits[:1] = divmod(digits[0], _POLLS_PER_FOLDER)
+        steps = [f"load_name={stream}", *(f"{tier}={digit}" for tier, digit in zip(_TIERS, digits))]
+        base = f"{self.root}/{table}/polls/{self._version(table)}"
+        if not self._complete("/".join([f"{self.root}/{table}/polls/*", *steps])):
+            self._write(rows, _new_try("/".join([base, *steps])), partition_by)
+        for depth in reversed(range(1, len(_TIERS))):
+            if digits[depth] < _POLLS_PER_FOLDER - 1:
+                break
+            full = "/".join([base, *steps[: depth + 1]])
+            if len(loads := list(self._loads_under(full, depth))) > 1:
+                polls = self._read(base, loads, rows.schema)
+                rolled_up = (condense(polls) if condense else polls).hint("rebalance")
+                self._write(rolled_up, _new_try(_roll_up_of(full, depth)), partition_by)
+
     def merge(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Add the rows whose ``keys`` the table does not hold yet, and return the table."""
         fresh = rows
@@ -71,20 +108,36 @@ class Warehouse:
         self._write(rows, self._new_folder(table, _SNAPSHOT), partition_by)
         return self.read(table, rows.schema)
 
+    def upsert(self, table: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of those of ``groups``, keep all others, and return the stored rows of ``groups``.
+
+        ``groups`` has just the key columns, and may name groups that no longer have any rows.
+        """
+        if not self.exists(table):
+            return self.replace(table, rows)
+        others = attach(self.read(table), groups.distinct(), groups.columns, "left_anti")
+        self.replace(table, others.unionByName(rows, allowMissingColumns=True))
+        return attach(self.read(table, rows.schema), groups.distinct(), groups.columns, "left_semi")
+
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """``replace`` several tables side by side."""
         return concurrently(self.spark, [partial(self.replace, table, rows) for table, rows in tables.items()])
 
-    def save_model(self, name: str, model: PipelineModel, **reports: DataFrame) -> str:
-        """Save ``model`` as the newest version of ``name`` and return its path.
+    def save_model(self, name: str, model: PipelineModel, run: str = "", **reports: DataFrame) -> str:
+        """Save ``model`` as the newest version of ``name`` and return its path, which ``saved_by`` finds by ``run``.
 
         Each of ``reports`` is stored as a table ``<name>_<report>``.
         """
-        folder, tables = self._new_folder(name, _SNAPSHOT), {f"{name}_{key}": rows for key, rows in reports.items()}
+        folder = self._new_folder(name, _SNAPSHOT + run)
+        tables = {f"{name}_{key}": rows for key, rows in reports.items()}
         concurrently(self.spark, [partial(model.save, folder), partial(self.replace_all, **tables)])
         touch(self.spark, f"{folder}/_SUCCESS")
         return folder
 
+    def saved_by(self, name: str, run: str) -> str | None:
+        """The path of the version of the model ``name`` that ``run`` saved, if it did."""
+        return next(iter(self._finished(name, load=_SNAPSHOT + run)), None)
+
     def load_model(self, name: str) -> PipelineModel:
         """The newest version of the model ``name``."""
         folders = self._finished(name, self._version(name))
@@ -92,18 +145,53 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root} has no model {name}")
         return PipelineModel.load(folders[0])
 
+    def _read(self, base: str, folders: Sequence[str], schema: str | StructType | None) -> DataFrame | None:
+        """None if the columns cannot be told: a partitioned load without rows has no files."""
+        reader = self.spark.read.option("basePath", base)
+        reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
+        try:
+            return reader.parquet(*folders).drop("load_name", *_TIERS, "load_try")
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
+    def _complete(self, load_folder: str) -> list[str]:
+        return [marker.removesuffix("/_SUCCESS") for marker in matching_paths(self.spark, f"{load_folder}/*/_SUCCESS")]
+
     def _finished(self, table: str, version: int | str = "*", load: str = "*") -> list[str]:
-        markers = matching_paths(self.spark, f"{self.root}/{table}/{version}/load_name={load}/*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return self._complete(f"{self.root}/{table}/{version}/load_name={load}")
+
+    def _finished_polls(self, table: str, version: int) -> Iterator[str]:
+        for stream in matching_paths(self.spark, f"{self.root}/{table}/polls/{version}/load_name=*"):
+            yield from self._loads_under(stream, 0)
+
+    def _loads_under(self, folder: str, depth: int) -> Iterator[str]:
+        """The roll-up of a folder that lies ``depth`` tiers deep, or else the finished loads of its parts."""
+        if rolled_up := self._complete(_roll_up_of(folder, depth)):
+            yield rolled_up[0]
+        elif depth == len(_TIERS) - 1:
+            yield from self._complete(f"{folder}/{_TIERS[depth]}=[0-9]*")
+        else:
+            for part in matching_paths(self.spark, f"{folder}/{_TIERS[depth]}=[0-9]*"):
+                yield from self._loads_under(part, depth + 1)
 
     def _version(self, table: str) -> int:
-        return max((int(folder.split("/")[-3]) for folder in self._finished(table, load=_SNAPSHOT)), default=0)
+        return max((int(folder.split("/")[-3]) for folder in self._finished(table, load=f"{_SNAPSHOT}*")), default=0)
 
     def _new_folder(self, table: str, load: str) -> str:
-        version = self._version(table) + (load == _SNAPSHOT)
-        return f"{self.root}/{table}/{version}/load_name={load}/load_try={uuid.uuid4()}"
+        version = self._version(table) + load.startswith(_SNAPSHOT)
+        return _new_try(f"{self.root}/{table}/{version}/load_name={load}")
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by))
+
+
+def _new_try(load_folder: str) -> str:
+    return f"{load_folder}/load_try={uuid.uuid4()}"
+
+
+def _roll_up_of(folder: str, depth: int) -> str:
+    return folder + "".join(f"/{tier}=all" for tier in _TIERS[depth:])

@@ -1,4 +1,8 @@
-"""Photos as the cameras deliver them. Scoring includes registering, so a warehouse needs only one of the streams."""
+"""Photos as the cameras deliver them.
+
+Scoring includes registering, so a warehouse needs only one of the streams at a time. Neither stores again what the
+other, or a batch inspection, has stored for a photo.
+"""
 
 from functools import partial
 
@@ -20,12 +24,16 @@ from millgauge.streaming.polling import FILE_POLL, Poll, start_polling
 from millgauge.vocabulary import CAMERA_FOLDER
 
 _INGEST, _SCORING = "camera_ingest", "camera_scoring"
+_FROM_CAMERAS = f"upload_id RLIKE '^({_INGEST}|{_SCORING})-'"
 
 
 def _register(photos: DataFrame, poll: Poll) -> None:
-    """Store the poll's readable photos, unlabelled, under one new upload, and report the others."""
+    """Store the poll's new readable photos, unlabelled, under one new upload, and report the others."""
     found = photos.withColumn("upload_id", F.lit(poll.name)).drop("is_defect")
-    stored = found.where(is_readable())
+    stored, rejected = (
+        poll.unseen(table, shaped(table, rows), ["image_id"], f"{_FROM_CAMERAS} AND upload_id != '{poll.name}'")
+        for table, rows in [(IMAGES, found.where(is_readable())), (REJECTED_FILES, unreadable(found))]
+    )
     facts = {
         "file_key": F.lit(CAMERA_FOLDER),
         "file_type": F.lit("image"),
@@ -33,18 +41,13 @@ def _register(photos: DataFrame, poll: Poll) -> None:
         "has_target": F.lit(True),
         "created_at": F.localtimestamp(),
     }
-    concurrently(
-        photos.sparkSession,
-        [
-            partial(poll.append, IMAGES, shaped(IMAGES, stored)),
-            partial(poll.append, REJECTED_FILES, shaped(REJECTED_FILES, unreadable(found))),
-        ],
-    )
+    writes = [partial(poll.append, IMAGES, stored), partial(poll.append, REJECTED_FILES, rejected)]
+    concurrently(photos.sparkSession, writes)
     poll.append(UPLOADS, shaped(UPLOADS, stored.select("upload_id").distinct().withColumns(facts)))
 
 
-def _found_by(warehouse: Warehouse, table: str, stream: str) -> DataFrame:
-    return warehouse.read(table, SCHEMAS[table]).where(F.col("upload_id").startswith(f"{stream}-"))
+def _from_cameras(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table, SCHEMAS[table]).where(_FROM_CAMERAS)
 
 
 def start_image_ingest(files: DataFrame, warehouse: Warehouse, every: str | None = FILE_POLL) -> StreamingQuery:
@@ -60,10 +63,10 @@ def stream_image_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Register the camera photos that have arrived, and list all that were stored or rejected so far."""
     warehouse = warehouse or Warehouse.scratch(spark)
     start_image_ingest(stream_table(spark, data_dir, "image_files"), warehouse, every=None).awaitTermination()
-    stored = _found_by(warehouse, IMAGES, _INGEST).selectExpr(
+    stored = _from_cameras(warehouse, IMAGES).selectExpr(
         "image_id", "path", "'stored' AS status", "width", "height", "format", "upload_id AS poll_upload_id"
     )
-    rejected = _found_by(warehouse, REJECTED_FILES, _INGEST).selectExpr("image_id", "path", "'rejected' AS status")
+    rejected = _from_cameras(warehouse, REJECTED_FILES).selectExpr("image_id", "path", "'rejected' AS status")
     return stored.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -74,15 +77,16 @@ def start_image_scoring(
 
     def score(batch: DataFrame, poll: Poll) -> None:
         inspected = inspection.inspect(batch, model)
+        copies = inspection.filed_copies(inspected)
         concurrently(
             batch.sparkSession,
             [
                 partial(_register, inspected, poll),
-                partial(poll.append, results.SORTED_PHOTOS, inspection.filed_copies(inspected), results.SORTED_BY),
-                partial(poll.append, results.RESULT_LOG, inspection.log_entries(inspected, "stream")),
+                partial(poll.merge, results.SORTED_PHOTOS, copies, ["image_id", "kind"], results.SORTED_BY),
+                partial(poll.merge, results.RESULT_LOG, inspection.log_entries(inspected, "stream"), ["image_id"]),
             ],
         )
-        poll.append(results.IMAGE_PREDICTIONS, inspection.predictions(inspected))
+        poll.merge(results.IMAGE_PREDICTIONS, inspection.predictions(inspected), ["image_id"])
 
     # In a stream this is the poll's recorded time, so a replayed poll files its photos under the same names.
     stamped = image_files(files, CAMERA_FOLDER).withColumn("tested_at", F.localtimestamp())
@@ -97,5 +101,5 @@ def stream_image_scoring(spark: SparkSession, data_dir: str, warehouse: Warehous
     schema = "image_id long, path string, model_id long, p_ok double, defect_probability double, is_defect boolean"
     predictions = warehouse.read(results.IMAGE_PREDICTIONS, schema).where(F.col("path").startswith(CAMERA_FOLDER))
     scored = predictions.withColumn("verdict", verdict(F.col("is_defect"))).drop("is_defect")
-    rejected = _found_by(warehouse, REJECTED_FILES, _SCORING).selectExpr("image_id", "path", "'rejected' AS verdict")
+    rejected = _from_cameras(warehouse, REJECTED_FILES).selectExpr("image_id", "path", "'rejected' AS verdict")
     return scored.unionByName(rejected, allowMissingColumns=True)

@@ -26,6 +26,7 @@ from millgauge.vocabulary import FAILURE, LABELS, MEASURES
 TREND_PERIOD = "10 minutes"
 
 PREDICTIONS, ALERTS, TREND, PRODUCTION = "message_predictions", "limit_alerts", "sensor_trend", "live_production"
+_TREND_KEYS = ["sensor_id", "period_start", "feature_key"]
 _SCHEMAS = {
     PREDICTIONS: "message_id long, sensor_id string, ts timestamp_ntz, model_id long, inputs_found int, "
     "failure_score double, predicted_failure boolean, predicted_modes array<string>",
@@ -125,20 +126,20 @@ def start_sensor_trend(
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
     )
-    return start_upserting(trend, warehouse, TREND, every)
+    return start_upserting(trend, _TREND_KEYS, warehouse, TREND, every)
 
 
 def stream_sensor_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring the ten-minute trend table up to date with the messages that have arrived, and return it."""
     warehouse = warehouse or Warehouse.scratch(spark)
     start_sensor_trend(stream_table(spark, data_dir, "sensor_feed"), warehouse, every=None).awaitTermination()
-    return latest_revisions(warehouse, TREND, _SCHEMAS[TREND], ["sensor_id", "period_start", "feature_key"])
+    return latest_revisions(warehouse, TREND, _SCHEMAS[TREND], _TREND_KEYS)
 
 
 def start_production_rates(log: DataFrame, warehouse: Warehouse, every: str | None = FILE_POLL) -> StreamingQuery:
     """Keep each machine's output, first-pass rate and automation rate current."""
     rates = log.groupBy("sensor_id").agg(*production_figures(), F.max("ts").alias("last_ts"))
-    return start_upserting(rates, warehouse, PRODUCTION, every)
+    return start_upserting(rates, ["sensor_id"], warehouse, PRODUCTION, every)
 
 
 def stream_production_rates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import first_per_group
 from millgauge.session import materialize
 from millgauge.sources.warehouse import Warehouse
@@ -18,6 +19,9 @@ from millgauge.sources.warehouse import Warehouse
 FILE_POLL = "10 seconds"
 SCORING_CYCLE = "10 minutes"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Poll:
@@ -32,9 +36,27 @@ class Poll:
         """A name that no other poll of the warehouse has."""
         return f"{self.stream}-{self.number}"
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add this poll's rows to ``table``, unless an earlier try already did."""
-        self.warehouse.append(table, rows, self.name, partition_by)
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add this poll's rows to ``table``, unless an earlier try already did; see ``Warehouse.append_poll``."""
+        self.warehouse.append_poll(table, rows, self.stream, self.number, partition_by, condense)
+
+    def merge(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        """``append`` the rows whose ``keys`` no job or stream has stored in ``table`` yet."""
+        self.append(table, self.unseen(table, rows, keys), partition_by)
+
+    def unseen(self, table: str, rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
+        """The rows whose ``keys`` are not ``among`` those of ``table``. A small poll does not shuffle the table."""
+        if not self.warehouse.exists(table):
+            return rows
+        arrived = measured(rows.select(*keys).distinct())
+        known = attach(self.warehouse.read(table, rows.schema).where(among), arrived, keys, "left_semi")
+        return attach(rows, measured(known.select(*keys)), keys, "left_anti")
 
 
 def start_polling(
@@ -48,8 +70,11 @@ def start_polling(
     """Call ``handle`` with the new rows ``every`` so often; with None, catch up with the source and stop.
 
     If the stream has state, ``handle`` must materialize the rows: a replayed poll may skip all its loads, and
-    state is saved only for rows that were computed.
+    state is saved only for rows that were computed. Unless the session names a state store, RocksDB becomes
+    its choice, so that state does not have to fit on the heap.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
 
     def run(batch: DataFrame, number: int) -> None:
         handle(batch, Poll(warehouse, stream, number))
@@ -59,19 +84,26 @@ def start_polling(
     return writer.option("checkpointLocation", f"{warehouse.root}/stream_checkpoints/{stream}").start()
 
 
-def start_upserting(aggregates: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
-    """Keep ``table`` in step with a streaming aggregation.
+def start_upserting(
+    aggregates: DataFrame, keys: Sequence[str], warehouse: Warehouse, table: str, every: str | None
+) -> StreamingQuery:
+    """Keep ``table`` in step with a streaming aggregation by ``keys``.
 
-    Each poll adds a new revision of the rows that changed, so its cost does not grow with the table.
+    Each poll adds a new revision of the rows that changed, so its cost does not grow with the table. Roll-ups keep
+    only the latest revision of each row.
     """
 
     def upsert(changed: DataFrame, poll: Poll) -> None:
-        poll.append(table, materialize(changed).withColumn("revision", F.lit(poll.number).cast("long")))
+        revised = materialize(changed).withColumn("revision", F.lit(poll.number).cast("long"))
+        poll.append(table, revised, (), lambda revisions: _latest(revisions, keys))
 
     return start_polling(aggregates, warehouse, table, upsert, every, "update")
 
 
 def latest_revisions(warehouse: Warehouse, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table that ``start_upserting`` keeps."""
-    revisions = warehouse.read(table, f"{schema}, revision long")
-    return first_per_group(revisions, keys, [F.desc("revision")]).drop("revision")
+    return _latest(warehouse.read(table, f"{schema}, revision long"), keys).drop("revision")
+
+
+def _latest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_per_group(revisions, keys, [F.desc("revision")])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millgauge.functions.bags import number_at, parse_bag
+from millgauge.functions.numeric import finite
 from millgauge.functions.times import parse_time
 from millgauge.operators import csv_files
 from millgauge.plans import csv_ingest
@@ -56,6 +57,6 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         F.col("row_id").alias("row_no"),
         "ts",
         "feature_count",
-        "torque_nm",
+        finite("torque_nm").alias("torque_nm"),
         FAILURE,
     )

@@ -50,6 +50,12 @@ def test_a_bag_is_parsed_once(spark, tiny_dir, capsys, name):
 def test_the_camera_folder_is_chosen_in_the_scan_and_decoded_once(spark, tiny_dir, capsys):
     plan = plan_of(jobs()["gradcam_heatmaps"](spark, tiny_dir), capsys)
     assert "StringStartsWith(path,input/)" in plan and len(re.findall(r"\) MapInArrow", plan)) == 1
+    assert plan.count("decodephoto(") == 1
+
+
+@pytest.mark.parametrize("name", ["formula_features", "image_metadata", "image_folder_scan"])
+def test_formulas_and_decoding_need_no_python(spark, tiny_dir, capsys, name):
+    assert not re.search("Python|Arrow", plan_of(jobs()[name](spark, tiny_dir), capsys))
 
 
 def test_scans_of_many_files_are_not_shuffled_for_decoding(spark, tmp_path):
@@ -66,6 +72,13 @@ def test_fetching_an_upload_prunes_folders_and_row_groups(spark, tiny_dir, wareh
     assert re.search(r"PartitionFilters: .*bucket#\d+ = 3", plan) and "EqualTo(upload_id,3)" in plan
 
 
+def test_fetching_thousands_of_uploads_still_prunes(spark, warehouse, capsys):
+    ingest.store_by_upload(spark.range(80_000).selectExpr("id AS upload_id", "id AS reading_id"), warehouse, buckets=40)
+    wanted = spark.range(7, 80_000, 40).toDF("upload_id")
+    fetched = ingest.fetch_uploads(warehouse.read("readings_by_upload"), wanted)
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = 7", plan_of(fetched, capsys)) and fetched.count() == 2000
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_is_small(spark, capsys, monkeypatch):
     monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 10_000)
     for letters, broadcast in [(10, True), (10_000, False)]:
