@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -34,6 +35,19 @@ def serving_image_model(registry: DataFrame) -> TileModel:
     return TileModel.from_row(serving_models(registry, [IMAGE_TARGET])[IMAGE_TARGET])
 
 
+def newest_trained(warehouse: Warehouse, target: str) -> tuple[int, PipelineModel] | None:
+    """The id and the reloaded pipeline of the newest active model of ``target`` that a training job has saved."""
+    schema = "model_id long, target string, is_active boolean, created_at timestamp_ntz, model_path string"
+    saved = warehouse.read(REGISTRY, schema).where((F.col("target") == target) & F.col("model_path").isNotNull())
+    newest = newest_active(saved, ["target"]).first()
+    return newest and (newest.model_id, PipelineModel.load(newest.model_path))
+
+
+def run_name(run_time: datetime) -> str:
+    """What a run saves its models under, so that its rerun finds them."""
+    return f"-{run_time:%Y%m%d_%H%M%S_%f}"
+
+
 def version_of(run_time: datetime) -> Column:
     """The version of the models trained in a run, such as ``v20250701_000000``."""
     return F.concat(F.lit("v"), file_stamp(time_literal(run_time)))
@@ -50,17 +64,19 @@ def register_models(
     trained: DataFrame,
     name: str,
     process_type: str,
-    target: str,
+    target: str | Column,
     run_time: datetime,
     earlier: DataFrame | None = None,
     model_path: str | None = None,
 ) -> None:
     """Add an active registry row for each row of ``trained``, along with any new rows of an ``earlier`` registry.
 
-    ``trained`` has the three metrics and the ``upload_id`` that the model belongs to, or null. A model lies at
-    its ``model_path`` or, without one, in the table ``name`` under its upload and version. Ids come from name,
-    upload and run time, so a rerun adds nothing.
+    ``trained`` has the three metrics and, unless all share the model, the ``upload_id`` and ``company_id`` that it
+    belongs to. A model lies at its ``model_path`` or, without one, in the table ``name`` under its upload and version.
+    Ids come from name, upload and run time, so a rerun adds nothing.
     """
+    if "upload_id" not in trained.columns:
+        trained = trained.withColumns({"upload_id": F.lit(None), "company_id": F.lit(None)})
     run_id = F.md5(F.concat_ws("/", F.lit(name), "upload_id", F.lit(run_time.isoformat())))
     rows = trained.select(
         F.shiftrightunsigned(F.xxhash64(run_id), 1).alias("model_id"),
@@ -68,6 +84,7 @@ def register_models(
         version_of(run_time).alias("version"),
         run_id.alias("run_id"),
         F.col("upload_id").cast("long").alias("trained_on_upload_id"),
+        F.col("company_id").cast("string"),
         F.lit(process_type).alias("process_type"),
         F.lit(target).alias("target"),
         F.lit(True).alias("is_active"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millgauge.functions.draws import draw, draw_fraction, draw_index
@@ -92,22 +92,20 @@ def synthetic_minority(
     ratio: float = SMOTE_RATIO,
     seed: int = SEED,
 ) -> DataFrame:
-    """The rows that bring each group's smaller class up to ``ratio`` of its larger (Chawla et al., 2002).
+    """The rows that bring each group's smaller classes up to ``ratio`` of its largest (Chawla et al., 2002).
 
     Each lies a random ``gap`` of the way from a random row, ``base_id``, to one of its nearest neighbours in
-    that class, ``neighbour_id``. ``table`` has finite ``columns`` and a ``label`` of 0 or 1.
+    that class, ``neighbour_id``; ``synthetic_no`` counts per class. ``table`` has finite ``columns`` and a ``label``.
     """
-    ones, zeros = F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)
-    needs = table.groupBy(*keys).agg(
-        (ones < zeros).cast(table.schema[label].dataType).alias(label),
-        F.least(ones, zeros).alias("minority"),
-        (F.floor(F.greatest(ones, zeros) * ratio) - F.least(ones, zeros)).alias("needed"),
-    )
+    classes = [*keys, label]
+    largest = F.max("minority").over(Window.partitionBy(*keys))
+    needs = table.groupBy(*classes).agg(F.count("*").alias("minority"))
+    needs = needs.withColumn("needed", F.floor(largest * ratio) - F.col("minority"))
     needs = materialize(needs.where("needed > 0 AND minority >= 2"))
-    minority = attach(table, measured(needs), [*keys, label], "left_semi")
-    minority = materialize(minority.select(*keys, F.col(row_id).alias("id"), finite_array(columns).alias("point")))
-    near = nearest_neighbours(minority.withColumn("wanted", F.lit([0])), keys, SMOTE_NEIGHBOURS, decimals=10)
-    bases = with_position(minority, keys, ["id"]).join(
+    minority = attach(table, measured(needs), classes, "left_semi")
+    minority = materialize(minority.select(*classes, F.col(row_id).alias("id"), finite_array(columns).alias("point")))
+    near = nearest_neighbours(minority.withColumn("wanted", F.lit([0])), classes, SMOTE_NEIGHBOURS, decimals=10)
+    bases = with_position(minority, classes, ["id"]).join(
         near.groupBy("id").agg(ordered_list("donor", "donor").alias("neighbours")), "id"
     )
 
@@ -115,7 +113,7 @@ def synthetic_minority(
     slots = _numbered(needs, keys, "needed", "synthetic_no")
     slots = slots.withColumn("position", draw_index("base", F.col("minority"), *identity, seed=seed))
     pick = draw_index("neighbour", F.size("neighbours"), *identity, seed=seed).cast("int")
-    drawn = attach(slots, bases, [*keys, "position"]).withColumns(
+    drawn = attach(slots, bases, [*classes, "position"]).withColumns(
         {"neighbour_id": F.col("neighbours")[pick], "gap": draw_fraction("gap", *identity, seed=seed)}
     )
     ends = minority.select(F.col("id").alias("neighbour_id"), F.col("point").alias("other"))

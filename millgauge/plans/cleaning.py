@@ -65,15 +65,11 @@ def knn_impute(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return fills.select("reading_id", F.col("column_name").alias("measure"), "upload_id", "filled_value", "donor_count")
 
 
-def station_fills(units: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fills for the gaps in ``columns``, from near units anywhere in the table."""
-    return gap_fills(as_one_group(units, "unit_id"), [WHOLE_TABLE], "unit_id", columns, exact=False)
-
-
 def knn_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gap in the wide table's dense columns, filled from five approximately nearest units."""
     units, stations = read_stations(spark, data_dir)
-    fills = station_fills(units, cleaning.dense_columns(units, stations, finite))
+    dense = cleaning.dense_columns(units, stations, finite)
+    fills = gap_fills(as_one_group(units, "unit_id"), [WHOLE_TABLE], "unit_id", dense, exact=False)
     return fills.select("unit_id", "column_name", "donor_count", "donor_ids", "filled_value")
 
 

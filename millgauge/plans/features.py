@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import finite, finite_columns, quoted, rounded
 from millgauge.functions.times import time_literal
+from millgauge.models.registry import version_of
 from millgauge.operators import features
 from millgauge.operators.cleaning import dense_columns
 from millgauge.operators.feed import distinct_messages, measure_columns
@@ -33,8 +34,23 @@ def pairwise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_formulas(requests: DataFrame, saves: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each upload's valid formulas. All are stored as ``checked_formulas``, where the skipped are not ``valid``."""
-    return warehouse.replace("checked_formulas", saved_formulas(requests, saves, MEASURES)).where("valid")
+    """Each upload's valid formulas. All are stored in ``checked_formulas``, where the skipped are not ``valid``."""
+    checked = saved_formulas(requests, saves, MEASURES)
+    return warehouse.upsert("checked_formulas", checked, requests.select("upload_id")).where("valid")
+
+
+def save_upload_scalers(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fit each upload's scaler, and store it in ``upload_scalers`` beside those of other uploads."""
+    scalers = materialize(fit_scalers(readings, ["upload_id"], MEASURES))
+    return warehouse.upsert("upload_scalers", scalers, scalers.select("upload_id"))
+
+
+def save_lineage(
+    selected: DataFrame, uploads: DataFrame, used_by: str, warehouse: Warehouse, run_time: datetime
+) -> DataFrame:
+    """Log in ``feature_lineage`` what a run selected for the table ``used_by``. What other runs selected stays."""
+    run = {"used_by": F.lit(used_by), "version": version_of(run_time)}
+    return warehouse.upsert("feature_lineage", selected.withColumns(run), uploads.select("upload_id").withColumns(run))
 
 
 def formula_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,10 +92,10 @@ def prune_collinear(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def standardize(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Every measure as a z-score within its upload. Stores the scalers as ``upload_scalers``."""
+    """Every measure as a z-score within its upload. Stores the scalers in ``upload_scalers``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     readings = read_table(spark, data_dir, "sensor_readings")
-    scalers = warehouse.replace("upload_scalers", fit_scalers(readings, ["upload_id"], MEASURES))
+    scalers = save_upload_scalers(readings, warehouse)
     scores = (rounded(scaled(finite(name), i), _SCALED_DECIMALS).alias(name) for i, name in enumerate(MEASURES))
     return attach(readings, scalers, ["upload_id"]).select("reading_id", "upload_id", *scores, FAILURE)
 
@@ -151,13 +167,13 @@ def engineer_features(
     readings, requests = read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "upload_requests")
     manual = valid_formulas(requests, read_table(spark, data_dir, "dataset_settings"), warehouse)
     selected = features.select_features(readings, ["upload_id"], "reading_id", MEASURES, FAILURE, manual)
-    lineage = warehouse.replace("feature_lineage", selected)
-    engineered = features.with_feature_values(spread(readings), lineage, ["upload_id"], MEASURES)
     uploads = requests.join(readings.select("upload_id").distinct(), "upload_id")
+    lineage = save_lineage(selected, uploads, "engineered_readings", warehouse, run_time)
+    engineered = features.with_feature_values(spread(readings), lineage, ["upload_id"], MEASURES)
     concurrently(
         spark,
         [
-            partial(warehouse.replace, "engineered_readings", engineered),
+            partial(warehouse.upsert, "engineered_readings", engineered, uploads.select("upload_id")),
             partial(save_feature_lists, lineage, uploads, warehouse, run_time),
         ],
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from millgauge.functions.verdicts import OK_THRESHOLD
 from millgauge.models import logistic
 from millgauge.models.candidates import Task
-from millgauge.models.registry import register_models, save_upload_models
-from millgauge.models.search import BUDGET_SECONDS, ModelSearch, positive_probability
+from millgauge.models.registry import register_models, run_name, save_upload_models
+from millgauge.models.search import ModelSearch, positive_probability
 from millgauge.operators import metrics, sampling
 from millgauge.operators.groups import attach
 from millgauge.operators.photos import image_files, is_readable, labelled_photos, with_descriptors
@@ -21,8 +21,9 @@ from millgauge.plans.photos import ok_and_defect_photos, unreadable
 from millgauge.session import concurrently, materialize
 from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
-from millgauge.vocabulary import DEFAULT_RUN_TIME
+from millgauge.vocabulary import DEFAULT_RUN_TIME, IMAGE_TARGET
 
+PHOTO_MODEL = "photo_model"
 UPLOAD_MODELS = "upload_image_models"
 MIN_CLASS_IMAGES = 2
 
@@ -34,12 +35,13 @@ def folder_image_training_job(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    max_models: int = 5,
-    budget_seconds: float = BUDGET_SECONDS,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    max_models: int | None = None,
 ) -> DataFrame:
     """Search a classifier on the training folders and score the test folders with it. Class 1 is a good part.
 
-    Saves the leader as ``photo_model``, beside its leaderboard and its figures on the test folders.
+    Saves the leader as ``photo_model``, beside its leaderboard and its figures on the test folders, and adds it to
+    the registry. A rerun takes up the model that its run has saved.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = ok_and_defect_photos(read_table(spark, data_dir, "image_files"), "train", "test")
@@ -53,11 +55,15 @@ def folder_image_training_job(
     rows, classes = training.agg(F.count("*"), F.count_distinct("label")).first()
     scored = test.withColumn("score", F.lit(None).cast("double"))
     if classes == 2:
-        search = ModelSearch(training, "image_id", Task.BINARY, rows).compare(max_models, budget_seconds)
-        leader = PipelineModel(search.refit())
-        scored = leader.transform(test).withColumns({"score": positive_probability(), "positive": F.col("is_ok")})
-        figures = metrics.binary_metrics(scored, ["split"])
-        warehouse.save_model("photo_model", leader, leaderboard=search.leaderboard(), metrics=figures)
+        if not (model_path := warehouse.saved_by(PHOTO_MODEL, run_name(run_time))):
+            search = ModelSearch(training, "image_id", Task.BINARY, rows).compare(max_models)
+            leader = PipelineModel(search.refit())
+            model_path = warehouse.save_model(PHOTO_MODEL, leader, run_name(run_time), leaderboard=search.leaderboard())
+        estimated = PipelineModel.load(model_path).transform(test)
+        scored = estimated.withColumns({"score": positive_probability(), "positive": F.col("is_ok")})
+        figures = warehouse.replace(f"{PHOTO_MODEL}_metrics", metrics.binary_metrics(scored, ["split"]))
+        figures = figures.agg(*(F.max(name).alias(name) for name in ("accuracy", "f1_score", "auc_score")))
+        register_models(warehouse, figures, PHOTO_MODEL, "image", IMAGE_TARGET, run_time, model_path=model_path)
     return scored.select(
         "image_id",
         "path",
@@ -77,7 +83,8 @@ def upload_image_training_job(
     warehouse = warehouse or Warehouse.scratch(spark)
     files = image_files(read_table(spark, data_dir, "image_files")).where("upload_id IS NOT NULL")
     described = with_descriptors(files, ["image_id", "upload_id", "path"])
-    described = materialize(labelled_photos(described, read_table(spark, data_dir, "upload_requests")))
+    requests = read_table(spark, data_dir, "upload_requests")
+    described = materialize(labelled_photos(described, requests))
     own = described.where(is_readable()).select("upload_id", "image_id", "is_defect", "point")
     loans = sampling.borrowed_rows(own, "upload_id", "image_id", "is_defect")
     borrowed = attach(loans, own.select("image_id", "point"), ["image_id"]).select(*own.columns, "loan_no")
@@ -99,8 +106,8 @@ def upload_image_training_job(
             partial(warehouse.replace, "untrained_image_uploads", uploads.where("NOT trained")),
         ],
     )
-    earlier = read_table(spark, data_dir, "model_registry")
-    register_models(warehouse, figures, UPLOAD_MODELS, "image", "image_defect", run_time, earlier)
+    earlier, owned = read_table(spark, data_dir, "model_registry"), figures.join(requests, "upload_id")
+    register_models(warehouse, owned, UPLOAD_MODELS, "image", "image_defect", run_time, earlier)
     return uploads.join(figures, "upload_id", "left").fillna({"test_images": 0})
 
 

@@ -11,7 +11,7 @@ from millgauge.operators.quantiles import approximate_percentiles
 from millgauge.operators.settings import saved_bounds
 from millgauge.plans.inputs import read_machine_history
 from millgauge.session import materialize
-from millgauge.sources.tables import read_table
+from millgauge.sources.tables import read_table, spread
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import CORE_MEASURES, FAILURE, MEASURES
 
@@ -22,12 +22,12 @@ def _read_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_upload_limits(readings: DataFrame, requests: DataFrame, saves: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Work out each upload's limits and store them, with its file key, as ``upload_limits``."""
+    """Work out each upload's limits and store them, with its file key, in ``upload_limits``."""
     automatic = limits.percentile_limits(readings, ["upload_id"], MEASURES)
     manual = saved_bounds(requests, saves, MEASURES).where("valid")
     chosen = limits.manual_else_automatic(automatic, manual, ["upload_id"])
     file_keys = requests.select("upload_id", "file_key")
-    return warehouse.replace("upload_limits", chosen.join(file_keys, "upload_id", "left"))
+    return warehouse.upsert("upload_limits", chosen.join(file_keys, "upload_id", "left"), readings.select("upload_id"))
 
 
 def sensor_limits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -64,7 +64,8 @@ def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of the fleet with its isolation score; the most unusual 1% are flagged."""
-    fleet = as_one_group(read_table(spark, data_dir, "sensor_readings"), "reading_id")
+    readings = spread(read_table(spark, data_dir, "sensor_readings").select("reading_id", *CORE_MEASURES))
+    fleet = as_one_group(readings, "reading_id")
     flagged = with_outlier_flags(fleet, [WHOLE_TABLE], "reading_id", CORE_MEASURES)
     return flagged.select("reading_id", "screened", "anomaly_score", "is_outlier")
 

@@ -5,6 +5,7 @@ and scalers are chosen on the training rows alone.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,14 @@ from millgauge.operators.cleaning import sparse_column_names
 from millgauge.operators.groups import attach, measured
 from millgauge.operators.imputation import gap_fills, with_fills
 from millgauge.operators.sampling import exact_split
-from millgauge.operators.scaling import fit_scalers
 from millgauge.operators.settings import as_saves
 from millgauge.plans import ingest, stored_tables
-from millgauge.plans.features import save_feature_lists, valid_formulas
+from millgauge.plans.features import save_feature_lists, save_lineage, save_upload_scalers, valid_formulas
 from millgauge.plans.forecasting import forecast_failures
 from millgauge.plans.monitoring import save_upload_limits
 from millgauge.plans.sensor_training import MIN_CLASS_ROWS
-from millgauge.session import concurrently, materialize
-from millgauge.sources.tables import read_table
+from millgauge.session import concurrently, materialize, stored
+from millgauge.sources.tables import read_table, small_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import DEFAULT_RUN_TIME, FAILURE, MEASURES, MODES
 
@@ -55,18 +55,21 @@ def run_sensor_batch(
     warehouse: Warehouse,
     run_time: datetime,
 ) -> DataFrame:
-    """Run the job on the given tables, and return the rows it added to ``upload_kpis``."""
+    """Run the job on the given tables, and return their uploads' rows of ``upload_kpis`` for this run."""
     profiles, now = materialize(_profiles(readings)), time_literal(run_time)
     uploads = profiles.join(requests, "upload_id", "left")
     trainable = attach(readings, measured(profiles.where("trained")), _UPLOAD, "inner")
+    dense = (F.when(~F.array_contains("dropped_columns", name), finite(name)).alias(name) for name in MEASURES)
+    gappy = trainable.select("upload_id", "reading_id", F.col(FAILURE).alias("label"), *dense)
+    trained = uploads.where("trained")
     target = F.when(F.col("has_target"), F.array(F.lit(FAILURE))).otherwise(F.array())
     (lineage, outcomes), *_ = concurrently(
         warehouse.spark,
         [
-            lambda: _train_models(trainable, uploads.where("trained"), saves, warehouse, run_time),
-            lambda: _log_forecasts(trainable, warehouse),
+            lambda: train_upload_models(gappy, MEASURES, trained, saves, warehouse, UPLOAD_MODELS, run_time),
+            lambda: _log_forecasts(trainable, warehouse, run_time),
             lambda: save_upload_limits(readings, requests, saves, warehouse),
-            lambda: warehouse.replace("upload_scalers", fit_scalers(readings, _UPLOAD, MEASURES)),
+            lambda: save_upload_scalers(readings, warehouse),
             lambda: stored_tables.save_readings(warehouse, ingest.packed_readings(readings), run_time),
             lambda: stored_tables.save_targets(warehouse, ingest.packed_targets(readings)),
             lambda: stored_tables.save_settings(warehouse, as_saves(uploads, "target", target, now)),
@@ -75,16 +78,17 @@ def run_sensor_batch(
         ],
     )
     kpi_rows = _kpi_rows(profiles, outcomes, _repair_times(readings, repairs)).withColumn("metric_time", now)
+    owned = outcomes.join(requests.select("upload_id", "company_id"), "upload_id", "left")
     history, *_ = concurrently(
         warehouse.spark,
         [
             lambda: warehouse.merge("upload_kpis", kpi_rows, ["upload_id", "metric_time"]),
-            lambda: register_models(warehouse, outcomes, UPLOAD_MODELS, "sensor_csv", FAILURE, run_time),
-            lambda: save_feature_lists(lineage, uploads.where("trained"), warehouse, run_time),
+            lambda: register_models(warehouse, owned, UPLOAD_MODELS, "sensor_csv", FAILURE, run_time),
+            lambda: save_feature_lists(lineage, trained, warehouse, run_time),
         ],
     )
     stored_tables.save_uploads(warehouse, uploads)
-    return history.where(F.col("metric_time") == now).drop("metric_time")
+    return history.where(F.col("metric_time") == now).join(profiles, "upload_id", "left_semi").drop("metric_time")
 
 
 def _profiles(readings: DataFrame) -> DataFrame:
@@ -102,57 +106,65 @@ def _profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned(readings: DataFrame) -> DataFrame:
-    """The readings without their upload's ``dropped_columns``, and with other gaps filled.
+def _cleaned(gappy: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The readings with their gaps filled.
 
     A fifth of each class is marked as ``test``, so that rare failures are on both sides of the split.
     """
-    dense = (F.when(~F.array_contains("dropped_columns", name), finite(name)).alias(name) for name in MEASURES)
-    gappy = readings.select("upload_id", "reading_id", F.col(FAILURE).alias("label"), *dense)
     split, fills = concurrently(
-        readings.sparkSession,
+        gappy.sparkSession,
         [
             lambda: exact_split(gappy, [*_UPLOAD, "label"], "reading_id"),
-            lambda: gap_fills(gappy, _UPLOAD, "reading_id", MEASURES),
+            lambda: gap_fills(gappy, _UPLOAD, "reading_id", columns),
         ],
     )
-    return materialize(with_fills(split, fills, "reading_id", MEASURES).select(*gappy.columns, "split"))
+    return stored(with_fills(split, fills, "reading_id", columns).select(*gappy.columns, "split"))
 
 
-def _train_models(
-    readings: DataFrame, uploads: DataFrame, saves: DataFrame, warehouse: Warehouse, run_time: datetime
+def train_upload_models(
+    readings: DataFrame,
+    columns: Sequence[str],
+    uploads: DataFrame,
+    saves: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    run_time: datetime,
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit and store a model per upload. Returns their features, and their held-out metrics and alarms."""
+    """Store in ``table`` a model of ``label`` per upload. Returns their features, and their metrics and alarms."""
     cleaned, formulas = concurrently(
-        warehouse.spark, [lambda: _cleaned(readings), lambda: valid_formulas(uploads, saves, warehouse)]
+        warehouse.spark, [lambda: _cleaned(readings, columns), lambda: valid_formulas(uploads, saves, warehouse)]
     )
     labelled = F.col("label").isin(0, 1)
     is_training, is_test = labelled & (F.col("split") == "train"), labelled & (F.col("split") == "test")
 
-    selected = features.select_features(cleaned.where(is_training), _UPLOAD, "reading_id", MEASURES, "label", formulas)
-    lineage = warehouse.replace("feature_lineage", selected)
+    selected = features.select_features(cleaned.where(is_training), _UPLOAD, "reading_id", columns, "label", formulas)
+    lineage = save_lineage(selected, uploads, table, warehouse, run_time)
     derived = F.transform("feature_values", lambda value: F.when(F.abs(value) < float("inf"), value))
-    examples = features.with_feature_values(cleaned, lineage, _UPLOAD, MEASURES).select(
-        "upload_id", "reading_id", "split", "label", F.concat(finite_array(MEASURES), derived).alias("point")
+    examples = features.with_feature_values(cleaned, lineage, _UPLOAD, columns).select(
+        "upload_id", "reading_id", "split", "label", F.concat(finite_array(columns), derived).alias("point")
     )
-    examples = materialize(examples)
+    examples = stored(examples)
 
     fitted = logistic.fit_logistic(examples.where(is_training), _UPLOAD, "reading_id")
-    models = save_upload_models(warehouse, UPLOAD_MODELS, fitted, run_time)
+    models = save_upload_models(warehouse, table, fitted, run_time)
     scored = attach(examples, models, _UPLOAD).withColumn("score", logistic.probability())
+    scored = stored(scored.select("upload_id", "split", "label", "score"))
     figures = metrics.binary_metrics(scored.where(is_test).withColumn("positive", F.col("label") == 1), _UPLOAD)
     alarms = scored.withColumn("predicted_failure", F.col("score") >= metrics.DECISION_THRESHOLD)
     return lineage, materialize(kpis.alarm_counts(alarms, _UPLOAD).join(figures, "upload_id", "left"))
 
 
-def _log_forecasts(readings: DataFrame, warehouse: Warehouse) -> None:
-    """Log each upload's next failure. The job goes on without the forecast if that fails."""
+def _log_forecasts(readings: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
+    """Log each upload's next failure. If the forecast fails, the job notes that in ``skipped_steps`` and goes on."""
     try:
         forecasts = forecast_failures(readings, "upload_id")
         lines = forecasts.select("upload_id", "points", "interval_minutes", "detected_from")
         warehouse.merge("upload_forecast_log", lines, ["upload_id", "points"])
-    except Exception:
+    except Exception as error:
         _log.exception("The failure forecast was skipped.")
+        note = [("failure forecast", run_time, f"{type(error).__name__}: {error}")]
+        report = small_table(warehouse.spark, note, "step string, run_time timestamp_ntz, error string")
+        warehouse.merge("skipped_steps", report, ["step", "run_time"])
 
 
 def _repair_times(readings: DataFrame, repairs: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Approximate limits and outlier screening."""
 
-import math
-
 import numpy as np
 
 from millgauge.models.isolation import with_outlier_flags
@@ -40,6 +38,14 @@ def test_planted_outliers_small_groups_and_constant_groups(spark):
     assert {row["anomaly_score"] for row in found if row["key"] is None} == {0.5}
 
 
+def test_scores_are_the_same_in_one_task_in_the_scan_and_in_blocks(spark, request, monkeypatch):
+    table = spark.range(3000).selectExpr("id", "nullif(int(log(id + 1)), 7) AS key", "sin(id) AS a", "id % 97 AS b")
+    in_one_task = by("id", rows(with_outlier_flags(table, ["key"], "id", ["a", "b"])))
+    request.getfixturevalue("small_blocks")
+    monkeypatch.setattr("millgauge.models.isolation._BROADCAST_FORESTS", 2)
+    assert by("id", rows(with_outlier_flags(table, ["key"], "id", ["a", "b"]))) == in_one_task
+
+
 def test_values_whose_range_overflows_are_still_isolated(spark):
     values = [1.7e308, -1.7e308, *map(float, range(198))]
     table = small_table(spark, enumerate(values), "id long, a double, key int")
@@ -71,9 +77,11 @@ def test_quality_monitor(spark, data_dir, sql, warehouse):
     infinite = sql("SELECT reading_id, count(*) FILTER (isinf(given)) infinite_cells FROM {{reading_cells}} GROUP BY 1")
     assert_same_rows(pick(found, "reading_id", "infinite_cells"), infinite)
     checks = by("upload_id", rows(warehouse.read("upload_checks")))
+    monitored = grouped("upload_id", rows(warehouse.read("monitored_readings")))
     for upload_id, upload in grouped("upload_id", found).items():
         screened = sum(row["screened"] for row in upload)
-        assert screened // 100 - 1 <= checks[upload_id]["outliers"] <= math.ceil(screened / 100)
+        scores = [row["anomaly_score"] for row in monitored[upload_id] if row["screened"]]
+        assert checks[upload_id]["outliers"] == (scores > np.quantile(scores or 0, 0.99)).sum()
         assert checks[upload_id]["screening_skipped"] == (screened < 10)
     readings = sql("FROM sensor_readings")
     assert_same_rows(pick(rows(warehouse.read("monitored_readings")), *readings[0]), readings, tolerance=0)
