@@ -14,6 +14,8 @@ from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import CORE_MEASURES, DEFAULT_RUN_TIME, FAILURE, LABELS
 
+READING_PREDICTIONS = "reading_predictions"
+
 
 def _measure_of(term: Row) -> Column:
     return finite(term.measure)
@@ -33,7 +35,7 @@ def score_sensor_rows(
         *(value.alias(name) for name, value in failure_predictions(models, _measure_of).items()),
         time_literal(run_time).alias("tested_at"),
     )
-    stored = warehouse.merge("reading_predictions", scored, ["reading_id", "model_id"])
+    stored = warehouse.merge(READING_PREDICTIONS, scored, ["reading_id", "model_id"])
     return stored.where(F.col("model_id") == model_id).drop("tested_at")
 
 

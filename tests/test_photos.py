@@ -2,17 +2,17 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from millgauge.images.formats import decode
 from millgauge.operators.photos import image_files, score_with_network
-from millgauge.plans import evaluation, image_training, inspection, photos, results
+from millgauge.plans import evaluation, image_training, inspection, photos, results, serving
 from millgauge.plans.stored_tables import IMAGES, REJECTED_FILES, UPLOADS
 from millgauge.sources.tables import read_table
 from millgauge.streaming import cameras
-from tests.helpers import assert_same_rows, auc, by, grouped, pick, rgb_of, rows, write_tables
+from tests.helpers import assert_same_rows, auc, by, grouped, pick, read_image, rgb_of, rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,7 @@ def test_image_upload_ingest(spark, data_dir, sql, store, warehouse):
     assert warehouse.read(UPLOADS).where("has_target").count() == len(requests)
 
 
-def test_prepare_images(spark, data_dir, store, warehouse):
+def test_prepare_images(spark, data_dir, store, warehouse, tmp_path):
     expected = [
         file
         | dict(zip(["mean_red", "mean_green", "mean_blue"], (file["image"].mean(axis=(0, 1)) / 255).tolist()))
@@ -99,7 +99,10 @@ def test_prepare_images(spark, data_dir, store, warehouse):
     assert_same_rows(rows(found), pick(expected, *found.columns))
     assert warehouse.read(REJECTED_FILES).count() == len(store) - len(expected)
     for row in rows(warehouse.read("prepared_images")):
-        assert (decode(row["pixels"])[1] == store[row["image_id"]]["image"]).all()
+        (tmp_path / f"{row['image_id']}.png").write_bytes(row["pixels"])
+    images = [image for (image,) in spark.read.format("image").load(f"{tmp_path}/*.png").collect()]
+    assert len(images) == len(expected)
+    assert all((rgb_of(image) == store[int(Path(image.origin).stem)]["image"]).all() for image in images)
 
 
 def test_scores_and_heatmaps(spark, data_dir, store, models):
@@ -121,7 +124,7 @@ def test_a_callers_own_network(spark, data_dir, store):
         assert row["p_ok"] == (None if image is None else pytest.approx(image[..., 0].mean() / 255, abs=1e-4))
 
 
-def test_overlays(spark, data_dir, store, models, warehouse):
+def test_overlays(spark, data_dir, store, models, warehouse, tmp_path):
     found = by("image_id", rows(inspection.overlay_heatmaps(spark, data_dir, warehouse)))
     stored = by("image_id", rows(warehouse.read("heatmap_overlays")))
     assert len(found) == len(under(store, "input/"))
@@ -132,7 +135,7 @@ def test_overlays(spark, data_dir, store, models, warehouse):
         level = np.floor(255 * large) / 255
         colours = np.stack([np.clip(1.5 - abs(4 * level - peak), 0, 1) for peak in (3, 2, 1)], axis=2)
         expected, row = np.round(0.6 * file["image"] + 0.4 * 255 * colours), found[file["image_id"]]
-        assert np.abs(decode(stored[file["image_id"]]["overlay"])[1] - expected).max() <= 2
+        assert np.abs(read_image(spark, tmp_path, stored[file["image_id"]]["overlay"]) - expected).max() <= 2
         assert row["channel_means"] == pytest.approx(expected.mean(axis=(0, 1)), abs=0.1)
         assert row["diagonal_rgb"] == pytest.approx(expected[range(0, 300, 10), range(0, 300, 10)].ravel(), abs=2)
 
@@ -218,7 +221,12 @@ def test_a_classifier_learnt_from_folders_ranks_held_out_photos(spark, large_dir
     held_out_auc = auc([row["p_ok"] for row in scored], [row["class_index"] for row in scored])
     assert held_out_auc > 0.9
     assert warehouse.read("photo_model_metrics").first().auc_score == pytest.approx(held_out_auc, abs=1e-3)
-    assert warehouse.read("photo_model_leaderboard").count() == 5 and warehouse.load_model("photo_model").stages
+    assert warehouse.read("photo_model_leaderboard").count() == 10 and warehouse.load_model("photo_model").stages
+
+    served = by("image_id", rows(serving.serve_photo_model(spark, large_dir, warehouse)))
+    (registered,) = rows(warehouse.read("model_registry"))
+    assert {row["model_id"] for row in served.values()} == {registered["model_id"]} and len(served) > len(scored)
+    assert all(served[row["image_id"]]["p_ok"] == row["p_ok"] for row in scored)
 
 
 def test_a_classifier_per_upload(spark, data_dir, sql, store, warehouse):
@@ -237,3 +245,5 @@ def test_a_classifier_per_upload(spark, data_dir, sql, store, warehouse):
     assert all((row["accuracy"] is None) != row["trained"] for row in found)
     registered = rows(warehouse.read("model_registry").where("version = 'v20250701_000000' AND is_active"))
     assert sorted(row["trained_on_upload_id"] for row in registered) == sorted(row["upload_id"] for row in trained)
+    owners = {row["upload_id"]: row["company_id"] for row in sql("FROM upload_requests")}
+    assert all(row["company_id"] == owners[row["trained_on_upload_id"]] for row in registered)

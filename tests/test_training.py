@@ -1,5 +1,10 @@
 """Trained models are judged on rows they have not seen, and must work again after being saved."""
 
+import itertools
+from datetime import datetime
+from pathlib import Path
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +13,7 @@ from millgauge.models.candidates import Task
 from millgauge.models.logistic import fit_logistic
 from millgauge.models.preparation import standardizing_stages
 from millgauge.models.search import ESTIMATE, ModelSearch, positive_probability
-from millgauge.plans import sensor_batch, sensor_training, station_training
+from millgauge.plans import sensor_batch, sensor_training, serving, station_training, stored_uploads
 from millgauge.sources.tables import read_table, small_table
 from millgauge.vocabulary import CORE_MEASURES, MODES
 from tests.helpers import assert_same_rows, auc, by, connect, grouped, matrix, pick, rows, write_tables
@@ -61,7 +66,7 @@ def test_failure_leaderboard(spark, data_dir, sql, warehouse):
     assert {(row["row_count"], row["positives"]) for row in board} == {(len(labels), sum(labels))}
     assert board[0]["auc_score"] >= board[1]["auc_score"] >= board[2]["auc_score"] > 0.8
     assert all(row["log_loss"] < entropy(labels) for row in board)
-    assert warehouse.read("fleet_model_leaderboard").count() == 4 and warehouse.load_model("fleet_model").stages
+    assert warehouse.read("fleet_model_leaderboard").count() == 10 and warehouse.load_model("fleet_model").stages
 
 
 def test_the_saved_failure_model_repeats_its_scores_and_is_registered(spark, data_dir, sql, warehouse):
@@ -79,15 +84,42 @@ def test_the_saved_failure_model_repeats_its_scores_and_is_registered(spark, dat
     assert PipelineModel.load(added["model_path"]).uid == warehouse.load_model("failure_model").uid
     assert_same_rows(pick(sum(registry.values(), []), *earlier[0]), earlier)
 
+    assert_same_rows(rows(sensor_training.sensor_model_training_job(spark, data_dir, warehouse)), scored, tolerance=0)
+    assert len(list(Path(warehouse.root).glob("failure_model/*/*/*"))) == 1
+    assert warehouse.read("model_registry").count() == len(earlier) + 1
+
+    served = rows(serving.serve_failure_model(spark, data_dir, warehouse))
+    assert {row["reading_id"]: row["failure_score"] for row in served} == again
+    assert {row["model_id"] for row in served} == {added["model_id"]}
+    sensor_training.sensor_model_training_job(spark, data_dir, warehouse, datetime(2025, 8, 1), max_models=1)
+    serving.serve_failure_model(spark, data_dir, warehouse)
+    versions = warehouse.read("reading_predictions").join(warehouse.read("model_registry"), "model_id")
+    counts = dict(versions.where("anomaly_score > 0").groupBy("version").count().collect())
+    assert counts["v20250801_000000"] == counts["v20250701_000000"] >= len(scored)
+
 
-def test_out_of_fold_estimates_cannot_see_their_own_labels_and_the_budget_holds(spark):
+@pytest.fixture
+def search_on_noise(spark):
     noise = spark.range(400).selectExpr("id", *(f"rand({n}) AS x{n}" for n in range(4)), "int(rand(9) < 0.5) AS label")
     examples = PipelineModel(standardizing_stages(noise, noise.columns[1:-1])).transform(noise)
-    search = ModelSearch(examples, "id", Task.BINARY, 400).compare(budget_seconds=0)
-    assert sorted(entry.family for entry in search.entries) == ["boosted", "forest", "linear", "neural"]
+    return ModelSearch(examples, "id", Task.BINARY, 400)
+
+
+def test_a_slow_search_tries_everything_and_no_estimate_sees_its_own_label(search_on_noise, monkeypatch):
+    hours = itertools.count(step=3600)
+    monkeypatch.setattr("millgauge.models.search.time", SimpleNamespace(monotonic=lambda: next(hours)))
+    search = search_on_noise.compare()
+    assert len(search.entries) == 10 and not search.skipped
     assert search.entries[0].figures["auc_score"] < 0.6
 
 
+def test_a_spent_budget_stops_running_fits_and_lists_what_it_skipped(search_on_noise):
+    board = grouped("skipped", rows(search_on_noise.compare(budget_seconds=0).leaderboard()))
+    assert 1 <= len(board[False]) <= 2 and len(board[False]) + len(board[True]) == 10
+    assert {(row["model_rank"], row["auc_score"]) for row in board[True]} == {(None, None)}
+    assert search_on_noise.refit()
+
+
 def test_feature_importance(spark, data_dir):
     found = by("measure", rows(sensor_training.feature_importance(spark, data_dir)))
     ranks = {name: row["importance_rank"] for name, row in found.items()}
@@ -130,10 +162,14 @@ def test_the_blend_is_linear_and_as_good_as_its_best_member(spark, data_dir, war
     assert again.where("abs(final_offset) < 10").corr(ESTIMATE, "final_offset") > 0.7
 
 
-def test_the_full_regression_search(spark, tiny_dir):
-    board = rows(station_training.regression_leaderboard(spark, tiny_dir).orderBy("model_rank"))
+def test_the_full_regression_search(spark, data_dir, sql, warehouse):
+    board = rows(station_training.regression_leaderboard(spark, data_dir, warehouse).orderBy("model_rank"))
     assert len(board) == 12 and len(grouped("model_family", board)["ensemble"]) == 2
     assert [row["rmse"] for row in board] == sorted(row["rmse"] for row in board)
+    deviation = np.nanstd(matrix(sql("FROM station_measurements"), ["final_offset"]))
+    assert board[0]["rmse"] < 0.75 * deviation and board[-1]["rmse"] < 0.9 * deviation
+    again = warehouse.load_model("offset_model").transform(read_table(spark, data_dir, "station_measurements"))
+    assert again.where("abs(final_offset) < 10").corr(ESTIMATE, "final_offset") > 0.7
 
 
 def test_wide_table_regression(spark, data_dir, sql, warehouse):
@@ -149,6 +185,13 @@ def test_wide_table_regression(spark, data_dir, sql, warehouse):
     assert grouped("change", rows(warehouse.read("wide_model_columns"))).keys() == {"dropped", "derived", "pruned"}
     assert warehouse.read("wide_model_leaderboard").where("model_rank = 1").first().r2 > 0.4
 
+    model, units = warehouse.load_model("wide_model"), read_table(spark, data_dir, "station_measurements")
+    again = model.transform(units).withColumnRenamed(ESTIMATE, "prediction")
+    assert_same_rows(rows(again.select(*found[0])), found)
+    gappiest = max(found, key=lambda row: row["filled_cells"])
+    newcomer = units.where(units.unit_id == gappiest["unit_id"]).withColumn("unit_id", -1 - units.unit_id)
+    assert model.transform(newcomer).first().filled_cells == gappiest["filled_cells"]
+
 
 def test_wide_table_classification_of_a_rare_text_label(spark, data_dir, sql, tmp_path, warehouse):
     grade = "if(final_offset > 0.09, 'scrap', 'good') AS grade"
@@ -198,3 +241,24 @@ def test_a_failed_forecast_does_not_stop_the_sensor_job(spark, tiny_dir, warehou
     monkeypatch.setattr(sensor_batch, "forecast_failures", lambda *_: 1 / 0)
     assert sensor_batch.sensor_batch_job(spark, tiny_dir, warehouse).count() > 0
     assert not warehouse.exists("upload_forecast_log")
+    assert "ZeroDivisionError" in warehouse.read("skipped_steps").first().error
+
+
+def test_a_loaded_file_is_learnt_by_its_own_columns_and_saved_target(spark, tiny_dir, tmp_path, warehouse):
+    random, moment = np.random.default_rng(4), datetime(2025, 5, 1)
+    lines = [f"{at},{a:.3f},note,{b:.3f},{int(b > 0.5)},{at % 2}" for at, (a, b) in enumerate(random.random((200, 2)))]
+    content = "\n".join(["UDI,Torque [Nm],Note,Coolant [l/min],Leak,Machine failure", *lines])
+    request = {"file_type": "sensor_csv", "company_id": "plant", "binary_target_column": "Machine failure"}
+    folder = write_tables(
+        tmp_path,
+        tiny_dir,
+        csv_files=[{"path": f"{number}.csv", "modified_at": moment, "content": content} for number in (1, 2)],
+        upload_requests=[request | {"upload_id": number, "file_key": f"{number}.csv"} for number in (1, 2)],
+        dataset_settings=[{"setting_id": 1, "file_key": "1.csv", "kind": "target", "entries": ["Leak"]}],
+    )
+    found = by("upload_id", rows(stored_uploads.csv_model_job(spark, folder, warehouse)))
+    assert (found["1"]["target"], found["1"]["input_columns"]) == ("Leak", ["torque_nm", "Coolant [l/min]"])
+    assert found["1"]["auc_score"] > 0.95 and any("sensor_1" in name for name in found["1"]["derived_features"])
+    assert (found["2"]["target"], found["2"]["row_count"]) == ("machine_failure", 200) and found["2"]["auc_score"] < 0.8
+    registered = warehouse.read("model_registry").select("trained_on_upload_id", "company_id", "target")
+    assert sorted(registered.collect()) == [(1, "plant", "Leak"), (2, "plant", "machine_failure")]

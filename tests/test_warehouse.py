@@ -7,9 +7,9 @@ import pytest
 
 from millgauge import session
 from millgauge.catalog import jobs
-from millgauge.plans import csv_ingest, dashboard, stored_tables
+from millgauge.plans import csv_ingest, dashboard, ingest, results, stored_tables
 from millgauge.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, rows, side_by_side
+from tests.helpers import assert_same_rows, connect, grouped, rows, side_by_side, write_tables
 
 JOBS_THAT_ADD_ROWS = [
     "append_results",
@@ -56,6 +56,63 @@ def test_a_rerun_adds_nothing_twice(two_runs, name):
     assert first and second_sizes == first_sizes
 
 
+@pytest.mark.parametrize("name", ["pack_sensor_rows", "pack_targets", "production_log_append"])
+def test_an_upload_that_has_grown_is_stored_whole(spark, tiny_dir, tmp_path, warehouse, name):
+    sql, job = connect(tiny_dir), jobs()[name]
+    halves = sql("FROM sensor_readings QUALIFY ntile(2) OVER (PARTITION BY upload_id ORDER BY reading_id) = 1")
+    job(spark, write_tables(tmp_path, tiny_dir, sensor_readings=halves, production_log=[]), warehouse)
+    assert_same_rows(rows(job(spark, tiny_dir, warehouse)), rows(job(spark, tiny_dir)))
+
+
+def test_a_second_batch_keeps_what_the_first_one_saved(spark, data_dir, sql, tmp_path, warehouse):
+    tables, first = ["upload_limits", "upload_scalers", "feature_lineage", "model_registry", "upload_kpis"], None
+    for parity in (0, 1):
+        given = {name: sql(f"FROM {name}") for name in ("upload_requests", "dataset_settings", "repair_log")}
+        readings = sql(f"FROM sensor_readings WHERE upload_id % 2 = {parity}")
+        folder = write_tables(tmp_path / f"batch{parity}", data_dir, sensor_readings=readings, **given)
+        found = rows(jobs()["sensor_batch_job"](spark, folder, warehouse))
+        assert sorted(row["upload_id"] for row in found) == sorted(grouped("upload_id", readings))
+        saved = {table: rows(warehouse.read(table)) for table in tables}
+        first = first or saved
+    for table in tables:
+        assert 0 < len(first[table]) < len(saved[table]) and set(map(repr, first[table])) < set(map(repr, saved[table]))
+    assert any(row["company_id"] for row in saved["model_registry"])
+
+
+def test_streams_after_a_batch_store_no_photo_twice(spark, tiny_dir, warehouse):
+    names = ["image_inspection_job", "stream_image_ingest", "stream_image_scoring", "append_results"]
+    for name in names:
+        assert_same_rows(rows(jobs()[name](spark, tiny_dir, warehouse)), rows(jobs()[name](spark, tiny_dir)))
+    for table in (stored_tables.IMAGES, results.IMAGE_PREDICTIONS, results.RESULT_LOG, results.SORTED_PHOTOS):
+        copies = warehouse.read(table).where("image_id IS NOT NULL").groupBy("image_id").count()
+        assert {row["count"] for row in copies.collect()} == {2 if table == results.SORTED_PHOTOS else 1}
+
+
+def test_the_folders_read_stay_few_however_many_polls_there_were(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("millgauge.sources.warehouse._POLLS_PER_FOLDER", 3)
+    warehouse.append("numbers", spark.range(-1, 0).selectExpr("id", "id % 2 AS odd"), "batch", ["odd"])
+    for number in range(29):
+        numbers = spark.range(number, number + (number != 4), 1, 1).selectExpr("id", "id % 2 AS odd")
+        for _ in range(1 + (number % 9 == 8)):
+            warehouse.append_poll("numbers", numbers, "counter", number, ["odd"])
+        loads = {Path(file).parents[1] for file in warehouse.read("numbers", numbers.schema).inputFiles()}
+        assert len(loads) <= 7
+    assert len(loads) == 4
+    assert sorted(row.id for row in warehouse.read("numbers").collect()) == [n for n in range(-1, 29) if n != 4]
+
+
+def test_the_preview_shows_the_first_stored_records(spark, tiny_dir):
+    loaded = csv_ingest.csv_upload_ingest_job(spark, tiny_dir).where("row_no < 5")
+    expected = loaded.selectExpr("string(upload_id)", "row_no AS row_id", "machine_failure", "failure_modes")
+    assert_same_rows(rows(jobs()["preview_stored_uploads"](spark, tiny_dir).select(*expected.columns)), rows(expected))
+
+
+def test_an_empty_machine_id_is_not_a_missing_one(warehouse, tmp_path):
+    (tmp_path / "repairs.csv").write_text('id,failed,resolved,origin\n"",2025-05-01 08:00:00,,a\n,,,b\n')
+    loaded = ingest.load_repair_files([str(tmp_path / "repairs.csv")], warehouse).collect()
+    assert {(row.sensor_id, row.failure_timestamp) for row in loaded} == {("", datetime(2025, 5, 1, 8)), (None, None)}
+
+
 def test_an_upload_is_invisible_until_its_job_has_finished(spark, tiny_dir, warehouse, monkeypatch):
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(stored_tables, "save_uploads", lambda *_: 1 / 0)
