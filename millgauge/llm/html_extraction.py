@@ -69,8 +69,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pages.update((host, path) for path in page.containers)
                 votes[host, best] += 1
         if pages:
-            tallies = [dict(host=host, path=path, pages=n, votes=votes[host, path]) for (host, path), n in pages.items()]
-            yield pa.RecordBatch.from_pylist(tallies)
+            tallies = ((*place, count, votes[place]) for place, count in pages.items())
+            yield pa.record_batch(list(zip(*tallies)), ["host", "path", "pages", "votes"])
 
 
 def _decoded(html: pa.BinaryScalar) -> str:

@@ -22,10 +22,12 @@ _TAG_WEIGHTS = {"article": 2.0, "main": 1.5, "body": 0.7}
 
 # Words of classes, ids and roles that mark boilerplate, and that mark an article.
 _BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle alert banner complementary consent contentinfo copyright dialog disqus foot gdpr masthead "
+    "modal nav notice pager pagination popup promo related replies reply share sharing side signup social subscribe "
+    "toolbar topbar widget".split()
+)
+_BOILERPLATE_STEMS = re.compile(
+    "advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigation|newsletter|sidebar|sponsor", re.IGNORECASE
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Classes like these describe what an element has or is about, not what it is.
@@ -43,21 +45,22 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _PATH_STEPS = 8
-_DECAY = 0.8
+
+# How much of its best inner container, and of each other one, a container gains. The others are as often a sidebar or
+# a thread of comments as a further section, so a wrapper wins only if together they outweigh the best one.
+_BEST_SHARE, _OTHER_SHARE = 0.8, 0.2
 
 
 class Element:
     """A tag, with the amount of text below it. Containers have a ``path`` of their own; other tags share theirs."""
 
-    __slots__ = "tag parent path weight marked in_article in_link in_header dropped chars link_chars links prose".split()
-
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent, self.path = tag, parent, parent.path if parent else ()
         self.weight, self.marked, self.dropped = _TAG_WEIGHTS.get(tag, 1.0), tag == "form", tag in _BOILERPLATE
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.in_header = bool(parent and parent.in_header) and tag not in _HEADINGS
-        self.chars = self.link_chars = self.prose = 0
+        self.chars = self.link_chars = self.prose = self.best_part = 0
         self.links = int(tag == "a")
         label, words = self._read(attributes) if attributes else ("", set())
         if tag == "header" or "header" in words:
@@ -75,7 +78,7 @@ class Element:
             return "", set()
         described = " ".join(name for name in names if not _MODIFIER.match(name))
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", described)}
-        self.marked |= not words.isdisjoint(_BOILERPLATE_WORDS)
+        self.marked |= bool(words & _BOILERPLATE_WORDS or _BOILERPLATE_STEMS.search(described))
         if not words.isdisjoint(_ARTICLE_WORDS):
             self.weight = max(self.weight, _TAG_WEIGHTS["main"])
         own = (values.get("class") or values.get("id", "")).lower().split()
@@ -84,7 +87,25 @@ class Element:
     @property
     def score(self) -> float:
         """Text outside links less text inside them, fading with depth, and weighted by what the tag promises."""
-        return self.prose * self.weight
+        return self.content * self.weight
+
+    @property
+    def content(self) -> float:
+        return self.prose + (_BEST_SHARE - _OTHER_SHARE) * self.best_part
+
+    def absorb(self, child: "Element") -> None:
+        """Count the text of a child that is not dropped."""
+        self.chars += child.chars
+        self.link_chars += child.link_chars
+        self.links += child.links
+        if child.tag in _CONTAINERS:
+            self.prose += _OTHER_SHARE * child.content
+            self.best_part = max(self.best_part, child.content)
+        else:
+            self.prose += child.prose
+            self.best_part = max(self.best_part, child.best_part)
+        if child.tag == "h1" and self.parent:
+            self.weight = _TAG_WEIGHTS["article"]
 
 
 class Page:
@@ -154,10 +175,7 @@ class Page:
             elif element.marked or _is_menu(element):
                 element.dropped = True
             if not element.dropped:
-                parent.chars += element.chars
-                parent.link_chars += element.link_chars
-                parent.links += element.links
-                parent.prose += element.prose * (_DECAY if element.tag in _CONTAINERS else 1)
+                parent.absorb(element)
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped
 
