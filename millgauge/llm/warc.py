@@ -7,6 +7,7 @@ by Spark's own file sources, so they may lie in any store, and a task that is re
 import gzip
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.warc_records import PAGE_ID_FIELD, REVISIT_PROFILE, format_record, parse_records
 from millgauge.operators.groups import attach, measured
+from millgauge.session import concurrently
 from millgauge.sources.filesystem import matching_paths, rename
 
 # The header field that each column of a table of records stands for.
@@ -83,8 +85,9 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 10_0
     # The text sink copies bytes unchanged but ends each row with a separator: here, the last byte of the member.
     members = records.select(as_member(F.struct(*_FIELDS), "payload").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    for path in matching_paths(records.sparkSession, f"{folder}/part-*.txt"):
-        rename(records.sparkSession, path, path.removesuffix(".txt") + ".warc.gz")
+    spark = records.sparkSession
+    stems = (path.removesuffix(".txt") for path in matching_paths(spark, f"{folder}/part-*.txt"))
+    concurrently(spark, (partial(rename, spark, f"{stem}.txt", f"{stem}.warc.gz") for stem in stems), threads=32)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +96,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A task holds one file at a time. Absent fields are null, and a revisit's ``payload`` is empty.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("content").mapInArrow(_parse, "".join(f"{name} string, " for name in _FIELDS) + "payload binary")
+    schema = ", ".join([*(f"{name} string" for name in _FIELDS), "payload binary"])
+    return files.select("content").mapInArrow(_parse, schema)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

@@ -23,6 +23,7 @@ def reworded(text, seed, changes):
     return " ".join(words)
 
 
+KOREAN = "이 문장은 시험을 위해 지어낸 것입니다 " * 9
 LONG_TEXT = "\n".join(prose(f"long {line}", 200) for line in range(600))
 
 ODD_ROWS = [

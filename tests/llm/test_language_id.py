@@ -16,7 +16,7 @@ from millgauge.llm.kneser_ney import CharacterGrams, KneserNey
 from millgauge.llm.language_id import drop_unidentified, fit_language_models, identify_languages
 from millgauge.sources.tables import read_table
 from tests.helpers import by, rows, write_tables
-from tests.llm.samples import ODD_ROWS, documents, in_order, read_records, tuples
+from tests.llm.samples import KOREAN, ODD_ROWS, documents, in_order, read_records, tuples
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -67,19 +67,20 @@ def test_held_out_labels_have_no_influence(spark, tiny_dir, tmp_path):
         for doc_id, text, lang in read_records(tiny_dir, "documents", "doc_id", "text", "lang")
     ]
     changed = write_tables(tmp_path, tiny_dir, documents=relabelled)
-    columns = "doc_id", "lang_pred", "score"
-    assert tuples(queries.language_id(spark, changed), *columns) == tuples(queries.language_id(spark, tiny_dir), *columns)
+    before, after = (tuples(queries.language_id(spark, folder)) for folder in (tiny_dir, changed))
+    assert after == before
 
 
 def test_an_unknown_language_another_script_and_noise_are_rejected(spark, data_dir, models):
     unknown = identify_languages(read_table(spark, data_dir, "documents").where("lang = 'fr'"), models)
     assert np.mean([row.rejected for row in unknown.collect()]) >= 0.9
     noise = "".join(random.Random(0).choices(string.ascii_lowercase + "   ", k=400))
-    assert drop_unidentified(documents(spark, [(1, noise), (2, "이 문장은 시험을 위해 지어낸 것입니다 " * 5)]), models).isEmpty()
+    assert drop_unidentified(documents(spark, [(1, noise), (2, KOREAN)]), models).isEmpty()
 
 
 def test_odd_rows_get_a_verdict_each(spark, models):
-    judged = identify_languages(documents(spark, [*ODD_ROWS, (1, "12 34 ?!\N{COMBINING ACUTE ACCENT}")]), models).collect()
+    docs = documents(spark, [*ODD_ROWS, (1, "12 34 ?!\N{COMBINING ACUTE ACCENT}")])
+    judged = identify_languages(docs, models).collect()
     blank = [row for row in judged if row.lang_pred == "und"]
     assert len(judged) == len(ODD_ROWS) + 1
     assert in_order(row.doc_id for row in blank) == in_order([1, 9001, 9002, 9003, None])

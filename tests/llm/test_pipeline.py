@@ -1,7 +1,7 @@
 import corpus_pipeline
 from millgauge.session import stored
 from tests.helpers import write_tables
-from tests.llm.samples import documents, in_order, read_records, reworded, tuples
+from tests.llm.samples import KOREAN, documents, in_order, read_records, reworded, tuples
 
 
 def test_each_stage_removes_its_own_planted_documents_and_no_others(spark, tiny_dir, tmp_path):
@@ -14,7 +14,7 @@ def test_each_stage_removes_its_own_planted_documents_and_no_others(spark, tiny_
     words = text.split()
     leaked = " ".join(words[::-1][:40])
     planted = [
-        [(1001, None, lang), (1002, "", None), (1003, "이 문장은 시험을 위해 지어낸 것입니다 " * 9, None)],
+        [(1001, None, lang), (1002, "", None), (1003, KOREAN, None)],
         [(1004, text.replace(" ", "  "), lang), (None, text, lang), clean[0]],
         [(1005, reworded(text, 1, 3), None)],
         [(1006, f"{' '.join(words[::3])} {leaked}", lang)],

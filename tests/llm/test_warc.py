@@ -64,8 +64,9 @@ def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
 
 
 def test_revisits_of_other_writers_are_resolved_by_digest(spark, tmp_path):
-    records = [("response", "sha1:A", True), ("revisit", "sha1:A", False), ("revisit", "sha1:LOST", False)]
-    parts = [format_record({"warc-type": kind, "WARC-Payload-Digest": key}, b"body", full) for kind, key, full in records]
+    records = [("response", "sha1:A"), ("revisit", "sha1:A"), ("revisit", "sha1:LOST")]
+    headers = [{"warc-type": kind, "WARC-Payload-Digest": digest} for kind, digest in records]
+    parts = [format_record(header, b"body", header["warc-type"] == "response") for header in headers]
     (tmp_path / "plain.warc").write_bytes(b"".join(parts))
     found = tuples(resolve_revisits(read_archives(spark, str(tmp_path))), "payload_digest", "original.payload")
     assert found == [("sha1:A", b"body"), ("sha1:A", b"body"), ("sha1:LOST", None)]
