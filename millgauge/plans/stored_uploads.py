@@ -84,7 +84,6 @@ def train_on_stored_uploads(saves: DataFrame, warehouse: Warehouse, run_time: da
     cells = stored(_numbers(stored_records(warehouse)))
     uploads = warehouse.read(UPLOADS, SCHEMAS[UPLOADS]).select("upload_id", "company_id", "file_key")
     profiles = stored(_with_roles(cells, uploads, saves))
-    value = F.col("value")
     is_target = F.col("name") == F.col("target")
     summaries = profiles.groupBy("upload_id", "target", "row_count").agg(
         F.array_compact(ordered_list(F.when(F.col("place") >= 0, F.col("name")), "place")).alias("input_columns"),
@@ -93,22 +92,15 @@ def train_on_stored_uploads(saves: DataFrame, warehouse: Warehouse, run_time: da
     summaries = summaries.withColumn("trained", F.col("has_classes") & (F.size("input_columns") > 0))
     summaries = stored(summaries.join(uploads, "upload_id").withColumn("stored_id", F.col("upload_id")))
     used = profiles.where(is_target | (F.col("place") >= 0)).join(summaries.where("trained"), "upload_id", "left_semi")
-    inputs = used.select("upload_id", "place", "name").dropna()
-    (last_place,) = warehouse.upsert("csv_upload_inputs", inputs, uploads.select("upload_id")).agg(F.max("place")).first()
+    warehouse.upsert("csv_upload_inputs", used.select("upload_id", "place", "name").dropna(), used.select("upload_id"))
 
-    columns = [*MEASURES, *(f"sensor_{number}" for number in range(1, (last_place or 0) + 2 - len(MEASURES)))]
-    wide = attach(cells, measured(used), ["upload_id", "name"], "inner").groupBy(*_ROW)
-    wide = wide.agg(
-        F.max(F.when(is_target & value.isin(0, 1), value)).cast("int").alias("label"),
-        *(F.max(F.when(F.col("place") == place, value)).alias(name) for place, name in enumerate(columns)),
-    )
-    wide = with_position(as_one_group(stored(wide), "row_id"), [WHOLE_TABLE], _ROW)
-    readings = stored(wide.select(_upload_number(), F.col("position").cast("long").alias("reading_id"), "label", *columns))
+    readings, columns = _as_readings(cells, used)
     numbered = summaries.withColumn("upload_id", _upload_number())
     lineage, outcomes = train_upload_models(
         readings, columns, numbered.where("trained"), saves, warehouse, CSV_MODELS, run_time
     )
-    register_models(warehouse, outcomes.join(numbered, "upload_id"), CSV_MODELS, "sensor_csv", F.col("target"), run_time)
+    owned = outcomes.join(numbered, "upload_id")
+    register_models(warehouse, owned, CSV_MODELS, "sensor_csv", F.col("target"), run_time)
 
     derived = lineage.groupBy("upload_id").agg(ordered_list("feature_name", "feature_name").alias("derived_features"))
     report = numbered.join(outcomes, "upload_id", "left").join(derived, "upload_id", "left")
@@ -151,6 +143,20 @@ def _with_roles(cells: DataFrame, uploads: DataFrame, saves: DataFrame) -> DataF
     return profiles.withColumn("place", F.when(is_input, F.when(usual > 0, usual).otherwise(own) - 1))
 
 
+def _as_readings(cells: DataFrame, used: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A row per record, with a ``reading_id``, its ``label`` and a column per place; and the names of those."""
+    (last_place,) = used.agg(F.max("place")).first()
+    columns = [*MEASURES, *(f"sensor_{number}" for number in range(1, (last_place or 0) + 2 - len(MEASURES)))]
+    value, records = F.col("value"), attach(cells, measured(used), ["upload_id", "name"], "inner").groupBy(*_ROW)
+    wide = records.agg(
+        F.max(F.when((F.col("name") == F.col("target")) & value.isin(0, 1), value)).cast("int").alias("label"),
+        *(F.max(F.when(F.col("place") == place, value)).alias(name) for place, name in enumerate(columns)),
+    )
+    numbered = with_position(as_one_group(stored(wide), "row_id"), [WHOLE_TABLE], _ROW)
+    reading_id = F.col("position").cast("long").alias("reading_id")
+    return stored(numbered.select(_upload_number(), reading_id, "label", *columns)), columns
+
+
 def _upload_number() -> Column:
     """Models know uploads by number. An upload that a loader has named gets a negative one from that name."""
     named = F.xxhash64("upload_id").bitwiseOR(-(2**63))

@@ -85,7 +85,7 @@ def read_image(spark, folder, content):
 
 
 def nearest_square(pixels, side=300):
-    return pixels[np.ix_(*([(2 * place + 1) * size // (2 * side) for place in range(side)] for size in pixels.shape[:2]))]
+    return pixels[np.ix_(*((2 * np.arange(side) + 1) * size // (2 * side) for size in pixels.shape[:2]))]
 
 
 def auc(scores, positives):

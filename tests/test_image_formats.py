@@ -70,8 +70,8 @@ def decode_all(spark):
 
     def run(contents):
         files = small_table(spark, enumerate(contents), "id int, content binary")
-        found = sorted(photos.decoded(files, ["id"], SIDE).collect())
-        return [row.format and (row.format, np.frombuffer(row.pixels, np.uint8).reshape(SIDE, SIDE, 3)) for row in found]
+        found, shape = sorted(photos.decoded(files, ["id"], SIDE).collect()), (SIDE, SIDE, 3)
+        return [row.format and (row.format, np.frombuffer(row.pixels, np.uint8).reshape(shape)) for row in found]
 
     return run
 
