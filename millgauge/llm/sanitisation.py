@@ -6,8 +6,9 @@ the entity's information content::
 
     log(p(e, t) / (p(e) p(t))) / -log p(e)
 
-It is 0 for unrelated terms and 1 for a term that never occurs without the entity. The probabilities are shares of
-all documents; ``p(e, t)`` counts those that have the term near the entity.
+It is 0 for unrelated terms and nears 1 for a term that never occurs without the entity. The probabilities are shares
+of all documents; ``p(e, t)`` counts those that have the term near the entity. Every term is credited with one further
+document without the entity, so that a single meeting weighs less than many.
 """
 
 import re
@@ -41,9 +42,8 @@ def private_spans(
     protected: Sequence[str] = (),
     broader_terms: Mapping[str, str] | None = None,
     generalise_at: float = 0.9,
-    remove_at: float = 0.99,
+    remove_at: float = 0.97,
     context_words: int = 20,
-    min_support: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -53,8 +53,7 @@ def private_spans(
     those of ``personal_data`` and the ``protected`` phrases; spans of different kinds may overlap. A word within
     ``context_words`` of an entity is a span of kind ``term`` throughout that document if it discloses the entity: from
     ``generalise_at`` it becomes its entry in ``broader_terms`` (keyed in lower case) or else its class, and from
-    ``remove_at`` it is removed. A coincidence proves nothing, so the two must meet in ``min_support`` documents, not
-    all with the same text. Documents without an entity get no spans.
+    ``remove_at`` it is removed. Documents without an entity get no spans.
 
     Texts of any length are read whole, and null counts as empty. Every row counts in the statistics and is judged on
     its own text, also with a null or repeated id. Other columns are ignored, and no rows give no rows.
@@ -66,7 +65,7 @@ def private_spans(
 
     contexts = scanned.select(*ROW_KEY, F.inline("contexts"))
     meetings = contexts.select(*ROW_KEY, "entity", F.explode("terms").alias("term"))
-    revealing = _disclosures(texts, contexts, meetings, scanned.count(), min_support)
+    revealing = _disclosures(texts, contexts, meetings, scanned.count())
     revealing = revealing.where(F.col("disclosure") >= min(generalise_at, remove_at))
     verdicts = attach(meetings, revealing, ["entity", "term"], "inner").groupBy(*ROW_KEY)
     verdicts = verdicts.agg(
@@ -82,7 +81,7 @@ def private_spans(
 
 
 def sanitise(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` of each row, with its ``private_spans`` replaced. Overlapping ones merge into the first."""
+    """``doc_id`` and ``text`` of each row, with its ``private_spans`` replaced. Overlaps merge into the first."""
     affected = measured(spans.where("size(spans) > 0").dropDuplicates(ROW_KEY))
     rows = attach(keyed_texts(docs, id_column, text_column), affected, ROW_KEY)
     return rows.select("doc_id", F.coalesce(_replaced(F.col("text"), F.col("spans")), "text").alias("text"))
@@ -107,15 +106,13 @@ def _replace(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join(parts) + text[done:]
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, meetings: DataFrame, total: int, min_support: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the pairs that meet often enough."""
-    varied = (F.min("text_hash") != F.max("text_hash")).alias("varied")
-    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("with_both"), varied)
-    pairs = stored(pairs.where(F.col("varied") & (F.col("with_both") >= min_support)))
+def _disclosures(texts: DataFrame, contexts: DataFrame, meetings: DataFrame, total: int) -> DataFrame:
+    """``entity``, ``term`` and ``disclosure`` of every pair that meets."""
+    pairs = stored(meetings.groupBy("entity", "term").agg(F.count("*").alias("with_both")))
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     counted = attach(attach(pairs, entities, ["entity"]), _document_frequencies(texts, pairs), ["term"])
     information = F.log(F.lit(total) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
+    mutual = information + F.log(F.col("with_both") / (F.col("with_term") + 1))
     return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
 
 

@@ -67,23 +67,23 @@ def test_long_runs_are_passed_in_linear_time():
 
 @pytest.fixture
 def clinic(spark):
-    """One address in four texts; "zorblat" is only ever beside it, "Quimby" in five texts, and "visit" in many."""
-    records = [(number, f"visit Quimby ann@example.com zorblat u{number}") for number in range(4)]
-    records += [(4, "Quimby alone"), (5, "bob@example.com rarity"), *[(6, "cy@example.com copied")] * 3]
-    return documents(spark, records + [(100 + number, "visit " + prose(number, 5)) for number in range(191)])
+    """One address in 9 of 900 texts; "zorblat" is only ever beside it, "Quimby" in 11 texts, and "visit" in most."""
+    texts = [f"visit Quimby ann@example.com zorblat u{number}" for number in range(9)]
+    texts += ["Quimby alone", "Quimby again", "Brzk: visit bob@example.com " + "visit " * 30 + "faraway, said Brzk"]
+    return documents(spark, enumerate(texts + ["visit " + prose(number, 5) for number in range(888)]))
 
 
 def test_terms_are_generalised_or_removed_by_how_much_they_disclose(clinic):
-    texts = dict(tuples(sanitise(clinic, private_spans(clinic))))
-    assert texts[0] == "visit [name] [email]  u0"
-    assert [texts[4], texts[5], texts[6]] == ["Quimby alone", "[email] rarity", "[email] copied"]
+    texts = dict(tuples(sanitise(clinic, private_spans(clinic, generalise_at=0.89))))
+    assert [texts[0], texts[9]] == ["visit [name] [email]  u0", "Quimby alone"]
+    assert texts[11] == "[name]: visit [email] " + "visit " * 30 + "faraway, said [name]"
 
 
-@pytest.mark.parametrize("threshold, expected", [(0.94, "visit a town [email]  u0"), (0.95, "visit Quimby [email]  u0")])
+@pytest.mark.parametrize("threshold, expected", [(0.937, "a town"), (0.938, "Quimby")])
 def test_disclosure_is_mutual_information_over_information_content(clinic, threshold, expected):
-    # log((4/200) / (4/200 * 5/200)) / -log(4/200) = 0.943
+    # log((9/900) / (9/900 * 12/900)) / -log(9/900) = 0.9375
     spans = private_spans(clinic, broader_terms={"quimby": "a town"}, generalise_at=threshold)
-    assert dict(tuples(sanitise(clinic, spans)))[0] == expected
+    assert dict(tuples(sanitise(clinic, spans)))[0] == f"visit {expected} [email]  u0"
 
 
 def test_protected_phrases_and_overlapping_spans(spark):
