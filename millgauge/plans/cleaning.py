@@ -1,7 +1,5 @@
 """Finding and fixing gaps in the sensor readings and in the wide table of station measurements."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -8,7 +8,7 @@ from millgauge.functions.times import add_minutes, day_stamp
 from millgauge.models.arima import ARIMA_111, ARIMA_212, forecast_series
 from millgauge.operators.cleaning import timed_rows
 from millgauge.operators.quantiles import exact_percentiles
-from millgauge.session import materialize
+from millgauge.session import materialize, stored
 from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import FAILURE
@@ -27,7 +27,7 @@ _TIME_ORDER = ["ts", "reading_id"]
 
 
 def _series(readings: DataFrame, key: str, value: str) -> DataFrame:
-    return materialize(timed_rows(readings.where(all_finite([value]))).select(key, *_TIME_ORDER, value))
+    return stored(timed_rows(readings.where(all_finite([value]))).select(key, *_TIME_ORDER, value))
 
 
 def _first_step(reached: Column) -> Column:

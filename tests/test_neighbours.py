@@ -17,13 +17,15 @@ def distances_from(point, points):
         return np.sqrt(np.nansum(squares, axis=1) / (~np.isnan(squares)).sum(axis=1))
 
 
-def test_exact_fills_in_a_hot_group_with_ties_copies_and_empty_rows(spark, any_blocks):
+@pytest.mark.parametrize("narrow_rows", [0, 300])
+def test_exact_fills_in_a_hot_group_with_ties_copies_and_empty_rows(spark, any_blocks, narrow_rows):
     random = np.random.default_rng(3)
     points = (random.normal(size=(4000, 4)) * [30, 10, 3, 1]).round()
     points[random.random(points.shape) < 0.12] = NAN
     points[random.random(4000) < 0.2] = [1, 2, 0, 0]
     points[random.random(4000) < 0.1] = [1, NAN, 0, 0]
     points[points[:, 0] > 35, 3] = NAN
+    points[:narrow_rows, 1:] = points[1000 : 1000 + narrow_rows, ::3] = NAN
     points[:3] = [[NAN] * 4, [1e9, 0, NAN, 0], [INF, 1, 1, 1]]
     ids, columns = random.permutation(4000), list("abcd")
     records = [(int(number), None, *point) for number, point in zip(ids, points.tolist())]
