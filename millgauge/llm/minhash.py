@@ -10,6 +10,7 @@ Signatures are stored bit-sliced: number ``2 b + h`` holds bit ``b`` of the 64 s
 """
 
 import math
+import operator
 from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -27,6 +28,7 @@ SYMBOLS, SYMBOL_BITS, CHUNK_SYMBOLS = 128, 8, 8
 GUARANTEED_DISTANCE = 2 * (SYMBOLS // CHUNK_SYMBOLS) - 1
 
 _HALVES = SYMBOLS // 64
+_PARITY_BITS = 2048
 _PERMUTATIONS = (mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * GOLDEN) | 1).astype(np.uint32)
 
 
@@ -44,13 +46,21 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingler(size: int) -> Callable[[Column | str], Column]:
-    """A column function from text to a struct with its ``shingles``."""
+    """A column function from text to a struct of its ``shingles`` and their ``parities``, for ``least_difference``."""
 
-    def shingle(texts: pa.Array) -> list:
+    def shingle(texts: pa.Array) -> tuple:
         hashes, offsets = shingle_sets(texts, size)
-        return [lists(offsets, hashes.view(np.int64))]
+        bits = np.repeat(np.arange(len(texts)) * _PARITY_BITS, np.diff(offsets)) + (hashes % _PARITY_BITS).astype(int)
+        odd = np.bincount(bits, minlength=len(texts) * _PARITY_BITS) % 2
+        parities = np.packbits(odd.astype(bool)).view(np.int64)
+        return lists(offsets, hashes.view(np.int64)), lists(np.arange(len(texts) + 1) * _PARITY_BITS // 64, parities)
 
-    return per_text(shingle, "shingles array<long>")
+    return per_text(shingle, "shingles array<long>, parities array<long>")
+
+
+def least_difference(left: Column, right: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has: each of those flips one of the ``parities``."""
+    return reduce(operator.add, (F.bit_count(left[at].bitwiseXOR(right[at])) for at in range(_PARITY_BITS // 64)))
 
 
 def signer(size: int) -> Callable[[Column | str], Column]:
@@ -86,7 +96,7 @@ def signature_distance(left: Column, right: Column) -> Column:
         planes = range(half, SYMBOL_BITS * _HALVES, _HALVES)
         return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), (left[at].bitwiseXOR(right[at]) for at in planes)))
 
-    return sum(map(differing, range(1, _HALVES)), differing(0))
+    return reduce(operator.add, map(differing, range(_HALVES)))
 
 
 def plausible_distance(similarity: float, risk: float = 1e-6) -> int:

@@ -4,10 +4,11 @@ Documents with equal shingle sets become one *node*, and nodes that share an ind
 pairs of a bucket would be quadratic in a family of near copies, so the join runs in two passes:
 
 1. Each node is compared with the first node of each of its buckets. That unites most of every family.
-2. Buckets that still hold several groups are searched exhaustively, but only across groups. A group is packed into
-   *cells* of bounded size, and a node of a lighter group visits each cell that has a signature close to its own.
+2. Buckets that still hold several groups are searched exhaustively, but only across groups. The large buckets of one
+   family are merged first, since they hold the same nodes over and over. A group is packed into *cells* of bounded
+   size, and a node of a lighter group visits a cell only if a *summary* there is close to its own.
 
-The groups are thus those of comparing all pairs of every bucket, and each link is confirmed on the full sets.
+No pair of any bucket is left out, and each link is confirmed on the full sets.
 """
 
 from fractions import Fraction
@@ -15,13 +16,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.llm import minhash
 from millgauge.llm.components import component_roots
 from millgauge.llm.frames import ROW_KEY, every_lane, keyed_texts, pick_lane, without_rows
-from millgauge.llm.minhash import SYMBOLS, index_keys, plausible_distance, shingler, signature_distance, signer
 from millgauge.operators.groups import attach, measured
-from millgauge.session import block_rows, stored
+from millgauge.session import block_rows, stored, task_count
 
-_NODES_PER_LANE = 1024
+_LARGE_BUCKET = 16
+_NODES_PER_LANE = 256
 
 
 def near_duplicate_groups(
@@ -45,14 +47,13 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be at least 1, and similarity above 0 and at most 1.")
     texts = keyed_texts(docs, id_column, text_column)
-    signed = stored(texts.select(*ROW_KEY, signer(shingle_words)("text").alias("set")).select(*ROW_KEY, "set.*"))
+    signed = texts.select(*ROW_KEY, minhash.signer(shingle_words)("text").alias("set"))
+    signed = stored(signed.select(*ROW_KEY, "set.*"))
     nodes = _distinct_sets(signed)
     members = _bucket_members(nodes)
-    candidates = stored(nodes.join(members.select("node").distinct(), "node").drop("set_hash"))
-    wanted = attach(texts, measured(candidates.select(*ROW_KEY, "node")), ROW_KEY, "inner").dropDuplicates(["node"])
-    sets = stored(wanted.select("node", shingler(shingle_words)("text")["shingles"].alias("shingles")))
+    sets = _full_sets(texts, stored(nodes.join(members.select("node").distinct(), "node")), shingle_words)
 
-    placed = _in_cells(candidates, component_roots(_links_to_leaders(members, candidates, sets, similarity)))
+    placed = _in_cells(sets, component_roots(_links_to_leaders(members, sets, similarity)))
     mergers = component_roots(_links_across_groups(members, placed, sets, similarity))
     merged = attach(placed, mergers.withColumnRenamed("node", "group"), ["group"])
     merged = stored(merged.select("node", "doc_id", F.coalesce("root", "group").alias("group")))
@@ -88,26 +89,36 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``key``, ``node`` and the bucket's first node, its ``leader``, for the buckets of at least two nodes."""
-    keys = index_keys(nodes, "node")
+    # A node has many keys, so tasks that are sized for reading nodes would be far too large for counting those.
+    keys = minhash.index_keys(nodes.repartition(task_count(nodes.sparkSession), "node"), "node")
     buckets = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     return stored(attach(keys, buckets.where("size > 1").drop("size"), ["key"], "inner"))
 
 
-def _links_to_leaders(members: DataFrame, candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    signatures = candidates.select("node", "signature")
-    pairs = members.where("node != leader").select("node", "leader").distinct().join(signatures, "node")
-    pairs = attach(pairs, signatures.toDF("leader", "other"), ["leader"], "inner")
-    close = pairs.where(_is_close(F.col("signature"), F.col("other"), similarity)).select("node", "leader")
-    compared = attach(close.join(sets, "node"), sets.toDF("leader", "other"), ["leader"], "inner")
-    return compared.where(_is_similar(F.col("shingles"), F.col("other"), similarity)).select("node", "leader")
+def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``shingles`` of the nodes that share a bucket, and a ``summary`` of fixed size for ``_may_be_similar``."""
+    wanted = attach(texts, measured(candidates.select(*ROW_KEY, "node")), ROW_KEY, "inner")
+    wanted = wanted.select("node", "text").dropDuplicates(["node"]).join(candidates, "node")
+    shingled = wanted.withColumn("set", minhash.shingler(shingle_words)("text"))
+    summary = F.struct("n_shingles", "signature", "set.parities").alias("summary")
+    return stored(shingled.select("node", "doc_id", summary, "set.shingles"))
 
 
-def _in_cells(candidates: DataFrame, roots: DataFrame) -> DataFrame:
+def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    pairs = members.where("node != leader").select("node", "leader").distinct()
+    for name, passes in [("summary", _may_be_similar), ("shingles", _is_similar)]:
+        facts = sets.select("node", name)
+        compared = attach(pairs.join(facts, "node"), facts.toDF("leader", "other"), ["leader"], "inner")
+        pairs = compared.where(passes(F.col(name), F.col("other"), similarity)).select("node", "leader")
+    return pairs
+
+
+def _in_cells(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Give each node its ``group``, the group's ``weight``, and one of its cells of about a block of shingles."""
-    grouped = candidates.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    weights = grouped.groupBy("group").agg(F.sum(F.col("n_shingles") + SYMBOLS).alias("weight"))
-    cell = pick_lane(F.ceil(F.col("weight") / block_rows(candidates.sparkSession)), "node").alias("cell")
-    return stored(attach(grouped, weights, ["group"]).select("node", "doc_id", "signature", "group", "weight", cell))
+    grouped = sets.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    weights = grouped.groupBy("group").agg(F.sum(F.col("summary.n_shingles") + minhash.SYMBOLS).alias("weight"))
+    cell = pick_lane(F.ceil(F.col("weight") / block_rows(sets.sparkSession)), "node").alias("cell")
+    return stored(attach(grouped, weights, ["group"]).select("node", "doc_id", "summary", "group", "weight", cell))
 
 
 def _links_across_groups(members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -123,30 +134,45 @@ def _links_across_groups(members: DataFrame, placed: DataFrame, sets: DataFrame,
 
 def _visits(members: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
     """Each ``node`` and its ``group``, with every ``cell`` of a heavier ``host`` group that it must be compared to."""
-    ranked = placed.select("node", "signature", "cell", F.struct("weight", "group").alias("rank"))
-    entries = members.select("key", "node")
-    buckets = entries.join(ranked, "node").groupBy("key")
-    buckets = buckets.agg(F.min("rank").alias("lightest"), F.max("rank").alias("heaviest"), F.count("*").alias("size"))
-    lanes = F.ceil(F.col("size") / _NODES_PER_LANE).alias("lanes")
-    mixed = buckets.where("lightest != heaviest").select("key", "heaviest", lanes)
-    unsettled = stored(attach(entries, mixed, ["key"], "inner").join(ranked, "node"))
-
-    lane = pick_lane(F.col("lanes"), "rank", "cell").alias("lane")
-    cells = unsettled.select("key", lane, F.col("rank").alias("host"), "cell", "signature")
-    cells = cells.groupBy("key", "lane", "host", "cell").agg(F.collect_list("signature").alias("others"))
+    ranked = placed.select("node", "summary", "cell", F.struct("weight", "group").alias("rank"))
+    entries = stored(_unsettled_buckets(members, ranked))
+    sizes = entries.groupBy("key").agg(F.max("rank").alias("heaviest"), F.count("*").alias("size"))
+    unsettled = attach(entries.drop("rank"), sizes, ["key"], "inner").join(ranked, "node")
+
+    lanes = F.ceil(F.col("size") / _NODES_PER_LANE)
+    cells = unsettled.withColumns({"lane": pick_lane(lanes, "rank", "cell"), "host": F.col("rank")})
+    cells = cells.groupBy("key", "lane", "host", "cell").agg(F.collect_list("summary").alias("others"))
     visitors = unsettled.where("rank != heaviest")
-    visitors = visitors.select("key", every_lane(F.col("lanes")).alias("lane"), "node", "rank", "signature")
-    is_close = F.exists("others", lambda other: _is_close(F.col("signature"), other, similarity))
+    visitors = visitors.select("key", every_lane(lanes).alias("lane"), "node", "rank", "summary")
+    is_close = F.exists("others", lambda other: _may_be_similar(F.col("summary"), other, similarity))
     met = visitors.join(cells, ["key", "lane"]).where((F.col("rank") < F.col("host")) & is_close)
     return met.select("node", "rank.group", F.col("host.group").alias("host"), "cell").distinct()
 
 
-def _is_close(signature: Column, other: Column, similarity: float) -> Column:
-    return signature_distance(signature, other) <= plausible_distance(similarity)
+def _unsettled_buckets(members: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``rank`` of the buckets with several groups. Large ones merge by their heaviest group."""
+    entries = members.join(ranked, "node").select("key", "node", "rank")
+    buckets = entries.groupBy("key").agg(
+        F.min("rank").alias("lightest"), F.max("rank").alias("heaviest"), F.count("*").alias("size")
+    )
+    key = F.when(F.col("size") >= _LARGE_BUCKET, F.xxhash64("heaviest")).otherwise(F.col("key"))
+    mixed = attach(entries, buckets.where("lightest != heaviest"), ["key"], "inner")
+    return mixed.select(key.alias("key"), "node", "rank").distinct()
+
+
+def _may_be_similar(summary: Column, other: Column, similarity: float) -> Column:
+    """Whether the signatures are close, and the parities do not prove the sets too different."""
+    distance = minhash.signature_distance(summary["signature"], other["signature"])
+    total = summary["n_shingles"] + other["n_shingles"]
+    most_shared = F.shiftright(total - minhash.least_difference(summary["parities"], other["parities"]), 1)
+    return (distance <= minhash.plausible_distance(similarity)) & _reaches(most_shared, total, similarity)
 
 
 def _is_similar(shingles: Column, other: Column, similarity: float) -> Column:
-    """Whether the Jaccard similarity reaches ``similarity``, in whole numbers."""
+    return _reaches(F.size(F.array_intersect(shingles, other)), F.size(shingles) + F.size(other), similarity)
+
+
+def _reaches(shared: Column, total: Column, similarity: float) -> Column:
+    """Whether two sets whose sizes add up to ``total`` have this Jaccard ``similarity``, in whole numbers."""
     part, whole = Fraction(similarity).limit_denominator(10**6).as_integer_ratio()
-    shared = F.size(F.array_intersect(shingles, other)).cast("long")
-    return (whole + part) * shared >= part * (F.size(shingles).cast("long") + F.size(other))
+    return (whole + part) * shared.cast("long") >= part * total.cast("long")
