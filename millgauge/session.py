@@ -5,8 +5,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -28,6 +30,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,16 +69,26 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    """A new, empty folder inside the shared one. It is removed when its ``scratch_scope`` or the application ends."""
     folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
+    remove = make_temporary_folder(spark, folder)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """As ``materialize``, but as Parquet: compressed, and each reader pays only for the columns it uses."""
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this thread has made inside, and so the tables ``stored`` there."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """As ``materialize``, but as Parquet, so that each reader pays only for its columns. ``folder`` must be unused."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

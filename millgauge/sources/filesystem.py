@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any store that Spark can reach."""
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,20 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(located)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Nothing may exist at ``path`` yet."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder where nothing is yet. It lasts until the application ends or the returned function is called."""
     store, located = _locate(spark, path)
     if store.exists(located):
         raise FileExistsError(path)
     store.mkdirs(located)
     store.deleteOnExit(located)
 
+    def remove() -> None:
+        store.delete(located, True)
+        store.cancelDeleteOnExit(located)
+
+    return remove
+
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is still free."""

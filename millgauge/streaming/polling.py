@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import first_per_group
-from millgauge.session import materialize
+from millgauge.session import materialize, scratch_scope
 from millgauge.sources.warehouse import Warehouse
 
 FILE_POLL = "10 seconds"
@@ -77,7 +77,8 @@ def start_polling(
     settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
 
     def run(batch: DataFrame, number: int) -> None:
-        handle(batch, Poll(warehouse, stream, number))
+        with scratch_scope():
+            handle(batch, Poll(warehouse, stream, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)

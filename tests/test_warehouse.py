@@ -8,6 +8,7 @@ import pytest
 from millgauge import session
 from millgauge.catalog import jobs
 from millgauge.plans import csv_ingest, dashboard, ingest, results, stored_tables
+from millgauge.sources.filesystem import matching_paths
 from millgauge.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, connect, grouped, rows, side_by_side, write_tables
 
@@ -158,6 +159,15 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert Warehouse.scratch(spark).root.startswith(named) and named in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_only_the_tables_that_were_stored_inside_it(spark):
+    before, folder = session.stored(spark.range(3)), session.scratch_folder(spark)
+    with session.scratch_scope():
+        inside = session.stored(before)
+        files, result = inside.inputFiles(), session.stored(inside, folder)
+    assert files and not any(matching_paths(spark, file) for file in files)
+    assert before.count() == result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
