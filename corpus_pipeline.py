@@ -5,6 +5,8 @@ return the rows that they keep, unchanged and with all their columns, whatever t
 texts of any length, take a null text as empty, accept null and repeated ids, and turn no rows into no rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millgauge.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from millgauge.llm.exact_dedup import drop_exact_duplicates
 from millgauge.llm.language_id import drop_unidentified, fit_language_models
 from millgauge.llm.near_dedup import drop_near_duplicates
 from millgauge.llm.packing import pack_documents
-from millgauge.session import stored
+from millgauge.session import scratch_folder, scratch_scope, stored
 from millgauge.sources.tables import read_table, spread
 
 
@@ -54,9 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    Once a stage's result is written, its predecessor's and its own intermediate tables are removed.
+    """
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return stored(last(spark, run(spark, sf_dir, earlier), sf_dir), folder)
