@@ -54,7 +54,7 @@ def version_of(run_time: datetime) -> Column:
 
 
 def save_upload_models(warehouse: Warehouse, table: str, fitted: DataFrame, run_time: datetime) -> DataFrame:
-    """Add a run's models, one row per upload, to ``table`` beside earlier versions, and return the stored ones."""
+    """Add what a run fitted per upload to ``table``, beside earlier versions, and return the run's stored rows."""
     stored = warehouse.merge(table, fitted.withColumn("version", version_of(run_time)), ["upload_id", "version"])
     return stored.where(F.col("version") == version_of(run_time))
 

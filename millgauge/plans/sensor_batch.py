@@ -7,8 +7,9 @@ and scalers are chosen on the training rows alone.
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import finite, finite_array, share
@@ -17,7 +18,7 @@ from millgauge.models import logistic
 from millgauge.models.registry import register_models, save_upload_models
 from millgauge.operators import features, kpis, metrics
 from millgauge.operators.cleaning import sparse_column_names
-from millgauge.operators.groups import attach, measured
+from millgauge.operators.groups import attach, measured, ordered_list
 from millgauge.operators.imputation import gap_fills, with_fills
 from millgauge.operators.sampling import exact_split
 from millgauge.operators.settings import as_saves
@@ -35,6 +36,7 @@ UPLOAD_MODELS = "upload_failure_models"
 
 _UPLOAD = ["upload_id"]
 _REPAIR = ["sensor_id", "failure_timestamp", "resolved_timestamp"]
+_PENALTIES = (0.05, 0.005, 0.0005)
 _log = logging.getLogger(__name__)
 
 
@@ -130,7 +132,10 @@ def train_upload_models(
     table: str,
     run_time: datetime,
 ) -> tuple[DataFrame, DataFrame]:
-    """Store in ``table`` a model of ``label`` per upload. Returns their features, and their metrics and alarms."""
+    """Search a model of ``label`` for each upload. Returns their features, and their held-out metrics and alarms.
+
+    The leaders are stored in ``table``, beside ``<table>_leaderboard`` and ``<table>_importances``.
+    """
     cleaned, formulas = concurrently(
         warehouse.spark, [lambda: _cleaned(readings, columns), lambda: valid_formulas(uploads, saves, warehouse)]
     )
@@ -145,13 +150,42 @@ def train_upload_models(
     )
     examples = stored(examples)
 
-    fitted = logistic.fit_logistic(examples.where(is_training), _UPLOAD, "reading_id")
-    models = save_upload_models(warehouse, table, fitted, run_time)
+    variants = [
+        logistic.Variant(f"ridge {penalty} on {name}", penalty, inputs)
+        for name, inputs in [("measures", len(columns)), ("measures and features", None)]
+        for penalty in _PENALTIES
+    ]
+    fitted, leaderboards = logistic.search_logistic(examples.where(is_training), _UPLOAD, "reading_id", variants)
+    save = partial(save_upload_models, warehouse, run_time=run_time)
+    models = save(table, fitted)
+    outcomes, *_ = concurrently(
+        warehouse.spark,
+        [
+            partial(_outcomes, examples, models, is_test),
+            partial(save, f"{table}_leaderboard", leaderboards),
+            partial(save, f"{table}_importances", _importances(models, lineage, columns)),
+        ],
+    )
+    return lineage, outcomes
+
+
+def _outcomes(examples: DataFrame, models: DataFrame, is_test: Column) -> DataFrame:
     scored = attach(examples, models, _UPLOAD).withColumn("score", logistic.probability())
     scored = stored(scored.select("upload_id", "split", "label", "score"))
     figures = metrics.binary_metrics(scored.where(is_test).withColumn("positive", F.col("label") == 1), _UPLOAD)
     alarms = scored.withColumn("predicted_failure", F.col("score") >= metrics.DECISION_THRESHOLD)
-    return lineage, materialize(kpis.alarm_counts(alarms, _UPLOAD).join(figures, "upload_id", "left"))
+    return materialize(kpis.alarm_counts(alarms, _UPLOAD).join(figures, "upload_id", "left"))
+
+
+def _importances(models: DataFrame, lineage: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How much each upload's model relies on each of its inputs: the size of the coefficient of its z-score."""
+    derived = lineage.groupBy("upload_id").agg(ordered_list("feature_name", "feature_name").alias("derived"))
+    sizes = F.transform("coefficients", lambda coefficient: F.abs(coefficient))
+    named = models.join(derived, "upload_id", "left").withColumns(
+        {"input_name": F.concat(F.lit(list(columns)), F.coalesce("derived", F.array())), "importance": sizes}
+    )
+    terms = named.selectExpr("upload_id", "array_max(importance) AS most", "inline(arrays_zip(input_name, importance))")
+    return terms.withColumn("scaled_importance", F.try_divide("importance", "most")).drop("most")
 
 
 def _log_forecasts(readings: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from millgauge.models.candidates import Task
-from millgauge.models.logistic import fit_logistic
+from millgauge.models.logistic import Variant, fit_logistic, search_logistic
 from millgauge.models.preparation import standardizing_stages
 from millgauge.models.search import ESTIMATE, ModelSearch, positive_probability
 from millgauge.plans import sensor_batch, sensor_training, serving, station_training, stored_uploads
@@ -59,6 +59,20 @@ def test_logistic_regression_with_rare_separable_classes_constants_and_gaps(spar
     assert_optimal(points, labels, np.r_[model["intercept"], model["coefficients"]], model["objective"])
 
 
+def test_each_group_gets_the_variant_that_suits_it(spark, any_blocks):
+    random = np.random.default_rng(12)
+    points, keys = random.normal(size=(1200, 12)), np.arange(1200) % 2
+    labels = (np.where(keys, points[:, 11], points[:, 0]) + random.normal(size=1200) > 0).astype(int)
+    records = zip(range(1200), keys, points.tolist(), labels)
+    table = small_table(spark, records, "id long, key int, point array<double>, label int")
+    variants = [Variant("rigid", 10.0), Variant("first", 0.0005, 1), Variant("all", 0.0005)]
+    models, board = search_logistic(table, ["key"], "id", variants)
+    assert dict(board.where("model_rank = 1").select("key", "model_name").collect()) == {0: "first", 1: "all"}
+    narrow, wide = rows(models.orderBy("key"))
+    assert narrow["coefficients"][0] > 1 and narrow["coefficients"][1:] == pytest.approx([0] * 11, abs=1e-9)
+    assert_optimal(points[1::2], labels[1::2], np.r_[wide["intercept"], wide["coefficients"]], wide["objective"])
+
+
 def test_failure_leaderboard(spark, data_dir, sql, warehouse):
     labels = [row["machine_failure"] for row in sql(f"FROM sensor_readings WHERE {USABLE}")]
     board = rows(sensor_training.model_leaderboard(spark, data_dir, warehouse).orderBy("model_rank"))
@@ -234,6 +248,8 @@ def test_the_whole_sensor_job(spark, data_dir, sql, warehouse):
     sizes |= {"model_registry": len(trained), "upload_failure_models": len(trained)}
     sizes |= {"stored_readings": readings, "production_log": readings, "repairs": len(sql("FROM repair_log"))}
     assert {table: warehouse.read(table).count() for table in sizes} == sizes
+    assert warehouse.read("upload_failure_models_leaderboard").count() == 6 * len(trained)
+    assert warehouse.read("upload_failure_models_importances").where("scaled_importance = 1").count() == len(trained)
     assert 0 < warehouse.read("upload_forecast_log").count() <= len(trained)
 
 
