@@ -19,12 +19,13 @@ _BOILERPLATE = frozenset(
     "aside audio button canvas dialog footer header iframe menu nav noscript object select svg template video".split()
 )
 _TAG_WEIGHTS = {"article": 2.0, "main": 1.5, "body": 0.7}
+_HEADLINE_WEIGHT = 2.0
 
 # Words of classes, ids and roles that mark boilerplate, and that mark an article.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads adsbygoogle alert banner complementary consent contentinfo copyright dialog disqus foot gdpr masthead "
-    "modal nav notice pager pagination popup promo related replies reply share sharing side signup social subscribe "
-    "toolbar topbar widget".split()
+    "modal nav notice pager pagination popup promo related replies reply responses share sharing side signup social "
+    "subscribe teaser teasers toolbar topbar widget".split()
 )
 _BOILERPLATE_STEMS = re.compile(
     "advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigation|newsletter|sidebar|sponsor", re.IGNORECASE
@@ -32,6 +33,7 @@ _BOILERPLATE_STEMS = re.compile(
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Classes like these describe what an element has or is about, not what it is.
 _MODIFIER = re.compile(r"(?:has|no|with|without|category|tag)[-_]")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -56,24 +58,29 @@ class Element:
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent, self.path = tag, parent, parent.path if parent else ()
-        self.weight, self.marked, self.dropped = _TAG_WEIGHTS.get(tag, 1.0), tag == "form", tag in _BOILERPLATE
+        self.weight, self.dropped, self.has_headline = _TAG_WEIGHTS.get(tag, 1.0), tag in _BOILERPLATE, False
+        # An article within an article is a reader's comment or a teaser.
+        self.marked = tag == "form" or tag == "article" and parent.in_article
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.in_header = bool(parent and parent.in_header) and tag not in _HEADINGS
         self.chars = self.link_chars = self.prose = self.best_part = 0
         self.links = int(tag == "a")
-        label, words = self._read(attributes) if attributes else ("", set())
+        self.label, words = self._read(attributes) if attributes else ("", set())
         if tag == "header" or "header" in words:
             # Of an article's own header, the headline belongs to the text.
             self.in_header, self.dropped = self.in_article, not self.in_article
         if tag in _CONTAINERS:
-            self.path = (*self.path[1 - _PATH_STEPS :], tag + label)
+            self.path = (*self.path[1 - _PATH_STEPS :], tag + _SERIAL_NUMBER.sub("#", self.label))
 
     def _read(self, attributes: str) -> tuple[str, set[str]]:
-        """Apply what the attributes say. Returns the classes or id without their numbers, and their words."""
+        """Apply what the attributes say. Returns a label of the classes or the id, and their words."""
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
             self.dropped = True
+        if self.tag in _HEADINGS:
+            # A heading's id is made of its own words.
+            values.pop("id", None)
         if not (names := " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()):
             return "", set()
         described = " ".join(name for name in names if not _MODIFIER.match(name))
@@ -82,12 +89,12 @@ class Element:
         if not words.isdisjoint(_ARTICLE_WORDS):
             self.weight = max(self.weight, _TAG_WEIGHTS["main"])
         own = (values.get("class") or values.get("id", "")).lower().split()
-        return "".join(sorted({"." + re.sub("[0-9]+", "#", name) for name in own if not _MODIFIER.match(name)})), words
+        return "".join(sorted({"." + name for name in own if not _MODIFIER.match(name)})), words
 
     @property
     def score(self) -> float:
         """Text outside links less text inside them, fading with depth, and weighted by what the tag promises."""
-        return self.content * self.weight
+        return self.content * self.weight * (_HEADLINE_WEIGHT if self.has_headline and self.parent else 1)
 
     @property
     def content(self) -> float:
@@ -104,8 +111,7 @@ class Element:
         else:
             self.prose += child.prose
             self.best_part = max(self.best_part, child.best_part)
-        if child.tag == "h1" and self.parent:
-            self.weight = _TAG_WEIGHTS["article"]
+            self.has_headline |= child.has_headline or child.tag == "h1"
 
 
 class Page:
@@ -126,11 +132,12 @@ class Page:
         return max(filled, key=lambda pair: pair[1].score)[0] if filled else None
 
     def text_at(self, path: str | None) -> str:
-        """The text of the containers at ``path``. Of bare tags, which one path cannot tell apart, only the best."""
-        chosen = self.containers.get(path, [])
-        if len(chosen) > 1 and chosen[0].path[-1] in ("div", "td"):
-            chosen = [max(chosen, key=lambda element: element.score)]
-        inside = set(chosen)
+        """The text of the best container at ``path``, and of those beside it that are marked as more of the same."""
+        if not (alike := self.containers.get(path)):
+            return ""
+        best = max(alike, key=lambda element: (element.has_headline, element.score))
+        is_part = best.tag == "section" or best.label and best.tag != "article" and not best.has_headline
+        inside = {one for one in alike if one.label == best.label} if is_part else {best}
         for element in self._elements:
             if element.parent in inside and not element.dropped:
                 inside.add(element)
@@ -149,7 +156,9 @@ class Page:
             if name and (tag := name.lower()) not in ("html", "head", "body"):
                 if tag not in _INLINE:
                     self._texts.append((" ", None))
-                if slash or tag == "p" or tag in _CLOSED_BY_NEXT and stack[-1].tag == tag:
+                    if not slash and tag != "br":
+                        close("p")
+                if slash or tag in _CLOSED_BY_NEXT and stack[-1].tag == tag:
                     close(tag)
                 if not slash and tag not in _VOID and not (tag in _BOILERPLATE and attributes.endswith("/")):
                     self._elements.append(Element(tag, attributes, stack[-1]))
