@@ -15,12 +15,26 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def use_small_batches() -> None:
+    """Unless the session has chosen a size, make Spark hand texts to Python a few megabytes at a time.
+
+    A batch is copied several times outside the JVM's heap, where an executor has little room.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts`` of about ``limit`` bytes."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    yield from (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    # Workers outlive their tasks, and each allocator would keep its own peak for the operators that follow.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(
@@ -30,6 +44,7 @@ def per_text(
 
     ``function`` gets a slice of the texts and gives one array or list for each field.
     """
+    use_small_batches()
     struct = StructType.fromDDL(returns)
     fields = list(to_arrow_type(struct))
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from millgauge.llm.batches import offsets_of
@@ -37,8 +36,8 @@ class CharacterGrams:
 
         windows = np.lib.stride_tricks.sliding_window_view(symbols[kept], order)
         places = np.flatnonzero(predicted[kept][order - 1 :])
-        self.codes, hashes = pd.factorize(_hash_rows(windows)[places])
-        examples = np.zeros(len(hashes), np.int64)
+        coded = pa.array(_hash_rows(windows)[places]).dictionary_encode()
+        self.codes, examples = coded.indices.to_numpy().astype(np.int64), np.zeros(len(coded.dictionary), np.int64)
         examples[self.codes] = places
         self.distinct = windows[examples]
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgauge.llm.batches import broadcast_with_code, per_text, slices
+from millgauge.llm.batches import broadcast_with_code, per_text, slices, use_small_batches
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.kneser_ney import CharacterGrams, KneserNey
 from millgauge.session import stored
@@ -79,6 +79,7 @@ def fit_language_models(
     language's own mean, plus ``deviations`` standard deviations for the text's length. A language without such a
     text rejects nothing.
     """
+    use_small_batches()
     text, lang = text_of(labelled, text_column), column(labelled, lang_column).cast("string")
     calibrates = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0
     rows = labelled.select(text.alias("text"), lang.alias("lang"), calibrates.alias("calibrates")).dropna()
