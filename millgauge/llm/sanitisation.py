@@ -13,7 +13,7 @@ document without the entity, so that a single meeting weighs less than many.
 
 import re
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from millgauge.operators.groups import attach, measured
 from millgauge.session import stored
 
 _TERM = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
+_TERMS_PER_TASK = 2**19
 _SCANNED = """
     mentions array<struct<start long, precedence int, end long, kind string, replacement string>>,
     contexts array<struct<entity long, terms array<long>>>,
@@ -120,7 +121,7 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """In how many of all documents each ``term`` of ``wanted`` occurs, as ``with_term``."""
     bloom = bloom_filter(wanted, "term")
 
-    def count(part: pa.Array) -> pa.RecordBatch:
+    def count(part: pa.Array) -> pa.Table:
         words = Words(part, NOT_ALPHANUMERIC)
         coded = pa.array(words.hashes).dictionary_encode()
         terms, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
@@ -128,11 +129,19 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         places = np.flatnonzero(is_wanted[codes])
         once_per_text = pc.unique(words.owner[places] << 32 | codes[places]).to_numpy() & (2**32 - 1)
         frequencies = np.bincount(once_per_text, minlength=len(terms))
-        return pa.record_batch({"term": terms[is_wanted].view(np.int64), "texts": frequencies[is_wanted]})
-
-    parts = texts.select("text").mapInArrow(
-        lambda batches: (count(part) for batch in batches for part in slices(batch["text"])), "term long, texts long"
-    )
+        return pa.table({"term": terms[is_wanted].view(np.int64), "texts": frequencies[is_wanted]})
+
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = count(pa.array([""]))
+        for batch in batches:
+            terms = pa.concat_tables([totals, *map(count, slices(batch["text"]))]).group_by("term", use_threads=False)
+            totals = terms.aggregate([("texts", "sum")]).rename_columns(["term", "texts"])
+            if len(totals) > _TERMS_PER_TASK:
+                yield from totals.to_batches()
+                totals = totals[:0]
+        yield from totals.to_batches()
+
+    parts = texts.select("text").mapInArrow(count_task, "term long, texts long")
     return parts.groupBy("term").agg(F.sum("texts").alias("with_term"))
 
 
