@@ -34,8 +34,8 @@ _TERM = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
 _TERMS_PER_TASK = 2**19
 _SCANNED = """
     mentions array<struct<start long, precedence int, end long, kind string, replacement string>>,
-    contexts array<struct<entity long, terms array<long>>>,
-    places array<struct<term long, start long, end long, broader string>>"""
+    contexts array<struct<entity long, terms array<struct<term long, slot int>>>>,
+    places array<array<struct<start long, end long, broader string>>>"""
 
 
 def private_spans(
@@ -65,18 +65,16 @@ def private_spans(
     scanned = stored(texts.select(*ROW_KEY, scan("text").alias("found")).select(*ROW_KEY, "found.*"))
 
     contexts = scanned.select(*ROW_KEY, F.inline("contexts"))
-    meetings = contexts.select(*ROW_KEY, "entity", F.explode("terms").alias("term"))
+    meetings = contexts.select(*ROW_KEY, "entity", F.inline("terms"))
     revealing = _disclosures(texts, contexts, meetings, scanned.count())
     revealing = revealing.where(F.col("disclosure") >= min(generalise_at, remove_at))
-    verdicts = attach(meetings, revealing, ["entity", "term"], "inner").groupBy(*ROW_KEY)
-    verdicts = verdicts.agg(
-        F.collect_set("term").alias("hidden"),
-        F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("term"))).alias("removed"),
-    )
+    verdicts = attach(meetings, revealing, ["entity", "term"], "inner").groupBy(*ROW_KEY, "slot")
+    verdicts = verdicts.agg((F.max("disclosure") >= remove_at).alias("removed")).groupBy(*ROW_KEY)
+    verdicts = verdicts.agg(F.collect_list(F.struct("slot", "removed")).alias("hidden"))
     term_spans = F.expr(f"""
-        transform(filter(places, place -> array_contains(hidden, place.term)), place -> named_struct(
+        flatten(transform(coalesce(hidden, array()), term -> transform(places[term.slot], place -> named_struct(
             'start', place.start, 'precedence', {len(detectors)}, 'end', place.end, 'kind', 'term',
-            'replacement', if(array_contains(removed, place.term), '', place.broader)))""")
+            'replacement', if(term.removed, '', place.broader)))))""")
     spans = F.transform(F.sort_array(F.concat("mentions", term_spans)), lambda span: span.dropFields("precedence"))
     return attach(scanned, verdicts, ROW_KEY).select(*ROW_KEY, spans.alias("spans"))
 
@@ -146,7 +144,7 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _scan(texts: pa.Array, detectors: Sequence[Detector], context_words: int, broader_terms: Mapping[str, str]) -> list:
-    """For each text: its entities' spans, the terms near each entity, and everywhere that those terms stand."""
+    """For each text: its entities' spans, the terms near each entity, and by their slots all their places."""
     found = [([], [], [])] * len(texts)
     hints = "|".join(detector.hint for detector in detectors)
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, hints))
@@ -178,10 +176,16 @@ def _surroundings(
     for start, _, entity, *_ in mentions:
         after = bisect_left(starts, start)
         near.setdefault(entity, set()).update(terms[max(after - context_words, 0) : after + context_words].tolist())
-    contexts = [(xxhash.xxh3_64_intdigest(entity.encode()) - 2**63, sorted(own)) for entity, own in near.items()]
-    is_near = np.isin(terms, list(set().union(*near.values())))
-    places = zip(terms[is_near].tolist(), bounds[is_near].tolist())
-    return contexts, [(term, start, end, _broader(text[start:end], broader_terms)) for term, (start, end) in places]
+    places = {term: [] for term in sorted(set().union(*near.values()))}
+    is_near = np.isin(terms, list(places))
+    for term, (start, end) in zip(terms[is_near].tolist(), bounds[is_near].tolist()):
+        places[term].append((start, end, _broader(text[start:end], broader_terms)))
+    slots = {term: slot for slot, term in enumerate(places)}
+    contexts = [
+        (xxhash.xxh3_64_intdigest(entity.encode()) - 2**63, [(term, slots[term]) for term in own])
+        for entity, own in near.items()
+    ]
+    return contexts, list(places.values())
 
 
 def _broader(word: str, broader_terms: Mapping[str, str]) -> str:
