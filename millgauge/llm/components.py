@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from millgauge.operators.groups import attach
 from millgauge.session import stored
 
-_STARS = "node long, root long, moved boolean"
+_STARS = "node long, root long"
+_LINKS_PER_TASK = 2**20
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -23,28 +24,35 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of whole numbers without nulls. Direction, repeats and loops do not matter.
     """
-    ends = links.toDF("node", "root").selectExpr("bigint(node) AS node", "bigint(root) AS root", "true AS moved")
-    stars = stored(ends.mapInArrow(_contract, _STARS))
-    while not stars.where("moved").isEmpty():
-        above = stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
-        skipped = attach(stars, above, ["root"]).selectExpr(
-            "node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved"
-        )
-        stars = stored(skipped.repartition("node").mapInArrow(_contract, _STARS))
-    return stars.drop("moved")
+    stars = _as_stars(links.toDF("node", "root").selectExpr("bigint(node)", "bigint(root)"))
+    while _overlap(stars):
+        above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        skipped = attach(stars, above, ["root"]).selectExpr("node", "coalesce(above, root) AS root")
+        stars = _as_stars(skipped.repartition("node"))
+    return stars
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Contract each partition. Where that leaves files so small that a task reads several, contract those together."""
+    stars = stored(links.mapInArrow(_contract, _STARS))
+    tasks = stars.rdd.getNumPartitions()
+    has_shrunk = 0 < 2 * tasks <= len(stars.inputFiles()) and stars.count() <= tasks * _LINKS_PER_TASK
+    return _as_stars(stars) if has_shrunk else stars
+
+
+def _overlap(stars: DataFrame) -> bool:
+    """Whether a leaf of one star is also in another."""
+    roles = stars.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)").groupBy("node")
+    return not roles.agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("shared")).where("shared").isEmpty()
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by stars. They count as moved if a link was, or if a node had two parents."""
-    if not (gathered := list(batches)):
-        return
-    leaves, centres, moved = (values.to_numpy() for values in pa.Table.from_batches(gathered).columns)
-    nodes, places = np.unique(np.concatenate([leaves, centres]), return_inverse=True)
-    left, right = np.split(places, 2)
-    unsettled = bool(moved.any() or np.bincount(left).max() > 1)
-    roots = nodes[_smallest_reachable(left, right, len(nodes))]
-    is_leaf = roots != nodes
-    yield pa.record_batch({"node": nodes[is_leaf], "root": roots[is_leaf], "moved": np.full(is_leaf.sum(), unsettled)})
+    """Replace a partition's links by stars."""
+    if gathered := list(batches):
+        ends = np.concatenate([values.to_numpy() for values in pa.Table.from_batches(gathered).columns])
+        nodes, places = np.unique(ends, return_inverse=True)
+        roots = nodes[_smallest_reachable(*np.split(places, 2), len(nodes))]
+        yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
 
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:

@@ -11,6 +11,7 @@ pairs of a bucket would be quadratic in a family of near copies, so the join run
 No pair of any bucket is left out, and each link is confirmed on the full sets.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -55,8 +56,8 @@ def near_duplicate_groups(
 
     placed = _in_cells(sets, component_roots(_links_to_leaders(members, sets, similarity)))
     mergers = component_roots(_links_across_groups(members, placed, sets, similarity))
-    merged = attach(placed, mergers.withColumnRenamed("node", "group"), ["group"])
-    merged = stored(merged.select("node", "doc_id", F.coalesce("root", "group").alias("group")))
+    merged = attach(placed, measured(mergers.withColumnRenamed("node", "group")), ["group"])
+    merged = merged.select("node", "doc_id", F.coalesce("root", "group").alias("group"))
     named = attach(merged, merged.groupBy("group").agg(F.min("doc_id").alias("smallest")), ["group"])
     of_sets = nodes.join(named.select("node", "smallest"), "node", "left")
     of_sets = of_sets.select("set_hash", F.coalesce("smallest", "doc_id").alias("smallest"))
@@ -105,17 +106,24 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> D
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    pairs = members.where("node != leader").select("node", "leader").distinct()
-    for name, passes in [("summary", _may_be_similar), ("shingles", _is_similar)]:
+    def passing(pairs: DataFrame, name: str, passes: Callable[[Column, Column, float], Column]) -> DataFrame:
         facts = sets.select("node", name)
         compared = attach(pairs.join(facts, "node"), facts.toDF("leader", "other"), ["leader"], "inner")
-        pairs = compared.where(passes(F.col(name), F.col("other"), similarity)).select("node", "leader")
-    return pairs
+        return compared.where(passes(F.col(name), F.col("other"), similarity)).select("node", "leader")
+
+    def by_node(pairs: DataFrame) -> DataFrame:
+        listed = pairs.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+        return listed.select("node", F.array_min("leaders").alias("first"), F.explode("leaders").alias("leader"))
+
+    likely = by_node(passing(by_node(members.where("node != leader")), "summary", _may_be_similar))
+    # A node needs one link for itself. Its others only tie leaders together, and one witness is enough for that.
+    purposes = likely.groupBy("first", "leader", F.when(F.col("leader") == F.col("first"), F.col("node")))
+    return passing(purposes.agg(F.min("node").alias("node")), "shingles", _is_similar)
 
 
 def _in_cells(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Give each node its ``group``, the group's ``weight``, and one of its cells of about a block of shingles."""
-    grouped = sets.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    grouped = sets.join(measured(roots), "node", "left").withColumn("group", F.coalesce("root", "node"))
     weights = grouped.groupBy("group").agg(F.sum(F.col("summary.n_shingles") + minhash.SYMBOLS).alias("weight"))
     cell = pick_lane(F.ceil(F.col("weight") / block_rows(sets.sparkSession)), "node").alias("cell")
     return stored(attach(grouped, weights, ["group"]).select("node", "doc_id", "summary", "group", "weight", cell))
@@ -123,9 +131,9 @@ def _in_cells(sets: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _links_across_groups(members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of groups in which a node of one is similar to a node of the other."""
-    visits = stored(_visits(members, placed, similarity))
+    visits = measured(stored(_visits(members, placed, similarity)))
     hosts = placed.select("node", F.col("group").alias("host"), "cell")
-    visited = hosts.join(visits.select("host", "cell").distinct(), ["host", "cell"])
+    visited = measured(hosts.join(visits.select("host", "cell"), ["host", "cell"], "left_semi"))
     cells = visited.join(sets, "node").groupBy("host", "cell").agg(F.collect_list("shingles").alias("others"))
     compared = attach(visits.join(sets, "node"), cells, ["host", "cell"], "inner")
     is_linked = F.exists("others", lambda other: _is_similar(F.col("shingles"), other, similarity))
@@ -151,7 +159,7 @@ def _visits(members: DataFrame, placed: DataFrame, similarity: float) -> DataFra
 
 def _unsettled_buckets(members: DataFrame, ranked: DataFrame) -> DataFrame:
     """``key``, ``node`` and ``rank`` of the buckets with several groups. Large ones merge by their heaviest group."""
-    entries = members.join(ranked, "node").select("key", "node", "rank")
+    entries = members.join(measured(ranked.select("node", "rank")), "node")
     buckets = entries.groupBy("key").agg(
         F.min("rank").alias("lightest"), F.max("rank").alias("heaviest"), F.count("*").alias("size")
     )

@@ -58,7 +58,9 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert tuples(drop_near_duplicates(docs), "doc_id", "text") == in_order(staying)
 
 
-def test_a_large_family_around_the_threshold_loses_no_link(spark, small_blocks, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_a_large_family_around_the_threshold_loses_no_link(spark, small_blocks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("millgauge.operators.groups.MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr("millgauge.llm.near_dedup._NODES_PER_LANE", 8)
     rng, texts = random.Random(3), [prose("family", 100)]
     for number in range(400):
@@ -84,7 +86,9 @@ def test_signatures_within_the_guaranteed_distance_share_a_key(spark):
     assert tuples(one.intersect(other), "pair") == in_order((pair,) for pair in range(200))
 
 
-def test_components_of_a_long_chain_and_a_star_across_many_partitions(spark, configure):
+@pytest.mark.parametrize("links_per_task", [0, 2**20])
+def test_components_of_a_long_chain_and_a_star_across_many_partitions(spark, configure, monkeypatch, links_per_task):
+    monkeypatch.setattr("millgauge.llm.components._LINKS_PER_TASK", links_per_task)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
     chain = random.Random(1).sample(range(1500), 1500)
     links = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(2000, 2300)), (7000, 7000), (2001, 9000)]
