@@ -16,8 +16,8 @@ from millgauge.llm.frames import text_of
 from millgauge.llm.tokens import ENCODING_SLICE_BYTES, Vocabulary
 from millgauge.session import stored
 
-# Lengths are below 2**31, so there are at most 2**19 bands, of at most this many lengths.
-_BAND = 4096
+# Sums run within bands of this many lengths, then over the bands. Even 10**13 tokens fill under a million of those.
+_BAND = 64
 
 
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary | None = None, text_column: str = "text") -> DataFrame:
