@@ -26,6 +26,7 @@ from millgauge.vocabulary import DEFAULT_RUN_TIME, IMAGE_TARGET
 PHOTO_MODEL = "photo_model"
 UPLOAD_MODELS = "upload_image_models"
 MIN_CLASS_IMAGES = 2
+PHOTO_CANDIDATES = 5
 
 # An upload often has fewer photos than a photo has descriptors, so its coefficients are held back firmly.
 _UPLOAD_PENALTY = 0.05
@@ -36,12 +37,12 @@ def folder_image_training_job(
     data_dir: str,
     warehouse: Warehouse | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    max_models: int | None = None,
+    max_models: int | None = PHOTO_CANDIDATES,
 ) -> DataFrame:
-    """Search a classifier on the training folders and score the test folders with it. Class 1 is a good part.
+    """Compare five classifiers on the training folders, and score the test folders with the best.
 
-    Saves the leader as ``photo_model``, beside its leaderboard and its figures on the test folders, and adds it to
-    the registry. A rerun takes up the model that its run has saved.
+    Class 1 is a good part. Saves the leader as ``photo_model``, beside its leaderboard and its figures on the test
+    folders, and adds it to the registry. A rerun takes up the model that its run has saved.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = ok_and_defect_photos(read_table(spark, data_dir, "image_files"), "train", "test")
