@@ -55,7 +55,8 @@ def per_text(
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_struct(function(part)) for part in slices(texts, limit)])
 
-    return F.arrow_udf(run, struct)
+    # Otherwise a filter on one field makes Spark run the function again, in a second worker, for the others.
+    return F.arrow_udf(run, struct).asNondeterministic()
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
