@@ -21,7 +21,12 @@ _ROWS_PER_RESULT = 32
 def with_block(table: DataFrame, keys: Sequence[str], row_id: str, limit: int | None = None) -> DataFrame:
     """Deal each group's rows at random into ``blocks`` blocks of about ``limit`` rows, numbered in ``block``."""
     limit = limit or block_rows(table.sparkSession)
-    counted = _with_block_count(table, large_groups(table, keys, limit), keys, limit)
+    return in_blocks(table, large_groups(table, keys, limit), keys, row_id, limit)
+
+
+def in_blocks(table: DataFrame, large: DataFrame | None, keys: Sequence[str], row_id: str, limit: int) -> DataFrame:
+    """``with_block`` for a caller that already has the ``large_groups``."""
+    counted = _with_block_count(table, large, keys, limit)
     return counted.withColumn("block", draw_index("block", F.col("blocks"), row_id))
 
 
