@@ -5,7 +5,7 @@ formula's *shape*, here ``(#-#)/#``, which many formulas share.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import count
 
 from pyspark.sql import Column
@@ -16,9 +16,9 @@ OPERATOR_NAMES = {"*": "_mul_", "/": "_div_", "+": "_plus_", "-": "_minus_"}
 
 _OPERAND = r"\$?[0-9.]+"
 
-# Spark nests one level for each operator and spells out a bracketed divisor twice. Beyond these sizes, sums and
-# products are therefore written as folds over arrays, which are slower but stay flat.
-_MAX_PLAIN_OPERANDS, _MAX_PLAIN_DIVISORS = 64, 4
+# Spark nests one level for each operator or bracket, and spells out a bracketed divisor twice. Beyond these sizes, a
+# shape is therefore written as folds over arrays, which are slower but stay flat.
+_MAX_PLAIN_OPERANDS, _MAX_PLAIN_BRACKETS, _MAX_PLAIN_DIVISORS = 64, 16, 4
 _PRODUCT = "aggregate(array((false, ", ")), 1d, (p, f) -> if(f.col1, try_divide(p, f.col2), p * f.col2))"
 _FOLDED = {
     "(": f"aggregate(array({_PRODUCT[0]}",
@@ -83,9 +83,32 @@ def evaluate(shapes: Mapping[int, str], formulas: str, inputs: str, others: str)
 
 def _sql(text: str) -> str:
     """A shape as SQL over the array ``v``."""
-    if text.count("#") <= _MAX_PLAIN_OPERANDS and len(re.findall(r"/-?\(", text)) <= _MAX_PLAIN_DIVISORS:
-        spelt = re.sub(r"/(-?)\(", r"/\1nullifzero(", text.replace("#", "(#)"))
-    else:
-        spelt = re.sub(r"(?<=[#)])-", "+-", f"({text})").translate(str.maketrans(_FOLDED))
     places = count()
-    return re.sub("#", lambda _: f"v[{next(places)}]", spelt.replace("--", "- -"))
+    numbered = re.sub("#", lambda _: f"v[{next(places)}]", text)
+    is_plain = (
+        text.count("#") <= _MAX_PLAIN_OPERANDS
+        and text.count("(") <= _MAX_PLAIN_BRACKETS
+        and len(re.findall(r"/-?\(", text)) <= _MAX_PLAIN_DIVISORS
+    )
+    return (_plain_sql(numbered) if is_plain else _flat_sql(numbered, places)).replace("--", "- -")
+
+
+def _plain_sql(arithmetic: str) -> str:
+    bracketed = re.sub(r"v\[[0-9]+\]", r"(\g<0>)", arithmetic)
+    return re.sub(r"/(-?)\(", r"/\1nullifzero(", bracketed)
+
+
+def _flat_sql(arithmetic: str, free_places: Iterator[int]) -> str:
+    """Each bracket, from the innermost on, is a step that appends its value to ``v``. The last one is the whole."""
+    steps = []
+
+    def as_step(bracket: re.Match) -> str:
+        folded = bracket[0].replace("]-", "]+-").translate(str.maketrans(_FOLDED))
+        steps.append(f"WHEN {len(steps)} THEN {folded}")
+        return f"v[{next(free_places)}]"
+
+    remaining = f"({arithmetic})"
+    while "(" in remaining:
+        remaining = re.sub(r"\([^()]*\)", as_step, remaining)
+    appended = f"array_append(v, CASE step {' '.join(steps)} END)"
+    return f"element_at(aggregate(sequence(0, {len(steps) - 1}), v, (v, step) -> {appended}), -1)"
