@@ -36,9 +36,13 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def _with_size(lookup: DataFrame) -> tuple[DataFrame, int]:
-    stored = materialize(lookup)
-    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in stored.schema)
-    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    """The bytes are added up by the tasks that write ``lookup``, so the check costs no job of its own."""
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in lookup.schema)
+    sized = lookup.withColumn("_row_bytes", F.expr(row_bytes))
+    observed = sized.observe("size", F.expr("coalesce(sum(_row_bytes), 0)")).drop("_row_bytes")
+    stored = materialize(observed)
+    # An ``Observation`` would wait for an event that a busy listener bus may drop.
+    size = observed._jdf.queryExecution().observedMetrics().apply("size").getLong(0)
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge"), size
 
 

@@ -79,6 +79,16 @@ def test_fetching_thousands_of_uploads_still_prunes(spark, warehouse, capsys):
     assert re.search(r"PartitionFilters: .*bucket#\d+ = 7", plan_of(fetched, capsys)) and fetched.count() == 2000
 
 
+def test_a_lookup_is_measured_over_all_partitions_by_the_job_that_writes_it(spark, capsys, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 8000)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    for size, broadcast in [(1000, True), (1001, False)]:
+        jobs_before = scheduler.numTotalJobs()
+        lookup = groups.measured(spark.range(0, size, 1, 7))
+        assert scheduler.numTotalJobs() == jobs_before + 1
+        assert ("BroadcastHashJoin" in plan_of(groups.attach(spark.range(100), lookup, ["id"]), capsys)) == broadcast
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_is_small(spark, capsys, monkeypatch):
     monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 10_000)
     for letters, broadcast in [(10, True), (10_000, False)]:
