@@ -2,23 +2,23 @@
 
 A single page can mislead: a short article may lose to a long blurb beside it. But a site's pages share templates. So
 every page scores its containers and votes for the tag-and-class path of the best one, Spark tallies the votes per
-host, and each page is then extracted at a path that wins on most of the host's pages that have it.
+host, and each page is then extracted at a path that wins on most of the host's pages that have it. A host may have any
+number of templates: equal ballots are counted together, and each one looks up only the paths that it lists.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millgauge.llm.batches import per_text
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.html_page import Page, main_text
-from millgauge.operators.groups import attach, measured, ordered_list
-from millgauge.operators.ordering import top_per_group
+from millgauge.operators.groups import attach, measured
+from millgauge.session import stored
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
-_TEMPLATES_PER_HOST = 64
+_PAGE_KEY = ["host", "html_hash"]
+_BALLOT_KEY = ["host", "ballot_hash"]
 
 
 def extract_main_text(
@@ -30,8 +30,9 @@ def extract_main_text(
     Character references are decoded, and white space and the breaks between blocks become single spaces.
 
     Pages of any length are read whole. A null or empty page, or one of boilerplate only, has the empty text. A page
-    without a host, or without any of its host's winning paths, uses its own best container. Every row votes and is
-    extracted, also with a null or repeated id. Other columns are ignored, and no rows give no rows.
+    without a host, or without any of its host's winning paths, uses its own best container. Of several winning paths
+    it takes the one with most votes, then the first by name. Every row votes and is extracted, also with a null or
+    repeated id. Other columns are ignored, and no rows give no rows.
     """
     url = column(pages, url_column)
     rows = pages.select(
@@ -39,38 +40,48 @@ def extract_main_text(
         url.alias("url"),
         F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit("")).alias("host"),
         text_of(pages, html_column).cast("binary").alias("html"),
-    )
+    ).withColumn("html_hash", F.xxhash64("html"))
 
     @F.arrow_udf("text string, path string")
     def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        found = [main_text(_decoded(html), paths.as_py() or ()) for html, paths in zip(htmls, winners)]
+        found = [main_text(_decoded(html), winner.as_py()) for html, winner in zip(htmls, winners)]
         return pa.array(found, pa.struct({"text": pa.string(), "path": pa.string()}))
 
-    advised = attach(rows, measured(winning_paths(rows)), ["host"])
-    return advised.select("page_id", "url", extract("html", "paths").alias("main")).select("page_id", "url", "main.*")
-
-
-def winning_paths(rows: DataFrame) -> DataFrame:
-    """Per ``host`` of some binary ``html``, the ``paths`` that won on most pages having them, by votes, then name."""
-    ballots = rows.select("host", "html").dropna().mapInArrow(_vote, "host string, path string, pages long, votes long")
-    tallies = ballots.groupBy("host", "path").agg(*(F.sum(name).alias(name) for name in ("pages", "votes")))
-    ranked = top_per_group(
-        tallies.where("2 * votes > pages"), ["host"], [F.desc("votes"), "path"], _TEMPLATES_PER_HOST, "rank"
+    ballots = _ballots(rows.where("host IS NOT NULL"))
+    outvoted = attach(ballots, _outvoted_ballots(ballots), _BALLOT_KEY, "inner").select(*_PAGE_KEY, "winner")
+    advised = attach(rows, measured(outvoted.distinct()), _PAGE_KEY)
+    return advised.select("page_id", "url", extract("html", "winner").alias("main")).select("page_id", "url", "main.*")
+
+
+def _ballots(rows: DataFrame) -> DataFrame:
+    """For each page, the path that gets its ``vote`` and the ``path_ids`` of all its containers."""
+    mark = per_text(lambda htmls: list(zip(*map(_ballot, htmls))), "vote string, paths array<string>")
+    marked = rows.select(*_PAGE_KEY, mark("html").alias("ballot"))
+    path_ids = F.sort_array(F.transform("ballot.paths", lambda path: F.xxhash64(path))).alias("path_ids")
+    hashed = marked.select(*_PAGE_KEY, "ballot.vote", path_ids)
+    return stored(hashed.withColumn("ballot_hash", F.xxhash64("vote", "path_ids")))
+
+
+def _ballot(html: pa.BinaryScalar) -> tuple[str | None, list[str]]:
+    """A page without text abstains."""
+    page = Page(_decoded(html))
+    vote = page.best_path()
+    return vote, list(page.containers) if vote else []
+
+
+def _outvoted_ballots(ballots: DataFrame) -> DataFrame:
+    """The distinct ballots whose host prefers another of their paths to their vote, with that ``winner``."""
+    alike = ballots.groupBy(*_BALLOT_KEY, "vote", "path_ids").count()
+    listed = alike.select(*_BALLOT_KEY, "vote", "count", F.explode("path_ids").alias("path_id"))
+    is_vote = F.xxhash64("vote") == F.col("path_id")
+    tallies = listed.groupBy("host", "path_id").agg(
+        F.sum("count").alias("pages"),
+        F.sum(F.when(is_vote, F.col("count"))).alias("votes"),
+        F.max(F.when(is_vote, F.col("vote"))).alias("path"),
     )
-    return ranked.groupBy("host").agg(ordered_list("path", "rank").alias("paths"))
-
-
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pages, votes = Counter(), Counter()
-        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page = Page(_decoded(html))
-            if best := page.best_path():
-                pages.update((host, path) for path in page.containers)
-                votes[host, best] += 1
-        if pages:
-            tallies = ((*place, count, votes[place]) for place, count in pages.items())
-            yield pa.record_batch(list(zip(*tallies)), ["host", "path", "pages", "votes"])
+    winning = attach(listed, tallies.where("2 * votes > pages"), ["host", "path_id"], "inner")
+    winner = F.min(F.struct(-F.col("votes"), "path"))["path"].alias("winner")
+    return winning.groupBy(*_BALLOT_KEY, "vote").agg(winner).where("winner != vote").drop("vote")
 
 
 def _decoded(html: pa.BinaryScalar) -> str:

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
 from html import unescape
 
 # Tags by their part in a page.
@@ -194,8 +193,8 @@ def _is_menu(element: Element) -> bool:
     return is_group and not element.in_article and element.link_chars >= 0.7 * element.chars
 
 
-def main_text(html: str, preferred: Sequence[str] = ()) -> tuple[str, str | None]:
-    """The text at the first of the ``preferred`` paths that the page has, or else at its own best; and that path."""
+def main_text(html: str, preferred: str | None = None) -> tuple[str, str | None]:
+    """The text at the ``preferred`` path if the page has it, or else at its own best; and that path."""
     page = Page(html)
-    path = next((path for path in preferred if path in page.containers), None) or page.best_path()
+    path = preferred if preferred in page.containers else page.best_path()
     return page.text_at(path), path
