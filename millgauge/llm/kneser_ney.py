@@ -77,32 +77,40 @@ class SortedHashes(NamedTuple):
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The number of each row of ``grams``, or ``default``."""
+        if not len(self.hashes):
+            return np.full(len(grams), default)
         wanted = _hash_rows(grams)
         places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
         return np.where(self.hashes[places] == wanted, self.values[places], default)
 
 
+class Level(NamedTuple):
+    """Distinct n-grams of one length, each with its count and the total count of all the n-grams of its context."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    discount: float
+
+
 class KneserNey:
-    """The model of one language, from its distinct n-grams and their counts. There must be at least one."""
+    """The model of one language, from a ``Level`` for each length from 1 up.
+
+    A level may leave out n-grams that its totals include. Their share then goes to the shorter contexts.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._levels: list[tuple[SortedHashes, SortedHashes]] = []
-        while grams.shape[1]:
-            self._levels.insert(0, self._discounted(grams, counts))
-            # A shorter n-gram counts the different characters that it follows, not how often it occurs.
-            _, examples, counts = np.unique(_hash_rows(grams[:, 1:]), return_index=True, return_counts=True)
-            grams = grams[examples, 1:]
+    def __init__(self, levels: Sequence[Level]):
+        self._levels = [self._discounted(level) for level in levels]
 
     @staticmethod
-    def _discounted(grams: np.ndarray, counts: np.ndarray) -> tuple[SortedHashes, SortedHashes]:
+    def _discounted(level: Level) -> tuple[SortedHashes, SortedHashes]:
         """The share of its context that each n-gram keeps, and the share that each context leaves to shorter ones."""
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = once / (once + 2 * twice) if once and twice else 0.75
-        contexts, context_of, kinds = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True, return_counts=True)
-        totals = np.bincount(context_of, counts)
+        grams, counts, totals, discount = level
         hashes, order = np.unique(_hash_rows(grams), return_index=True)
-        shares = (counts - discount) / totals[context_of]
-        return SortedHashes(hashes, shares[order]), SortedHashes(contexts, discount * kinds / totals)
+        shares = (counts - discount) / totals
+        contexts, examples, context_of = np.unique(_hash_rows(grams[:, :-1]), return_index=True, return_inverse=True)
+        unspent = totals[examples] - np.bincount(context_of, counts) + discount * np.bincount(context_of)
+        return SortedHashes(hashes, shares[order]), SortedHashes(contexts, unspent / totals[examples])
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The chance of the last character of each n-gram after its others. Shorter n-grams use the lower orders."""

@@ -7,21 +7,20 @@ of it may take its own best language; so a text that quotes another known langua
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgauge.llm.batches import broadcast_with_code, per_text, slices, use_small_batches
 from millgauge.llm.frames import column, text_of
+from millgauge.llm.gram_statistics import SYMBOL_BYTES, estimate_models
 from millgauge.llm.kneser_ney import CharacterGrams, KneserNey
 from millgauge.session import stored
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _VERDICT = "lang_pred string, score double, bits double, rival_bits double, n_symbols long, rejected boolean"
 _CALIBRATION_FOLDS = 10
@@ -73,11 +72,12 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from the whole text of every row that has a language and a letter. Repeated rows each count.
 
-    The models travel to every task, so each language keeps its most frequent n-grams up to an equal share of
-    ``max_grams``. Rejection is calibrated on a tenth of the texts, scored by models that have not seen them. What the
-    runner-up needs for a text shows what a foreign language costs; the limit lies halfway between that and the
-    language's own mean, plus ``deviations`` standard deviations for the text's length. A language without such a
-    text rejects nothing.
+    All n-grams count in the statistics. But the models travel to every task, so of each length a language holds at
+    most an equal share of ``max_grams``, and predicts its rarer n-grams from their shorter contexts.
+
+    Rejection is calibrated on a tenth of the texts, scored by models that have not seen them. What the runner-up needs
+    for a text shows what a foreign language costs; the limit lies halfway between that and the language's own mean,
+    plus ``deviations`` standard deviations for the text's length. A language without such a text rejects nothing.
     """
     use_small_batches()
     text, lang = text_of(labelled, text_column), column(labelled, lang_column).cast("string")
@@ -85,9 +85,9 @@ def fit_language_models(
     rows = labelled.select(text.alias("text"), lang.alias("lang"), calibrates.alias("calibrates")).dropna()
     parts = rows.mapInArrow(lambda batches: _count(batches, order), "gram binary, lang string, seen long, fitted long")
     counts = stored(parts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("seen", "fitted"))))
-    frequent = _most_frequent(counts, max_grams)
-    limits = _calibrate(rows.where("calibrates"), _estimate(frequent, "fitted", order), deviations)
-    return replace(_estimate(frequent, "seen", order), limits=limits)
+    complete, partial = estimate_models(counts, ["seen", "fitted"], order, max_grams)
+    limits = _calibrate(rows.where("calibrates"), LanguageModels(order, partial), deviations)
+    return LanguageModels(order, complete, limits)
 
 
 def identify_languages(
@@ -122,35 +122,11 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             for texts in slices(batch["text"].take(places), _SLICE_BYTES):
                 grams = CharacterGrams(texts, order)
                 seen = np.bincount(grams.codes)
-                spelt = pa.array(grams.distinct.view(f"V{4 * order}").ravel().tolist(), pa.binary())
+                spelt = pa.array(grams.distinct.view(f"V{SYMBOL_BYTES * order}").ravel().tolist(), pa.binary())
                 fitted = np.zeros_like(seen) if calibrates else seen
                 yield pa.record_batch(dict(gram=spelt, lang=pa.repeat(lang, len(seen)), seen=seen, fitted=fitted))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> pa.Table:
-    """At most ``max_grams`` of the counts. Each language's cut-off comes from the small table of counts of counts."""
-    levels = counts.withColumn("level", F.struct("seen", F.pmod(F.xxhash64("gram"), F.lit(16)).alias("tie")))
-    languages = counts.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"The language column has {languages} values; at most {MAX_LANGUAGES} can be learned.")
-    if counts.groupBy("lang").count().where(F.col("count") * languages > max_grams).isEmpty():
-        return counts.toArrow()
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level"))).alias("so_far")
-    tallies = levels.groupBy("lang", "level").count().select("lang", "level", so_far)
-    cuts = tallies.where(F.col("so_far") * languages <= max_grams).groupBy("lang").agg(F.min("level").alias("cut"))
-    return levels.join(F.broadcast(cuts), "lang").where("level >= cut").select(counts.columns).toArrow()
-
-
-def _estimate(counts: pa.Table, count_column: str, order: int) -> LanguageModels:
-    counts = counts.filter(pc.field(count_column) > 0)
-    models = {}
-    for lang in sorted(pc.unique(counts["lang"]).to_pylist()):
-        own = counts.filter(pc.field("lang") == lang)
-        grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
-        models[lang] = KneserNey(grams, own[count_column].to_numpy())
-    return LanguageModels(order, models)
-
-
 def _calibrate(unseen: DataFrame, models: LanguageModels, deviations: float) -> dict[str, tuple[float, float]]:
     judged = unseen.select("lang", _verdict(unseen, models, "text").alias("verdict")).select("lang", "verdict.*")
     own = F.sum(F.expr("n_symbols * bits")) / F.sum("n_symbols")

@@ -7,12 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from millgauge.llm import queries
 from millgauge.llm.batches import broadcast_with_code
-from millgauge.llm.kneser_ney import CharacterGrams, KneserNey
 from millgauge.llm.language_id import drop_unidentified, fit_language_models, identify_languages
 from millgauge.sources.tables import read_table
 from tests.helpers import by, rows, write_tables
@@ -40,16 +38,20 @@ def textbook_probability(counts, gram):
     return (max(counts[gram] - discount, 0) + discount * len(siblings) * lower) / sum(siblings) if siblings else lower
 
 
-def test_the_model_equals_the_textbook_recursion():
-    grams = CharacterGrams(pa.array(["The CAT, the hat; 12 and that rat!", "?", "a cat sat"]), 3)
+def total_probability(model, context):
+    grams = np.column_stack(np.broadcast_arrays(*map(ord, context), np.arange(sys.maxunicode + 1)))
+    return model.probabilities(grams.astype(np.uint32)).sum()
+
+
+def test_the_model_equals_the_textbook_recursion(spark):
+    labelled = [(1, text, "en") for text in ["The CAT, the hat; 12 and that rat!", "?", "a cat sat"]]
     spelt = ["  the cat the hat and that rat ", "  a cat sat "]
     counts = Counter(text[at : at + 3] for text in spelt for at in range(len(text) - 2))
-    model = KneserNey(grams.distinct, np.bincount(grams.codes))
+    model = fit_language_models(documents(spark, labelled, LABELLED), order=3).models["en"]
     for gram in ["the", "at ", "  t", "zat", "zzt", "th한"]:
         (found,) = model.probabilities(np.array([list(map(ord, gram))], np.uint32))
         assert found == pytest.approx(textbook_probability(counts, gram))
-    after_th = np.column_stack(np.broadcast_arrays(ord("t"), ord("h"), np.arange(sys.maxunicode + 1)))
-    assert model.probabilities(after_th.astype(np.uint32)).sum() == pytest.approx(1)
+    assert total_probability(model, "th") == pytest.approx(1)
 
 
 def test_held_out_documents_are_identified_and_accepted(spark, data_dir):
@@ -102,12 +104,17 @@ def test_ties_single_languages_and_no_languages(spark):
     assert identify_languages(documents(spark, []), fitted).isEmpty()
 
 
-def test_pruned_models_keep_their_bound_and_still_identify(spark, tiny_dir):
+def test_pruned_models_keep_their_bound_and_the_whole_corpus_s_statistics(spark, tiny_dir):
     docs = read_table(spark, tiny_dir, "documents")
     pruned = fit_language_models(docs, max_grams=1200)
     assert all(250 < len(model._levels[-1][0].hashes) <= 300 for model in pruned.models.values())
     assert identify_languages(docs, pruned).join(docs, "doc_id").where("lang != lang_pred").count() <= 2
 
+    small, whole = pruned.models["en"], fit_language_models(docs).models["en"]
+    for (kept, _), (every, _) in zip(small._levels, whole._levels, strict=True):
+        assert dict(zip(*kept)).items() <= dict(zip(*every)).items()
+    assert total_probability(small, " th") == pytest.approx(1)
+
 
 def test_broadcast_models_load_where_the_package_is_not_installed(spark, models, tmp_path):
     program = "import pickle, sys; print(*pickle.load(open(sys.argv[1], 'rb')).models, 'millgauge' in sys.modules)"
