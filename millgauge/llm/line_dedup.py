@@ -5,6 +5,10 @@ under ``max_edits + 1`` disjoint segments, one of which must survive the edits.
 most ``i`` edits before it and ``max_edits - i`` after it, so another line need only probe the few substrings that
 near to the segment's place. Segments are measured from the nearer end of the line, and their width is rounded, so
 one set of probes serves all the lengths of a length class.
+
+One earlier line is enough to remove a line, so the pairs of a family of near copies are not listed. The lines of a
+crowded key first try its earliest few, its *leaders*, and are *settled* if that succeeds. Only the others search the
+whole index, in which the settled lines remain.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +17,13 @@ from pyspark.sql import functions as F
 from millgauge.llm.edit_distance import MAX_EDITS, banded_distance, bigram_sketch, sketches_allow
 from millgauge.llm.frames import ROW_KEY, every_lane, keyed_texts, pick_lane
 from millgauge.operators.groups import attach, measured
+from millgauge.operators.ordering import top_per_group
 from millgauge.session import stored
 
 _SEGMENTS_PER_LANE = 512
+_LEADERS = 16
+
+_FACTS = ["line_id", "first", "length", "sketch"]
 
 
 def deduplicate_lines(
@@ -31,17 +39,12 @@ def deduplicate_lines(
     by their hash, and repeated rows share their result. Other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    occurrences, links = _occurrences_and_links(texts, max_edits, min_length)
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY, "number")
-    places = occurrences.select("line_id", place.alias("place"))
+    occurrences, involved = _occurrences_and_involved(texts, max_edits, min_length)
+    places = occurrences.select("line_id", _place().alias("place"))
     firsts = places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    ends = stored(links.select("line_id", "other_id"))
-    neighbours = ends.union(ends.select("other_id", "line_id"))
-    # A line's first place is a rival for its own copies, and for each of its neighbours.
-    rivals = firsts.join(neighbours, "line_id", "left").where("copies > 1 OR other_id IS NOT NULL")
-    rivals = rivals.select(F.explode(F.array_compact(F.array("line_id", "other_id"))).alias("line_id"), "first")
-    earliest = rivals.groupBy("line_id").agg(F.min("first").alias("first"))
-    repeats = attach(places, earliest, ["line_id"], "inner").where("place > first").select("place.*")
+    echoes = _echoes(involved, max_edits).withColumn("is_echo", F.lit(True))
+    repeated = firsts.join(echoes, "line_id", "left").where("is_echo OR copies > 1")
+    repeats = attach(places, repeated, ["line_id"], "inner").where("is_echo OR place > first").select("place.*")
     removed = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
 
     judged = attach(texts, measured(removed), ROW_KEY).withColumns(
@@ -64,12 +67,18 @@ def similar_lines(
 
     Both have at least ``min_length`` characters, since a few edits turn any short line into an unrelated one.
     """
-    _, links = _occurrences_and_links(keyed_texts(docs, id_column, text_column), max_edits, min_length)
-    return links.select("line", "other", "distance")
+    _, involved = _occurrences_and_involved(keyed_texts(docs, id_column, text_column), max_edits, min_length)
+    pairs = _candidate_pairs(involved.withColumn("settled", F.lit(False)), max_edits)
+    return _verified(pairs, involved, max_edits).select("line", "other", "distance")
+
 
+def _place() -> Column:
+    """Where a line stands, in the order of the corpus."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY, "number")
 
-def _occurrences_and_links(texts: DataFrame, max_edits: int, min_length: int) -> tuple[DataFrame, DataFrame]:
-    """Where each line stands, and the pairs of similar lines. Only lines that share a key are ever moved as text."""
+
+def _occurrences_and_involved(texts: DataFrame, max_edits: int, min_length: int) -> tuple[DataFrame, DataFrame]:
+    """Where each line stands, and the distinct lines that share a key. Only those are ever moved as text."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}.")
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -79,14 +88,9 @@ def _occurrences_and_links(texts: DataFrame, max_edits: int, min_length: int) ->
     keys = occurrences.select("tag", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg((F.min("tag") != F.max("tag")).alias("shared")).where("shared").select("key")
     tags = measured(keys.join(measured(shared), "key", "left_semi").select("tag").distinct())
-    involved = lines.join(tags, F.xxhash64("line") == tags["tag"], "left_semi").select("line").distinct()
-    involved = stored(_with_keys(involved, max_edits, min_length).withColumn("sketch", bigram_sketch(F.col("line"))))
-
-    wording = involved.select("line_id", "line")
-    pairs = _candidate_pairs(involved, max_edits).join(wording, "line_id")
-    pairs = pairs.join(wording.toDF("other_id", "other"), "other_id")
-    verified = pairs.withColumn("distance", banded_distance(F.col("line"), F.col("other"), max_edits))
-    return occurrences, verified.where(F.col("distance") <= max_edits)
+    involved = lines.join(tags, F.xxhash64("line") == tags["tag"], "left_semi")
+    involved = _with_keys(involved.groupBy("line").agg(F.min(_place()).alias("first")), max_edits, min_length)
+    return occurrences, stored(involved.withColumn("sketch", bigram_sketch(F.col("line"))).drop("tag"))
 
 
 def _with_keys(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
@@ -122,20 +126,73 @@ def _probes(width: Column, max_edits: int) -> Column:
     return F.array(*probes)
 
 
+def _echoes(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``line_id`` of each line that is similar to an earlier one, once."""
+    settled = stored(_verified(_closest_leaders(lines, max_edits), lines, max_edits).select("line_id"))
+    marked = lines.join(settled.withColumn("settled", F.lit(True)), "line_id", "left").fillna({"settled": False})
+    others = _verified(_candidate_pairs(marked, max_edits), lines, max_edits)
+    return settled.union(stored(others.select("line_id").distinct()))
+
+
+def _closest_leaders(lines: DataFrame, max_edits: int) -> DataFrame:
+    """At most one pair for each line with a crowded key: with the earlier leader whose sketch is closest."""
+    entries = lines.select(*_FACTS, F.explode("keys").alias("key"))
+    crowded = measured(entries.groupBy("key").count().where(F.col("count") > _LEADERS).select("key"))
+    entries = attach(entries, crowded, ["key"], "left_semi")
+    leaders = top_per_group(entries, ["key"], ["first"], _LEADERS, "rank").select("key", *_as_other(*_FACTS))
+    met = attach(entries, leaders, ["key"], "inner").where(_may_be_similar(max_edits) & _is_later())
+    gap = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
+    return met.groupBy("line_id").agg(F.min_by("other_line_id", gap).alias("earlier_id"))
+
+
 def _candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs in which a probe meets a segment, and which neither length nor sketch rules out.
+    """Each line that is not ``settled``, with every earlier line that probes, lengths and sketches allow for it.
 
-    A segment that many lines share is dealt over lanes. Most of its pairs fail inside the join and are never rows.
+    A segment that many lines share is dealt over lanes. Settled lines have lanes of their own, which other settled
+    lines do not visit. Most of the pairs that meet fail inside the join and are never rows.
     """
-    entries = lines.select("line_id", "length", "sketch", F.posexplode("keys").alias("probe", "key"))
-    is_segment = F.col("probe") <= max_edits
-    lanes = entries.where(is_segment).groupBy("key").agg(F.ceil(F.count("*") / _SEGMENTS_PER_LANE).alias("lanes"))
-    entries = attach(entries, lanes, ["key"], "inner")
-    facts = ["line_id", "length", "sketch"]
-    probes = entries.select("key", every_lane(F.col("lanes")).alias("lane"), *facts)
-    segments = entries.where(is_segment).select("key", pick_lane(F.col("lanes"), "line_id"), *facts)
-    met = probes.join(segments.toDF("key", "lane", "other_id", "other_length", "other_sketch"), ["key", "lane"])
-    surplus = F.col("length") - F.col("other_length")
-    is_possible = surplus.between(0, max_edits) & sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits)
-    is_ordered = (surplus > 0) | (F.col("line_id") > F.col("other_id"))
-    return met.where(is_possible & is_ordered).select("line_id", "other_id").distinct()
+    entries = lines.select(*_FACTS, "settled", F.posexplode("keys").alias("probe", "key"))
+    is_segment, settled = F.col("probe") <= max_edits, F.col("settled")
+    lanes = entries.groupBy("key").agg(
+        F.count("*").alias("entries"),
+        F.ceil(F.count_if(is_segment & ~settled) / _SEGMENTS_PER_LANE).alias("open_lanes"),
+        F.ceil(F.count_if(is_segment & settled) / _SEGMENTS_PER_LANE).alias("settled_lanes"),
+    )
+    entries = attach(entries, lanes.where("entries > 1"), ["key"], "inner")
+
+    open_lanes, settled_lanes = F.col("open_lanes"), F.col("settled_lanes")
+    reach = F.when(settled, open_lanes).otherwise(open_lanes + settled_lanes)
+    probes = entries.where(reach > 0).select("key", every_lane(reach).alias("lane"), *_FACTS, "settled")
+    lane = F.when(settled, open_lanes + pick_lane(settled_lanes, "line_id")).otherwise(pick_lane(open_lanes, "line_id"))
+    segments = entries.where(is_segment).select("key", lane.alias("lane"), *_as_other(*_FACTS, "settled"))
+
+    def of_later(own: str, other: str) -> Column:
+        return F.when(_is_later(), F.col(own)).otherwise(F.col(other))
+
+    is_ordered = F.expr("length > other_length OR length = other_length AND line_id > other_line_id")
+    is_wanted = _may_be_similar(max_edits) & is_ordered & ~of_later("settled", "other_settled")
+    met = probes.join(segments, ["key", "lane"]).where(is_wanted)
+    later, earlier = of_later("line_id", "other_line_id"), of_later("other_line_id", "line_id")
+    return met.select(later.alias("line_id"), earlier.alias("earlier_id")).distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``pairs`` that are within ``max_edits``, with their ``distance`` and their texts, the longer as ``line``."""
+    wording = lines.select("line_id", F.struct("length", "line").alias("text"))
+    worded = attach(pairs.join(wording, "line_id"), wording.toDF("earlier_id", "earlier"), ["earlier_id"], "inner")
+    texts = {"line": F.greatest("text", "earlier")["line"], "other": F.least("text", "earlier")["line"]}
+    distance = banded_distance(F.col("line"), F.col("other"), max_edits)
+    return worded.withColumns(texts).withColumn("distance", distance).where(F.col("distance") <= max_edits)
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
+def _is_later() -> Column:
+    return F.col("first") > F.col("other_first")
+
+
+def _may_be_similar(max_edits: int) -> Column:
+    lengths_allow = F.abs(F.col("length") - F.col("other_length")) <= max_edits
+    return lengths_allow & sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits)
