@@ -11,6 +11,9 @@ crowded key first try its earliest few, its *leaders*, and are *settled* if that
 whole index, in which the settled lines remain.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from millgauge.session import stored
 _SEGMENTS_PER_LANE = 512
 _LEADERS = 16
 
+_BLANKS = " \t\r"
 _FACTS = ["line_id", "first", "length", "sketch"]
 
 
@@ -82,7 +86,7 @@ def _occurrences_and_involved(texts: DataFrame, max_edits: int, min_length: int)
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}.")
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
+    lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
     occurrences = stored(_with_keys(lines, max_edits, min_length).select(*ROW_KEY, "number", "line_id", "tag", "keys"))
 
     keys = occurrences.select("tag", F.explode("keys").alias("key"))
@@ -93,6 +97,12 @@ def _occurrences_and_involved(texts: DataFrame, max_edits: int, min_length: int)
     return occurrences, stored(involved.withColumn("sketch", bigram_sketch(F.col("line"))).drop("tag"))
 
 
+def _trimmed(line: Column) -> Column:
+    """``btrim`` walks the whole line, so it is called only for the few lines that need it."""
+    is_padded = reduce(operator.or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _with_keys(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Add a 128-bit ``line_id``, a 64-bit ``tag``, the ``length``, and ``keys``: its segments, then other probes."""
     length = F.col("length")
@@ -173,7 +183,7 @@ def _candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
     is_wanted = _may_be_similar(max_edits) & is_ordered & ~of_later("settled", "other_settled")
     met = probes.join(segments, ["key", "lane"]).where(is_wanted)
     later, earlier = of_later("line_id", "other_line_id"), of_later("other_line_id", "line_id")
-    return met.select(later.alias("line_id"), earlier.alias("earlier_id")).distinct()
+    return stored(met.select(later.alias("line_id"), earlier.alias("earlier_id")).distinct())
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
