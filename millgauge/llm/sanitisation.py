@@ -7,12 +7,11 @@ the entity's information content::
     log(p(e, t) / (p(e) p(t))) / -log p(e)
 
 It is 0 for unrelated terms and nears 1 for a term that never occurs without the entity. The probabilities are shares
-of all documents; ``p(e, t)`` counts those that have the term near the entity. Every term is credited with one further
+of all documents; ``p(e, t)`` counts those that have both, however far apart. Every term is credited with one further
 document without the entity, so that a single meeting weighs less than many.
 """
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -34,7 +33,8 @@ _TERM = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
 _TERMS_PER_TASK = 2**19
 _SCANNED = """
     mentions array<struct<start long, precedence int, end long, kind string, replacement string>>,
-    contexts array<struct<entity long, terms array<struct<term long, slot int>>>>,
+    entities array<long>,
+    terms array<long>,
     places array<array<struct<start long, end long, broader string>>>"""
 
 
@@ -44,15 +44,14 @@ def private_spans(
     broader_terms: Mapping[str, str] | None = None,
     generalise_at: float = 0.9,
     remove_at: float = 0.97,
-    context_words: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash`` and the ``spans`` to hide, by start and then by kind.
 
     A span has ``start`` and ``end`` (code points, end exclusive), a ``kind`` and a ``replacement``. The entities are
-    those of ``personal_data`` and the ``protected`` phrases; spans of different kinds may overlap. A word within
-    ``context_words`` of an entity is a span of kind ``term`` throughout that document if it discloses the entity: from
+    those of ``personal_data`` and the ``protected`` phrases; spans of different kinds may overlap. Any other word of a
+    document is a span of kind ``term`` throughout it if it discloses one of that document's entities: from
     ``generalise_at`` it becomes its entry in ``broader_terms`` (keyed in lower case) or else its class, and from
     ``remove_at`` it is removed. Documents without an entity get no spans.
 
@@ -61,13 +60,14 @@ def private_spans(
     """
     texts = keyed_texts(docs, id_column, text_column)
     detectors = [*DETECTORS, phrase_detector(protected)] if protected else DETECTORS
-    scan = per_text(lambda part: _scan(part, detectors, context_words, broader_terms or {}), _SCANNED)
+    scan = per_text(lambda part: _scan(part, detectors, broader_terms or {}), _SCANNED)
     scanned = stored(texts.select(*ROW_KEY, scan("text").alias("found")).select(*ROW_KEY, "found.*"))
 
-    contexts = scanned.select(*ROW_KEY, F.inline("contexts"))
-    meetings = contexts.select(*ROW_KEY, "entity", F.inline("terms"))
-    revealing = _disclosures(texts, contexts, meetings, scanned.count())
-    revealing = revealing.where(F.col("disclosure") >= min(generalise_at, remove_at))
+    total, threshold = scanned.count(), min(generalise_at, remove_at)
+    meetings = stored(_meetings(texts, scanned, total, threshold))
+    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    revealing = pairs.select("entity", "term", _disclosure(F.col("with_both"), total).alias("disclosure"))
+    revealing = revealing.where(F.col("disclosure") >= threshold)
     verdicts = attach(meetings, revealing, ["entity", "term"], "inner").groupBy(*ROW_KEY, "slot")
     verdicts = verdicts.agg((F.max("disclosure") >= remove_at).alias("removed")).groupBy(*ROW_KEY)
     verdicts = verdicts.agg(F.collect_list(F.struct("slot", "removed")).alias("hidden"))
@@ -105,14 +105,33 @@ def _replace(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join(parts) + text[done:]
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, meetings: DataFrame, total: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of every pair that meets."""
-    pairs = stored(meetings.groupBy("entity", "term").agg(F.count("*").alias("with_both")))
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counted = attach(attach(pairs, entities, ["entity"]), _document_frequencies(texts, pairs), ["term"])
+def _disclosure(with_both: Column, total: int) -> Column:
     information = F.log(F.lit(total) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / (F.col("with_term") + 1))
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+    return F.try_divide(information + F.log(with_both / (F.col("with_term") + 1)), information)
+
+
+def _meetings(texts: DataFrame, scanned: DataFrame, total: int, threshold: float) -> DataFrame:
+    """For each row, its pairs of ``entity`` and ``term`` whose frequencies allow a disclosure of ``threshold``.
+
+    A pair shares at most the documents of its rarer half. If even that is too few, it need not be counted.
+    """
+    terms = scanned.select(*ROW_KEY, F.posexplode("terms").alias("slot", "term"))
+    counted = attach(terms, _document_frequencies(texts, terms), ["term"], "inner")
+    pairs = attach(counted, _distinct_entities(scanned), ROW_KEY, "inner")
+    return pairs.where(_disclosure(F.least("with_entity", "with_term"), total) >= threshold)
+
+
+def _distinct_entities(scanned: DataFrame) -> DataFrame:
+    """``ROW_KEY``, ``entity`` and in how many documents that occurs, as ``with_entity``.
+
+    Entities that occur in exactly the same texts are disclosed alike, so one stands for all of them. A long list of
+    addresses found nowhere else thus meets each of its words once, not once per address.
+    """
+    held = scanned.select(*ROW_KEY, F.explode("entities").alias("entity"))
+    fingerprint = F.sum(F.col("text_hash").cast("decimal(28, 0)")).alias("fingerprint")
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"), fingerprint)
+    leaders = entities.groupBy("with_entity", "fingerprint").agg(F.min("entity").alias("entity")).drop("fingerprint")
+    return measured(attach(held, leaders, ["entity"], "inner").distinct())
 
 
 def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -143,9 +162,9 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return parts.groupBy("term").agg(F.sum("texts").alias("with_term"))
 
 
-def _scan(texts: pa.Array, detectors: Sequence[Detector], context_words: int, broader_terms: Mapping[str, str]) -> list:
-    """For each text: its entities' spans, the terms near each entity, and by their slots all their places."""
-    found = [([], [], [])] * len(texts)
+def _scan(texts: pa.Array, detectors: Sequence[Detector], broader_terms: Mapping[str, str]) -> list:
+    """For each text that has an entity: its entities' spans, its entities, its terms, and their places by slot."""
+    found = [([], [], [], [])] * len(texts)
     hints = "|".join(detector.hint for detector in detectors)
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, hints))
     words = Words(texts.take(suspects), NOT_ALPHANUMERIC)
@@ -159,33 +178,24 @@ def _scan(texts: pa.Array, detectors: Sequence[Detector], context_words: int, br
         ]
         if mentions:
             spans = [(start, precedence, end, kind, f"[{kind}]") for start, end, _, precedence, kind in mentions]
-            found[row] = spans, *_surroundings(text, terms, mentions, context_words, broader_terms)
+            entities = {xxhash.xxh3_64_intdigest(entity.encode()) - 2**63 for _, _, entity, *_ in mentions}
+            found[row] = spans, sorted(entities), *_terms_and_places(text, terms, mentions, broader_terms)
     return list(zip(*found))
 
 
-def _surroundings(
-    text: str, terms: np.ndarray, mentions: list[tuple], context_words: int, broader_terms: Mapping[str, str]
+def _terms_and_places(
+    text: str, terms: np.ndarray, mentions: list[tuple], broader_terms: Mapping[str, str]
 ) -> tuple[list, list]:
+    """A word inside an entity counts as a term, as it does in the document frequencies, but is no place to hide."""
     is_hidden = np.zeros(len(text), bool)
     for start, end, *_ in mentions:
         is_hidden[start:end] = True
     bounds = np.array([match.span() for match in _TERM.finditer(text)], np.int64).reshape(-1, 2)
     is_free = np.diff(offsets_of(is_hidden)[bounds]).ravel() == 0
-    terms, bounds = terms[is_free], bounds[is_free]
-    starts, near = bounds[:, 0].tolist(), {}
-    for start, _, entity, *_ in mentions:
-        after = bisect_left(starts, start)
-        near.setdefault(entity, set()).update(terms[max(after - context_words, 0) : after + context_words].tolist())
-    places = {term: [] for term in sorted(set().union(*near.values()))}
-    is_near = np.isin(terms, list(places))
-    for term, (start, end) in zip(terms[is_near].tolist(), bounds[is_near].tolist()):
+    places = {term: [] for term in terms.tolist()}
+    for term, (start, end) in zip(terms[is_free].tolist(), bounds[is_free].tolist()):
         places[term].append((start, end, _broader(text[start:end], broader_terms)))
-    slots = {term: slot for slot, term in enumerate(places)}
-    contexts = [
-        (xxhash.xxh3_64_intdigest(entity.encode()) - 2**63, [(term, slots[term]) for term in own])
-        for entity, own in near.items()
-    ]
-    return contexts, list(places.values())
+    return list(places), list(places.values())
 
 
 def _broader(word: str, broader_terms: Mapping[str, str]) -> str:

@@ -1,8 +1,10 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -76,7 +78,7 @@ def clinic(spark):
 def test_terms_are_generalised_or_removed_by_how_much_they_disclose(clinic):
     texts = dict(tuples(sanitise(clinic, private_spans(clinic, generalise_at=0.89))))
     assert [texts[0], texts[9]] == ["visit [name] [email]  u0", "Quimby alone"]
-    assert texts[11] == "[name]: visit [email] " + "visit " * 30 + "faraway, said [name]"
+    assert texts[11] == "[name]: visit [email] " + "visit " * 30 + "[word], [word] [name]"
 
 
 @pytest.mark.parametrize("threshold, expected", [(0.937, "a town"), (0.938, "Quimby")])
@@ -86,6 +88,43 @@ def test_disclosure_is_mutual_information_over_information_content(clinic, thres
     assert dict(tuples(sanitise(clinic, spans)))[0] == f"visit {expected} [email]  u0"
 
 
+def test_a_term_counts_however_far_it_is_from_the_entity(spark):
+    letters = [f"Quimby {'visit ' * gap}ann@example.com" for gap in [0] * 3 + [50] * 7]
+    docs = documents(spark, enumerate(letters + ["visit"] * 990))
+    texts = dict(tuples(sanitise(docs, private_spans(docs))))
+    assert [texts[0], texts[9]] == [" [email]", f" {'visit ' * 50}[email]"]
+
+
+def test_hidden_terms_equal_a_plain_count_of_all_pairs(spark):
+    rng, records = random.Random(1), []
+    for number in range(600):
+        owners = rng.sample(range(150), rng.choice([0, 0, 1, 3]))
+        names = [f"n{owner}" for owner in owners if rng.random() < 0.7]
+        records.append((number, " ".join([*names, prose(number, 60), *(f"n{one}@example.com" for one in owners)])))
+    records += records[:20] + [(None, text) for _, text in records[10:30]]
+    held = [(set(re.findall(r"\S+@\S+", text)), set(re.findall(r"\w+", text))) for _, text in records]
+    alone = Counter(one for entities, terms in held for one in entities | terms)
+    both = Counter((entity, term) for entities, terms in held for entity in entities for term in terms)
+
+    def hidden(text, entities):
+        for word in re.finditer(r"\S+", text):
+            shares = {entity: both[entity, word[0]] / (alone[word[0]] + 1) for entity in entities if "@" not in word[0]}
+            if any(1 + math.log(share, len(records) / alone[entity]) >= 0.75 for entity, share in shares.items()):
+                yield word.span()
+
+    expected = [(doc_id, list(hidden(text, entities))) for (doc_id, text), (entities, _) in zip(records, held)]
+    found = private_spans(documents(spark, records), generalise_at=0.75).collect()
+    spans = [(row.doc_id, [(one.start, one.end) for one in row.spans if one.kind == "term"]) for row in found]
+    assert any(places for _, places in expected) and in_order(spans) == in_order(expected)
+
+
+def test_every_name_in_a_long_list_of_addresses_is_hidden(spark):
+    listing = " ".join([*(f"Name{one}" for one in range(5000)), *(f"u{one}@example.com" for one in range(5000))])
+    docs = documents(spark, enumerate([listing] * 2 + ["visit"] * 998))
+    (spans,) = private_spans(docs).where("doc_id = 0").select("spans").first()
+    assert Counter(span.kind for span in spans) == {"email": 5000, "term": 5000}
+
+
 def test_protected_phrases_and_overlapping_spans(spark):
     docs = documents(spark, [(1, "😀 has Purple Fever, not purple fevers"), (2, "x me@10.0.0.1 y"), (3, None)])
     expected = [(1, "😀 has [protected], not purple fevers"), (2, "x [email] y"), (3, "")]
