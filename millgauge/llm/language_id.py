@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 
 _VERDICT = "lang_pred string, score double, bits double, rival_bits double, n_symbols long, rejected boolean"
 _CALIBRATION_FOLDS = 10
+_LIMIT_DIGITS = 6
 _SLICE_BYTES = 2**20
 
 
@@ -77,16 +78,25 @@ def fit_language_models(
 
     Rejection is calibrated on a tenth of the texts, scored by models that have not seen them. What the runner-up needs
     for a text shows what a foreign language costs; the limit lies halfway between that and the language's own mean,
-    plus ``deviations`` standard deviations for the text's length. A language without such a text rejects nothing.
+    plus ``deviations`` standard deviations for the text's length. A language that this tenth does not calibrate uses
+    another tenth. If that fails too, as with a single text, it takes the mean limit of the others, raised as far as
+    its own texts need.
     """
     use_small_batches()
     text, lang = text_of(labelled, text_column), column(labelled, lang_column).cast("string")
-    calibrates = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0
-    rows = labelled.select(text.alias("text"), lang.alias("lang"), calibrates.alias("calibrates")).dropna()
-    parts = rows.mapInArrow(lambda batches: _count(batches, order), "gram binary, lang string, seen long, fitted long")
-    counts = stored(parts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("seen", "fitted"))))
-    complete, partial = estimate_models(counts, ["seen", "fitted"], order, max_grams)
+    fold = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS))
+    rows = labelled.select(text.alias("text"), lang.alias("lang"), fold.alias("fold")).dropna()
+    rows = rows.withColumn("calibrates", F.col("fold") == 0)
+    complete, partial = estimate_models(_gram_counts(rows, order), ["seen", "fitted"], order, max_grams)
     limits = _calibrate(rows.where("calibrates"), LanguageModels(order, partial), deviations)
+    if missing := complete.keys() - limits.keys():
+        rare = _with_next_fold(rows.where(F.col("lang").isin(missing)))
+        _, refitted = estimate_models(_gram_counts(rare, order), ["seen", "fitted"], order, max_grams)
+        others = {name: model for name, model in partial.items() if name in limits}
+        limits |= _calibrate(rare.where("calibrates"), LanguageModels(order, others | refitted), deviations)
+    if missing := complete.keys() - limits.keys():
+        own = _calibrate(rows.where(F.col("lang").isin(missing)), LanguageModels(order, complete), deviations)
+        limits |= _pooled(missing, limits, own)
     return LanguageModels(order, complete, limits)
 
 
@@ -114,6 +124,19 @@ def _verdict(docs: DataFrame, models: LanguageModels, text_column: str) -> Colum
     return per_text(lambda texts: shared.value.judge(texts), _VERDICT, _SLICE_BYTES)(text_of(docs, text_column))
 
 
+def _with_next_fold(rows: DataFrame) -> DataFrame:
+    """The rows with a letter. Each language ``calibrates`` on the first fold after fold 0 in which it has any."""
+    lettered = stored(rows.where(F.col("text").rlike(r"\p{L}")))
+    folds = lettered.groupBy("lang").agg(F.min(F.nullifzero("fold")).alias("next_fold"))
+    return lettered.join(F.broadcast(folds), "lang").withColumn("calibrates", F.expr("fold <=> next_fold"))
+
+
+def _gram_counts(rows: DataFrame, order: int) -> DataFrame:
+    rows = rows.select("text", "lang", "calibrates")
+    parts = rows.mapInArrow(lambda batches: _count(batches, order), "gram binary, lang string, seen long, fitted long")
+    return stored(parts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("seen", "fitted"))))
+
+
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Partial counts of n-grams: ``seen`` in all texts, ``fitted`` in those that do not calibrate."""
     for batch in batches:
@@ -134,5 +157,17 @@ def _calibrate(unseen: DataFrame, models: LanguageModels, deviations: float) ->
     variance = F.avg(F.expr("n_symbols * bits * bits")) - own * own * F.avg("n_symbols")
     level, slack = (own + foreign) / 2, deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))
     # Mislabelled texts would blur the language's own mean.
-    limits = judged.where("lang_pred = lang AND bits >= 0").groupBy("lang").agg(F.round(level, 6), F.round(slack, 6))
+    rounded = F.round(level, _LIMIT_DIGITS), F.round(slack, _LIMIT_DIGITS)
+    limits = judged.where("lang_pred = lang AND bits >= 0").groupBy("lang").agg(*rounded)
     return {lang: (level, slack) for lang, level, slack in limits.collect()}
+
+
+def _pooled(
+    languages: set[str], calibrated: dict[str, tuple[float, float]], own: dict[str, tuple[float, float]]
+) -> dict[str, tuple[float, float]]:
+    """The mean of the ``calibrated`` limits, but no less than a language's ``own`` from the texts it was fitted on."""
+    if not (known := calibrated or own):
+        return {}
+    mean = np.mean(sorted(known.values()), axis=0)
+    # A text that two languages fit equally lies on the limit, and rounding must not reject it.
+    return {name: tuple((np.maximum(mean, own.get(name, mean)) + 10**-_LIMIT_DIGITS).tolist()) for name in languages}

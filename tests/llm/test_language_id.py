@@ -80,6 +80,26 @@ def test_an_unknown_language_another_script_and_noise_are_rejected(spark, data_d
     assert drop_unidentified(documents(spark, [(1, noise), (2, KOREAN)]), models).isEmpty()
 
 
+def test_rare_languages_get_a_limit_and_keep_their_own_texts(spark, tiny_dir):
+    docs = read_table(spark, tiny_dir, "documents").select("doc_id", "text", "lang")
+    french = tuples(docs.where("lang = 'fr' AND pmod(xxhash64(text), 10) != 0"))
+    rare = documents(spark, [*french[:10], (0, KOREAN, "ko")], LABELLED).select(docs.columns)
+    fitted = fit_language_models(docs.where("lang != 'fr'").union(rare))
+    assert fitted.limits.keys() == fitted.models.keys() and np.isfinite(list(fitted.limits.values())).all()
+
+    # Junk made up for the test, from letters that only the rare languages have.
+    junk = ["".join(random.Random(0).choices(letters, k=400)) for letters in ("éèêà", "이문ᚠᚢᚦᚨᚱᚲ")]
+    texts = [*junk, KOREAN, *(text for _, text, _ in french[:20])]
+    judged = tuples(identify_languages(documents(spark, enumerate(texts)), fitted), "doc_id", "lang_pred", "rejected")
+    assert [(doc_id, lang) for doc_id, lang, rejected in judged if rejected] == [(0, "fr"), (1, "ko")]
+
+
+def test_a_corpus_of_one_text_rejects_another_script(spark):
+    fitted = fit_language_models(documents(spark, [(1, "the cat sat on the mat", "en")], LABELLED))
+    docs = documents(spark, [(1, "the cat sat on the mat"), (2, KOREAN)])
+    assert tuples(drop_unidentified(docs, fitted), "doc_id") == [(1,)]
+
+
 def test_odd_rows_get_a_verdict_each(spark, models):
     docs = documents(spark, [*ODD_ROWS, (1, "12 34 ?!\N{COMBINING ACUTE ACCENT}")])
     judged = identify_languages(docs, models).collect()
