@@ -1,7 +1,7 @@
 """Estimating Kneser-Ney models from a table of n-gram counts of any size.
 
-Spark works out continuation counts, context totals and discounts from all n-grams. Only then are the rarest left out
-of the models, which must fit in every task; so that bound changes neither a discount nor the share of a kept n-gram.
+Spark works out continuation counts, context totals and discounts from all n-grams. The models keep them all unless the
+caller sets a bound, which is applied last and so changes neither a discount nor the share of a kept n-gram.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millgauge.llm.kneser_ney import KneserNey, Level
 from millgauge.session import stored
+from millgauge.sources.tables import small_table
 
 MAX_LANGUAGES = 1000
 SYMBOL_BYTES = 4
@@ -24,17 +25,17 @@ _TIE_GROUPS = 16
 
 
 def estimate_models(
-    counts: DataFrame, tallies: Sequence[str], order: int, max_grams: int
+    counts: DataFrame, tallies: Sequence[str], order: int, max_grams: int | None = None
 ) -> list[dict[str, KneserNey]]:
     """For each of the count columns ``tallies``, a model of every language that has any count in it.
 
-    ``counts`` has a row for each ``lang`` and ``gram``, which is ``order`` code points as bytes. Of each length, a
-    language keeps at most an equal share of ``max_grams`` n-grams: those that count most in the first of ``tallies``.
+    ``counts`` has a row for each ``lang`` and ``gram``, which is ``order`` code points as bytes. With ``max_grams``,
+    the languages share that many n-grams of each length, and keep those that count most in the first of ``tallies``.
     """
     grams = stored(_with_context_totals(_with_shorter_grams(counts, tallies, order), tallies))
     summaries = _summaries(grams, tallies, order)
-    allowed = max_grams * order // max(len(summaries), 1)
-    all_fit = all(summary.kinds <= allowed for summary in summaries.values())
+    allowed = _allowances(summaries, max_grams)
+    all_fit = all(summary.kinds <= allowed[key] for key, summary in summaries.items())
     kept = (grams if all_fit else _most_frequent(grams, tallies[0], allowed)).toArrow()
 
     def level(lang: str, size: int, tally: str) -> Level:
@@ -80,11 +81,26 @@ def _summaries(grams: DataFrame, tallies: Sequence[str], order: int) -> dict[tup
     return {(row.lang, row.size): row for row in found}
 
 
-def _most_frequent(grams: DataFrame, tally: str, allowed: int) -> DataFrame:
+def _allowances(summaries: dict[tuple[str, int], Row], max_grams: int | None) -> dict[tuple[str, int], int]:
+    """By language and length: equal shares of ``max_grams``, where what one language leaves goes to the others."""
+    allowed = {key: summary.kinds for key, summary in summaries.items()}
+    if max_grams is None:
+        return allowed
+    for size in {size for _, size in allowed}:
+        left, waiting = max_grams, sorted((key for key in allowed if key[1] == size), key=allowed.get)
+        for served, key in enumerate(waiting):
+            allowed[key] = min(allowed[key], left // (len(waiting) - served))
+            left -= allowed[key]
+    return allowed
+
+
+def _most_frequent(grams: DataFrame, tally: str, allowed: dict[tuple[str, int], int]) -> DataFrame:
     """At most ``allowed`` n-grams per language and length. Cut-offs come from the small table of counts of counts."""
     keys = ["lang", "size"]
     ranked = grams.withColumn("rank", F.struct(tally, F.pmod(F.xxhash64("gram"), F.lit(_TIE_GROUPS)).alias("tie")))
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("rank"))).alias("so_far")
     ranks = ranked.groupBy(*keys, "rank").count().select(*keys, "rank", so_far)
-    cuts = ranks.where(F.col("so_far") <= allowed).groupBy(*keys).agg(F.min("rank").alias("cut"))
+    records = [(*key, count) for key, count in allowed.items()]
+    shares = F.broadcast(small_table(grams.sparkSession, records, "lang string, size long, allowed long"))
+    cuts = ranks.join(shares, keys).where("so_far <= allowed").groupBy(*keys).agg(F.min("rank").alias("cut"))
     return ranked.join(F.broadcast(cuts), keys).where("rank >= cut").select(grams.columns)

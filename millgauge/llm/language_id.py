@@ -66,15 +66,15 @@ class LanguageModels:
 def fit_language_models(
     labelled: DataFrame,
     order: int = 4,
-    max_grams: int = 1_000_000,
+    max_grams: int | None = None,
     deviations: float = 4.0,
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> LanguageModels:
     """Learn from the whole text of every row that has a language and a letter. Repeated rows each count.
 
-    All n-grams count in the statistics. But the models travel to every task, so of each length a language holds at
-    most an equal share of ``max_grams``, and predicts its rarer n-grams from their shorter contexts.
+    The models hold all n-grams, and travel to every task. A caller short of memory may set ``max_grams``: they then
+    hold that many of each length between them, and predict the rarer n-grams from their shorter contexts.
 
     Rejection is calibrated on a tenth of the texts, scored by models that have not seen them. What the runner-up needs
     for a text shows what a foreign language costs; the limit lies halfway between that and the language's own mean,

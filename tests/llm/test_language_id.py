@@ -11,6 +11,7 @@ import pytest
 
 from millgauge.llm import queries
 from millgauge.llm.batches import broadcast_with_code
+from millgauge.llm.gram_statistics import estimate_models
 from millgauge.llm.language_id import drop_unidentified, fit_language_models, identify_languages
 from millgauge.sources.tables import read_table
 from tests.helpers import by, rows, write_tables
@@ -136,6 +137,18 @@ def test_pruned_models_keep_their_bound_and_the_whole_corpus_s_statistics(spark,
     assert total_probability(small, " th") == pytest.approx(1)
 
 
+def letter_counts(spark, size):
+    """Ten of ``size`` letters belong to a small language, the others to a large one."""
+    columns = "if(id < 10, 'small', 'large') AS lang", "unhex(lpad(hex(id), 8, '0')) AS gram", "id + 1 AS seen"
+    return spark.range(size).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("size, max_grams, expected", [(100, 100, 90), (200, 100, 90), (1_000_020, None, 1_000_010)])
+def test_a_language_loses_grams_only_to_a_bound_that_is_used_up(spark, size, max_grams, expected):
+    (fitted,) = estimate_models(letter_counts(spark, size), ["seen"], 1, max_grams)
+    assert {name: len(model._levels[0][0].hashes) for name, model in fitted.items()} == {"small": 10, "large": expected}
+
+
 def test_broadcast_models_load_where_the_package_is_not_installed(spark, models, tmp_path):
     program = "import pickle, sys; print(*pickle.load(open(sys.argv[1], 'rb')).models, 'millgauge' in sys.modules)"
     command = [sys.executable, "-c", program, broadcast_with_code(spark, models)._path]
