@@ -14,6 +14,7 @@ from millgauge.models.logistic import Variant, fit_logistic, search_logistic
 from millgauge.models.preparation import standardizing_stages
 from millgauge.models.search import ESTIMATE, ModelSearch, positive_probability
 from millgauge.plans import sensor_batch, sensor_training, serving, station_training, stored_uploads
+from millgauge.session import BLOCK_ROWS_SETTING
 from millgauge.sources.tables import read_table, small_table
 from millgauge.vocabulary import CORE_MEASURES, MODES
 from tests.helpers import assert_same_rows, auc, by, connect, grouped, matrix, pick, rows, write_tables
@@ -73,6 +74,24 @@ def test_each_group_gets_the_variant_that_suits_it(spark, any_blocks):
     assert_optimal(points[1::2], labels[1::2], np.r_[wide["intercept"], wide["coefficients"]], wide["objective"])
 
 
+def test_the_leaderboard_does_not_depend_on_the_size_of_blocks(spark, configure):
+    random = np.random.default_rng(13)
+    points, keys = random.normal(size=(900, 4)), [None] * 600 + [1] * 250 + [2] * 50
+    labels = (points[:, 3] + 2 * random.normal(size=900) > 0).astype(int)
+    # With a single failure, one fold of the second group is left to learn from one class.
+    labels[600:850] = np.arange(250) == 0
+    records = zip(range(900), keys, points.tolist(), labels)
+    table = small_table(spark, records, "id long, key int, point array<double>, label int")
+
+    def losses():
+        _, board = search_logistic(table, ["key"], "id", [Variant("first", 0.05, 1), Variant("all", 0.05)])
+        return {(row.key, row.model_name, row.model_rank): row.log_loss for row in board.collect()}
+
+    whole = losses()
+    configure({BLOCK_ROWS_SETTING: "100"})
+    assert len(whole) == 6 and losses() == pytest.approx(whole, abs=1e-7)
+
+
 def test_failure_leaderboard(spark, data_dir, sql, warehouse):
     labels = [row["machine_failure"] for row in sql(f"FROM sensor_readings WHERE {USABLE}")]
     board = rows(sensor_training.model_leaderboard(spark, data_dir, warehouse).orderBy("model_rank"))
