@@ -1,7 +1,7 @@
 """Running NumPy over texts in slices of bounded size. A text is never cut; a long one ends its slice."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +37,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         pool.release_unused()
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts whose column ``text`` has about ``limit`` bytes."""
+    for batch in batches:
+        for part in slices(batch[text], limit):
+            yield batch[: len(part)]
+            batch = batch[len(part) :]
+
+
 def per_text(
     function: Callable[[pa.Array], Sequence], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -77,3 +85,15 @@ def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """``values`` cut into lists at ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For parts of these sizes laid end to end: each element's part, and its place in that part."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) - offsets_of(sizes)[owners]
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of valid UTF-8 ``texts`` end to end, and the offsets that divide them."""
+    joined = pc.binary_join(lists([0, len(texts)], texts.cast(pa.string())), "")[0].as_py()
+    return np.frombuffer(joined.encode("utf-32-le"), np.uint32), offsets_of(pc.utf8_length(texts).to_numpy())

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole input table: ``documents``, ``pages`` or ``benchmark`` in ``data_dir``."""
+"""Each operator applied to a whole input table: ``documents``, ``pages``, ``benchmark`` or ``labels``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from millgauge.llm.near_dedup import near_duplicate_groups
 from millgauge.llm.packing import pack_documents
 from millgauge.llm.personal_data import DETECTORS
 from millgauge.llm.sanitisation import private_spans
+from millgauge.llm.token_alignment import align_tokens, count_links
 from millgauge.llm.token_counts import length_histogram
+from millgauge.llm.toxicity import fit_toxicity_model, toxicity_scores
 from millgauge.llm.warc import capture_records, read_archives, resolve_revisits, write_archives
+from millgauge.operators.groups import measured
 from millgauge.session import scratch_folder, stored
 from millgauge.sources.tables import read_table, spread
 
@@ -107,5 +110,30 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir), capacity=2048)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how its byte-level and its SentencePiece tokens line up, and how usual their links are."""
+    docs = _documents(spark, data_dir)
+    links = F.size("link_counts").cast("long")
+    return align_tokens(docs, count_links(docs)).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        links.alias("n_groups"),
+        links.alias("n_links"),
+        F.size(F.array_remove("link_is_best", False)).cast("long").alias("n_best"),
+        F.aggregate("link_counts", F.lit(0).cast("long"), lambda total, count: total + count).alias("count_sum"),
+        F.when(links > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier that never sees the labels of the ``held_out`` fifth."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity_scores(docs, fit_toxicity_model(docs.join(measured(labels), "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
