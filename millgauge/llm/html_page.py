@@ -3,6 +3,9 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import filterfalse
+
+import xxhash
 
 # Tags by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -10,7 +13,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
-_CONTAINERS = frozenset("article body center div main section td".split())
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("dl ol ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_NEXT = frozenset("a dd dt li option td th tr".split())
@@ -20,18 +23,26 @@ _BOILERPLATE = frozenset(
 _TAG_WEIGHTS = {"article": 2.0, "main": 1.5, "body": 0.7}
 _HEADLINE_WEIGHT = 2.0
 
-# Words of classes, ids and roles that mark boilerplate, and that mark an article.
-_BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle alert banner complementary consent contentinfo copyright dialog disqus foot gdpr masthead "
-    "modal nav notice pager pagination popup promo related replies reply responses share sharing side signup social "
-    "subscribe teaser teasers toolbar topbar widget".split()
+# Words of classes, ids and roles that mark boilerplate, and those of them that mark reader comments.
+_BOILERPLATE_WORD = re.compile(
+    "ads?|adsbygoogle|complementary|contentinfo|disqus|gdpr|masthead|nav|pager|pagination|popup|promo|signup|subscribe|"
+    "teasers?|toolbar|topbar|.*(?:advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigation|newsletter|"
+    "sidebar|sponsor).*"
 )
-_BOILERPLATE_STEMS = re.compile(
-    "advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|navigation|newsletter|sidebar|sponsor", re.IGNORECASE
+_COMMENT_WORD = re.compile("comment(?!ar)|discussion|disqus|repl(?:y|ies)|responses")
+# Words that an article may also be about. They mark boilerplate only among words that tell nothing but layout.
+_AMBIGUOUS_WORDS = frozenset(
+    "alert banner consent copyright dialog discussion foot modal notice related replies reply responses share sharing "
+    "side social widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Classes like these describe what an element has or is about, not what it is.
-_MODIFIER = re.compile(r"(?:has|no|with|without|category|tag)[-_]")
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box buttons col column container form icons inner item items js left links "
+    "list media outer page panel posts primary rail reader right secondary section site slot stories text thread tools "
+    "top unit user wrap wrapper".split()
+)
+# Classes like these describe what an element has, is about or is set to, not what it is.
+_MODIFIER = re.compile(r"(?:has|no|with|without|category|tag)[-_]|.*[-_](?:open|closed|enabled|disabled)$")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
 
 _MARKUP = re.compile(
@@ -43,10 +54,15 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to read very long numbers. Eight digits after any zeros are already beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
-_PATH_STEPS = 8
+# Beyond this length a path goes on from a hash of its beginning, which keeps deep pages linear.
+_SPELT_PATH = 256
 
+# A marked element is left out of the text around it. But a wrapper of the whole page may bear a mark too, so the
+# containers in it still compete, at a part of their score: a large one if they promise an article, else a small one.
+_PROMISING_SHARE, _DOUBTFUL_SHARE = 0.5, 0.01
 # How much of its best inner container, and of each other one, a container gains. The others are as often a sidebar or
 # a thread of comments as a further section, so a wrapper wins only if together they outweigh the best one.
 _BEST_SHARE, _OTHER_SHARE = 0.8, 0.2
@@ -56,51 +72,70 @@ class Element:
     """A tag, with the amount of text below it. Containers have a ``path`` of their own; other tags share theirs."""
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
-        self.tag, self.parent, self.path = tag, parent, parent.path if parent else ()
+        self.tag, self.parent, self.path, self.label = tag, parent, parent.path if parent else "", ""
         self.weight, self.dropped, self.has_headline = _TAG_WEIGHTS.get(tag, 1.0), tag in _BOILERPLATE, False
         # An article within an article is a reader's comment or a teaser.
-        self.marked = tag == "form" or tag == "article" and parent.in_article
+        self.in_comments = tag == "article" and parent.in_article
+        self.marked = tag == "form" or self.in_comments
+        self.under_mark = False
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.in_header = bool(parent and parent.in_header) and tag not in _HEADINGS
         self.chars = self.link_chars = self.prose = self.best_part = 0
         self.links = int(tag == "a")
-        self.label, words = self._read(attributes) if attributes else ("", set())
-        if tag == "header" or "header" in words:
+        if tag == "header":
             # Of an article's own header, the headline belongs to the text.
             self.in_header, self.dropped = self.in_article, not self.in_article
+        if attributes:
+            self._read(attributes)
         if tag in _CONTAINERS:
-            self.path = (*self.path[1 - _PATH_STEPS :], tag + _SERIAL_NUMBER.sub("#", self.label))
+            above = self.path if len(self.path) <= _SPELT_PATH else xxhash.xxh3_128_hexdigest(self.path.encode())
+            self.path = f"{above}>{tag}{_SERIAL_NUMBER.sub('#', self.label)}".removeprefix(">")
 
-    def _read(self, attributes: str) -> tuple[str, set[str]]:
-        """Apply what the attributes say. Returns a label of the classes or the id, and their words."""
+    def _read(self, attributes: str) -> None:
+        """Apply what the attributes say. Names never drop a part of a sentence, so those of inline tags say nothing."""
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
             self.dropped = True
-        if self.tag in _HEADINGS:
-            # A heading's id is made of its own words.
-            values.pop("id", None)
-        if not (names := " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()):
-            return "", set()
-        described = " ".join(name for name in names if not _MODIFIER.match(name))
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", described)}
-        self.marked |= bool(words & _BOILERPLATE_WORDS or _BOILERPLATE_STEMS.search(described))
-        if not words.isdisjoint(_ARTICLE_WORDS):
-            self.weight = max(self.weight, _TAG_WEIGHTS["main"])
+        if self.tag in _INLINE:
+            return
+        for key in ("class", "id", "role", "itemprop"):
+            for name in filterfalse(_MODIFIER.match, values.get(key, "").split()):
+                self._read_name({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}, is_id=key == "id")
         own = (values.get("class") or values.get("id", "")).lower().split()
-        return "".join(sorted({"." + name for name in own if not _MODIFIER.match(name)})), words
+        self.label = "".join(sorted({"." + name for name in filterfalse(_MODIFIER.match, own)}))
+
+    def _read_name(self, words: set[str], is_id: bool) -> None:
+        """An id is often made of the words of a heading, and that of a heading or a section nearly always is."""
+        if is_id and self.tag in _HEADINGS:
+            return
+        certain = set(filter(_BOILERPLATE_WORD.fullmatch, words))
+        ambiguous = set() if is_id and self.tag == "section" and not certain else words & _AMBIGUOUS_WORDS
+        others = words - certain - ambiguous - _LAYOUT_WORDS
+        if certain and not is_id or (certain or ambiguous) and not others:
+            self.marked = True
+            self.in_comments |= any(map(_COMMENT_WORD.search, words))
+        elif others == {"header"} and self.tag in ("div", "section"):
+            self.in_header, self.marked = self.in_article, self.marked or not self.in_article
+        elif words & _ARTICLE_WORDS:
+            self.weight = max(self.weight, _TAG_WEIGHTS["main"])
 
     @property
     def score(self) -> float:
-        """Text outside links less text inside them, fading with depth, and weighted by what the tag promises."""
-        return self.content * self.weight * (_HEADLINE_WEIGHT if self.has_headline and self.parent else 1)
+        """Text outside links less text inside them, fading with depth, and weighted by what tags and names promise."""
+        score = self.content * self.weight * (_HEADLINE_WEIGHT if self.has_headline and self.parent else 1)
+        return score * (_PROMISING_SHARE if self.is_promising else _DOUBTFUL_SHARE) if self.under_mark else score
+
+    @property
+    def is_promising(self) -> bool:
+        return (self.weight > 1 or self.has_headline) and not self.in_comments
 
     @property
     def content(self) -> float:
         return self.prose + (_BEST_SHARE - _OTHER_SHARE) * self.best_part
 
     def absorb(self, child: "Element") -> None:
-        """Count the text of a child that is not dropped."""
+        """Count the text of a child that is neither dropped nor marked."""
         self.chars += child.chars
         self.link_chars += child.link_chars
         self.links += child.links
@@ -114,31 +149,32 @@ class Element:
 
 
 class Page:
-    """``containers`` holds the page's containers outside boilerplate, in page order, by generalised path."""
+    """``containers`` holds the page's containers outside boilerplate tags, in page order, by generalised path."""
 
     def __init__(self, html: str):
         self._elements, self._texts = [Element("body", "", None)], []
-        self._parse(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        self._parse(_LONG_REFERENCE.sub(r"&#0\1", html))
         self._measure()
         self.containers: dict[str, list[Element]] = {}
         for element in self._elements:
             if element.tag in _CONTAINERS and not element.dropped:
-                self.containers.setdefault(">".join(element.path), []).append(element)
+                self.containers.setdefault(element.path, []).append(element)
 
     def best_path(self) -> str | None:
         """The path of the container with the highest score; of equals, the first. None without any text."""
-        filled = [(path, one) for path, same in self.containers.items() for one in same if one.chars]
-        return max(filled, key=lambda pair: pair[1].score)[0] if filled else None
+        filled = [one for same in self.containers.values() for one in same if one.chars]
+        eligible = [one for one in filled if one.is_promising or not (one.marked or one.in_comments)]
+        return max(eligible, key=lambda element: element.score).path if eligible else None
 
     def text_at(self, path: str | None) -> str:
         """The text of the best container at ``path``, and of those beside it that are marked as more of the same."""
         if not (alike := self.containers.get(path)):
             return ""
-        best = max(alike, key=lambda element: (element.has_headline, element.score))
+        best = max(alike, key=lambda element: (not element.marked, element.has_headline, element.score))
         is_part = best.tag == "section" or best.label and best.tag != "article" and not best.has_headline
-        inside = {one for one in alike if one.label == best.label} if is_part else {best}
+        inside = {one for one in alike if (one.label, one.marked) == (best.label, best.marked)} if is_part else {best}
         for element in self._elements:
-            if element.parent in inside and not element.dropped:
+            if element.parent in inside and not (element.dropped or element.marked):
                 inside.add(element)
         return " ".join("".join(text for text, owner in self._texts if owner is None or owner in inside).split())
 
@@ -167,7 +203,7 @@ class Page:
                 self._texts.append((unescape(text), stack[-1]))
 
     def _measure(self) -> None:
-        """Add up the text from the leaves to the root, then hand down which elements are dropped."""
+        """Add up the text from the leaves to the root, then hand down which elements are dropped or marked."""
         for text, owner in self._texts:
             if owner:
                 size = len(text.strip())
@@ -179,13 +215,16 @@ class Page:
             parent = element.parent
             if element in wrappers or element.tag == "main" or element.tag == "h1" and element.in_article:
                 # A form or a suspicious class around the article itself is mere layout.
+                element.marked = element.in_comments = False
                 wrappers.add(parent)
-            elif element.marked or _is_menu(element):
-                element.dropped = True
-            if not element.dropped:
+            elif _is_menu(element):
+                element.marked = True
+            if not (element.dropped or element.marked):
                 parent.absorb(element)
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped
+            element.in_comments |= element.parent.in_comments
+            element.under_mark = element.marked or element.parent.under_mark
 
 
 def _is_menu(element: Element) -> bool:
