@@ -58,7 +58,10 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """The training rows of pieces packed ``with_ids``: ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``."""
+    """The training rows of pieces packed ``with_ids``: ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``.
+
+    Null and repeated ids are listed once per piece. Other columns are ignored, and no pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     gathered = pieces.groupBy("sequence_id").agg(parts)
     return gathered.selectExpr(

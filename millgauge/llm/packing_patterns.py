@@ -55,6 +55,10 @@ class SumIndex:
         """The greatest length in stock, or 0."""
         return int(np.flatnonzero(self.stock).max(initial=0))
 
+    def largest_sum(self, gap: int) -> int:
+        """The most of ``gap`` that up to three available pieces can fill."""
+        return int(np.flatnonzero(self.ways[:, : gap + 1].any(axis=0))[-1])
+
     def complement(self, gap: int) -> list[int] | None:
         """The fewest available lengths that fill ``gap`` exactly, or None if it takes more than three."""
         sizes = np.flatnonzero(self.ways[:, gap])
@@ -73,16 +77,33 @@ class SumIndex:
 
 
 def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use up exactly ``counts`` pieces of each length: full ones first, then best fit for the rest."""
+    """Patterns that use up exactly ``counts`` pieces of each length: full ones first, then best fit for the rest.
+
+    Where short pieces are scarce, that spends them on each other while long pieces are left alone. So unless the plan
+    is as small as any can be, it is compared with one that gives each such piece its nearest fill at once, and with
+    one in which all pieces count as the rest. The first of the smallest is taken.
+    """
     full, residual = exact_patterns(counts, capacity)
-    return full + best_fit_patterns(residual, capacity)
+    plans = [full + best_fit_patterns(residual, capacity)]
+    if (_sequence_count(plans[0]) - 1) * capacity >= sum(length * count for length, count in counts.items()):
+        plans += [exact_patterns(counts, capacity, or_nearest=True)[0], best_fit_patterns(counts, capacity)]
+    return min(plans, key=_sequence_count)
+
 
+def _sequence_count(patterns: list[Pattern]) -> int:
+    return sum(copies for _, copies in patterns)
 
-def exact_patterns(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], dict[int, int]]:
-    """Patterns without padding, longest pieces first, and the counts of the pieces that found no complement."""
+
+def exact_patterns(
+    counts: Mapping[int, int], capacity: int, or_nearest: bool = False
+) -> tuple[list[Pattern], dict[int, int]]:
+    """Patterns without padding, longest pieces first, and the counts of the pieces that found no complement.
+
+    With ``or_nearest`` such a piece takes the combination that leaves the least padding, so none is left over.
+    """
     index, patterns, residual = SumIndex(counts, capacity), [], {}
     while anchor := index.longest():
-        if contents := _exact_contents(index, capacity):
+        if contents := _exact_contents(index, capacity, or_nearest):
             copies = int(min(index.stock[length] // times for length, times in contents.items()))
             patterns.append(Pattern(tuple(contents.items()), copies))
             for length, times in contents.items():
@@ -93,7 +114,7 @@ def exact_patterns(counts: Mapping[int, int], capacity: int) -> tuple[list[Patte
     return patterns, residual
 
 
-def _exact_contents(index: SumIndex, capacity: int) -> Counter | None:
+def _exact_contents(index: SumIndex, capacity: int, or_nearest: bool) -> Counter | None:
     """Open a sequence with the longest piece, and more while no triple could span the gap; then close it exactly."""
     opening, gap = Counter(), capacity
     while (length := index.longest()) and (not opening or gap > _LARGEST_COMBINATION * length):
@@ -101,7 +122,7 @@ def _exact_contents(index: SumIndex, capacity: int) -> Counter | None:
         index.add(length, -times)
         opening[length] += times
         gap -= times * length
-    closing = index.complement(gap)
+    closing = index.complement(index.largest_sum(gap) if or_nearest else gap)
     for length, times in opening.items():
         index.add(length, times)
     return None if closing is None else opening + Counter(closing)

@@ -68,7 +68,10 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Per distinct ``context_limit``: the ``docs_truncated``, ``tokens_kept`` and ``tokens_lost`` by cutting there."""
+    """Per distinct ``context_limit``: the ``docs_truncated``, ``tokens_kept`` and ``tokens_lost`` by cutting there.
+
+    A document of exactly that length is not cut, so null and empty texts never are. An empty histogram gives no rows.
+    """
     asked = histogram.withColumn("context_limit", F.explode(F.lit(sorted(set(limits))).cast("array<long>")))
     cuts_all = "context_limit < n_tokens AND docs_longer + n_docs = total_docs"
     is_last_whole = "context_limit >= n_tokens AND (next_length IS NULL OR context_limit < next_length)"
@@ -83,7 +86,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Per distinct ``share``: the smallest ``n_tokens`` that at least this share of the documents does not exceed."""
+    """Per distinct ``share``: the smallest ``n_tokens`` that at least this share of the documents does not exceed.
+
+    Null and empty texts count with length 0, and repeated rows each time. An empty histogram gives no rows.
+    """
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("Shares must lie between 0 and 1.")
     exact = F.lit([Decimal(str(share)) for share in set(shares)]).cast("array<decimal(13, 12)>")

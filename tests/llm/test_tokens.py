@@ -142,5 +142,27 @@ def test_complements_beat_best_fit_and_plans_do_not_grow_with_the_corpus():
     assert sum(copies for _, copies in best_fit_patterns(counts, 100)) == 11 * 10**9
 
 
+def sequence_count(patterns):
+    return sum(copies for _, copies in patterns)
+
+
+@given(length_counts)
+@settings(deadline=None, database=None)
+def test_a_plan_is_never_larger_than_best_fit(counts):
+    assert sequence_count(plan_patterns(counts, 40)) <= sequence_count(best_fit_patterns(counts, 40))
+
+
+@pytest.mark.parametrize(
+    "shape, parameters",
+    [("uniform", (1, 2049, 1000)), ("normal", (1000, 400, 2000)), ("normal", (700, 120, 200_000))],
+)
+def test_corpora_with_few_short_texts_pack_at_least_as_well_as_by_best_fit(shape, parameters):
+    counts = Counter(getattr(np.random.default_rng(1), shape)(*parameters).clip(1, 2048).astype(int).tolist())
+    assert sequence_count(plan_patterns(counts, 2048)) <= sequence_count(best_fit_patterns(counts, 2048))
+
+
 def test_no_rows_give_no_rows(spark):
+    histogram = length_histogram(documents(spark, []))
+    assert truncated_totals(histogram, [8]).isEmpty() and length_quantiles(histogram, [0.5]).isEmpty()
+    assert sequences(pack_documents(documents(spark, []), with_ids=True)).isEmpty()
     assert length_histogram(documents(spark, [])).isEmpty() and pack_documents(documents(spark, [])).isEmpty()
