@@ -17,7 +17,6 @@ from millgauge.llm.kneser_ney import KneserNey, Level
 from millgauge.session import stored
 from millgauge.sources.tables import small_table
 
-MAX_LANGUAGES = 1000
 SYMBOL_BYTES = 4
 
 _DEFAULT_DISCOUNT = 0.75
@@ -33,7 +32,7 @@ def estimate_models(
     the languages share that many n-grams of each length, and keep those that count most in the first of ``tallies``.
     """
     grams = stored(_with_context_totals(_with_shorter_grams(counts, tallies, order), tallies))
-    summaries = _summaries(grams, tallies, order)
+    summaries = _summaries(grams, tallies)
     allowed = _allowances(summaries, max_grams)
     all_fit = all(summary.kinds <= allowed[key] for key, summary in summaries.items())
     kept = (grams if all_fit else _most_frequent(grams, tallies[0], allowed)).toArrow()
@@ -67,7 +66,7 @@ def _with_context_totals(grams: DataFrame, tallies: Sequence[str]) -> DataFrame:
     return placed.withColumns(totals).drop("context")
 
 
-def _summaries(grams: DataFrame, tallies: Sequence[str], order: int) -> dict[tuple[str, int], Row]:
+def _summaries(grams: DataFrame, tallies: Sequence[str]) -> dict[tuple[str, int], Row]:
     """By language and length: how many ``kinds`` of n-gram there are, and the discount for each of ``tallies``."""
 
     def discount(tally: str) -> Column:
@@ -75,10 +74,7 @@ def _summaries(grams: DataFrame, tallies: Sequence[str], order: int) -> dict[tup
         return F.coalesce(once / (once + 2 * twice), F.lit(_DEFAULT_DISCOUNT)).alias(tally)
 
     summaries = grams.groupBy("lang", "size").agg(F.count("*").alias("kinds"), *map(discount, tallies))
-    found = summaries.orderBy("lang", "size").take(MAX_LANGUAGES * order + 1)
-    if len(found) > MAX_LANGUAGES * order:
-        raise ValueError(f"The language column has too many values; at most {MAX_LANGUAGES} can be learned.")
-    return {(row.lang, row.size): row for row in found}
+    return {(row.lang, row.size): row for row in summaries.orderBy("lang", "size").collect()}
 
 
 def _allowances(summaries: dict[tuple[str, int], Row], max_grams: int | None) -> dict[tuple[str, int], int]:

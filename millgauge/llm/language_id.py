@@ -1,8 +1,8 @@
 """Language identification by one character language model per language.
 
-Spark counts the n-grams of all labelled documents. A text gets the language whose model needs the fewest bits per
-character for it. It is rejected if it needs more than that language's own texts plausibly do, even when every stretch
-of it may take its own best language; so a text that quotes another known language stays.
+Spark counts the n-grams of a bounded sample of the labelled documents. A text gets the language whose model needs the
+fewest bits per character for it. It is rejected if it needs more than that language's own texts plausibly do, even when
+every stretch of it may take its own best language; so a text that quotes another known language stays.
 """
 
 import math
@@ -11,13 +11,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millgauge.functions.draws import draw
 from millgauge.llm.batches import broadcast_with_code, per_text, slices, use_small_batches
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.gram_statistics import SYMBOL_BYTES, estimate_models
 from millgauge.llm.kneser_ney import CharacterGrams, KneserNey
+from millgauge.operators.groups import measured
+from millgauge.operators.ordering import top_per_group
 from millgauge.session import stored
 
 UNDETERMINED = "und"
@@ -70,10 +73,14 @@ def fit_language_models(
     deviations: float = 4.0,
     text_column: str = "text",
     lang_column: str = "lang",
+    max_texts: int = 1000,
+    max_bytes: int = 2**23,
 ) -> LanguageModels:
-    """Learn from the whole text of every row that has a language and a letter. Repeated rows each count.
+    """Learn from a bounded random sample of the rows that have a language and a letter.
 
-    The models hold all n-grams, and travel to every task. A caller short of memory may set ``max_grams``: they then
+    Each language draws distinct texts by their hash until it has ``max_texts`` or its equal share of ``max_bytes``.
+    They are read whole, and all rows that repeat them count. The models hold all n-grams of these texts and travel to
+    every task, so they stop growing with the corpus. A caller short of memory may also set ``max_grams``: they then
     hold that many of each length between them, and predict the rarer n-grams from their shorter contexts.
 
     Rejection is calibrated on a tenth of the texts, scored by models that have not seen them. What the runner-up needs
@@ -86,6 +93,7 @@ def fit_language_models(
     text, lang = text_of(labelled, text_column), column(labelled, lang_column).cast("string")
     fold = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS))
     rows = labelled.select(text.alias("text"), lang.alias("lang"), fold.alias("fold")).dropna()
+    rows = _sampled(rows.where(F.col("text").rlike(r"\p{L}")), max_texts, max_bytes)
     rows = rows.withColumn("calibrates", F.col("fold") == 0)
     complete, partial = estimate_models(_gram_counts(rows, order), ["seen", "fitted"], order, max_grams)
     limits = _calibrate(rows.where("calibrates"), LanguageModels(order, partial), deviations)
@@ -124,11 +132,22 @@ def _verdict(docs: DataFrame, models: LanguageModels, text_column: str) -> Colum
     return per_text(lambda texts: shared.value.judge(texts), _VERDICT, _SLICE_BYTES)(text_of(docs, text_column))
 
 
+def _sampled(rows: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """The rows whose text is among the first that its language draws. Only hashes and sizes are shuffled."""
+    lot = draw("language sample", "text")
+    lots = rows.select("lang", lot.alias("lot"), F.octet_length("text").alias("bytes")).distinct()
+    firsts = stored(top_per_group(lots, ["lang"], ["lot"], max_texts, "draw_no"))
+    share = max_bytes / max(firsts.where("draw_no = 1").count(), 1)
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("lot")) - F.col("bytes")
+    drawn = firsts.withColumn("before", before).where(F.col("before") < share)
+    cuts = measured(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
+    return stored(rows.join(cuts, "lang").where(lot <= F.col("last_lot")).drop("last_lot"))
+
+
 def _with_next_fold(rows: DataFrame) -> DataFrame:
-    """The rows with a letter. Each language ``calibrates`` on the first fold after fold 0 in which it has any."""
-    lettered = stored(rows.where(F.col("text").rlike(r"\p{L}")))
-    folds = lettered.groupBy("lang").agg(F.min(F.nullifzero("fold")).alias("next_fold"))
-    return lettered.join(F.broadcast(folds), "lang").withColumn("calibrates", F.expr("fold <=> next_fold"))
+    """Each language ``calibrates`` on the first fold after fold 0 in which it has any rows."""
+    folds = rows.groupBy("lang").agg(F.min(F.nullifzero("fold")).alias("next_fold"))
+    return rows.join(measured(folds), "lang").withColumn("calibrates", F.expr("fold <=> next_fold"))
 
 
 def _gram_counts(rows: DataFrame, order: int) -> DataFrame:

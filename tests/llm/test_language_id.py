@@ -1,10 +1,12 @@
 import math
 import random
+import re
 import string
 import subprocess
 import sys
 import zlib
 from collections import Counter
+from functools import cache, partial
 
 import numpy as np
 import pytest
@@ -55,6 +57,36 @@ def test_the_model_equals_the_textbook_recursion(spark):
     assert total_probability(model, "th") == pytest.approx(1)
 
 
+def test_predictions_equal_those_of_a_plain_classifier(spark):
+    def grams(text):
+        spelt = "  " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+        return [spelt[at : at + 3] for at in range(len(spelt) - 2)]
+
+    taught = {"de": "Die Katze saß auf der Matte.", "en": "The cat sat on the mat.", "fr": "Le chat est sur le tapis."}
+    fitted = fit_language_models(documents(spark, [(1, text, lang) for lang, text in taught.items()], LABELLED), 3)
+    chances = {lang: cache(partial(textbook_probability, Counter(grams(text)))) for lang, text in taught.items()}
+    texts = ["the mat sat", "der Kater", "at", "le tapis est chat", "xyzzy qwq vvv jjj 한글", "e"]
+    judged = rows(identify_languages(documents(spark, enumerate(texts)), fitted))
+    for row in judged:
+        own = grams(texts[row["doc_id"]])
+        costs = {lang: -sum(math.log2(chance(gram)) for gram in own) for lang, chance in chances.items()}
+        best = min(costs, key=costs.get)
+        score, (level, slack) = 1 / sum(2 ** (costs[best] - cost) for cost in costs.values()), fitted.limits[best]
+        assert (row["lang_pred"], row["score"]) == (best, pytest.approx(score))
+        assert row["rejected"] == (costs[best] / len(own) > level + slack / math.sqrt(len(own)))
+    assert {row["rejected"] for row in judged} == {False, True}
+
+
+@pytest.mark.parametrize("bound", [{"max_texts": 50}, {"max_bytes": 30_000}])
+def test_the_models_stop_growing_with_the_corpus(spark, bound):
+    # Texts made up of random Chinese characters, in which hardly any n-gram repeats.
+    chance = random.Random(2)
+    texts = ["".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(200)) for _ in range(1000)]
+    for count in (100, 1000):
+        fitted = fit_language_models(documents(spark, [(1, text, "zh") for text in texts[:count]], LABELLED), **bound)
+        assert len(fitted.models["zh"]._levels[-1][0].hashes) == pytest.approx(50 * 201, abs=10)
+
+
 def test_held_out_documents_are_identified_and_accepted(spark, data_dir):
     truth = dict(read_records(data_dir, "documents", "doc_id", "lang"))
     judged = by("doc_id", rows(queries.language_id(spark, data_dir)))
