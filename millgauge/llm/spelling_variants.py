@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from millgauge.llm import pivotal_grams
 from millgauge.llm.batches import row_slices, runs, use_small_batches
-from millgauge.llm.dense_sums import tree_sum
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.pivotal_grams import ENTRY, GRAM_SLOTS, SHORTEST_WORD, Spellings
+from millgauge.operators.dense_sums import tree_sum
 from millgauge.operators.groups import attach, large_groups, measured
 from millgauge.session import stored, task_count
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millgauge.llm.batches import broadcast_with_code, lists, offsets_of, row_slices, use_small_batches
-from millgauge.llm.dense_sums import tree_sum
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.perfect_hash import PerfectHash
 from millgauge.llm.token_groups import B_BITS, Alignment, TokenizerPair
+from millgauge.operators.dense_sums import tree_sum
 from millgauge.session import stored
 
 # A pair takes about 17 bytes in every task.

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.numeric import sigmoid
 from millgauge.llm.batches import code_points, lists, offsets_of, per_text, row_slices, runs, use_small_batches
-from millgauge.llm.dense_sums import tree_sum
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.words import GOLDEN
 from millgauge.models.descent import minimize
+from millgauge.operators.dense_sums import tree_sum
 from millgauge.session import stored
 
 # The G statistic that an n-gram exceeds by chance once in a thousand times.

@@ -13,10 +13,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from millgauge.llm import queries, token_alignment, token_groups
-from millgauge.llm.dense_sums import tree_sum
 from millgauge.llm.perfect_hash import PerfectHash
 from millgauge.llm.token_alignment import align_tokens, count_links, parsed_groups
 from millgauge.llm.token_groups import TokenizerPair
+from millgauge.operators.dense_sums import tree_sum
 from tests.llm.samples import KOREAN, ODD_ROWS, documents, in_order, read_records, tuples
 
 # Made-up texts at the edges of what the two tokenizers do.
