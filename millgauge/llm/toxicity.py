@@ -25,6 +25,7 @@ from millgauge.session import stored
 
 # The G statistic that an n-gram exceeds by chance once in a thousand times.
 MIN_EVIDENCE = 10.83
+MIN_RATIO = 3.0
 
 
 @dataclass(frozen=True)
@@ -74,18 +75,19 @@ def fit_toxicity_model(
     grams: CharacterGrams = CharacterGrams(),
     penalty: float = 1.0,
     min_evidence: float = MIN_EVIDENCE,
+    min_ratio: float = MIN_RATIO,
 ) -> ToxicityModel:
     """Learn from the whole texts of all rows whose label is 0 or 1; other labels, also null, are ignored.
 
-    The model uses the n-grams whose G statistic against the label reaches ``min_evidence``; thousands of others would
-    only add noise to long texts. It minimises the summed log loss plus ``penalty / 2`` times the squared weights.
-    Repeated rows count each time, and a null text is empty. Without both classes, or without rows, every text gets
-    the smoothed share of toxic rows.
+    The model uses the n-grams that are ``min_ratio`` times as common in one class as in the other, with a G statistic
+    of at least ``min_evidence``; thousands of others would only add noise to long texts. It minimises the summed log
+    loss plus ``penalty / 2`` times the squared weights. Repeated rows count each time, and a null text is empty.
+    Without both classes, or without rows, every text gets the smoothed share of toxic rows.
     """
     label = column(labelled, label_column).try_cast("double")
     examples = labelled.where(label.isin(0, 1))
     examples = examples.select(label.cast("int").alias("label"), _valid_text(labelled, text_column).alias("text"))
-    buckets, ratios, (clean, toxic) = _log_count_ratios(examples, grams, min_evidence)
+    buckets, ratios, (clean, toxic) = _log_count_ratios(examples, grams, min_evidence, min_ratio)
     prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
     if not len(buckets):
         return ToxicityModel(grams, buckets, ratios, np.zeros(0), prior)
@@ -135,7 +137,7 @@ def _valid_text(docs: DataFrame, text_column: str) -> Column:
 
 
 def _log_count_ratios(
-    examples: DataFrame, grams: CharacterGrams, min_evidence: float
+    examples: DataFrame, grams: CharacterGrams, min_evidence: float, min_ratio: float
 ) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:
     """The telling buckets with their ratios, and the numbers of clean and of toxic rows."""
     use_small_batches()
@@ -156,7 +158,8 @@ def _log_count_ratios(
     if not (clean and toxic):
         return np.zeros(0, np.int32), np.zeros(0), (clean, toxic)
     ratio = F.log((F.col("toxic") / toxic + 1 / (clean + toxic)) / (F.col("clean") / clean + 1 / (clean + toxic)))
-    telling = counts.where((F.col("bucket") < every_text) & (_evidence(clean, toxic) >= min_evidence))
+    telling = counts.where((F.abs(ratio) >= np.log(min_ratio)) & (_evidence(clean, toxic) >= min_evidence))
+    telling = telling.where(F.col("bucket") < every_text)
     telling = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return telling["bucket"].to_numpy(), telling["ratio"].to_numpy(), (clean, toxic)
 

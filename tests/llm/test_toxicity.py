@@ -53,6 +53,7 @@ def test_the_model_equals_one_counted_and_solved_plainly(model):
         expected = np.outer(table.sum(axis=1), sizes) / len(labels)
         if 2 * sum(a * math.log(a / b) for a, b in zip(table.flat, expected.flat) if a) >= MIN_EVIDENCE:
             ratios[bucket] = np.diff(np.log(seen / sizes + 1 / len(labels)))[0]
+    ratios = {bucket: ratio for bucket, ratio in ratios.items() if abs(ratio) >= math.log(3)}
     assert dict(zip(model.buckets, model.ratios)) == pytest.approx(ratios)
 
     inputs = np.array([[1, *(ratio * (bucket in buckets) for bucket, ratio in ratios.items())] for buckets in held])
@@ -77,6 +78,12 @@ def test_odd_rows_score_by_the_formula_and_an_insult_counts_anywhere(spark, mode
     assert [doc_id for doc_id, _, predicted in found if predicted] == [1, 2]
 
 
+def test_a_slight_leaning_stays_out_of_the_model_however_many_rows_prove_it(spark):
+    word = "if(id div 2 % 10 < 4 + id % 2, 'common', '')"
+    labelled = spark.range(40_000).selectExpr("id % 2 AS toxic", f"concat({word}, repeat(' grobnik', id % 2)) AS text")
+    assert set(fit_toxicity_model(labelled).buckets) == buckets_of("grobnik")
+
+
 def test_the_filter_keeps_clean_rows_with_all_their_columns(spark, model):
     docs = documents(spark, [*ODD_ROWS, (1, "blörgel")])
     assert tuples(drop_toxic(docs, model)) == tuples(documents(spark, ODD_ROWS))
