@@ -16,6 +16,7 @@ from functools import partial, reduce
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millgauge.operators.groups import attach
@@ -23,8 +24,18 @@ from millgauge.session import concurrently, shared_folder
 from millgauge.sources.filesystem import matching_paths, touch
 from millgauge.sources.tables import small_table
 
-# A load whose name begins like this starts a new version.
-_SNAPSHOT = "snapshot"
+# A load whose name begins like the first starts a new version; one like the second replaces some groups' rows.
+_SNAPSHOT, _REVISION = "snapshot", "revision"
+
+# Camera streams look up a few photos at a time. With these options a table that has photo ids gets small row groups,
+# each with a Bloom filter of fitting size, so Spark skips all but those that hold one of the photos.
+_BY_PHOTO = {
+    "parquet.block.row.count.limit": 2**17,
+    "parquet.bloom.filter.enabled#image_id": True,
+    "parquet.bloom.filter.fpp#image_id": 1e-5,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#image_id": 10,
+}
 
 _POLLS_PER_FOLDER = 32
 _TIERS = ["tier3", "tier2", "tier1", "tier0"]
@@ -46,13 +57,15 @@ class Warehouse:
         """Whether any write to ``table`` has finished."""
         return bool(self._finished(table)) or any(self._finished_polls(table, 0))
 
-    def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: str | StructType | None = None, polls: bool = True) -> DataFrame:
         """The table with the columns of all its loads or, given a ``schema``, with those columns.
 
-        A table that was never written is empty if its schema is given, and an error otherwise.
+        A table that was never written is empty if its schema is given, and an error otherwise. Without ``polls``,
+        what streams have added is left out.
         """
         version = self._version(table)
-        loads = {version: self._finished(table, version), f"polls/{version}": [*self._finished_polls(table, version)]}
+        of_streams = list(self._finished_polls(table, version)) if polls else []
+        loads = {version: self._finished(table, version), f"polls/{version}": of_streams}
         parts = (self._read(f"{self.root}/{table}/{base}", found, schema) for base, found in loads.items() if found)
         if parts := [part for part in parts if part is not None]:
             return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -73,11 +86,12 @@ class Warehouse:
         number: int,
         partition_by: Sequence[str] = (),
         condense: Callable[[DataFrame], DataFrame] | None = None,
+        roll_up: bool = True,
     ) -> None:
         """Add ``rows`` as the poll ``number`` of ``stream``, unless that has already finished.
 
-        A stream must append to its table in every poll, even no rows. ``condense`` may drop from a roll-up the rows
-        that later ones have made obsolete.
+        A stream must append to its table in every poll, even no rows. ``condense`` may shorten a roll-up, say by the
+        rows that later ones have made obsolete. Without ``roll_up``, as suits photos, rows are written only this once.
         """
         digits = [number]
         for _ in _TIERS[1:]:
@@ -87,7 +101,7 @@ class Warehouse:
         if not self._complete("/".join([f"{self.root}/{table}/polls/*", *steps])):
             self._write(rows, _new_try("/".join([base, *steps])), partition_by)
         for depth in reversed(range(1, len(_TIERS))):
-            if digits[depth] < _POLLS_PER_FOLDER - 1:
+            if not roll_up or digits[depth] < _POLLS_PER_FOLDER - 1:
                 break
             full = "/".join([base, *steps[: depth + 1]])
             if len(loads := list(self._loads_under(full, depth))) > 1:
@@ -111,13 +125,15 @@ class Warehouse:
     def upsert(self, table: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Put ``rows`` in place of those of ``groups``, keep all others, and return the stored rows of ``groups``.
 
-        ``groups`` has just the key columns, and may name groups that no longer have any rows.
+        ``groups`` has just the key columns, the same ones every time, and may name groups that no longer have any rows.
+        Only ``rows`` and this list are written; readers pass over what earlier loads hold for the listed groups.
         """
         if not self.exists(table):
             return self.replace(table, rows)
-        others = attach(self.read(table), groups.distinct(), groups.columns, "left_anti")
-        self.replace(table, others.unionByName(rows, allowMissingColumns=True))
-        return attach(self.read(table, rows.schema), groups.distinct(), groups.columns, "left_semi")
+        folder = self._new_folder(table, f"{_REVISION}{len(self._finished(table)):09}")
+        self._write(groups.distinct(), _groups_of(folder), ())
+        self._write(rows, folder, ())
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """``replace`` several tables side by side."""
@@ -150,11 +166,17 @@ class Warehouse:
         reader = self.spark.read.option("basePath", base)
         reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
         try:
-            return reader.parquet(*folders).drop("load_name", *_TIERS, "load_try")
+            rows = reader.parquet(*folders)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return None
+        if lists := [_groups_of(folder) for folder in folders if f"/load_name={_REVISION}" in folder]:
+            listed = self.spark.read.option("basePath", f"{base}/groups").parquet(*lists)
+            keys = listed.drop("load_name", "load_try").columns
+            latest = listed.groupBy(*keys).agg(F.max("load_name").alias("_latest"))
+            rows = attach(rows, latest, keys).where("_latest IS NULL OR load_name = _latest").drop("_latest")
+        return rows.drop("load_name", *_TIERS, "load_try")
 
     def _complete(self, load_folder: str) -> list[str]:
         return [marker.removesuffix("/_SUCCESS") for marker in matching_paths(self.spark, f"{load_folder}/*/_SUCCESS")]
@@ -186,6 +208,7 @@ class Warehouse:
     @staticmethod
     def _write(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.options(**_BY_PHOTO) if "image_id" in rows.columns else writer
         writer.parquet(folder, partitionBy=list(partition_by))
 
 
@@ -193,5 +216,10 @@ def _new_try(load_folder: str) -> str:
     return f"{load_folder}/load_try={uuid.uuid4()}"
 
 
+def _groups_of(folder: str) -> str:
+    version, *load = folder.rsplit("/", 2)
+    return "/".join([version, "groups", *load])
+
+
 def _roll_up_of(folder: str, depth: int) -> str:
     return folder + "".join(f"/{tier}=all" for tier in _TIERS[depth:])
