@@ -66,7 +66,12 @@ def pack(table: DataFrame, block_keys: Sequence[str], point: str, *others: str)
 
 
 def apply_per_row(
-    table: DataFrame, function: Callable[..., Sequence], inputs: Sequence[str], returns: str, keep: Sequence[str]
+    table: DataFrame,
+    function: Callable[..., Sequence],
+    inputs: Sequence[str],
+    returns: str,
+    keep: Sequence[str],
+    rows_at_once: int = _ROWS_PER_RESULT,
 ) -> DataFrame:
     """The ``keep`` columns, followed by the columns ``returns`` that ``function(*inputs)`` gives for each row.
 
@@ -78,8 +83,8 @@ def apply_per_row(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_RESULT):
-                part = batch.slice(start, _ROWS_PER_RESULT)
+            for start in range(0, len(batch), rows_at_once):
+                part = batch.slice(start, rows_at_once)
                 results = map(function, *(part[name].to_numpy(zero_copy_only=False) for name in inputs))
                 columns = [pa.array(values, kind, from_pandas=True) for values, kind in zip(zip(*results), types)]
                 yield pa.RecordBatch.from_arrays([*(part[name] for name in keep), *columns], names)

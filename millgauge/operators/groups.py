@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from millgauge.functions.draws import draw_index
 from millgauge.functions.numeric import quoted
@@ -49,6 +49,8 @@ def _with_size(lookup: DataFrame) -> tuple[DataFrame, int]:
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["8", *(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"coalesce(24L + 8L * array_size({value}), 8)"
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes_sql('item', kind.elementType)}), 8)"
     return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8L"

@@ -14,6 +14,7 @@ from millgauge.session import block_rows, materialize, task_count
 from millgauge.vocabulary import SEED
 
 FOLDS = 5
+NO_FOLD = -1
 BORROWED_ROWS = 5
 
 # Balancing draws from this many neighbours, until the rarer class has this share of the size of the other.
@@ -64,6 +65,18 @@ def exact_split(
     return sized.withColumn("split", split).drop("position")
 
 
+def with_split_and_fold(table: DataFrame, keys: Sequence[str], row_id: str, *strata: str) -> DataFrame:
+    """Mark a random ``fifth_or_more`` of each group as ``test`` in ``split``, and give each other row a ``fold``.
+
+    The shuffled rows of each of the ``strata`` are dealt out in turn, so the test rows and every fold get their share.
+    """
+    shuffled = with_position(table, keys, [*strata, draw("split", *keys, row_id), row_id])
+    is_test, training_no = F.col("position") % 5 == 0, F.expr("position - position div 5")
+    fold = F.when(~is_test, training_no % FOLDS).cast("int")
+    dealt = shuffled.withColumns({"split": F.when(is_test, "test").otherwise("train"), "fold": fold})
+    return dealt.drop("position", "group_rows")
+
+
 def borrowed_rows(
     table: DataFrame, key: str, row_id: str, label: str, count: int = BORROWED_ROWS, seed: int = SEED
 ) -> DataFrame:
