@@ -1,7 +1,12 @@
-"""The model registry: which version is in force, and rows for newly trained ones."""
+"""The model registry: which version is in force, and rows for newly trained ones.
 
-from collections.abc import Sequence
+A model's ``run_id`` stands for what it was trained on. A rerun thus finds its model, and changed data makes a new one.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
@@ -9,11 +14,21 @@ from pyspark.sql import functions as F
 
 from millgauge.functions.times import file_stamp, time_literal
 from millgauge.images.tiles import TileModel
+from millgauge.models.additive import MODEL_SCHEMA
 from millgauge.operators.ordering import first_per_group
+from millgauge.session import concurrently
 from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import IMAGE_TARGET
 
 REGISTRY = "model_registry"
+FIGURES = ["accuracy", "f1_score", "auc_score"]
+
+# The columns of a row that carries its model itself.
+_PARAMETERS = {
+    "intercept": "double",
+    "terms": "array<struct<measure string, feed_key string, center double, spread double, weight double>>",
+    "filters": "array<struct<kernel array<double>, bias double, weight double>>",
+}
 
 
 def newest_active(registry: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,9 +58,59 @@ def newest_trained(warehouse: Warehouse, target: str) -> tuple[int, PipelineMode
     return newest and (newest.model_id, PipelineModel.load(newest.model_path))
 
 
-def run_name(run_time: datetime) -> str:
-    """What a run saves its models under, so that its rerun finds them."""
-    return f"-{run_time:%Y%m%d_%H%M%S_%f}"
+def saved_models(warehouse: Warehouse, name: str, owner: str) -> DataFrame:
+    """The ``model_id``, ``target`` and additive model that the registry names in the table ``name`` for each owner.
+
+    ``owner`` is ``upload_id`` or ``company_id``.
+    """
+    schema = (
+        "model_id long, model_name string, run_id string, trained_on_upload_id long, company_id string, target string, "
+        "is_active boolean, created_at timestamp_ntz"
+    )
+    listed = warehouse.read(REGISTRY, schema).withColumnRenamed("trained_on_upload_id", "upload_id")
+    newest = newest_active(listed.where(F.col("model_name") == name), [owner])
+    saved = warehouse.read(name, f"run_id string, {MODEL_SCHEMA}")
+    return saved.join(newest.select(owner, "model_id", "target", "run_id"), "run_id").drop("run_id")
+
+
+def known_models(given: DataFrame, warehouse: Warehouse | None) -> DataFrame:
+    """The ``given`` registry, with the models that have been registered, activated or retired in the warehouse."""
+    if warehouse is None or not warehouse.exists(REGISTRY):
+        return given
+    copy = warehouse.read(REGISTRY, given.withColumn("switched", F.lit(None).cast("boolean")).schema)
+    rows = copy.withColumn("precedence", F.expr("if(switched, 0, 2)")).drop("switched")
+    rows = rows.unionByName(given.withColumn("precedence", F.lit(1)))
+    return first_per_group(rows, ["target", "model_id"], ["precedence"]).drop("precedence")
+
+
+def set_active(warehouse: Warehouse, given: DataFrame, model_id: int, active: bool = True) -> None:
+    """Activate or retire a model in the warehouse's copy of the ``given`` registry. Retiring the newest rolls back."""
+    warehouse.merge(REGISTRY, given, ["model_id"])
+    row = warehouse.read(REGISTRY).where(F.col("model_id") == model_id)
+    if row.isEmpty():
+        raise LookupError(f"The registry has no model {model_id}.")
+    switched = row.withColumns({"is_active": F.lit(active), "switched": F.lit(True)})
+    warehouse.upsert(REGISTRY, switched, row.select("model_id"))
+
+
+def fingerprint(*values: Column | str) -> Column:
+    """Aggregate: a number that depends on the ``values`` of all rows but not on their order. No two rows may agree."""
+    return F.bit_xor(F.xxhash64(*values, *map(F.isnull, values)))
+
+
+def run_id(name: str, *identity: Column | str) -> Column:
+    """The ``run_id`` of the model ``name`` that is trained on what ``identity`` stands for."""
+    return F.md5(F.concat_ws("/", F.lit(name), *identity)).alias("run_id")
+
+
+def timed_run_id(name: str, run_time: datetime, *identity: Column | str) -> Column:
+    """As ``run_id``, for a job that trains anew at every ``run_time``."""
+    return run_id(name, F.lit(run_time.isoformat()), *identity)
+
+
+def model_id() -> Column:
+    """The ``model_id`` that belongs to the row's ``run_id``."""
+    return F.shiftrightunsigned(F.xxhash64("run_id"), 1).alias("model_id")
 
 
 def version_of(run_time: datetime) -> Column:
@@ -53,10 +118,33 @@ def version_of(run_time: datetime) -> Column:
     return F.concat(F.lit("v"), file_stamp(time_literal(run_time)))
 
 
-def save_upload_models(warehouse: Warehouse, table: str, fitted: DataFrame, run_time: datetime) -> DataFrame:
-    """Add what a run fitted per upload to ``table``, beside earlier versions, and return the run's stored rows."""
-    stored = warehouse.merge(table, fitted.withColumn("version", version_of(run_time)), ["upload_id", "version"])
-    return stored.where(F.col("version") == version_of(run_time))
+def image_parameters(model: TileModel) -> dict[str, Column]:
+    """The columns with which a registry row carries an image model."""
+    filters = [
+        {"kernel": kernel, "bias": bias, "weight": weight}
+        for kernel, bias, weight in zip(model.kernels.T.tolist(), model.biases.tolist(), model.weights.tolist())
+    ]
+    listed = F.from_json(F.lit(json.dumps(filters)), _PARAMETERS["filters"])
+    return {"intercept": F.lit(model.intercept), "terms": F.array().cast(_PARAMETERS["terms"]), "filters": listed}
+
+
+def save_runs(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Add to each of ``tables`` the rows whose ``run_id`` it does not hold yet, and return the whole tables."""
+    saves = [partial(warehouse.merge, name, rows, ["run_id"]) for name, rows in tables.items()]
+    return concurrently(warehouse.spark, saves)
+
+
+def save_upload_models(
+    warehouse: Warehouse, table: str, fitted: DataFrame, runs: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Add what was fitted per upload to ``table``, under the upload's ``run_id`` in ``runs``; returns it as stored."""
+    named = fitted.join(runs, "upload_id").withColumn("version", version_of(run_time))
+    return warehouse.merge(table, named, ["run_id"]).join(runs, "run_id", "left_semi")
+
+
+def unregistered(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    """The ``runs`` whose ``run_id`` is not registered. Jobs register last, so these are the ones still to be done."""
+    return runs.join(warehouse.read(REGISTRY, "run_id string"), "run_id", "left_anti")
 
 
 def register_models(
@@ -69,30 +157,30 @@ def register_models(
     earlier: DataFrame | None = None,
     model_path: str | None = None,
 ) -> None:
-    """Add an active registry row for each row of ``trained``, along with any new rows of an ``earlier`` registry.
+    """Add an active registry row for each new ``run_id`` of ``trained``, and any new rows of an ``earlier`` registry.
 
-    ``trained`` has the three metrics and, unless all share the model, the ``upload_id`` and ``company_id`` that it
-    belongs to. A model lies at its ``model_path`` or, without one, in the table ``name`` under its upload and version.
-    Ids come from name, upload and run time, so a rerun adds nothing.
+    ``trained`` may have the three ``FIGURES``, the ``upload_id`` and ``company_id`` that a model belongs to, and its
+    parameters. Otherwise a model lies at its ``model_path`` or, without one, in the table ``name`` under its run id.
+    The new rows are created at ``run_time`` or just after the latest row, whichever is later, and so come into force.
     """
-    if "upload_id" not in trained.columns:
-        trained = trained.withColumns({"upload_id": F.lit(None), "company_id": F.lit(None)})
-    run_id = F.md5(F.concat_ws("/", F.lit(name), "upload_id", F.lit(run_time.isoformat())))
-    rows = trained.select(
-        F.shiftrightunsigned(F.xxhash64(run_id), 1).alias("model_id"),
+    absent = [column for column in ("upload_id", "company_id", *FIGURES) if column not in trained.columns]
+    times = warehouse.read(REGISTRY, "created_at timestamp_ntz")
+    times = times if earlier is None else times.union(earlier.select("created_at"))
+    (latest,) = times.agg(F.max("created_at") + F.expr("INTERVAL 1 MICROSECOND")).first()
+    rows = trained.withColumns(dict.fromkeys(absent, F.lit(None))).select(
+        model_id(),
         F.lit(name).alias("model_name"),
         version_of(run_time).alias("version"),
-        run_id.alias("run_id"),
+        "run_id",
         F.col("upload_id").cast("long").alias("trained_on_upload_id"),
         F.col("company_id").cast("string"),
         F.lit(process_type).alias("process_type"),
         F.lit(target).alias("target"),
         F.lit(True).alias("is_active"),
-        time_literal(run_time).alias("created_at"),
+        time_literal(max(run_time, latest or run_time)).alias("created_at"),
         F.lit(model_path).cast("string").alias("model_path"),
-        "accuracy",
-        "f1_score",
-        "auc_score",
+        *(F.col(figure).cast("double") for figure in FIGURES),
+        *(parameter for parameter in _PARAMETERS if parameter in trained.columns),
     )
     if earlier is not None:
         rows = earlier.unionByName(rows, allowMissingColumns=True)

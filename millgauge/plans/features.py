@@ -13,7 +13,7 @@ from millgauge.models.registry import version_of
 from millgauge.operators import features
 from millgauge.operators.cleaning import dense_columns
 from millgauge.operators.feed import distinct_messages, measure_columns
-from millgauge.operators.groups import attach, ordered_list
+from millgauge.operators.groups import attach, measured, ordered_list
 from millgauge.operators.scaling import fit_scalers, scaled
 from millgauge.operators.settings import as_saves, saved_formulas
 from millgauge.plans.inputs import OFFSET, read_machine_history, read_stations
@@ -48,9 +48,14 @@ def save_upload_scalers(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
 def save_lineage(
     selected: DataFrame, uploads: DataFrame, used_by: str, warehouse: Warehouse, run_time: datetime
 ) -> DataFrame:
-    """Log in ``feature_lineage`` what a run selected for the table ``used_by``. What other runs selected stays."""
-    run = {"used_by": F.lit(used_by), "version": version_of(run_time)}
-    return warehouse.upsert("feature_lineage", selected.withColumns(run), uploads.select("upload_id").withColumns(run))
+    """Log in ``feature_lineage`` what a run selected for the table ``used_by``. What other runs selected stays.
+
+    Features that feed a model are logged under its ``run_id``, which both tables must then have.
+    """
+    run_id = F.col("run_id") if "run_id" in uploads.columns else F.lit(None).cast("string")
+    run = {"used_by": F.lit(used_by), "version": version_of(run_time), "run_id": run_id}
+    runs = uploads.withColumns(run).select("upload_id", *run)
+    return warehouse.upsert("feature_lineage", selected.withColumns(run), runs)
 
 
 def formula_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -161,14 +166,17 @@ def engineer_features(
 ) -> DataFrame:
     """For each upload, the pairwise features that track failure without repeating each other, and the user's own.
 
-    Stores their formulas as ``feature_lineage``, and the readings with their values as ``engineered_readings``.
+    Stores their formulas as ``feature_lineage``, and the readings with their values as ``engineered_readings``. Both
+    change only for the uploads that have readings in this batch.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     readings, requests = read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "upload_requests")
     manual = valid_formulas(requests, read_table(spark, data_dir, "dataset_settings"), warehouse)
     selected = features.select_features(readings, ["upload_id"], "reading_id", MEASURES, FAILURE, manual)
-    uploads = requests.join(readings.select("upload_id").distinct(), "upload_id")
-    lineage = save_lineage(selected, uploads, "engineered_readings", warehouse, run_time)
+    uploads = requests.select("upload_id", "file_key").join(readings.select("upload_id").distinct(), "upload_id")
+    selected, uploads = concurrently(spark, [partial(materialize, selected), partial(measured, uploads)])
+    used = selected.join(uploads, "upload_id", "left_semi")
+    lineage = save_lineage(used, uploads, "engineered_readings", warehouse, run_time)
     engineered = features.with_feature_values(spread(readings), lineage, ["upload_id"], MEASURES)
     concurrently(
         spark,
@@ -177,4 +185,4 @@ def engineer_features(
             partial(save_feature_lists, lineage, uploads, warehouse, run_time),
         ],
     )
-    return lineage.select("upload_id", "feature_name", "feature_type", "feature_rank", "score")
+    return selected.select("upload_id", "feature_name", "feature_type", "feature_rank", "score")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from millgauge.functions.verdicts import OK_THRESHOLD
 from millgauge.models import logistic
 from millgauge.models.candidates import Task
-from millgauge.models.registry import register_models, run_name, save_upload_models
+from millgauge.models.registry import FIGURES, fingerprint, register_models, save_upload_models, timed_run_id
 from millgauge.models.search import ModelSearch, positive_probability
 from millgauge.operators import metrics, sampling
-from millgauge.operators.groups import attach
+from millgauge.operators.groups import attach, measured
 from millgauge.operators.photos import image_files, is_readable, labelled_photos, with_descriptors
 from millgauge.plans import stored_tables
 from millgauge.plans.photos import ok_and_defect_photos, unreadable
@@ -42,7 +42,7 @@ def folder_image_training_job(
     """Compare five classifiers on the training folders, and score the test folders with the best.
 
     Class 1 is a good part. Saves the leader as ``photo_model``, beside its leaderboard and its figures on the test
-    folders, and adds it to the registry. A rerun takes up the model that its run has saved.
+    folders, and adds it to the registry. A rerun on the same training photos takes up its saved model.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = ok_and_defect_photos(read_table(spark, data_dir, "image_files"), "train", "test")
@@ -53,17 +53,18 @@ def folder_image_training_job(
     )
     training, test = vectors.where("split = 'train'"), vectors.where("split = 'test'")
 
-    rows, classes = training.agg(F.count("*"), F.count_distinct("label")).first()
+    identity = timed_run_id(PHOTO_MODEL, run_time, fingerprint("image_id", "label", "point"))
+    rows, classes, run = training.agg(F.count("*"), F.count_distinct("label"), identity).first()
     scored = test.withColumn("score", F.lit(None).cast("double"))
     if classes == 2:
-        if not (model_path := warehouse.saved_by(PHOTO_MODEL, run_name(run_time))):
+        if not (model_path := warehouse.saved_by(PHOTO_MODEL, run)):
             search = ModelSearch(training, "image_id", Task.BINARY, rows).compare(max_models)
             leader = PipelineModel(search.refit())
-            model_path = warehouse.save_model(PHOTO_MODEL, leader, run_name(run_time), leaderboard=search.leaderboard())
+            model_path = warehouse.save_model(PHOTO_MODEL, leader, run, leaderboard=search.leaderboard())
         estimated = PipelineModel.load(model_path).transform(test)
         scored = estimated.withColumns({"score": positive_probability(), "positive": F.col("is_ok")})
         figures = warehouse.replace(f"{PHOTO_MODEL}_metrics", metrics.binary_metrics(scored, ["split"]))
-        figures = figures.agg(*(F.max(name).alias(name) for name in ("accuracy", "f1_score", "auc_score")))
+        figures = figures.agg(F.lit(run).alias("run_id"), *(F.max(name).alias(name) for name in FIGURES))
         register_models(warehouse, figures, PHOTO_MODEL, "image", IMAGE_TARGET, run_time, model_path=model_path)
     return scored.select(
         "image_id",
@@ -109,7 +110,7 @@ def upload_image_training_job(
     )
     earlier, owned = read_table(spark, data_dir, "model_registry"), figures.join(requests, "upload_id")
     register_models(warehouse, owned, UPLOAD_MODELS, "image", "image_defect", run_time, earlier)
-    return uploads.join(figures, "upload_id", "left").fillna({"test_images": 0})
+    return uploads.join(figures.drop("run_id"), "upload_id", "left").fillna({"test_images": 0})
 
 
 def _train_per_upload(members: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -117,10 +118,10 @@ def _train_per_upload(members: DataFrame, warehouse: Warehouse, run_time: dateti
     split = sampling.exact_split(members, ["upload_id", "is_defect"], "image_id")
     split = materialize(split.withColumn("label", F.col("is_defect").cast("int")))
     fitted = logistic.fit_logistic(split.where("split = 'train'"), ["upload_id"], "image_id", _UPLOAD_PENALTY)
-    models = save_upload_models(warehouse, UPLOAD_MODELS, fitted, run_time)
+    identity = timed_run_id(UPLOAD_MODELS, run_time, "upload_id", fingerprint("image_id", "is_defect", "point"))
+    runs = measured(members.groupBy("upload_id").agg(identity))
+    models = save_upload_models(warehouse, UPLOAD_MODELS, fitted, runs, run_time)
     held_out = attach(split.where("split = 'test'"), models, ["upload_id"])
     cases = held_out.withColumns({"score": logistic.probability(), "positive": F.col("is_defect")})
-    figures = metrics.binary_metrics(cases, ["upload_id"])
-    return materialize(
-        figures.selectExpr("upload_id", "positives + negatives AS test_images", "accuracy", "f1_score", "auc_score")
-    )
+    figures = metrics.binary_metrics(cases, ["upload_id", "run_id"])
+    return materialize(figures.selectExpr("upload_id", "run_id", "positives + negatives AS test_images", *FIGURES))

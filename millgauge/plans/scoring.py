@@ -15,6 +15,7 @@ from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import CORE_MEASURES, DEFAULT_RUN_TIME, FAILURE, LABELS
 
 READING_PREDICTIONS = "reading_predictions"
+READING_ATTRIBUTIONS = "reading_attributions"
 
 
 def _measure_of(term: Row) -> Column:
@@ -28,7 +29,8 @@ def score_sensor_rows(
     warehouse = warehouse or Warehouse.scratch(spark)
     models = serving_models(read_table(spark, data_dir, "model_registry"), LABELS)
     model_id = F.lit(models[FAILURE].model_id).cast("long")
-    scored = read_table(spark, data_dir, "sensor_readings").select(
+    readings = read_table(spark, data_dir, "sensor_readings")
+    scored = readings.select(
         "reading_id",
         "upload_id",
         model_id.alias("model_id"),
@@ -36,7 +38,7 @@ def score_sensor_rows(
         time_literal(run_time).alias("tested_at"),
     )
     stored = warehouse.merge(READING_PREDICTIONS, scored, ["reading_id", "model_id"])
-    return stored.where(F.col("model_id") == model_id).drop("tested_at")
+    return stored.where(F.col("model_id") == model_id).join(readings, "reading_id", "left_semi").drop("tested_at")
 
 
 def explain_sensor_predictions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -61,5 +63,5 @@ def explain_sensor_predictions(spark: SparkSession, data_dir: str, warehouse: Wa
     )
     bag = pack_bag({name: F.col(name) for name in contributions})
     summaries = explained.withColumn("attributions", bag).drop(*contributions)
-    warehouse.merge("reading_attributions", summaries, ["reading_id", "model_id"])
+    warehouse.merge(READING_ATTRIBUTIONS, summaries, ["reading_id", "model_id"])
     return explained.drop("upload_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millgauge.functions.numeric import finite, finite_array, share
 from millgauge.functions.times import time_literal
 from millgauge.models import logistic
-from millgauge.models.registry import register_models, save_upload_models
+from millgauge.models.registry import fingerprint, register_models, save_upload_models, timed_run_id
 from millgauge.operators import features, kpis, metrics
 from millgauge.operators.cleaning import sparse_column_names
 from millgauge.operators.groups import attach, measured, ordered_list
@@ -81,16 +81,17 @@ def run_sensor_batch(
     )
     kpi_rows = _kpi_rows(profiles, outcomes, _repair_times(readings, repairs)).withColumn("metric_time", now)
     owned = outcomes.join(requests.select("upload_id", "company_id"), "upload_id", "left")
-    history, *_ = concurrently(
+    reported = profiles.select("upload_id", now.alias("metric_time"))
+    report, *_ = concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.merge("upload_kpis", kpi_rows, ["upload_id", "metric_time"]),
+            lambda: warehouse.upsert("upload_kpis", kpi_rows, reported),
             lambda: register_models(warehouse, owned, UPLOAD_MODELS, "sensor_csv", FAILURE, run_time),
             lambda: save_feature_lists(lineage, trained, warehouse, run_time),
         ],
     )
     stored_tables.save_uploads(warehouse, uploads)
-    return history.where(F.col("metric_time") == now).join(profiles, "upload_id", "left_semi").drop("metric_time")
+    return report.drop("metric_time")
 
 
 def _profiles(readings: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ def train_upload_models(
 ) -> tuple[DataFrame, DataFrame]:
     """Search a model of ``label`` for each upload. Returns their features, and their held-out metrics and alarms.
 
-    The leaders are stored in ``table``, beside ``<table>_leaderboard`` and ``<table>_importances``.
+    The leaders are stored in ``table``, beside ``<table>_leaderboard`` and ``<table>_importances``. A model's
+    ``run_id`` stands for its readings and formulas, and its row names the features that it was fitted with.
     """
     cleaned, formulas = concurrently(
         warehouse.spark, [lambda: _cleaned(readings, columns), lambda: valid_formulas(uploads, saves, warehouse)]
@@ -143,7 +145,8 @@ def train_upload_models(
     is_training, is_test = labelled & (F.col("split") == "train"), labelled & (F.col("split") == "test")
 
     selected = features.select_features(cleaned.where(is_training), _UPLOAD, "reading_id", columns, "label", formulas)
-    lineage = save_lineage(selected, uploads, table, warehouse, run_time)
+    runs = _runs(readings, columns, formulas, table, run_time)
+    lineage = save_lineage(selected.join(runs, "upload_id"), runs, table, warehouse, run_time)
     derived = F.transform("feature_values", lambda value: F.when(F.abs(value) < float("inf"), value))
     examples = features.with_feature_values(cleaned, lineage, _UPLOAD, columns).select(
         "upload_id", "reading_id", "split", "label", F.concat(finite_array(columns), derived).alias("point")
@@ -156,17 +159,25 @@ def train_upload_models(
         for penalty in _PENALTIES
     ]
     fitted, leaderboards = logistic.search_logistic(examples.where(is_training), _UPLOAD, "reading_id", variants)
-    save = partial(save_upload_models, warehouse, run_time=run_time)
-    models = save(table, fitted)
+    save = partial(save_upload_models, warehouse, runs=runs, run_time=run_time)
+    listed = ordered_list(F.struct("feature_name", "formula"), "feature_name").alias("features")
+    models = save(table, fitted.join(lineage.groupBy("upload_id").agg(listed), "upload_id", "left"))
     outcomes, *_ = concurrently(
         warehouse.spark,
         [
             partial(_outcomes, examples, models, is_test),
             partial(save, f"{table}_leaderboard", leaderboards),
-            partial(save, f"{table}_importances", _importances(models, lineage, columns)),
+            partial(save, f"{table}_importances", _importances(models, columns)),
         ],
     )
-    return lineage, outcomes
+    return lineage, outcomes.join(runs, "upload_id")
+
+
+def _runs(readings: DataFrame, columns: Sequence[str], formulas: DataFrame, name: str, run_time: datetime) -> DataFrame:
+    of_readings = readings.groupBy("upload_id").agg(fingerprint("reading_id", "label", *columns).alias("readings"))
+    of_formulas = formulas.groupBy("upload_id").agg(fingerprint("formula").alias("formulas"))
+    identity = timed_run_id(name, run_time, "upload_id", "readings", "formulas")
+    return measured(of_readings.join(of_formulas, "upload_id", "left").select("upload_id", identity))
 
 
 def _outcomes(examples: DataFrame, models: DataFrame, is_test: Column) -> DataFrame:
@@ -177,13 +188,11 @@ def _outcomes(examples: DataFrame, models: DataFrame, is_test: Column) -> DataFr
     return materialize(kpis.alarm_counts(alarms, _UPLOAD).join(figures, "upload_id", "left"))
 
 
-def _importances(models: DataFrame, lineage: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _importances(models: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How much each upload's model relies on each of its inputs: the size of the coefficient of its z-score."""
-    derived = lineage.groupBy("upload_id").agg(ordered_list("feature_name", "feature_name").alias("derived"))
+    names = F.concat(F.lit(list(columns)), F.coalesce("features.feature_name", F.array()))
     sizes = F.transform("coefficients", lambda coefficient: F.abs(coefficient))
-    named = models.join(derived, "upload_id", "left").withColumns(
-        {"input_name": F.concat(F.lit(list(columns)), F.coalesce("derived", F.array())), "importance": sizes}
-    )
+    named = models.withColumns({"input_name": names, "importance": sizes})
     terms = named.selectExpr("upload_id", "array_max(importance) AS most", "inline(arrays_zip(input_name, importance))")
     return terms.withColumn("scaled_importance", F.try_divide("importance", "most")).drop("most")
 
