@@ -19,6 +19,12 @@ def _per_upload(requests: DataFrame, per_file: DataFrame) -> DataFrame:
     return attach(requests.select("upload_id", "file_key"), per_file, ["file_key"], "inner").drop("file_key")
 
 
+def with_saved_targets(requests: DataFrame, saves: DataFrame) -> DataFrame:
+    """Add ``saved_targets``: the column names that are saved as the target of the request's file, or null."""
+    saved = current_settings(saves.where("kind = 'target'")).selectExpr("file_key", "entries AS saved_targets")
+    return attach(requests, saved, ["file_key"])
+
+
 def saved_bounds(requests: DataFrame, saves: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each upload's manual limits, one row per bound.
 
