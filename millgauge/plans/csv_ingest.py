@@ -109,13 +109,22 @@ def _feature_lists() -> list[Column]:
     return [F.map_keys("feature_cells").alias("feature_names"), F.map_values("feature_cells").alias("feature_values")]
 
 
-def ingest_csv_uploads(requests: DataFrame, files: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Load the file of each sensor request, and return the loaded records. A file is opened once for all requests."""
+def ingest_csv_uploads(
+    requests: DataFrame, files: DataFrame, warehouse: Warehouse, run_time: datetime, keep_raw: bool = False
+) -> DataFrame:
+    """Load the file of each sensor request, and return the loaded records. A file is opened once for all requests.
+
+    With ``keep_raw`` all cells are also stored as they were spelt, so that any column can later become the target.
+    """
     wanted = requests.where("file_type = 'sensor_csv'").withColumn("path", F.col("file_key"))
     opened = csv_files.open_files(spread(files).join(wanted.select("path").distinct(), "path", "left_semi"))
     problem = F.when(F.col("modified_at").isNull(), "file not found").otherwise(F.col("problem"))
     matched = attach_bulky(wanted, opened, ["path"], "upload_id", _REQUESTS_PER_COPY).withColumn("problem", problem)
     records = csv_files.records(matched, ["upload_id", "binary_target_column", "multilabel_target_columns"])
+    if keep_raw:
+        records = materialize(records)
+        raw = records.selectExpr("upload_id", "row_no AS row_id", "map_keys(cells) headings", "map_values(cells) cells")
+        stored_tables.save_raw_records(warehouse, raw)
     records = with_features_and_targets(records, F.col("binary_target_column"), F.col("multilabel_target_columns"), [])
     records = materialize(records.withColumn("ts", time_literal(run_time)))
     uploads = stored_tables.with_upload_facts(matched.where("problem IS NULL"))

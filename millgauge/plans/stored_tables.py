@@ -17,6 +17,7 @@ from millgauge.sources.warehouse import Warehouse
 UPLOADS = "uploads"
 READINGS = "stored_readings"
 TARGETS = "stored_targets"
+RAW_RECORDS = "raw_records"
 IMAGES = "images"
 REJECTED_FILES = "rejected_files"
 SETTINGS = "dataset_settings"
@@ -26,6 +27,7 @@ SCHEMAS = {
     "has_target boolean, label_type string, task_type string, created_at timestamp_ntz",
     READINGS: "upload_id string, row_id long, ts timestamp_ntz, features string, ingested_at timestamp_ntz",
     TARGETS: "upload_id string, row_id long, machine_failure boolean, failure_modes string",
+    RAW_RECORDS: "upload_id string, row_id long, headings array<string>, cells array<string>",
     IMAGES: "image_id long, upload_id string, path string, width int, height int, format string, is_defect boolean",
     REJECTED_FILES: "path string, upload_id string, image_id long, problem string",
 }
@@ -43,6 +45,13 @@ def visible(warehouse: Warehouse, table: str) -> DataFrame:
     return attach(warehouse.read(table, SCHEMAS[table]), loaded, ["upload_id"], "left_semi")
 
 
+def requested(warehouse: Warehouse, table: str, requests: DataFrame) -> DataFrame:
+    """The ``visible`` rows of ``table`` that belong to ``requests``, with the request's number as ``upload_id``."""
+    names = requests.select(F.col("upload_id").cast("string"))
+    rows = attach(visible(warehouse, table), names, ["upload_id"], "left_semi")
+    return rows.withColumn("upload_id", F.col("upload_id").try_cast("long"))
+
+
 def task_type(has_binary_target: Column, has_mode_targets: Column) -> Column:
     """What can be learnt from a sensor file; null without targets."""
     return (
@@ -78,6 +87,11 @@ def save_targets(warehouse: Warehouse, targets: DataFrame) -> DataFrame:
     return warehouse.merge(TARGETS, shaped(TARGETS, targets), ["upload_id", "row_id"])
 
 
+def save_raw_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Store the headings and cell texts of the records that have none stored yet."""
+    return warehouse.merge(RAW_RECORDS, shaped(RAW_RECORDS, records), ["upload_id", "row_id"])
+
+
 def save_rejects(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Note the files that could not be loaded, each with its ``problem``."""
     return warehouse.merge(REJECTED_FILES, shaped(REJECTED_FILES, files), ["path", "upload_id"])

@@ -1,4 +1,4 @@
-"""Looking at and learning from the sensor files that are stored in a warehouse, whatever columns each one has."""
+"""Looking at and learning from the uploads that are stored in a warehouse, whatever columns each one has."""
 
 from datetime import datetime
 from itertools import chain
@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgauge.functions.bags import parse_bag
+from millgauge.functions.csv_text import as_finite_number
 from millgauge.functions.numeric import finite
+from millgauge.functions.verdicts import verdict
 from millgauge.models.registry import register_models
 from millgauge.operators.cleaning import MAX_MISSING_SHARE
 from millgauge.operators.feed import bag_fields
@@ -16,9 +18,10 @@ from millgauge.operators.ordering import top_per_group, with_position
 from millgauge.operators.settings import current_settings
 from millgauge.plans.csv_ingest import ingest_csv_uploads
 from millgauge.plans.ingest import PREVIEW_ROWS
+from millgauge.plans.photos import ingest_image_uploads
 from millgauge.plans.sensor_batch import train_upload_models
 from millgauge.plans.sensor_training import MIN_CLASS_ROWS
-from millgauge.plans.stored_tables import READINGS, SCHEMAS, TARGETS, UPLOADS, visible
+from millgauge.plans.stored_tables import IMAGES, READINGS, SCHEMAS, TARGETS, UPLOADS, requested, visible
 from millgauge.session import stored
 from millgauge.sources.tables import read_table
 from millgauge.sources.warehouse import Warehouse
@@ -63,6 +66,47 @@ def preview_stored_uploads(
     )
 
 
+def stored_upload_preview(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    rows: int = PREVIEW_ROWS,
+) -> DataFrame:
+    """Load the requested sensor files and photos, and show the first few items of each upload as they were stored."""
+    warehouse, requests = warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, "upload_requests")
+    ingest_csv_uploads(requests, read_table(spark, data_dir, "csv_files"), warehouse, run_time)
+    ingest_image_uploads(requests, read_table(spark, data_dir, "image_files"), warehouse)
+    return first_stored_items(requests, warehouse, rows)
+
+
+def first_stored_items(requests: DataFrame, warehouse: Warehouse, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first records, in file order, or photos, by id, of each of ``requests`` whose load has finished.
+
+    ``stored_items`` counts all of them. A record shows its features by name, with their values if they are finite
+    numbers; a photo shows its path, size and format. The ``label`` is ``ok``, ``failure``, ``defect`` or null.
+    """
+
+    def firsts(table: str, order: str, file_type: str) -> DataFrame:
+        items = requested(warehouse, table, requests.where(F.col("file_type") == file_type))
+        counts = items.groupBy("upload_id").agg(F.count("*").alias("stored_items"))
+        return top_per_group(items, ["upload_id"], [order], rows, "preview_no").join(counts, "upload_id")
+
+    records = firsts(READINGS, "row_id", "sensor_csv").join(requested(warehouse, TARGETS, requests), _ROW, "left")
+    records = records.withColumn("cells", F.sort_array(F.map_entries(F.from_json("features", "map<string,string>"))))
+    shown = {
+        "feature_names": F.col("cells.key"),
+        "feature_numbers": F.transform("cells.value", as_finite_number),
+        "label": F.when(F.col(FAILURE), "failure").when(~F.col(FAILURE), "ok"),
+    }
+    photos = firsts(IMAGES, "image_id", "image")
+    photos = photos.withColumns({"image_path": F.col("path"), "label": verdict(F.col("is_defect"))})
+    items = records.withColumns(shown).unionByName(photos, allowMissingColumns=True)
+    of_upload = ["upload_id", "preview_no", "company_id", "file_type", "stored_items"]
+    of_item = ["feature_names", "feature_numbers", "image_path", "width", "height", "format", "label"]
+    return items.join(requested(warehouse, UPLOADS, requests), "upload_id").select(*of_upload, *of_item)
+
+
 def csv_model_job(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
