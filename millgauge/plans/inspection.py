@@ -1,4 +1,7 @@
-"""Inspecting photos with the registered image model, and showing why it decided as it did."""
+"""Inspecting photos with the registered image model, and showing why it decided as it did.
+
+Given a warehouse, each job also considers the models that have been trained or activated there.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,7 +15,7 @@ from millgauge.functions import paths, verdicts
 from millgauge.functions.times import time_literal
 from millgauge.images.pixels import SIDE, channel_means, overlays
 from millgauge.images.tiles import GRID, TILE, TileModel, cut_tiles, heatmaps
-from millgauge.models.registry import serving_image_model
+from millgauge.models.registry import known_models, serving_image_model
 from millgauge.operators import photos
 from millgauge.plans import results, stored_tables
 from millgauge.plans.photos import DATASET_FOLDER, unreadable
@@ -22,8 +25,8 @@ from millgauge.sources.warehouse import Warehouse
 from millgauge.vocabulary import CAMERA_FOLDER, DEFAULT_RUN_TIME
 
 
-def _read_model(spark: SparkSession, data_dir: str) -> TileModel:
-    return serving_image_model(read_table(spark, data_dir, "model_registry"))
+def _read_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> TileModel:
+    return serving_image_model(known_models(read_table(spark, data_dir, "model_registry"), warehouse))
 
 
 def _read_photos(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
@@ -76,7 +79,7 @@ def image_inspection_job(
     """Inspect all stored photos: give each a verdict, log it, and file the photo and its heatmap by verdict."""
     warehouse = warehouse or Warehouse.scratch(spark)
     files = _read_photos(spark, data_dir).withColumn("tested_at", time_literal(run_time))
-    inspected = inspect(files, _read_model(spark, data_dir))
+    inspected = inspect(files, _read_model(spark, data_dir, warehouse))
     copies = filed_copies(inspected)
     concurrently(
         spark,
@@ -101,15 +104,16 @@ def image_inspection_job(
     )
 
 
-def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_images(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The serving model's score and verdict for every readable photo, without storing anything."""
-    scored = photos.score_photos(_read_photos(spark, data_dir), [_read_model(spark, data_dir)], ["image_id", "path"])
+    model = _read_model(spark, data_dir, warehouse)
+    scored = photos.score_photos(_read_photos(spark, data_dir), [model], ["image_id", "path"])
     return scored.withColumn("verdict", verdicts.verdict(F.col("p_ok") < verdicts.OK_THRESHOLD))
 
 
-def gradcam_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradcam_heatmaps(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For each camera photo, the map of the regions that speak for a good part."""
-    model = _read_model(spark, data_dir)
+    model = _read_model(spark, data_dir, warehouse)
 
     def activation(images: np.ndarray) -> Sequence:
         heat = heatmaps(model.tile_values(cut_tiles(images)))
@@ -126,7 +130,7 @@ def overlay_heatmaps(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     The whole overlays are stored, as PNG, in ``heatmap_overlays``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    model, diagonal = _read_model(spark, data_dir), np.arange(0, SIDE, TILE)
+    model, diagonal = _read_model(spark, data_dir, warehouse), np.arange(0, SIDE, TILE)
 
     def paint(images: np.ndarray) -> Sequence:
         blends = overlays(images, heatmaps(model.tile_values(cut_tiles(images))))
@@ -138,9 +142,9 @@ def overlay_heatmaps(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return warehouse.replace("heatmap_overlays", photos.as_png(painted, "overlay").drop("format")).drop("overlay")
 
 
-def explain_image_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_image_predictions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """What each region of each camera photo adds to its score, compared with typical training photos."""
-    model, files = _read_model(spark, data_dir), _read_photos(spark, data_dir, CAMERA_FOLDER)
+    model, files = _read_model(spark, data_dir, warehouse), _read_photos(spark, data_dir, CAMERA_FOLDER)
     background = photos.background_tiles(_read_photos(spark, data_dir, f"{DATASET_FOLDER}train/"), model)
     if background is None:
         files, background = files.limit(0), np.zeros(GRID * GRID)
