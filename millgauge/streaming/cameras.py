@@ -1,7 +1,8 @@
 """Photos as the cameras deliver them.
 
 Scoring includes registering, so a warehouse needs only one of the streams at a time. Neither stores again what the
-other, or a batch inspection, has stored for a photo.
+other, or a batch inspection, has stored for a photo. A poll looks up only its own photos for that, so its cost does not
+grow with the history.
 """
 
 from functools import partial
@@ -12,17 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millgauge.functions.verdicts import verdict
 from millgauge.images.tiles import TileModel
-from millgauge.models.registry import serving_image_model
+from millgauge.models.registry import known_models, serving_image_model
 from millgauge.operators.photos import image_files, is_readable, read_photos
 from millgauge.plans import inspection, results
 from millgauge.plans.photos import unreadable
 from millgauge.plans.stored_tables import IMAGES, REJECTED_FILES, SCHEMAS, UPLOADS, shaped
 from millgauge.session import concurrently, materialize
-from millgauge.sources.tables import read_table, stream_table
+from millgauge.sources.tables import read_table, small_table, stream_table
 from millgauge.sources.warehouse import Warehouse
 from millgauge.streaming.polling import FILE_POLL, Poll, start_polling
 from millgauge.vocabulary import CAMERA_FOLDER
 
+POLL_MODELS = "poll_models"
+
 _INGEST, _SCORING = "camera_ingest", "camera_scoring"
 _FROM_CAMERAS = f"upload_id RLIKE '^({_INGEST}|{_SCORING})-'"
 
@@ -54,7 +57,8 @@ def start_image_ingest(files: DataFrame, warehouse: Warehouse, every: str | None
     """Register each new camera photo with its size and format, under one upload per poll that finds any."""
 
     def ingest(batch: DataFrame, poll: Poll) -> None:
-        _register(materialize(read_photos(batch, ["image_id", "path"])), poll)
+        photos = materialize(read_photos(batch, ["image_id", "path"]))
+        _register(photos, poll.narrowed_to(photos, "image_id"))
 
     return start_polling(image_files(files, CAMERA_FOLDER), warehouse, _INGEST, ingest, every)
 
@@ -70,19 +74,31 @@ def stream_image_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return stored.unionByName(rejected, allowMissingColumns=True)
 
 
+def _model_of(poll: Poll, given: DataFrame) -> TileModel:
+    """The model that was in force when the poll was first tried."""
+    known = known_models(given, poll.warehouse)
+    serving = serving_image_model(known)
+    pinned = poll.pinned(POLL_MODELS, small_table(given.sparkSession, [(serving.model_id,)], "model_id long")).model_id
+    return serving if pinned == serving.model_id else TileModel.from_row(known.where(f"model_id = {pinned}").first())
+
+
 def start_image_scoring(
-    files: DataFrame, model: TileModel, warehouse: Warehouse, every: str | None = FILE_POLL
+    files: DataFrame, model: TileModel | DataFrame, warehouse: Warehouse, every: str | None = FILE_POLL
 ) -> StreamingQuery:
-    """Register, score, log and file each new camera photo. Its prediction is stored last, when all else is there."""
+    """Register, score, log and file each new camera photo. Its prediction is stored last, when all else is there.
+
+    Given a registry in place of a ``model``, each poll takes the model then in force, also one that has been registered
+    or activated in the warehouse since the start. ``poll_models`` records it, and a replayed poll keeps it.
+    """
 
     def score(batch: DataFrame, poll: Poll) -> None:
-        inspected = inspection.inspect(batch, model)
-        copies = inspection.filed_copies(inspected)
+        inspected = inspection.inspect(batch, model if isinstance(model, TileModel) else _model_of(poll, model))
+        poll, copies = poll.narrowed_to(inspected, "image_id"), inspection.filed_copies(inspected)
         concurrently(
             batch.sparkSession,
             [
                 partial(_register, inspected, poll),
-                partial(poll.merge, results.SORTED_PHOTOS, copies, ["image_id", "kind"], results.SORTED_BY),
+                partial(poll.merge_bulky, results.SORTED_PHOTOS, copies, ["image_id", "kind"], results.SORTED_BY),
                 partial(poll.merge, results.RESULT_LOG, inspection.log_entries(inspected, "stream"), ["image_id"]),
             ],
         )
@@ -96,8 +112,13 @@ def start_image_scoring(
 def stream_image_scoring(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Inspect the camera photos that have arrived, and list all verdicts and rejections so far."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    model = serving_image_model(read_table(spark, data_dir, "model_registry"))
-    start_image_scoring(stream_table(spark, data_dir, "image_files"), model, warehouse, every=None).awaitTermination()
+    given = read_table(spark, data_dir, "model_registry")
+    start_image_scoring(stream_table(spark, data_dir, "image_files"), given, warehouse, every=None).awaitTermination()
+    return camera_verdicts(warehouse)
+
+
+def camera_verdicts(warehouse: Warehouse) -> DataFrame:
+    """Every camera photo so far with its ``verdict``, and unless that is ``rejected``, its model and score."""
     schema = "image_id long, path string, model_id long, p_ok double, defect_probability double, is_defect boolean"
     predictions = warehouse.read(results.IMAGE_PREDICTIONS, schema).where(F.col("path").startswith(CAMERA_FOLDER))
     scored = predictions.withColumn("verdict", verdict(F.col("is_defect"))).drop("is_defect")

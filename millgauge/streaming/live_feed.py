@@ -1,7 +1,7 @@
 """Scoring, alerts and trends on live sensor messages, and running production figures.
 
-Messages are delivered at least once and may be days late. By default the streams remember every message id and
-every period, so nothing is ever too late. Pass a ``horizon`` such as ``"7 days"`` to bound the ids that are kept.
+Messages are delivered at least once and may be days late. Nothing is ever too late. By default the streams remember
+every message id; pass a ``horizon`` such as ``"7 days"`` to bound those, and with them all state.
 """
 
 from collections.abc import Mapping
@@ -32,7 +32,7 @@ _SCHEMAS = {
     "failure_score double, predicted_failure boolean, predicted_modes array<string>",
     ALERTS: "message_id long, measure string, sensor_id string, ts timestamp_ntz, observed double, "
     "min_value double, max_value double, side string",
-    TREND: "sensor_id string, period_start timestamp_ntz, feature_key string, value_count long, avg_value double, "
+    TREND: "sensor_id string, period_start timestamp_ntz, feature_key string, value_count long, value_sum double, "
     "min_value double, max_value double",
     PRODUCTION: "sensor_id string, prod_count long, first_time_pass_rate double, automation_rate double, "
     "last_ts timestamp_ntz",
@@ -116,24 +116,39 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def start_sensor_trend(
     feed: DataFrame, warehouse: Warehouse, every: str | None = FILE_POLL, horizon: str | None = None
 ) -> StreamingQuery:
-    """Keep statistics of every numeric field per machine and period. A late message corrects its own period."""
+    """Keep statistics of every numeric field per machine and period; ``sensor_trend`` reads them.
+
+    No period stays in the stream's state. Each poll stores the sums of its own messages, and roll-ups and readers add
+    those of one period together, so a late message still corrects its own.
+    """
+
+    def store(batch: DataFrame, poll: Poll) -> None:
+        poll.append(TREND, materialize(_added_up(batch)), (), _added_up)
+
     messages = distinct_messages(feed.where("ts IS NOT NULL AND sensor_id IS NOT NULL"), horizon)
     fields = bag_fields(messages, "sensor_id", "ts").where("number IS NOT NULL")
-    periods = fields.groupBy("sensor_id", F.window("ts", TREND_PERIOD)["start"].alias("period_start"), "feature_key")
-    trend = periods.agg(
-        F.count("*").alias("value_count"),
-        F.avg("number").alias("avg_value"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-    )
-    return start_upserting(trend, _TREND_KEYS, warehouse, TREND, every)
+    alone = {"period_start": F.window("ts", TREND_PERIOD)["start"], "value_count": F.lit(1)}
+    alone |= dict.fromkeys(("value_sum", "min_value", "max_value"), F.col("number"))
+    return start_polling(fields.withColumns(alone), warehouse, TREND, store, every)
+
+
+def sensor_trend(warehouse: Warehouse) -> DataFrame:
+    """Count, mean, least and greatest value of every field, per machine and period."""
+    totals = _added_up(warehouse.read(TREND, _SCHEMAS[TREND]))
+    mean = (F.col("value_sum") / F.col("value_count")).alias("avg_value")
+    return totals.select(*_TREND_KEYS, "value_count", mean, "min_value", "max_value")
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    merges = {"value_count": F.sum, "value_sum": F.sum, "min_value": F.min, "max_value": F.max}
+    return parts.groupBy(*_TREND_KEYS).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 def stream_sensor_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring the ten-minute trend table up to date with the messages that have arrived, and return it."""
     warehouse = warehouse or Warehouse.scratch(spark)
     start_sensor_trend(stream_table(spark, data_dir, "sensor_feed"), warehouse, every=None).awaitTermination()
-    return latest_revisions(warehouse, TREND, _SCHEMAS[TREND], _TREND_KEYS)
+    return sensor_trend(warehouse)
 
 
 def start_production_rates(log: DataFrame, warehouse: Warehouse, every: str | None = FILE_POLL) -> StreamingQuery:

@@ -5,9 +5,9 @@ number, so a poll that is replayed after a stop writes only the loads that it ha
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,17 +19,19 @@ from millgauge.sources.warehouse import Warehouse
 FILE_POLL = "10 seconds"
 SCORING_CYCLE = "10 minutes"
 
+_MAX_LISTED_IDS = 4096
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Poll:
-    """One micro-batch of a stream."""
+    """One micro-batch of a stream. ``arrived`` is a condition that singles out its rows, if there is one."""
 
     warehouse: Warehouse
     stream: str
     number: int
+    arrived: str | None = None
 
     @property
     def name(self) -> str:
@@ -42,20 +44,50 @@ class Poll:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         condense: Callable[[DataFrame], DataFrame] | None = None,
+        roll_up: bool = True,
     ) -> None:
         """Add this poll's rows to ``table``, unless an earlier try already did; see ``Warehouse.append_poll``."""
-        self.warehouse.append_poll(table, rows, self.stream, self.number, partition_by, condense)
+        self.warehouse.append_poll(table, rows, self.stream, self.number, partition_by, condense, roll_up)
 
     def merge(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """``append`` the rows whose ``keys`` no job or stream has stored in ``table`` yet."""
         self.append(table, self.unseen(table, rows, keys), partition_by)
 
+    def merge_bulky(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        """``merge`` rows that are too large to be copied into roll-ups. Only their keys are, in ``<table>_keys``."""
+        of_batches = self.warehouse.read(table, rows.select(*keys).schema, polls=False)
+        fresh = self._without(self.unseen(f"{table}_keys", rows, keys), of_batches, keys)
+        self.append(table, fresh, partition_by, None, False)
+        self.append(f"{table}_keys", fresh.select(*keys))
+
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
         """The rows whose ``keys`` are not ``among`` those of ``table``. A small poll does not shuffle the table."""
-        if not self.warehouse.exists(table):
+        return self._without(rows, self.warehouse.read(table, rows.schema).where(among), keys)
+
+    def narrowed_to(self, rows: DataFrame, id_column: str) -> "Poll":
+        """This poll, knowing the whole numbers that name its ``rows``, so that its lookups skip all other stored rows.
+
+        A poll with too many to list, as when a backlog is caught up with, scans the stored keys instead.
+        """
+        ids = [number for (number,) in rows.select(id_column).take(_MAX_LISTED_IDS + 1)]
+        if len(ids) > _MAX_LISTED_IDS or None in ids:
+            return self
+        return replace(self, arrived=f"{id_column} IN ({', '.join(map(str, ids))})" if ids else "false")
+
+    def pinned(self, table: str, row: DataFrame) -> Row:
+        """Log one ``row`` of what this poll has decided, and return it; a replayed poll gets back its first one."""
+        logged = row.withColumns({"stream": F.lit(self.stream), "poll": F.lit(self.number).cast("long")})
+        self.append(table, logged)
+        is_own = (F.col("stream") == self.stream) & (F.col("poll") == self.number)
+        return self.warehouse.read(table, logged.schema).where(is_own).first()
+
+    def _without(self, rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if not earlier.inputFiles():
             return rows
-        arrived = measured(rows.select(*keys).distinct())
-        known = attach(self.warehouse.read(table, rows.schema).where(among), arrived, keys, "left_semi")
+        if self.arrived:
+            known = earlier.where(self.arrived)
+        else:
+            known = attach(earlier, measured(rows.select(*keys).distinct()), keys, "left_semi")
         return attach(rows, measured(known.select(*keys)), keys, "left_anti")
 
 
