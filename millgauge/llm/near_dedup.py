@@ -8,13 +8,16 @@ pairs of a bucket would be quadratic in a family of near copies, so the join run
    family are merged first, since they hold the same nodes over and over. A group is packed into *cells* of bounded
    size, and a node of a lighter group visits a cell only if a *summary* there is close to its own.
 
-No pair of any bucket is left out, and each link is confirmed on the full sets.
+Texts of one template fill a bucket with groups that never unite. In such a *crowded* bucket the prefix filter (Xiao,
+Wang, Lin and Yu, 2008) first proves, from each set's rarest shingles, which nodes need not meet.
+
+No similar pair of any bucket is left out, and each link is confirmed on the full sets.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millgauge.llm import minhash
@@ -24,6 +27,7 @@ from millgauge.operators.groups import attach, measured
 from millgauge.session import block_rows, stored, task_count
 
 _LARGE_BUCKET = 16
+_CROWDED_BUCKET = 32
 _NODES_PER_LANE = 256
 
 
@@ -131,7 +135,7 @@ def _in_cells(sets: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _links_across_groups(members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of groups in which a node of one is similar to a node of the other."""
-    visits = measured(stored(_visits(members, placed, similarity)))
+    visits = measured(stored(_visits(members, placed, sets, similarity)))
     hosts = placed.select("node", F.col("group").alias("host"), "cell")
     visited = measured(hosts.join(visits.select("host", "cell"), ["host", "cell"], "left_semi"))
     cells = visited.join(sets, "node").groupBy("host", "cell").agg(F.collect_list("shingles").alias("others"))
@@ -140,18 +144,25 @@ def _links_across_groups(members: DataFrame, placed: DataFrame, sets: DataFrame,
     return compared.where(is_linked).select("group", "host")
 
 
-def _visits(members: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
+def _visits(members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Each ``node`` and its ``group``, with every ``cell`` of a heavier ``host`` group that it must be compared to."""
     ranked = placed.select("node", "summary", "cell", F.struct("weight", "group").alias("rank"))
-    entries = stored(_unsettled_buckets(members, ranked))
-    sizes = entries.groupBy("key").agg(F.max("rank").alias("heaviest"), F.count("*").alias("size"))
+    entries, is_open = _thinned(stored(_unsettled_buckets(members, ranked)), sets, similarity), F.col("is_open")
+    sizes = entries.groupBy("key").agg(
+        F.max("rank").alias("heaviest"),
+        F.ceil(F.count_if(is_open) / _NODES_PER_LANE).alias("open_lanes"),
+        F.ceil(F.count_if(~is_open) / _NODES_PER_LANE).alias("other_lanes"),
+    )
     unsettled = attach(entries.drop("rank"), sizes, ["key"], "inner").join(ranked, "node")
 
-    lanes = F.ceil(F.col("size") / _NODES_PER_LANE)
-    cells = unsettled.withColumns({"lane": pick_lane(lanes, "rank", "cell"), "host": F.col("rank")})
+    open_lanes, other_lanes = F.col("open_lanes"), F.col("other_lanes")
+    lane = F.when(is_open, pick_lane(open_lanes, "rank", "cell"))
+    lane = lane.otherwise(open_lanes + pick_lane(other_lanes, "rank", "cell"))
+    cells = unsettled.withColumns({"lane": lane, "host": F.col("rank")})
     cells = cells.groupBy("key", "lane", "host", "cell").agg(F.collect_list("summary").alias("others"))
-    visitors = unsettled.where("rank != heaviest")
-    visitors = visitors.select("key", every_lane(lanes).alias("lane"), "node", "rank", "summary")
+    reach = F.when(is_open, open_lanes + other_lanes).otherwise(open_lanes)
+    visitors = unsettled.where((F.col("rank") != F.col("heaviest")) & (reach > 0))
+    visitors = visitors.select("key", every_lane(reach).alias("lane"), "node", "rank", "summary")
     is_close = F.exists("others", lambda other: _may_be_similar(F.col("summary"), other, similarity))
     met = visitors.join(cells, ["key", "lane"]).where((F.col("rank") < F.col("host")) & is_close)
     return met.select("node", "rank.group", F.col("host.group").alias("host"), "cell").distinct()
@@ -168,6 +179,30 @@ def _unsettled_buckets(members: DataFrame, ranked: DataFrame) -> DataFrame:
     return mixed.select(key.alias("key"), "node", "rank").distinct()
 
 
+def _thinned(entries: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``entries`` less those of crowded buckets that link to no other group. Of any similar pair, one ``is_open``.
+
+    The rarest shingle that two similar sets share is followed by all the others that they share. That leaves it room
+    only in a short prefix of either set, and in a still shorter one of the smaller set, whose node it opens.
+    """
+    of_groups = entries.groupBy("key", "rank").count().groupBy("key")
+    crowded = of_groups.agg((F.sum("count") - F.max("count")).alias("visitors")).where(f"visitors > {_CROWDED_BUCKET}")
+    if (crowded := measured(crowded)).isEmpty():
+        return entries.withColumn("is_open", F.lit(True))
+    crowds, others = (attach(entries, crowded, ["key"], how) for how in ("left_semi", "left_anti"))
+    held = sets.join(measured(crowds.select("node", "rank.group").distinct()), "node")
+    held = held.select("node", "group", "summary.n_shingles", F.explode("shingles").alias("shingle"))
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    ordered = attach(held, measured(held.groupBy("shingle").count()), ["shingle"]).withColumn("rest", from_here_on)
+    rest, size = F.col("rest"), F.col("n_shingles")
+    prefixes = ordered.where(_reaches(rest, rest + size, similarity) & (F.col("count") > 1))
+    prefixes = stored(prefixes.select("shingle", "node", "group", _reaches(rest, 2 * size, similarity).alias("opens")))
+    shared = prefixes.groupBy("shingle").agg((F.bool_or("opens") & (F.min("group") < F.max("group"))).alias("shared"))
+    hopeful = attach(prefixes, measured(shared.where("shared")), ["shingle"], "left_semi").groupBy("node")
+    thinned = crowds.join(measured(hopeful.agg(F.bool_or("opens").alias("is_open"))), "node")
+    return thinned.unionByName(others.withColumn("is_open", F.lit(True)))
+
+
 def _may_be_similar(summary: Column, other: Column, similarity: float) -> Column:
     """Whether the signatures are close, and the parities do not prove the sets too different."""
     distance = minhash.signature_distance(summary["signature"], other["signature"])

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millgauge.llm import minhash, queries
+from millgauge.llm import minhash, near_dedup, queries
 from millgauge.llm.components import component_roots
 from millgauge.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from millgauge.sources.tables import small_table
@@ -62,6 +62,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 def test_a_large_family_around_the_threshold_loses_no_link(spark, small_blocks, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("millgauge.operators.groups.MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr("millgauge.llm.near_dedup._NODES_PER_LANE", 8)
+    monkeypatch.setattr("millgauge.llm.near_dedup._CROWDED_BUCKET", 0 if broadcast_bytes > 0 else 32)
     rng, texts = random.Random(3), [prose("family", 100)]
     for number in range(400):
         texts.append(reworded(rng.choice(texts[: 1 + number // 3]), number, rng.choice([1, 4, 5, 6, 6, 7])))
@@ -71,6 +72,23 @@ def test_a_large_family_around_the_threshold_loses_no_link(spark, small_blocks,
     assert tuples(near_duplicate_groups(documents(spark, records), 2), *COLUMNS) == in_order(expected)
 
 
+def test_texts_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    meetings, thin = [], near_dedup._thinned
+
+    def counting(*arguments):
+        entries = thin(*arguments)
+        per_bucket = entries.groupBy("key").agg((F.count_if("is_open") * F.count("*")).alias("pairs"))
+        meetings.append(per_bucket.agg(F.max("pairs")).first()[0])
+        return entries
+
+    monkeypatch.setattr(near_dedup, "_thinned", counting)
+    texts = [f"{prose('template', 100)} {prose(number, 16, 10**9)}" for number in range(2000)]
+    texts += [f"{text} and more" for text in texts[:5]]
+    found = near_duplicate_groups(documents(spark, enumerate(texts))).where("NOT kept")
+    assert tuples(found, "doc_id", "component_id") == [(2000 + number, number) for number in range(5)]
+    assert max(meetings) < len(texts)
+
+
 def test_signatures_within_the_guaranteed_distance_share_a_key(spark):
     rng = np.random.default_rng(0)
     symbols = rng.integers(0, 256, (200, minhash.SYMBOLS), np.uint8)
