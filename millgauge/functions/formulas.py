@@ -69,16 +69,15 @@ def operands(formula: Column) -> Column:
     return F.transform(F.regexp_extract_all(formula, F.lit(_OPERAND), 0), operand)
 
 
-def evaluate(shapes: Mapping[int, str], formulas: str, inputs: str, others: str) -> Column:
+def evaluate(shapes: Mapping[int, str], formulas: str, inputs: str) -> Column:
     """The values of a row's array of ``formulas``, each a ``shape_id`` with ``operands``, over its ``inputs``.
 
-    A value is null if an input that it uses is, or if a divisor is zero. A formula that has none of the numbered
-    ``shapes`` takes its value from the array ``others``.
+    A value is null if an input that it uses is, if a divisor is zero, or if its shape is not among ``shapes``.
     """
     cases = "".join(f" WHEN {number} THEN {_sql(text)}" for number, text in shapes.items())
     filled = f"transform(formula.operands, operand -> coalesce(operand.constant, {inputs}[operand.column]))"
-    value = f"transform(array({filled}), v -> CASE formula.shape_id{cases} ELSE get({others}, place) END)[0]"
-    return F.expr(f"transform({formulas}, (formula, place) -> {value})")
+    value = f"transform(array({filled}), v -> CASE formula.shape_id{cases} END)[0]"
+    return F.expr(f"transform({formulas}, formula -> {value})")
 
 
 def _sql(text: str) -> str:
