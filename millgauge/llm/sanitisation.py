@@ -13,6 +13,7 @@ document without the entity, so that a single meeting weighs less than many.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from millgauge.session import stored
 
 _TERM = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
 _TERMS_PER_TASK = 2**19
+_TEXT = ["text_hash", "terms_hash"]
 _SCANNED = """
     mentions array<struct<start long, precedence int, end long, kind string, replacement string>>,
     entities array<long>,
@@ -63,24 +65,24 @@ def private_spans(
     scan = per_text(lambda part: _scan(part, detectors, broader_terms or {}), _SCANNED)
     scanned = stored(texts.select(*ROW_KEY, scan("text").alias("found")).select(*ROW_KEY, "found.*"))
 
-    total, threshold = scanned.count(), min(generalise_at, remove_at)
-    meetings = stored(_meetings(texts, scanned, total, threshold))
-    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
-    revealing = pairs.select("entity", "term", _disclosure(F.col("with_both"), total).alias("disclosure"))
-    revealing = revealing.where(F.col("disclosure") >= threshold)
-    verdicts = attach(meetings, revealing, ["entity", "term"], "inner").groupBy(*ROW_KEY, "slot")
-    verdicts = verdicts.agg((F.max("disclosure") >= remove_at).alias("removed")).groupBy(*ROW_KEY)
+    scanned = scanned.withColumn("terms_hash", F.xxhash64("terms"))
+    verdicts = _disclosures(texts, scanned, min(generalise_at, remove_at)).groupBy(*_TEXT, "slot")
+    verdicts = verdicts.agg((F.max("disclosure") >= remove_at).alias("removed")).groupBy(*_TEXT)
     verdicts = verdicts.agg(F.collect_list(F.struct("slot", "removed")).alias("hidden"))
     term_spans = F.expr(f"""
         flatten(transform(coalesce(hidden, array()), term -> transform(places[term.slot], place -> named_struct(
             'start', place.start, 'precedence', {len(detectors)}, 'end', place.end, 'kind', 'term',
             'replacement', if(term.removed, '', place.broader)))))""")
     spans = F.transform(F.sort_array(F.concat("mentions", term_spans)), lambda span: span.dropFields("precedence"))
-    return attach(scanned, verdicts, ROW_KEY).select(*ROW_KEY, spans.alias("spans"))
+    return attach(scanned, verdicts, _TEXT).select(*ROW_KEY, spans.alias("spans"))
 
 
 def sanitise(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` of each row, with its ``private_spans`` replaced. Overlaps merge into the first."""
+    """``doc_id`` and ``text`` of each row, with its ``private_spans`` replaced. Overlaps merge into the first.
+
+    A null text becomes empty, and texts of any length stay whole. Rows with null or repeated ids all stay, each with
+    the spans of its own text. Other columns are left out, and no rows give no rows.
+    """
     affected = measured(spans.where("size(spans) > 0").dropDuplicates(ROW_KEY))
     rows = attach(keyed_texts(docs, id_column, text_column), affected, ROW_KEY)
     return rows.select("doc_id", F.coalesce(_replaced(F.col("text"), F.col("spans")), "text").alias("text"))
@@ -110,28 +112,56 @@ def _disclosure(with_both: Column, total: int) -> Column:
     return F.try_divide(information + F.log(with_both / (F.col("with_term") + 1)), information)
 
 
-def _meetings(texts: DataFrame, scanned: DataFrame, total: int, threshold: float) -> DataFrame:
-    """For each row, its pairs of ``entity`` and ``term`` whose frequencies allow a disclosure of ``threshold``.
+def _disclosures(texts: DataFrame, scanned: DataFrame, threshold: float) -> DataFrame:
+    """Rows of ``_TEXT``, ``slot`` and ``disclosure`` that include each term's greatest, if that reaches ``threshold``.
+
+    Of the entities that a term meets in just one text, it discloses the rarest most. A pair that meets in several texts
+    also does so outside its entity's ``longest``. So that text, which may be a list of thousands of addresses, never
+    pairs the entity with all its terms: it is only asked about the pairs found elsewhere.
+    """
+    total, firsts = scanned.count(), [F.first(name).alias(name) for name in ("entities", "terms")]
+    distinct = stored(scanned.where("size(entities) > 0").groupBy(*_TEXT).agg(F.count("*").alias("copies"), *firsts))
+    held = _distinct_entities(distinct)
+    suspects = stored(_suspects(texts, distinct, held, total, threshold))
+
+    meetings = attach(suspects, held.where(F.struct(*_TEXT) != F.col("longest")), _TEXT, "inner")
+    meetings = stored(meetings.where(_disclosure(F.least("with_entity", "with_term"), total) >= threshold))
+    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term", "longest").agg(F.sum("copies").alias("met"))
+    pairs = attach(pairs.select("*", "longest.*"), suspects.drop("with_term"), [*_TEXT, "term"]).fillna({"copies": 0})
+    pairs = stored(pairs.withColumn("disclosure", _disclosure(F.col("met") + F.col("copies"), total)))
+
+    elsewhere = attach(meetings, pairs.select("entity", "term", "disclosure"), ["entity", "term"])
+    of_rarest = suspects.withColumnRenamed("rarest", "with_entity")
+    of_rarest = of_rarest.withColumn("disclosure", _disclosure(F.col("copies"), total))
+    found = (part.select(*_TEXT, "slot", "disclosure") for part in (pairs.dropna(subset="slot"), elsewhere, of_rarest))
+    return reduce(DataFrame.union, found).where(F.col("disclosure") >= threshold)
+
+
+def _suspects(texts: DataFrame, distinct: DataFrame, held: DataFrame, total: int, threshold: float) -> DataFrame:
+    """The terms of each text whose frequency allows a disclosure of ``threshold``, with the text's ``rarest`` entity.
 
     A pair shares at most the documents of its rarer half. If even that is too few, it need not be counted.
     """
-    terms = scanned.select(*ROW_KEY, F.posexplode("terms").alias("slot", "term"))
-    counted = attach(terms, _document_frequencies(texts, terms), ["term"], "inner")
-    pairs = attach(counted, _distinct_entities(scanned), ROW_KEY, "inner")
-    return pairs.where(_disclosure(F.least("with_entity", "with_term"), total) >= threshold)
+    extremes = held.groupBy(*_TEXT).agg(F.min("with_entity").alias("with_entity"), F.max("with_entity").alias("most"))
+    terms = distinct.select(*_TEXT, "copies", F.posexplode("terms").alias("slot", "term"))
+    counted = attach(attach(terms, _document_frequencies(texts, terms), ["term"], "inner"), measured(extremes), _TEXT)
+    suspects = counted.where(_disclosure(F.least("most", "with_term"), total) >= threshold)
+    return suspects.withColumnRenamed("with_entity", "rarest").drop("most")
 
 
-def _distinct_entities(scanned: DataFrame) -> DataFrame:
-    """``ROW_KEY``, ``entity`` and in how many documents that occurs, as ``with_entity``.
+def _distinct_entities(distinct: DataFrame) -> DataFrame:
+    """``_TEXT`` and ``entity``, in how many documents that occurs, as ``with_entity``, and its ``longest`` text.
 
-    Entities that occur in exactly the same texts are disclosed alike, so one stands for all of them. A long list of
-    addresses found nowhere else thus meets each of its words once, not once per address.
+    Entities that occur in exactly the same texts are disclosed alike, so one stands for all of them.
     """
-    held = scanned.select(*ROW_KEY, F.explode("entities").alias("entity"))
-    fingerprint = F.sum(F.col("text_hash").cast("decimal(28, 0)")).alias("fingerprint")
-    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"), fingerprint)
-    leaders = entities.groupBy("with_entity", "fingerprint").agg(F.min("entity").alias("entity")).drop("fingerprint")
-    return measured(attach(held, leaders, ["entity"], "inner").distinct())
+    held = distinct.select(*_TEXT, "copies", F.size("terms").alias("length"), F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.sum(F.col("text_hash").cast("decimal(28, 0)")).alias("fingerprint"),
+        F.max(F.struct("length", *_TEXT)).dropFields("length").alias("longest"),
+    )
+    leaders = entities.groupBy("with_entity", "fingerprint", "longest").agg(F.min("entity").alias("entity"))
+    return measured(attach(held.select(*_TEXT, "entity"), leaders.drop("fingerprint"), ["entity"], "inner"))
 
 
 def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:

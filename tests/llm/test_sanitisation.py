@@ -11,6 +11,7 @@ import pytest
 from millgauge.llm import queries
 from millgauge.llm.personal_data import DETECTORS
 from millgauge.llm.sanitisation import private_spans, sanitise
+from millgauge.session import stored
 from tests.helpers import by, rows
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, in_order, prose, read_records, tuples
 
@@ -125,6 +126,21 @@ def test_every_name_in_a_long_list_of_addresses_is_hidden(spark):
     assert Counter(span.kind for span in spans) == {"email": 5000, "term": 5000}
 
 
+def test_a_list_of_addresses_that_each_recur_elsewhere_makes_rows_in_proportion(spark, monkeypatch):
+    sizes = []
+
+    def counting(frame):
+        table = stored(frame)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr("millgauge.llm.sanitisation.stored", counting)
+    entries = [f"Name{one} u{one}@example.com" for one in range(2000)]
+    docs = documents(spark, enumerate([" ".join(entries), *entries]))
+    (spans,) = private_spans(docs).where("doc_id = 0").select("spans").first()
+    assert Counter(span.kind for span in spans) == {"email": 2000, "term": 2000} and max(sizes) <= 4 * 2000
+
+
 def test_protected_phrases_and_overlapping_spans(spark):
     docs = documents(spark, [(1, "😀 has Purple Fever, not purple fevers"), (2, "x me@10.0.0.1 y"), (3, None)])
     expected = [(1, "😀 has [protected], not purple fevers"), (2, "x [email] y"), (3, "")]
@@ -132,4 +148,5 @@ def test_protected_phrases_and_overlapping_spans(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert private_spans(documents(spark, [])).isEmpty()
+    spans = private_spans(documents(spark, []))
+    assert spans.isEmpty() and sanitise(documents(spark, []), spans).isEmpty()
