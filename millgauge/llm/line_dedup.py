@@ -69,7 +69,9 @@ def similar_lines(
 ) -> DataFrame:
     """Every pair of different lines within ``max_edits``, once: ``line``, the no longer ``other``, and ``distance``.
 
-    Both have at least ``min_length`` characters, since a few edits turn any short line into an unrelated one.
+    Both have at least ``min_length`` characters, since a few edits turn any short line into an unrelated one. Lines
+    are as in ``deduplicate_lines``, so null and empty texts have none, and ids, repeated rows and other columns make no
+    difference. No rows give no rows.
     """
     _, involved = _occurrences_and_involved(keyed_texts(docs, id_column, text_column), max_edits, min_length)
     pairs = _candidate_pairs(involved.withColumn("settled", F.lit(False)), max_edits)

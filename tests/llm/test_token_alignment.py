@@ -1,7 +1,7 @@
-import hashlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import cache
+from hashlib import sha256
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -105,14 +105,14 @@ def test_odd_and_tricky_texts_align_as_when_encoded_whole(spark, chunk_wise):
 def test_the_query_equals_brute_force(spark, tiny_dir):
     _, aligned = plain_alignment(read_records(tiny_dir, "documents", "doc_id", "text"))
     expected = [
-        (*sizes, len(counts), len(counts), sum(best), sum(counts), groups and hashlib.sha256(groups.encode()).hexdigest())
+        (*sizes, len(counts), len(counts), sum(best), sum(counts), groups and sha256(groups.encode()).hexdigest())
         for *sizes, groups, counts, best in aligned
     ]
     assert tuples(queries.token_alignment(spark, tiny_dir)) == in_order(expected)
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*" \n\r\t\v.,;'\"()-_1as\x85\xa0é▁한\x1c　", "  ", "the", "ll", "\n\n"])))
+@given(st.lists(st.sampled_from([*" \n\r\t\v.,;'\"()-_1as\x85\xa0é▁한\x1c\u3000", "  ", "the", "ll", "\n\n"])))
 def test_cutting_texts_into_chunks_changes_no_token(parts):
     text = "".join(parts)
     assert chunked_groups(["", text, text[::-1]]) == [spelt(plain_groups(one)) for one in ("", text, text[::-1])]

@@ -95,7 +95,8 @@ def test_broken_utf8_is_scored(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("examples", "score"), [([], 0.5), ([(1, "fine", 0)] * 3, 0.125), ([(None, None, 1), (1, "", 1), (2, "", 0)], 0.625)]
+    ("examples", "score"),
+    [([], 0.5), ([(1, "fine", 0)] * 3, 0.125), ([(None, None, 1), (1, "", 1), (2, "", 0)], 0.625)],
 )
 def test_without_anything_to_learn_every_text_gets_the_base_rate(spark, examples, score):
     model = fit_toxicity_model(documents(spark, examples, LABELLED))
