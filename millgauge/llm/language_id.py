@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgauge.functions.draws import draw
+from millgauge.functions.draws import draw_fraction
 from millgauge.llm.batches import broadcast_with_code, per_text, slices, use_small_batches
 from millgauge.llm.frames import column, text_of
 from millgauge.llm.gram_statistics import SYMBOL_BYTES, estimate_models
@@ -83,7 +83,7 @@ def fit_language_models(
     every task, so they stop growing with the corpus. A caller short of memory may also set ``max_grams``: they then
     hold that many of each length between them, and predict the rarer n-grams from their shorter contexts.
 
-    Rejection is calibrated on a tenth of the texts, scored by models that have not seen them. What the runner-up needs
+    Rejection is calibrated on a tenth of all texts, scored by models that have not seen them. What the runner-up needs
     for a text shows what a foreign language costs; the limit lies halfway between that and the language's own mean,
     plus ``deviations`` standard deviations for the text's length. A language that this tenth does not calibrate uses
     another tenth. If that fails too, as with a single text, it takes the mean limit of the others, raised as far as
@@ -93,17 +93,17 @@ def fit_language_models(
     text, lang = text_of(labelled, text_column), column(labelled, lang_column).cast("string")
     fold = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS))
     rows = labelled.select(text.alias("text"), lang.alias("lang"), fold.alias("fold")).dropna()
-    rows = _sampled(rows.where(F.col("text").rlike(r"\p{L}")), max_texts, max_bytes)
     rows = rows.withColumn("calibrates", F.col("fold") == 0)
-    complete, partial = estimate_models(_gram_counts(rows, order), ["seen", "fitted"], order, max_grams)
+    sample = _sampled(rows.where(F.col("text").rlike(r"\p{L}")), max_texts, max_bytes)
+    complete, partial = estimate_models(_gram_counts(sample, order), ["seen", "fitted"], order, max_grams)
     limits = _calibrate(rows.where("calibrates"), LanguageModels(order, partial), deviations)
     if missing := complete.keys() - limits.keys():
-        rare = _with_next_fold(rows.where(F.col("lang").isin(missing)))
+        rare = _with_next_fold(sample.where(F.col("lang").isin(missing)))
         _, refitted = estimate_models(_gram_counts(rare, order), ["seen", "fitted"], order, max_grams)
         others = {name: model for name, model in partial.items() if name in limits}
         limits |= _calibrate(rare.where("calibrates"), LanguageModels(order, others | refitted), deviations)
     if missing := complete.keys() - limits.keys():
-        own = _calibrate(rows.where(F.col("lang").isin(missing)), LanguageModels(order, complete), deviations)
+        own = _calibrate(sample.where(F.col("lang").isin(missing)), LanguageModels(order, complete), deviations)
         limits |= _pooled(missing, limits, own)
     return LanguageModels(order, complete, limits)
 
@@ -134,10 +134,12 @@ def _verdict(docs: DataFrame, models: LanguageModels, text_column: str) -> Colum
 
 def _sampled(rows: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """The rows whose text is among the first that its language draws. Only hashes and sizes are shuffled."""
-    lot = draw("language sample", "text")
-    lots = rows.select("lang", lot.alias("lot"), F.octet_length("text").alias("bytes")).distinct()
-    firsts = stored(top_per_group(lots, ["lang"], ["lot"], max_texts, "draw_no"))
-    share = max_bytes / max(firsts.where("draw_no = 1").count(), 1)
+    lot = draw_fraction("language sample", "text")
+    lots = stored(rows.select("lang", lot.alias("lot"), F.octet_length("text").alias("bytes")).distinct())
+    sizes = measured(lots.groupBy("lang").count())
+    # Only about twice the lots needed meet in a language's task. Too few would be a miss of over ten deviations.
+    lowest = lots.join(sizes, "lang").where(F.col("lot") * F.col("count") < 2 * max_texts + 100)
+    firsts, share = top_per_group(lowest, ["lang"], ["lot"], max_texts, "draw_no"), max_bytes / max(sizes.count(), 1)
     before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("lot")) - F.col("bytes")
     drawn = firsts.withColumn("before", before).where(F.col("before") < share)
     cuts = measured(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
