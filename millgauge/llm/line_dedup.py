@@ -1,10 +1,6 @@
 """Removing lines that repeat an earlier line exactly or within a few edits. Built-in functions only.
 
-Similar lines are found by a segment-partition join (Pass-Join; Li, Deng, Wang and Feng, 2011). A line is indexed
-under ``max_edits + 1`` disjoint segments, one of which must survive the edits. Some surviving segment ``i`` has at
-most ``i`` edits before it and ``max_edits - i`` after it, so another line need only probe the few substrings that
-near to the segment's place. Segments are measured from the nearer end of the line, and their width is rounded, so
-one set of probes serves all the lengths of a length class.
+Similar lines meet under the keys of ``segment_index`` and are verified by their banded edit distance.
 
 One earlier line is enough to remove a line, so the pairs of a family of near copies are not listed. The lines of a
 crowded key first try its earliest few, its *leaders*, and are *settled* if that succeeds. Only the others search the
@@ -19,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millgauge.llm.edit_distance import MAX_EDITS, banded_distance, bigram_sketch, sketches_allow
 from millgauge.llm.frames import ROW_KEY, every_lane, keyed_texts, pick_lane
+from millgauge.llm.segment_index import index_entries, with_keys
 from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import top_per_group
 from millgauge.session import stored
@@ -74,7 +71,7 @@ def similar_lines(
     difference. No rows give no rows.
     """
     _, involved = _occurrences_and_involved(keyed_texts(docs, id_column, text_column), max_edits, min_length)
-    pairs = _candidate_pairs(involved.withColumn("settled", F.lit(False)), max_edits)
+    pairs = _candidate_pairs(index_entries(involved, _FACTS, max_edits).withColumn("settled", F.lit(False)), max_edits)
     return _verified(pairs, involved, max_edits).select("line", "other", "distance")
 
 
@@ -89,14 +86,17 @@ def _occurrences_and_involved(texts: DataFrame, max_edits: int, min_length: int)
         raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}.")
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
-    occurrences = stored(_with_keys(lines, max_edits, min_length).select(*ROW_KEY, "number", "line_id", "tag", "keys"))
+    keyed = with_keys(_identified(lines), max_edits).withColumns(
+        {"tag": F.xxhash64("line"), "keys": F.when(F.col("length") >= min_length, F.col("keys"))}
+    )
+    occurrences = stored(keyed.select(*ROW_KEY, "number", "line_id", "tag", "keys"))
 
     keys = occurrences.select("tag", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg((F.min("tag") != F.max("tag")).alias("shared")).where("shared").select("key")
     tags = measured(keys.join(measured(shared), "key", "left_semi").select("tag").distinct())
     involved = lines.join(tags, F.xxhash64("line") == tags["tag"], "left_semi")
-    involved = _with_keys(involved.groupBy("line").agg(F.min(_place()).alias("first")), max_edits, min_length)
-    return occurrences, stored(involved.withColumn("sketch", bigram_sketch(F.col("line"))).drop("tag"))
+    involved = _identified(involved.groupBy("line").agg(F.min(_place()).alias("first")))
+    return occurrences, stored(involved.withColumn("sketch", bigram_sketch(F.col("line"))))
 
 
 def _trimmed(line: Column) -> Column:
@@ -105,50 +105,22 @@ def _trimmed(line: Column) -> Column:
     return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
-def _with_keys(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Add a 128-bit ``line_id``, a 64-bit ``tag``, the ``length``, and ``keys``: its segments, then other probes."""
-    length = F.col("length")
-    sized = lines.withColumn("length", F.length("line")).withColumns(
-        {
-            "width": _segment_width(length, max_edits),
-            "lesser_width": _segment_width(F.greatest(length - max_edits, F.lit(0)), max_edits),
-        }
-    )
-    own, lesser = (_probes(F.col(width), max_edits) for width in ("width", "lesser_width"))
-    keys = F.concat(own, F.when(F.col("width") != F.col("lesser_width"), lesser).otherwise(F.array()))
-    identity = {"line_id": F.unhex(F.md5("line")), "tag": F.xxhash64("line")}
-    return sized.withColumns(identity | {"keys": F.when(length >= min_length, keys)}).drop("width", "lesser_width")
-
-
-def _segment_width(length: Column, max_edits: int) -> Column:
-    """An equal share of ``length``, rounded down to five significant bits."""
-    share = (length / (max_edits + 1)).cast("int")
-    spare_bits = F.greatest(F.length(F.bin(share)) - 5, F.lit(0))
-    return share.bitwiseAND(F.call_function("shiftleft", F.lit(-1), spare_bits))
-
-
-def _probes(width: Column, max_edits: int) -> Column:
-    """The keys of the substrings of ``line`` that may be segments of this ``width``; the unshifted ones first."""
-    probes = []
-    for shift in sorted(range(-max_edits, max_edits + 1), key=abs):
-        for segment in range(abs(shift), max_edits + 1 - abs(shift)):
-            from_end = max_edits + 1 - segment
-            start = segment * width if segment < from_end else F.col("length") - from_end * width
-            probes.append(F.xxhash64(F.lit(segment), width, F.substring("line", start + (shift + 1), width)))
-    return F.array(*probes)
+def _identified(lines: DataFrame) -> DataFrame:
+    """Add a 128-bit ``line_id`` and the ``length``."""
+    return lines.withColumns({"line_id": F.unhex(F.md5("line")), "length": F.length("line")})
 
 
 def _echoes(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``line_id`` of each line that is similar to an earlier one, once."""
-    settled = stored(_verified(_closest_leaders(lines, max_edits), lines, max_edits).select("line_id"))
-    marked = lines.join(settled.withColumn("settled", F.lit(True)), "line_id", "left").fillna({"settled": False})
+    entries = index_entries(lines, _FACTS, max_edits)
+    settled = stored(_verified(_closest_leaders(entries, max_edits), lines, max_edits).select("line_id"))
+    marked = entries.join(settled.withColumn("settled", F.lit(True)), "line_id", "left").fillna({"settled": False})
     others = _verified(_candidate_pairs(marked, max_edits), lines, max_edits)
     return settled.union(stored(others.select("line_id").distinct()))
 
 
-def _closest_leaders(lines: DataFrame, max_edits: int) -> DataFrame:
+def _closest_leaders(entries: DataFrame, max_edits: int) -> DataFrame:
     """At most one pair for each line with a crowded key: with the earlier leader whose sketch is closest."""
-    entries = lines.select(*_FACTS, F.explode("keys").alias("key"))
     crowded = measured(entries.groupBy("key").count().where(F.col("count") > _LEADERS).select("key"))
     entries = attach(entries, crowded, ["key"], "left_semi")
     leaders = top_per_group(entries, ["key"], ["first"], _LEADERS, "rank").select("key", *_as_other(*_FACTS))
@@ -157,14 +129,13 @@ def _closest_leaders(lines: DataFrame, max_edits: int) -> DataFrame:
     return met.groupBy("line_id").agg(F.min_by("other_line_id", gap).alias("earlier_id"))
 
 
-def _candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
+def _candidate_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
     """Each line that is not ``settled``, with every earlier line that probes, lengths and sketches allow for it.
 
     A segment that many lines share is dealt over lanes. Settled lines have lanes of their own, which other settled
     lines do not visit. Most of the pairs that meet fail inside the join and are never rows.
     """
-    entries = lines.select(*_FACTS, "settled", F.posexplode("keys").alias("probe", "key"))
-    is_segment, settled = F.col("probe") <= max_edits, F.col("settled")
+    is_segment, settled = F.col("is_segment"), F.col("settled")
     lanes = entries.groupBy("key").agg(
         F.count("*").alias("entries"),
         F.ceil(F.count_if(is_segment & ~settled) / _SEGMENTS_PER_LANE).alias("open_lanes"),
