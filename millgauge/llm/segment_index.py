@@ -23,6 +23,11 @@ from millgauge.session import stored
 _CROWD = 32
 # The share of a key's lines that may differ ahead of the stretch that gets the new segments, and likewise behind it.
 _STRAYS = 0.05
+# A crowded key is split if its new segments between them keep at most this share of its pairs together.
+_KEPT_BY_ALL = 1 / 3
+# A very crowded key is worth several steps, so it is also split if just one new segment keeps as few as this.
+_LARGE_CROWD = 256
+_KEPT_BY_BEST = 1 / 32
 
 
 def with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -34,15 +39,16 @@ def index_entries(lines: DataFrame, keep: Sequence[str], max_edits: int) -> Data
     """Several rows for each ``line`` of ``length`` characters: ``keep``, ``key`` and ``is_segment``.
 
     ``keep`` must include the unique ``line_id``. Any two lines within ``max_edits`` have a key in common that is a
-    segment of the shorter one; if they are equally long, there is such a key for either. A key stays crowded only if no
-    new segment tells its lines apart, as in a family of near copies.
+    segment of the shorter one; if they are equally long, there is such a key for either. A key stays crowded only if
+    new segments do not tell its lines apart well enough, as in a family of near copies.
     """
     rows = _whole(lines).withColumns({"row_id": F.col("line_id"), "parent": F.lit(0), "is_segment": F.lit(True)})
     entries, finished = _entries(rows, keep, max_edits), []
     while not (crowded := measured(_crowded_keys(entries))).isEmpty():
         rows = _without_segments(attach(entries, crowded, ["key"], "left_semi"), rows, keep)
         finer = _entries(_with_stretches(rows), keep, max_edits)
-        split = measured(_split_parents(finer, max_edits))
+        if (split := measured(_split_parents(finer))).isEmpty():
+            break
         finished.append(attach(entries, split.toDF("key"), ["key"], "left_anti"))
         entries = attach(finer, split, ["parent"], "left_semi")
     index = reduce(DataFrame.union, (part.select(*keep, "key", "is_segment") for part in [*finished, entries]))
@@ -137,13 +143,16 @@ def _shared_length(side: Callable[[str, Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0), F.lit(-1)), F.lit(0), extend)
 
 
-def _split_parents(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The parents that gain by their new segments, of which at least one keeps few of the pairs together.
+def _split_parents(entries: DataFrame) -> DataFrame:
+    """The parents whose new segments clearly part their pairs, or of which one does, as a template's field will.
 
-    Where each line differs from the others in a place of its own, every segment is shared by most of them, and new
-    keys would only multiply their meetings.
+    Where each line differs from the others in a place of its own, every segment is shared by many of them, and new
+    keys would cost more than they save.
     """
     size = F.col("count").cast("double")
     keys = entries.where("is_segment").groupBy("parent", "number", "key").count()
-    segments = keys.groupBy("parent", "number").agg((F.sum(size**2) / F.sum(size) ** 2).alias("together"))
-    return segments.where(F.col("together") <= 1 / (max_edits + 2)).select("parent").distinct()
+    together = F.sum(size * (size - 1)) / (F.sum(size) * (F.sum(size) - 1))
+    segments = keys.groupBy("parent", "number").agg(together.alias("together"), F.sum(size).alias("size"))
+    has_field = (F.min("together") <= _KEPT_BY_BEST) & (F.max("size") > _LARGE_CROWD)
+    gains = (F.sum("together") <= _KEPT_BY_ALL) | has_field
+    return segments.groupBy("parent").agg(gains.alias("gains")).where("gains").select("parent")
