@@ -43,13 +43,17 @@ def index_entries(lines: DataFrame, keep: Sequence[str], max_edits: int) -> Data
     new segments do not tell its lines apart well enough, as in a family of near copies.
     """
     rows = _whole(lines).withColumns({"row_id": F.col("line_id"), "parent": F.lit(0), "is_segment": F.lit(True)})
-    entries, finished = _entries(rows, keep, max_edits), []
+    entries, finished, worth_steps = _entries(rows, keep, max_edits), [], _LARGE_CROWD
     while not (crowded := measured(_crowded_keys(entries))).isEmpty():
         rows = _without_segments(attach(entries, crowded, ["key"], "left_semi"), rows, keep)
         finer = _entries(_with_stretches(rows), keep, max_edits)
-        if (split := measured(_split_parents(finer))).isEmpty():
+        split = measured(_split_parents(finer, worth_steps))
+        if (largest := split.agg(F.max("size")).first()[0]) is None:
             break
-        finished.append(attach(entries, split.toDF("key"), ["key"], "left_anti"))
+        if largest > _LARGE_CROWD:
+            # Its steps are taken anyway, and smaller keys may share them.
+            worth_steps = _CROWD
+        finished.append(attach(entries, split.toDF("key", "size"), ["key"], "left_anti"))
         entries = attach(finer, split, ["parent"], "left_semi")
     index = reduce(DataFrame.union, (part.select(*keep, "key", "is_segment") for part in [*finished, entries]))
     return stored(index) if finished else index
@@ -143,7 +147,7 @@ def _shared_length(side: Callable[[str, Column], Column]) -> Column:
     return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0), F.lit(-1)), F.lit(0), extend)
 
 
-def _split_parents(entries: DataFrame) -> DataFrame:
+def _split_parents(entries: DataFrame, worth_steps: int) -> DataFrame:
     """The parents whose new segments clearly part their pairs, or of which one does, as a template's field will.
 
     Where each line differs from the others in a place of its own, every segment is shared by many of them, and new
@@ -153,6 +157,6 @@ def _split_parents(entries: DataFrame) -> DataFrame:
     keys = entries.where("is_segment").groupBy("parent", "number", "key").count()
     together = F.sum(size * (size - 1)) / (F.sum(size) * (F.sum(size) - 1))
     segments = keys.groupBy("parent", "number").agg(together.alias("together"), F.sum(size).alias("size"))
-    has_field = (F.min("together") <= _KEPT_BY_BEST) & (F.max("size") > _LARGE_CROWD)
+    has_field = (F.min("together") <= _KEPT_BY_BEST) & (F.max("size") > worth_steps)
     gains = (F.sum("together") <= _KEPT_BY_ALL) | has_field
-    return segments.groupBy("parent").agg(gains.alias("gains")).where("gains").select("parent")
+    return segments.groupBy("parent").agg(F.max("size").alias("size"), gains.alias("gains")).where("gains").drop("gains")
