@@ -4,6 +4,8 @@ Given some inputs, a leaf is reached with a product of one factor per input: for
 the path's tests of it or not, and for a left-out one the share of the training rows that passed them. The Shapley value
 of such a product is an integral of a polynomial (Owen, 1972), which a few Gauss points give exactly. It depends on the
 point only through the tests that it passes, so it is tabulated for every leaf and every pattern of passed tests.
+
+A single model is broadcast and explains rows in the scan. Models of many groups are joined to blocks of their rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -14,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgauge.models.additive import reached_leaves
+from millgauge.operators.blocks import apply_per_row, pack, with_block
 from millgauge.operators.groups import attach, measured
 
 _CELLS_AT_ONCE = 2**20
+_MODEL = ["fills", "intercept", "slopes", "depth", "split_inputs", "thresholds", "leaves", "covers"]
 
 
 def with_covers(models: DataFrame, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,20 +45,57 @@ def attributions(spark: SparkSession, model: Mapping, point: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fills = np.nan_to_num(np.array(shared.value["fills"], float), nan=-np.inf)
-        parts = (shared.value[name] for name in ("split_inputs", "thresholds", "leaves", "covers"))
-        parts = (np.array(part, float).reshape(-1, 2 ** shared.value["depth"]) for part in parts)
-        trees = [_TabulatedTree(*tree, len(fills)) for tree in zip(*parts)]
+        tabulated = _TabulatedModel(shared.value)
         for points in batches:
-            values = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
-            values = np.where(np.isnan(values), fills, values)
-            slices = np.array_split(values, 1 + values.size * 2 ** shared.value["depth"] // _CELLS_AT_ONCE)
-            found = np.concatenate([sum(tree.attributions(some) for tree in trees) for some in slices])
-            yield pa.FixedSizeListArray.from_arrays(found.ravel(), len(fills)).cast(pa.list_(pa.float64()))
+            found = tabulated.attributions(points.flatten().to_numpy(zero_copy_only=False))
+            yield pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.float64()))
 
     return explain(point)
 
 
+def with_group_attributions(rows: DataFrame, models: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Replace each row's ``point`` by its ``base_value`` and ``attributions`` under the model of its own group.
+
+    ``models`` has at most one row per group, as ``with_covers`` gives it for the training rows. Linear models, forests
+    and boosted trees may be mixed. The rows of a group without a model stay, with nulls. A large group is dealt into
+    blocks, so no task holds all of it.
+    """
+    others = F.struct(*rows.drop(*keys, "point").columns)
+    blocks = pack(with_block(rows.withColumn("_others", others), keys, row_id), [*keys, "block"], "point", "_others")
+    asked = attach(blocks, models.select(*keys, *_MODEL), keys)
+    returns = "base_value double, attributions array<array<double>>"
+    found = apply_per_row(asked, _explain_block, ["point", *_MODEL], returns, [*keys, "_others"], rows_at_once=1)
+    found = found.select(*keys, "base_value", F.inline(F.arrays_zip("_others", "attributions")))
+    return found.select(*keys, "_others.*", "base_value", "attributions")
+
+
+def _explain_block(points: np.ndarray, *parts) -> tuple[float | None, list]:
+    model = dict(zip(_MODEL, parts))
+    if model["covers"] is None:
+        return None, []
+    return base_value(model), list(_TabulatedModel(model).attributions(points))
+
+
+class _TabulatedModel:
+    """All trees of a model, and its linear part. The fills of that part are the means, so its terms average zero."""
+
+    def __init__(self, model: Mapping):
+        self._fills, self._slopes = (np.array(model[name], float) for name in ("fills", "slopes"))
+        self._leaves = 2 ** int(model["depth"])
+        parts = (model[name] for name in ("split_inputs", "thresholds", "leaves", "covers"))
+        parts = (np.array(part, float).reshape(-1, self._leaves) for part in parts)
+        self._trees = [_TabulatedTree(*tree, len(self._fills)) for tree in zip(*parts) if model["depth"]]
+
+    def attributions(self, flat_points: np.ndarray) -> np.ndarray:
+        points = flat_points.reshape(-1, len(self._fills))
+        found = np.nan_to_num(self._slopes * (points - self._fills))
+        points = np.where(np.isnan(points), self._fills, points)
+        step = max(1, _CELLS_AT_ONCE // (len(self._fills) * self._leaves))
+        for start in range(0, len(points), step):
+            found[start : start + step] += sum(tree.attributions(points[start : start + step]) for tree in self._trees)
+        return found
+
+
 class _TabulatedTree:
     """One tree, without the leaves that no training row reaches."""
 

@@ -1,4 +1,6 @@
-"""Explaining every reading's failure risk by a forest, measure by measure."""
+"""Explaining every reading's risk measure by measure: by one forest for the fleet, or by its upload's best model."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +10,22 @@ from millgauge.functions.numeric import finite_array
 from millgauge.functions.times import parse_time
 from millgauge.models import additive, registry, tree_attributions
 from millgauge.models.ensembles import fit_ensembles
+from millgauge.models.group_search import Candidates
 from millgauge.models.tree_growth import Ensemble
 from millgauge.operators.groups import WHOLE_TABLE, as_one_group, attach, measured
+from millgauge.plans import upload_search
 from millgauge.plans.scoring import READING_ATTRIBUTIONS
 from millgauge.plans.sensor_training import MIN_CLASS_ROWS
 from millgauge.session import stored
 from millgauge.sources.tables import read_table, spread
 from millgauge.sources.warehouse import Warehouse
-from millgauge.vocabulary import FAILURE, MEASURES
+from millgauge.vocabulary import DEFAULT_RUN_TIME, FAILURE, MEASURES
 
 MODELS = "explained_ensembles"
 FOREST = Ensemble(trees=16, depth=6, min_weight=5, smoothing=2, input_share=0.5)
 
+_UPLOAD = ["upload_id"]
+
 
 def tree_model_explanation_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Grow a failure forest on all labelled readings, and split each reading's output exactly among its measures."""
@@ -52,12 +58,57 @@ def explain_by_trees(readings: DataFrame, warehouse: Warehouse, ensemble: Ensemb
         "attributions",
     )
     explained = stored(explained)
-    bag = pack_bag({name: F.col("attributions")[place] for place, name in enumerate(MEASURES)})
-    summaries = explained.withColumn("attributions", bag).withColumnRenamed("model_output", "margin").drop(FAILURE)
-    warehouse.merge(READING_ATTRIBUTIONS, summaries, ["reading_id", "model_id"])
+    _store_attributions(explained, warehouse)
     return explained.drop("upload_id", "model_id", "ts")
 
 
+def upload_explanation_job(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Score each reading by the best model for its upload's own target, and name the measures behind the score."""
+    tables = [read_table(spark, data_dir, name) for name in ("sensor_readings", "upload_requests", "dataset_settings")]
+    return explain_by_leaders(*tables, warehouse or Warehouse.scratch(spark), run_time)
+
+
+def explain_by_leaders(
+    readings: DataFrame,
+    requests: DataFrame,
+    saves: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    candidates: Candidates = upload_search.CANDIDATES,
+) -> DataFrame:
+    """Each reading's ``score`` by its upload's leader, and the exact ``attributions`` of its ``model_output``.
+
+    The leaders are those of ``search_upload_models``; only uploads without a current one are searched. The output is a
+    share for a forest and log-odds otherwise, and equals the ``base_value`` plus the attributions. ``main_cause`` is
+    the first of the measures that raise it most, or null if none raises it. The readings of an upload that cannot be
+    searched have nulls, and the others are stored in ``reading_attributions``, once per model.
+    """
+    searched = upload_search.searched_uploads(readings, requests, saves, warehouse, run_time, candidates)
+    saved = warehouse.read(upload_search.LEADERS, f"run_id string, model_family string, {additive.MODEL_SCHEMA}")
+    leaders = searched.select("upload_id", "target", "run_id", registry.model_id()).join(saved, "run_id")
+    point = finite_array(MEASURES).alias("point")
+    training = upload_search.labelled_examples(readings, searched).where("split = 'train'").select("upload_id", point)
+    leaders = measured(tree_attributions.with_covers(leaders, training, _UPLOAD))
+
+    points = spread(readings).select("reading_id", "upload_id", parse_time(F.col("time_text")).alias("ts"), point)
+    outputs = additive.estimate().alias("score"), additive.model_output().alias("model_output")
+    scored = attach(points, leaders, _UPLOAD).select(*points.columns, "model_id", "target", "model_family", *outputs)
+    explained = stored(tree_attributions.with_group_attributions(scored, leaders, _UPLOAD, "reading_id"))
+    _store_attributions(explained.where("model_id IS NOT NULL"), warehouse)
+    greatest = F.array_max("attributions")
+    cause = F.element_at(F.lit(MEASURES), F.array_position("attributions", greatest).cast("int"))
+    return explained.drop("model_id", "ts").withColumn("main_cause", F.when(greatest > 0, cause))
+
+
+def _store_attributions(explained: DataFrame, warehouse: Warehouse) -> None:
+    bag = pack_bag({name: F.col("attributions")[place] for place, name in enumerate(MEASURES)}).alias("attributions")
+    margin = F.col("model_output").alias("margin")
+    summaries = explained.select("reading_id", "upload_id", "model_id", "ts", margin, "base_value", bag)
+    warehouse.merge(READING_ATTRIBUTIONS, summaries, ["reading_id", "model_id"])
+
+
 def _saved_ensemble(labelled: DataFrame, warehouse: Warehouse, ensemble: Ensemble) -> DataFrame | None:
     rarer_class = F.least(*(F.count_if(F.col(FAILURE) == label) for label in (0, 1)))
     identity = registry.run_id(MODELS, registry.fingerprint("reading_id", FAILURE, *MEASURES), F.lit(repr(ensemble)))

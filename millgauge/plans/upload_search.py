@@ -66,12 +66,8 @@ def search_upload_models(
     ``upload_leader_importances`` and registered. Uploads without inputs or without ten readings of each class are
     listed in ``unsearched_uploads``. An upload is searched again only if its readings, target or candidates change.
     """
-    plans = stored(_plans(readings, requests, saves, candidates))
-    searchable = plans.where("problem IS NULL")
-    warehouse.upsert(UNSEARCHED, plans.select("upload_id", "target", "problem").dropna(), plans.select("upload_id"))
-    if not (pending := measured(registry.unregistered(warehouse, searchable))).isEmpty():
-        _search(readings, pending, candidates, warehouse, run_time)
-    board = warehouse.read(LEADERBOARDS, _SHOWN).join(searchable, "run_id")
+    searched = searched_uploads(readings, requests, saves, warehouse, run_time, candidates)
+    board = warehouse.read(LEADERBOARDS, _SHOWN).join(searched, "run_id")
     return first_per_group(board, ["upload_id", "model_family"], ["candidate_rank"]).select(
         "upload_id",
         "model_family",
@@ -85,6 +81,31 @@ def search_upload_models(
     )
 
 
+def searched_uploads(
+    readings: DataFrame,
+    requests: DataFrame,
+    saves: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    candidates: Candidates,
+) -> DataFrame:
+    """Search what is still unsearched; returns each searchable upload's ``target``, ``inputs`` and ``run_id``."""
+    plans = stored(_plans(readings, requests, saves, candidates))
+    searchable = plans.where("problem IS NULL")
+    warehouse.upsert(UNSEARCHED, plans.select("upload_id", "target", "problem").dropna(), plans.select("upload_id"))
+    if not (pending := measured(registry.unregistered(warehouse, searchable))).isEmpty():
+        _search(readings, pending, candidates, warehouse, run_time)
+    return searchable
+
+
+def labelled_examples(readings: DataFrame, plans: DataFrame) -> DataFrame:
+    """The inputs, ``label``, ``split`` and ``fold`` of the labelled readings of ``searched_uploads``."""
+    label = F.coalesce(*(F.when(F.col("target") == name, F.col(name)) for name in LABELS)).alias("label")
+    inputs = (F.when(F.array_contains("inputs", name), finite(name)).alias(name) for name in MEASURES)
+    labelled = attach(readings, plans, _UPLOAD, "inner").select("upload_id", "reading_id", label, *inputs)
+    return with_split_and_fold(labelled.where("label IN (0, 1)"), _UPLOAD, "reading_id", "label")
+
+
 def with_leader_scores(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the ``model_id``, ``target`` and ``score`` of each reading's upload's newest leader; null without one."""
     leaders = registry.saved_models(warehouse, LEADERS, "upload_id")
@@ -119,10 +140,7 @@ def _plans(readings: DataFrame, requests: DataFrame, saves: DataFrame, candidate
 def _search(
     readings: DataFrame, plans: DataFrame, candidates: Candidates, warehouse: Warehouse, run_time: datetime
 ) -> None:
-    label = F.coalesce(*(F.when(F.col("target") == name, F.col(name)) for name in LABELS)).alias("label")
-    inputs = (F.when(F.array_contains("inputs", name), finite(name)).alias(name) for name in MEASURES)
-    labelled = attach(readings, plans, _UPLOAD, "inner").select("upload_id", "reading_id", label, *inputs)
-    examples = stored(with_split_and_fold(labelled.where("label IN (0, 1)"), _UPLOAD, "reading_id", "label"))
+    examples = stored(labelled_examples(readings, plans))
     search = search_classifiers(examples, _UPLOAD, "reading_id", MEASURES, candidates)
 
     owners = plans.select("upload_id", "company_id", "target", "run_id")
