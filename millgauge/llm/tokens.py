@@ -52,8 +52,6 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
         if self._tokenizer is None:
-            # Arrow then shares its free memory with the tokenizer and NumPy, instead of keeping a peak of its own.
-            pa.set_memory_pool(pa.system_memory_pool())
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
