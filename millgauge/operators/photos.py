@@ -76,6 +76,11 @@ def as_png(photos: DataFrame, column: str, width: int = SIDE) -> DataFrame:
     return photos.withColumn(column, call_java(photos.sparkSession, "EncodePng", "binary", column, F.lit(width)))
 
 
+def with_channel_means(photos: DataFrame, column: str) -> DataFrame:
+    """Add ``channel_means``: the mean red, green and blue value of the RGB bytes in ``column``, from 0 to 255."""
+    return photos.withColumn("channel_means", call_java(photos.sparkSession, "ChannelMeans", "array<double>", column))
+
+
 def read_photos(
     files: DataFrame, keep: Sequence[str], derive: Callable[[np.ndarray], Sequence] | None = None, returns: str = ""
 ) -> DataFrame:

@@ -1,16 +1,21 @@
 """Loading and preparing product photos."""
 
-from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.images.pixels import channel_means
 from millgauge.operators.groups import attach, measured
 from millgauge.operators.ordering import with_position
-from millgauge.operators.photos import as_png, image_files, is_readable, read_photos, requested_photos
+from millgauge.operators.photos import (
+    as_png,
+    decoded,
+    image_files,
+    is_readable,
+    read_photos,
+    requested_photos,
+    with_channel_means,
+)
 from millgauge.plans import stored_tables
 from millgauge.session import concurrently, materialize
 from millgauge.sources.tables import read_table
@@ -19,6 +24,8 @@ from millgauge.sources.warehouse import Warehouse
 DATASET_FOLDER = "dataset/"
 CLASS_FOLDERS = ("defect/", "ok/")
 
+_MEANS = ["mean_red", "mean_green", "mean_blue"]
+
 
 def unreadable(photos: DataFrame) -> DataFrame:
     """The photos that did not decode, as rows for the rejects table."""
@@ -95,14 +102,11 @@ def prepare_images(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     decoders may differ in the last bit.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-
-    def summarize(images: np.ndarray) -> Sequence:
-        return *(channel_means(images) / 255).T, images
-
-    returns = "mean_red double, mean_green double, mean_blue double, pixels binary"
     files = image_files(read_table(spark, data_dir, "image_files"))
-    prepared = read_photos(files, ["image_id"], summarize, returns).where(is_readable())
+    readable = with_channel_means(decoded(files, ["image_id"]).where(is_readable()), "pixels")
+    means = [(F.col("channel_means")[place] / 255).alias(name) for place, name in enumerate(_MEANS)]
+    prepared = readable.select("image_id", "width", "height", "format", *means, "pixels")
     stored = warehouse.replace("prepared_images", as_png(prepared.withColumn("pixel_md5", F.md5("pixels")), "pixels"))
     stored_tables.save_rejects(warehouse, unreadable(files.join(stored, "image_id", "left")))
     digest = F.when(F.col("format") == "png", F.col("pixel_md5")).alias("pixel_md5")
-    return stored.select("image_id", "width", "height", "mean_red", "mean_green", "mean_blue", digest)
+    return stored.select("image_id", "width", "height", *_MEANS, digest)
