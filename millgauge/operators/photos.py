@@ -1,6 +1,6 @@
 """Tables of photos: choosing, labelling, decoding, scoring and explaining them.
 
-The JVM's image readers decode and resize a photo once, in the task that scanned it. Models then take the prepared
+The JVM's image readers decode and resize a photo in the task that scanned it. Models then take the prepared
 images a batch at a time, and only what they derive is passed on.
 """
 
@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,8 +19,8 @@ from millgauge.functions import paths
 from millgauge.functions.numeric import sigmoid
 from millgauge.functions.verdicts import OK_THRESHOLD
 from millgauge.images.descriptors import describe
-from millgauge.images.pixels import SIDE, overlays
-from millgauge.images.tiles import GRID, TileModel, cut_tiles, heatmaps
+from millgauge.images.pixels import SIDE
+from millgauge.images.tiles import GRID, TILE, TileModel, cut_tiles
 from millgauge.java import call_java
 from millgauge.operators.groups import attach
 from millgauge.sources.tables import spread
@@ -150,17 +150,25 @@ def score_with_network(files: DataFrame, load_network: Callable[[], Callable], k
 
 
 def inspect_photos(files: DataFrame, model: TileModel, keep: Sequence[str]) -> DataFrame:
-    """Add ``model_id``, ``p_ok``, ``is_defect`` and the heatmap ``overlay`` as a PNG file."""
+    """Add ``model_id``, ``p_ok`` and ``is_defect``."""
 
     def inspect(images: np.ndarray) -> Sequence:
-        values = model.tile_values(cut_tiles(images))
-        return [model.model_id] * len(images), model.margins(values), overlays(images, heatmaps(values))
+        # One image's tiles fit in the processor's cache, and those of a batch do not.
+        margins = [model.margins(model.tile_values(cut_tiles(image))) for image in images]
+        return [model.model_id] * len(images), np.concatenate(margins)
 
-    inspected = as_png(read_photos(files, keep, inspect, "model_id long, margin double, overlay binary"), "overlay")
-    p_ok = sigmoid(F.col("margin"))
+    inspected, p_ok = read_photos(files, keep, inspect, "model_id long, margin double"), sigmoid(F.col("margin"))
     return inspected.withColumns({"p_ok": p_ok, "is_defect": p_ok < OK_THRESHOLD}).drop("margin")
 
 
+def overlay_file(spark: SparkSession, model: TileModel) -> Column:
+    """The prepared image of ``content`` under the model's heatmap, as a PNG file; null if it is unreadable."""
+    filters = np.column_stack([model.kernels.T, model.biases, model.weights]).astype(">f8").tobytes()
+    pixels = call_java(spark, "DecodePhoto", _DECODED, "content", F.lit(SIDE))["pixels"]
+    painted = call_java(spark, "PaintHeatmap", "binary", pixels, F.lit(SIDE), F.lit(TILE), F.lit(filters))
+    return call_java(spark, "EncodePng", "binary", painted, F.lit(SIDE))
+
+
 def background_tiles(files: DataFrame, model: TileModel, count: int = BACKGROUND_PHOTOS) -> np.ndarray | None:
     """The mean tile values of the first ``count`` readable photos by path; None if there are none.
 

@@ -34,7 +34,7 @@ def _read_photos(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame
 
 
 def inspect(files: DataFrame, model: TileModel) -> DataFrame:
-    """Decode, score and paint each file once, for all the tables that an inspection at ``tested_at`` fills."""
+    """Score each file once, for all the tables that an inspection at ``tested_at`` fills."""
     inspected = photos.inspect_photos(files, model, ["image_id", "upload_id", "path", "content", "tested_at"])
     name_like = partial(results.saved_filename, F.col("tested_at"), results.image_digits())
     named = {
@@ -45,11 +45,18 @@ def inspect(files: DataFrame, model: TileModel) -> DataFrame:
     return stored(inspected.withColumns(named))
 
 
-def filed_copies(inspected: DataFrame) -> DataFrame:
-    """Rows for ``sorted_photos``: each original and its overlay."""
-    both = "stack(2, 'original', saved_filename, content, 'gradcam', overlay_filename, overlay)"
-    copies = inspected.where(photos.is_readable()).selectExpr("image_id", "verdict", f"{both} AS (kind, name, bytes)")
-    return copies.selectExpr("image_id", "name AS saved_filename", "bytes AS content", *results.SORTED_BY)
+def filed_copies(inspected: DataFrame, model: TileModel) -> DataFrame:
+    """Rows for ``sorted_photos``: each original, and its overlay by the ``model`` that inspected it.
+
+    Overlays are bulky, so they are painted last, as they are written: after the rows are in the order of their
+    folders, and not at all for a reader of the keys or for a photo that is already filed.
+    """
+    both = "stack(2, 'original', saved_filename, 'gradcam', overlay_filename) AS (kind, name)"
+    copies = inspected.where(photos.is_readable()).selectExpr("image_id", "verdict", "content", both)
+    overlay = photos.overlay_file(inspected.sparkSession, model)
+    content = F.when(F.col("kind") == "gradcam", overlay).otherwise(F.col("content")).alias("content")
+    in_order = copies.sortWithinPartitions(*results.SORTED_BY)
+    return in_order.select("image_id", F.col("name").alias("saved_filename"), content, *results.SORTED_BY)
 
 
 def log_entries(inspected: DataFrame, writer: str) -> DataFrame:
@@ -79,8 +86,9 @@ def image_inspection_job(
     """Inspect all stored photos: give each a verdict, log it, and file the photo and its heatmap by verdict."""
     warehouse = warehouse or Warehouse.scratch(spark)
     files = _read_photos(spark, data_dir).withColumn("tested_at", time_literal(run_time))
-    inspected = inspect(files, _read_model(spark, data_dir, warehouse))
-    copies = filed_copies(inspected)
+    model = _read_model(spark, data_dir, warehouse)
+    inspected = inspect(files, model)
+    copies = filed_copies(inspected, model)
     concurrently(
         spark,
         [

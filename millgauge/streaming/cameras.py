@@ -92,8 +92,9 @@ def start_image_scoring(
     """
 
     def score(batch: DataFrame, poll: Poll) -> None:
-        inspected = inspection.inspect(batch, model if isinstance(model, TileModel) else _model_of(poll, model))
-        poll, copies = poll.narrowed_to(inspected, "image_id"), inspection.filed_copies(inspected)
+        serving = model if isinstance(model, TileModel) else _model_of(poll, model)
+        inspected = inspection.inspect(batch, serving)
+        poll, copies = poll.narrowed_to(inspected, "image_id"), inspection.filed_copies(inspected, serving)
         concurrently(
             batch.sparkSession,
             [

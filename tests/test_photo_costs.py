@@ -4,10 +4,14 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from millgauge.images.pixels import overlays
+from millgauge.images.tiles import TileModel, cut_tiles, heatmaps
+from millgauge.plans import inspection
 from millgauge.plans.photos import prepare_images
 from millgauge.sources.tables import small_table
-from tests.helpers import by, nearest_square, rows
+from tests.helpers import by, nearest_square, read_image, rows
 from tests.test_image_formats import picture, png_file
 
 PICTURES = {1: picture(21, 34), 2: picture(320, 310), 3: np.zeros((8, 8, 3), np.uint8)}
@@ -24,6 +28,17 @@ def files(spark):
     return small_table(spark, listed, "image_id long, upload_id long, path string, content binary")
 
 
+@pytest.fixture
+def model():
+    kernels = np.random.default_rng(3).normal(0, 0.1, (300, 4))
+    return TileModel(7, 0.1, kernels, np.array([0, -0.1, 0, 0.2]), np.array([1, 0.5, 2, -0.3]))
+
+
+@pytest.fixture
+def inspected(files, model):
+    return inspection.inspect(files.withColumn("tested_at", F.localtimestamp()), model)
+
+
 def test_preparing_images_sends_no_pixels_to_python(spark, files, warehouse, tmp_path, monkeypatch):
     files.write.parquet(str(tmp_path / "image_files.parquet"))
     monkeypatch.setattr(type(files), "mapInArrow", lambda *_: pytest.fail("Pixels were sent to Python."))
@@ -33,3 +48,19 @@ def test_preparing_images_sends_no_pixels_to_python(spark, files, warehouse, tmp
         expected = nearest_square(PICTURES[image_id])
         assert [row["mean_red"], row["mean_green"], row["mean_blue"]] == list(expected.mean(axis=(0, 1)) / 255)
         assert row["pixel_md5"] == hashlib.md5(expected.tobytes()).hexdigest()
+
+
+def test_overlays_are_painted_only_for_those_who_read_them(inspected, model, capsys):
+    assert [name for name, kind in inspected.dtypes if kind == "binary"] == ["content"]
+    for columns, paints in [(["image_id", "kind"], False), (["content"], True)]:
+        inspection.filed_copies(inspected, model).select(columns).explain()
+        assert ("paintheatmap" in capsys.readouterr().out) == paints
+
+
+def test_filed_overlays_have_exactly_the_blended_pixels(spark, inspected, model, tmp_path):
+    filed = by("image_id", rows(inspection.filed_copies(inspected, model).where("kind = 'gradcam'")))
+    assert filed.keys() == PICTURES.keys()
+    for image_id, row in filed.items():
+        images = nearest_square(PICTURES[image_id])[None]
+        (expected,) = overlays(images, heatmaps(model.tile_values(cut_tiles(images))))
+        assert (read_image(spark, tmp_path, row["content"]) == expected).all()
