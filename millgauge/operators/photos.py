@@ -27,6 +27,9 @@ from millgauge.sources.tables import spread
 
 BACKGROUND_PHOTOS = 50
 
+# Levels of zlib. The second takes twice as long, and makes an overlay a quarter smaller.
+QUICK_PNG, COMPACT_PNG = 1, 5
+
 _DECODED = "width int, height int, format string, pixels binary"
 _PHOTOS_PER_BATCH = 8
 
@@ -73,7 +76,8 @@ def decoded(files: DataFrame, keep: Sequence[str], side: int = SIDE) -> DataFram
 
 def as_png(photos: DataFrame, column: str, width: int = SIDE) -> DataFrame:
     """``photos`` with the RGB bytes in ``column`` turned into PNG files."""
-    return photos.withColumn(column, call_java(photos.sparkSession, "EncodePng", "binary", column, F.lit(width)))
+    encoded = call_java(photos.sparkSession, "EncodePng", "binary", column, F.lit(width), F.lit(QUICK_PNG))
+    return photos.withColumn(column, encoded)
 
 
 def with_channel_means(photos: DataFrame, column: str) -> DataFrame:
@@ -161,12 +165,12 @@ def inspect_photos(files: DataFrame, model: TileModel, keep: Sequence[str]) -> D
     return inspected.withColumns({"p_ok": p_ok, "is_defect": p_ok < OK_THRESHOLD}).drop("margin")
 
 
-def overlay_file(spark: SparkSession, model: TileModel) -> Column:
+def overlay_file(spark: SparkSession, model: TileModel, level: int = QUICK_PNG) -> Column:
     """The prepared image of ``content`` under the model's heatmap, as a PNG file; null if it is unreadable."""
     filters = np.column_stack([model.kernels.T, model.biases, model.weights]).astype(">f8").tobytes()
     pixels = call_java(spark, "DecodePhoto", _DECODED, "content", F.lit(SIDE))["pixels"]
     painted = call_java(spark, "PaintHeatmap", "binary", pixels, F.lit(SIDE), F.lit(TILE), F.lit(filters))
-    return call_java(spark, "EncodePng", "binary", painted, F.lit(SIDE))
+    return call_java(spark, "EncodePng", "binary", painted, F.lit(SIDE), F.lit(level))
 
 
 def background_tiles(files: DataFrame, model: TileModel, count: int = BACKGROUND_PHOTOS) -> np.ndarray | None:

@@ -45,7 +45,7 @@ def inspect(files: DataFrame, model: TileModel) -> DataFrame:
     return stored(inspected.withColumns(named))
 
 
-def filed_copies(inspected: DataFrame, model: TileModel) -> DataFrame:
+def filed_copies(inspected: DataFrame, model: TileModel, level: int = photos.QUICK_PNG) -> DataFrame:
     """Rows for ``sorted_photos``: each original, and its overlay by the ``model`` that inspected it.
 
     Overlays are bulky, so they are painted last, as they are written: after the rows are in the order of their
@@ -53,7 +53,7 @@ def filed_copies(inspected: DataFrame, model: TileModel) -> DataFrame:
     """
     both = "stack(2, 'original', saved_filename, 'gradcam', overlay_filename) AS (kind, name)"
     copies = inspected.where(photos.is_readable()).selectExpr("image_id", "verdict", "content", both)
-    overlay = photos.overlay_file(inspected.sparkSession, model)
+    overlay = photos.overlay_file(inspected.sparkSession, model, level)
     content = F.when(F.col("kind") == "gradcam", overlay).otherwise(F.col("content")).alias("content")
     in_order = copies.sortWithinPartitions(*results.SORTED_BY)
     return in_order.select("image_id", F.col("name").alias("saved_filename"), content, *results.SORTED_BY)
@@ -88,7 +88,7 @@ def image_inspection_job(
     files = _read_photos(spark, data_dir).withColumn("tested_at", time_literal(run_time))
     model = _read_model(spark, data_dir, warehouse)
     inspected = inspect(files, model)
-    copies = filed_copies(inspected, model)
+    copies = filed_copies(inspected, model, photos.COMPACT_PNG)
     concurrently(
         spark,
         [

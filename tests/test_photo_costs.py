@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millgauge.images.pixels import overlays
 from millgauge.images.tiles import TileModel, cut_tiles, heatmaps
+from millgauge.operators.photos import COMPACT_PNG, QUICK_PNG, overlay_file
 from millgauge.plans import inspection
 from millgauge.plans.photos import prepare_images
 from millgauge.sources.tables import small_table
@@ -64,3 +65,10 @@ def test_filed_overlays_have_exactly_the_blended_pixels(spark, inspected, model,
         images = nearest_square(PICTURES[image_id])[None]
         (expected,) = overlays(images, heatmaps(model.tile_values(cut_tiles(images))))
         assert (read_image(spark, tmp_path, row["content"]) == expected).all()
+
+
+def test_compact_overlays_are_smaller_and_lose_nothing(spark, files, model, tmp_path):
+    both = [overlay_file(spark, model, level) for level in (QUICK_PNG, COMPACT_PNG)]
+    quick, compact = files.where("image_id = 1").select(both).first()
+    assert len(compact) < 0.9 * len(quick)
+    assert (read_image(spark, tmp_path, compact) == read_image(spark, tmp_path, quick)).all()
