@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgauge.models.additive import reached_leaves
+from millgauge.models.additive import packed, reached_leaves
 from millgauge.operators.blocks import apply_per_row, pack, with_block
 from millgauge.operators.groups import attach, measured
 
@@ -25,8 +25,8 @@ _MODEL = ["fills", "intercept", "slopes", "depth", "split_inputs", "thresholds",
 
 def with_covers(models: DataFrame, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each group's model its ``covers``: how many of the group's ``point`` rows reach each of its leaves."""
-    models = measured(models)
-    reached = attach(examples.select(*keys, "point"), models, keys).withColumn("leaf", F.explode(reached_leaves()))
+    models, leaf = measured(models), F.explode(reached_leaves(models.sparkSession))
+    reached = attach(examples.select(*keys, "point"), packed(models), keys).withColumn("leaf", leaf)
     counts = F.map_from_entries(F.collect_list(F.struct("leaf", "count"))).alias("covers")
     covers = F.expr("transform(leaves, (_, leaf) -> coalesce(try_element_at(covers, leaf), 0))")
     counted = attach(models, reached.groupBy(*keys, "leaf").count().groupBy(*keys).agg(counts), keys)

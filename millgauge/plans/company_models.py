@@ -99,9 +99,10 @@ def serve_company_models(readings: DataFrame, given: DataFrame, warehouse: Wareh
     anomaly = isolation_score(spark, forests, F.lit(0), CORE_MEASURES) if forests else F.lit(None).cast("double")
     models, retrained = measured(registry.saved_models(warehouse, MODELS, "company_id")), F.col("model_id").isNotNull()
     by_fallback = sigmoid(margin(fallback, lambda term: finite(term.measure)))
-    score = F.when(all_finite(CORE_MEASURES), F.when(retrained, additive.estimate()).otherwise(by_fallback))
+    by_own_model = additive.estimate(additive.packed_output(spark))
+    score = F.when(all_finite(CORE_MEASURES), F.when(retrained, by_own_model).otherwise(by_fallback))
     points = readings.withColumns({"anomaly_score": anomaly, "point": finite_array(CORE_MEASURES)})
-    scored = attach(points, models, _COMPANY).select(
+    scored = attach(points, additive.packed(models), _COMPANY).select(
         "reading_id",
         "upload_id",
         "company_id",

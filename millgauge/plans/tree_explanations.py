@@ -47,13 +47,13 @@ def explain_by_trees(readings: DataFrame, warehouse: Warehouse, ensemble: Ensemb
         return readings.selectExpr("reading_id", FAILURE, *nothing)
     model = saved.first().asDict()
     shares = tree_attributions.attributions(readings.sparkSession, model, F.col("point"))
-    explained = attach(rows.withColumn("attributions", shares), saved, [WHOLE_TABLE]).select(
+    explained = attach(rows.withColumn("attributions", shares), additive.packed(saved), [WHOLE_TABLE]).select(
         "reading_id",
         "upload_id",
         "model_id",
         parse_time(F.col("time_text")).alias("ts"),
         FAILURE,
-        additive.model_output().alias("model_output"),
+        additive.packed_output(readings.sparkSession).alias("model_output"),
         F.lit(tree_attributions.base_value(model)).alias("base_value"),
         "attributions",
     )
@@ -93,8 +93,10 @@ def explain_by_leaders(
     leaders = measured(tree_attributions.with_covers(leaders, training, _UPLOAD))
 
     points = spread(readings).select("reading_id", "upload_id", parse_time(F.col("time_text")).alias("ts"), point)
-    outputs = additive.estimate().alias("score"), additive.model_output().alias("model_output")
-    scored = attach(points, leaders, _UPLOAD).select(*points.columns, "model_id", "target", "model_family", *outputs)
+    output = additive.packed_output(readings.sparkSession)
+    outputs = additive.estimate(output).alias("score"), output.alias("model_output")
+    carrying = attach(points, additive.packed(leaders), _UPLOAD)
+    scored = carrying.select(*points.columns, "model_id", "target", "model_family", *outputs)
     explained = stored(tree_attributions.with_group_attributions(scored, leaders, _UPLOAD, "reading_id"))
     _store_attributions(explained.where("model_id IS NOT NULL"), warehouse)
     greatest = F.array_max("attributions")

@@ -108,9 +108,10 @@ def labelled_examples(readings: DataFrame, plans: DataFrame) -> DataFrame:
 
 def with_leader_scores(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the ``model_id``, ``target`` and ``score`` of each reading's upload's newest leader; null without one."""
-    leaders = registry.saved_models(warehouse, LEADERS, "upload_id")
-    points = attach(readings.withColumn("point", finite_array(MEASURES)), measured(leaders), _UPLOAD)
-    return points.select(*readings.columns, "model_id", "target", additive.estimate().alias("score"))
+    leaders = additive.packed(measured(registry.saved_models(warehouse, LEADERS, "upload_id")))
+    points = attach(readings.withColumn("point", finite_array(MEASURES)), leaders, _UPLOAD)
+    score = additive.estimate(additive.packed_output(readings.sparkSession))
+    return points.select(*readings.columns, "model_id", "target", score.alias("score"))
 
 
 def _plans(readings: DataFrame, requests: DataFrame, saves: DataFrame, candidates: Candidates) -> DataFrame:

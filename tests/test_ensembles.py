@@ -96,6 +96,15 @@ def test_trees_learn_what_no_line_can_and_rely_on_the_right_inputs(examples, fit
         assert a > b > c and never == 0 and a + b + c == pytest.approx(1)
 
 
+def test_packed_models_give_exactly_the_same_outputs_without_interpreted_steps(spark, examples, fitted, capsys):
+    sloped = fitted.where("key IS NULL").withColumn("slopes", F.lit([0.5, -2.0, 0.1, 3.0]))
+    carrying, output = attach(examples, additive.packed(sloped), ["key"]), additive.packed_output(spark)
+    found, expected = zip(*carrying.select(output, additive.model_output()).collect())
+    assert found == expected and found.count(None) == 150 and len(found) == 4 * 750 + 150
+    carrying.select(output).explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 def test_no_estimate_depends_on_its_own_label(examples):
     def estimates(label):
         table = examples.withColumns({"split": F.expr("if(id % 7 = 0, 'test', 'train')"), "label": F.expr(label)})
