@@ -87,6 +87,19 @@ def test_a_split_group_gets_exactly_the_same_trees(examples, fitted, small_block
     assert rows(split.orderBy(order)) == rows(fitted.orderBy(order)) and fitted.count() == 8
 
 
+def test_only_finished_trees_reach_python(examples, any_blocks, monkeypatch):
+    sent, map_in_arrow = [], type(examples).mapInArrow
+
+    def watched(frame, *arguments):
+        sent.extend(frame.columns)
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(examples), "mapInArrow", watched)
+    stumps = {"stumps": Ensemble(trees=3, depth=1, min_weight=3, smoothing=1)}
+    assert fit_ensembles(examples, ["key"], "id", COLUMNS, stumps).count() == 2
+    assert "nodes" in sent and not {"point", "sums"} & set(sent)
+
+
 def test_trees_learn_what_no_line_can_and_rely_on_the_right_inputs(examples, fitted):
     unseen = attach(examples.where("fold = 0 AND key IS NULL"), fitted.where("held_out = 0"), ["key"])
     judged = rows(unseen.withColumns({"score": additive.estimate(), "shares": additive.importances()}))
