@@ -107,3 +107,20 @@ def test_synthetic_readings_lie_between_near_neighbours(spark, data_dir, sql, wa
             assert base != other and row["machine_failure"] == minority[0]["machine_failure"]
             assert np.allclose(matrix([row], CORE_MEASURES), points[base] + row["gap"] * (points[other] - points[base]))
     assert ranks == {0, 1, 2, 3, 4}
+
+
+def test_a_task_holds_the_donors_of_one_cell_at_a_time(spark, monkeypatch):
+    points = spark.range(400).selectExpr("id", "id % 40 AS key", "array(sin(id), cos(id)) point", "array(0) wanted")
+    map_in_arrow = type(points).mapInArrow
+
+    def watched(frame, function, schema):
+        def run(batches):
+            for batch in function(batches):
+                if len(batch) > 1:
+                    raise ValueError(f"The donors of {len(batch)} cells were held at once.")
+                yield batch
+
+        return map_in_arrow(frame, run, schema)
+
+    monkeypatch.setattr(type(points), "mapInArrow", watched)
+    assert nearest_neighbours(points, ["key"], 3).count() == 1200
