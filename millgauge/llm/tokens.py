@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +15,12 @@ from tokenizers import Tokenizer
 from millgauge.llm.batches import broadcast_with_code, lists, offsets_of
 
 # Large slices repeat more of their words.
-ENCODING_SLICE_BYTES = 2**22
+ENCODING_SLICE_BYTES = 2**21
 
-_MEMO_BYTES = 48 * 2**20
+_MEMO_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.uint32())
+_MEMO = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Encoder:
 
     def __init__(self, definition: str, word_wise: bool):
         self._definition, self._word_wise, self._tokenizer = definition, word_wise, None
-        self._forget()
+        self._memo, self._uses = [], np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
@@ -64,21 +66,30 @@ class Encoder:
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        asked = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        """The memo stays in parts, one for each call: joining them would hold it twice."""
+        while sum(part.nbytes for part in self._memo) > _MEMO_BYTES:
+            self._forget_rare_words()
+        memo = pa.Table.from_batches(self._memo, _MEMO)
+        asked = pc.index_in(memo["word"], value_set=distinct)
+        is_asked, known = asked.is_valid(), asked.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        found, new = memo["ids"].filter(is_asked).chunks, distinct.take(unknown)
         calls = range(0, len(new), _WORDS_PER_CALL)
         encoded = [self._encode_words(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in calls]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        ids = pa.chunked_array(encoded, _ID_LISTS).combine_chunks()
+        self._uses = np.concatenate([self._uses + is_asked.to_numpy(), np.ones(len(new), np.uint32)])
+        if len(new):
+            self._memo.append(pa.record_batch([new, ids], _MEMO))
+        return pa.concat_arrays([*found, ids]).take(np.argsort(np.concatenate([known, unknown])))
+
+    def _forget_rare_words(self) -> None:
+        """Halve the count of each word's uses, and drop the words that have none left."""
+        self._uses //= 2
+        bounds = offsets_of([len(part) for part in self._memo])
+        for place, (start, end) in enumerate(pairwise(bounds)):
+            self._memo[place] = self._memo[place].filter(self._uses[start:end] > 0)
+        self._memo, self._uses = [part for part in self._memo if len(part)], self._uses[self._uses > 0]
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
